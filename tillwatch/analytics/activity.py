@@ -1,80 +1,17 @@
-"""How cards and terminals are used: velocity, turnover, and where suspicious use concentrates."""
+"""How terminals are used: turnover, and where suspicious use concentrates."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.analytics.networks import rows_of_hits
-from tillwatch.functions.operations import TOTAL_TYPE, rejected, succeeded, total_amount
-from tillwatch.functions.time import DAY, HOUR, day_of, interval
-from tillwatch.operators.ordered import OrderedGroups
+from tillwatch.functions.operations import rejected, succeeded, total_amount
+from tillwatch.functions.time import DAY, day_of, interval
 from tillwatch.operators.sequence_rules import AMOUNT_GUESSING, DIFFERENT_CITIES
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.storage.scratch import materialize
 
-# Each velocity measure: what it adds up, and over how long a period.
-VELOCITY_MEASURES = {
-    "ops_1h": ("operations", HOUR),
-    "rejects_1h": ("rejects", HOUR),
-    "ops_24h": ("operations", DAY),
-    "spent_24h": ("spent", DAY),
-}
-
-
-def velocity_by_moment(operations: DataFrame) -> DataFrame:
-    """Per card and ``trans_date``: ``VELOCITY_MEASURES`` and ``prev_dt``, from earlier operations.
-
-    A sliding window frame would add up a busy card's whole period again for each row. Here each
-    moment enters a running total once and leaves it once, so the work is linear.
-    """
-    operations = operations.dropna(subset=["card_num", "trans_date"])
-    groups = OrderedGroups.measure(operations, ["card_num"], ["trans_date"]).then_by("turn")
-    moments = operations.groupBy("card_num", "trans_date").agg(
-        F.count("*").alias("operations"),
-        F.count_if(rejected()).alias("rejects"),
-        total_amount(F.when(succeeded(), F.col("amt"))).alias("spent"),
-    )
-    time = F.col("trans_date")
-
-    def event(turn: int, delay: timedelta, sign: int, periods: tuple[timedelta, ...]) -> Column:
-        changes = [
-            (F.col(source) * (sign if period in periods else 0)).alias(name)
-            for name, (source, period) in VELOCITY_MEASURES.items()
-        ]
-        return F.struct(
-            (time + interval(delay)).alias("trans_date"),
-            F.lit(turn).alias("turn"),
-            F.when(F.lit(sign > 0), time).alias("prev_dt"),
-            *changes,
-        )
-
-    # At one instant the totals are read first; then that moment enters and older ones leave.
-    events = F.array(
-        event(0, timedelta(), 0, ()),
-        event(1, timedelta(), 1, (HOUR, DAY)),
-        event(2, HOUR, -1, (HOUR,)),
-        event(3, DAY, -1, (DAY,)),
-    )
-    totals = groups.accumulate(
-        moments.select("card_num", F.inline(events)),
-        sums={name: F.col(name) for name in VELOCITY_MEASURES},
-        latest={"prev_dt": F.col("prev_dt")},
-    )
-    return (
-        totals.where(F.col("turn") == 0)
-        .select("card_num", "trans_date", *VELOCITY_MEASURES, "prev_dt")
-        .withColumn("spent_24h", F.col("spent_24h").cast(TOTAL_TYPE))
-    )
-
-
-def card_velocity(operations: DataFrame) -> DataFrame:
-    """Every operation with its card's activity in the hour and the day before it."""
-    rows = operations.select("trans_id", "trans_date", "card_num")
-    return rows.join(velocity_by_moment(operations), ["card_num", "trans_date"]).select(
-        *rows.columns, *VELOCITY_MEASURES, "prev_dt"
-    )
-
 
 def turnover_rollup(operations: DataFrame, terminals: TerminalLookup) -> DataFrame:
     """Operations, rejections, cards and turnover by day, city and terminal type, with subtotals.

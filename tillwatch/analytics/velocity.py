@@ -1,0 +1,91 @@
+"""A card's activity in the hour and the day before each of its operations.
+
+A sliding window frame adds up its whole period again for each row, which is quadratic on a busy
+card. Both methods here use running totals instead, so their work is linear.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwatch.functions.operations import TOTAL_TYPE, or_zero, rejected, succeeded
+from tillwatch.functions.time import DAY, HOUR, TICK, interval, micros
+from tillwatch.operators.ordered import OrderedGroups
+
+# Each measure: what it adds up, and over how long a period.
+MEASURES = {
+    "ops_1h": ("operations", HOUR),
+    "rejects_1h": ("rejects", HOUR),
+    "ops_24h": ("operations", DAY),
+    "spent_24h": ("spent", DAY),
+}
+_OPERATION = ("trans_id", "trans_date", "card_num")
+
+
+def card_velocity(operations: DataFrame) -> DataFrame:
+    """Each operation with the ``MEASURES`` and ``prev_dt`` of its card's strictly earlier ones."""
+    rows = operations.dropna(subset=["card_num", "trans_date"]).select(
+        *_OPERATION,
+        F.lit(1).alias("operations"),
+        rejected().cast("int").alias("rejects"),
+        F.when(succeeded(), F.col("amt")).alias("spent"),
+    )
+    groups = OrderedGroups.measure(rows, ["card_num"], ["trans_date"])
+    if groups.is_split:
+        measured = _by_differences(rows.where(~groups.is_large)).unionByName(
+            _by_sweep(rows.where(groups.is_large), groups)
+        )
+    else:
+        measured = _by_differences(rows)
+    return measured.withColumn("spent_24h", F.col("spent_24h").cast(TOTAL_TYPE))
+
+
+def _by_differences(rows: DataFrame) -> DataFrame:
+    """For cards that fit a task: the total so far, less the total before the period began."""
+    in_time = Window.partitionBy("card_num").orderBy("micros")
+
+    def older_than(total: Column, age: timedelta) -> Column:
+        return total.over(in_time.rangeBetween(Window.unboundedPreceding, -(age // TICK) - 1))
+
+    def in_period(source: str, period: timedelta) -> Column:
+        so_far, expired = (or_zero(older_than(F.sum(source), age)) for age in (timedelta(), period))
+        return so_far - expired
+
+    return rows.withColumn("micros", micros("trans_date")).select(
+        *_OPERATION,
+        *[in_period(*measure).alias(name) for name, measure in MEASURES.items()],
+        older_than(F.max("trans_date"), timedelta()).alias("prev_dt"),
+    )
+
+
+def _by_sweep(rows: DataFrame, groups: OrderedGroups) -> DataFrame:
+    """For cards that are cut into pieces: each moment enters the totals, and later leaves them."""
+    moment, time = ["card_num", "trans_date"], F.col("trans_date")
+    sources = sorted({source for source, _ in MEASURES.values()})
+    moments = rows.groupBy(*moment).agg(*[F.sum(name).alias(name) for name in sources])
+
+    def event(turn: int, delay: timedelta, sign: int, *periods: timedelta) -> Column:
+        return F.struct(
+            (time + interval(delay)).alias("trans_date"),
+            F.lit(turn).alias("turn"),
+            F.when(F.lit(sign > 0), time).alias("prev_dt"),
+            *[
+                F.when(F.lit(period in periods), sign * F.col(source)).alias(name)
+                for name, (source, period) in MEASURES.items()
+            ],
+        )
+
+    # At one instant the totals are read first; then that moment enters and older ones leave.
+    events = F.array(
+        event(0, timedelta(), 0),
+        event(1, timedelta(), 1, HOUR, DAY),
+        event(2, HOUR, -1, HOUR),
+        event(3, DAY, -1, DAY),
+    )
+    totals = groups.then_by("turn").accumulate(
+        moments.select("card_num", F.inline(events)),
+        sums={name: F.col(name) for name in MEASURES},
+        maxima={"prev_dt": F.col("prev_dt")},
+    )
+    return rows.join(totals.where("turn = 0"), moment).select(*_OPERATION, *MEASURES, "prev_dt")

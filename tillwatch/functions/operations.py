@@ -18,6 +18,11 @@ def rejected() -> Column:
     return F.col("oper_result") == REJECT
 
 
+def decided() -> Column:
+    """Whether the operation succeeded or was rejected, rather than pending or misspelled."""
+    return F.col("oper_result").isin(SUCCESS, REJECT)
+
+
 def or_zero(value: Column | str) -> Column:
     """A count or total that is 0 where there was nothing to count."""
     return F.coalesce(value, F.lit(0))

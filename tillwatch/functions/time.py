@@ -51,6 +51,12 @@ def within(earlier: Column | str, later: Column | str, limit: timedelta) -> Colu
     return _column(later) <= _column(earlier) + interval(limit)
 
 
+def micros(time: Column | str) -> Column:
+    """A time as the number of microseconds since 1970-01-01 00:00."""
+    seconds = (_column(time) - moment(datetime(1970, 1, 1))).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def in_period(time: Column | str, start: Column | str, end: Column | str) -> Column:
     """Whether a time lies in ``[start, end)``; a null end is open."""
     time, end = _column(time), _column(end)

@@ -26,6 +26,11 @@ def card_usage(operations: DataFrame) -> DataFrame:
     )
 
 
+def has_variety(usage: DataFrame) -> bool:
+    """Whether any two cards differ. If none do, there is nothing to cluster."""
+    return any(usage.agg(*[F.min(name) < F.max(name) for name in USAGE]).first())
+
+
 def fit(usage: DataFrame, path: str, segments: int = 5, seed: int = 1) -> None:
     """Standardise the features, cluster them by k-means, and save scaling and centres."""
     stages = [

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.identity import empty_as_null
-from tillwatch.functions.parsing import SEPARATOR, parse_file_name, parse_sheet_date
+from tillwatch.functions.parsing import SEPARATOR, parse_file_name, parse_sheet_date, split_fields
 from tillwatch.operators.blacklist import read_entries
 from tillwatch.operators.cleaning import BAD_DATE, typed_operations
 from tillwatch.operators.registry import with_load_id
-from tillwatch.schemas import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
+from tillwatch.schemas import FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
+from tillwatch.sources.landing import Contents
 
 IGNORED = "ignored"
 BAD_NAME = "bad_name"
@@ -37,21 +38,11 @@ def of_feeds(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return files.where(category.isNull() | category.isin([feed.category for feed in feeds]))
 
 
-def check_files(files: DataFrame, records: DataFrame) -> DataFrame:
+def check_files(files: DataFrame, headers: DataFrame) -> DataFrame:
     """Judge files, as ``with_feed`` gives them, by name, readability and header.
 
     Adds the ``header``, its ``HEADER_FAULTS``, and a ``status`` that is null for a sound file.
     """
-    is_damaged = F.col("fields").isNull()
-    contents = (
-        records.where(F.col("near_start") | is_damaged)
-        .groupBy("path")
-        .agg(
-            F.min_by("fields", "position").alias("header"),
-            F.min("position").alias("header_position"),
-            F.bool_or(is_damaged).alias("damaged"),
-        )
-    )
     name, header = F.col("file_name"), F.col("header")
     blank = F.when(name.endswith(".txt"), F.lit([""])).otherwise(F.array().cast("array<string>"))
     expected = F.coalesce(
@@ -71,7 +62,7 @@ def check_files(files: DataFrame, records: DataFrame) -> DataFrame:
         .when(F.size(F.concat(*HEADER_FAULTS)) > 0, BAD_HEADER)
     )
     return (
-        files.join(contents, "path", "left")
+        files.join(headers, "path", "left")
         .withColumn("header", F.coalesce(header, blank))
         .withColumn("sorted_header", F.sort_array(header))
         .withColumns(dict(zip(HEADER_FAULTS, faults, strict=True)))
@@ -80,13 +71,13 @@ def check_files(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def triage(files: DataFrame, records: DataFrame, registry: DataFrame) -> DataFrame:
+def triage(files: DataFrame, headers: DataFrame, registry: DataFrame) -> DataFrame:
     """Give every file its final ``status``.
 
     Of a branch's sound files with one name only the first is accepted, and only if the registry
     lacks that name. A damaged file therefore never blocks its resend.
     """
-    checked = check_files(files, records)
+    checked = check_files(files, headers)
     name = ["branch", "file_name"]
     chosen = (
         checked.where(F.col("status").isNull())
@@ -116,59 +107,80 @@ def as_delivered(rows: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFram
     )
 
 
-def _cell(values: str, column: str) -> Column:
-    """A record's value under a header name, wherever its file put that column."""
-    return F.get(values, F.array_position("header", column).cast("int") - 1)
-
-
 @dataclass(frozen=True)
 class Intake:
-    """Triaged ``files`` and their decoded ``records``, no longer tied to the landing folder."""
+    """Triaged ``files`` and their ``contents``. Use it before the files are put away."""
 
     files: DataFrame
-    records: DataFrame
+    contents: Contents
 
     def with_status(self, *statuses: str) -> DataFrame:
         """The files that have one of the statuses."""
         return self.files.where(F.col("status").isin(*statuses))
 
     def text_rows(self, feed: Feed) -> DataFrame:
-        """The data records of a feed's accepted files, bound by header name and still text.
+        """The well-formed data records of a feed's accepted files, bound by name and still text.
 
-        Empty values are null. Each row also has its file's columns, its ``sheet_row``, its
-        ``raw_row`` as delivered, and ``is_overlong`` for a line with more fields than the header.
+        Empty values are null. Each row also has its file's columns and its ``sheet_row``.
         """
-        accepted = self.with_status(ACCEPTED).where(F.col("category_type") == feed.category)
-        rows = self.records.join(accepted, "path").where("position != header_position")
+        rows = self._records(feed).where(~F.col("is_overlong"))
+        columns = (*_FILE_COLUMNS, "sheet_row", *feed.columns)
+        if feed.extension != "txt":
+            return rows.select(*columns)
+        is_header = F.col("raw_row") == F.col("header_line")
+        names = {name: F.lit(name) for name in feed.columns} | {"sheet_row": F.lit(None)}
+        headers = self._accepted(feed).withColumns(names).select(*columns)
+        repeats = rows.where(is_header).select(*columns).exceptAll(headers)
+        return rows.where(~is_header).select(*columns).union(repeats)
+
+    def good_rows(self, feed: Feed) -> DataFrame:
+        """The records that a feed's loader takes, with typed values."""
+        return self._checked(feed).where(F.col("reason").isNull())
+
+    def refused_rows(self, feed: Feed) -> DataFrame:
+        """The records that a feed's loader refuses, with the ``reason`` and the ``raw_row``."""
+        refused = self._checked(feed).where(F.col("reason").isNotNull())
+        refused = refused.select(*_FILE_COLUMNS, "reason", "raw_row")
+        if feed.extension != "txt":
+            return refused
+        # A header reads as a line with a bad date. Only its repeats further down are refusals.
+        headers = self._accepted(feed).select(*_FILE_COLUMNS, F.lit(BAD_DATE), "header_line")
+        return refused.exceptAll(headers)
+
+    def _accepted(self, feed: Feed) -> DataFrame:
+        return self.with_status(ACCEPTED).where(F.col("category_type") == feed.category)
+
+    def _records(self, feed: Feed) -> DataFrame:
+        """Non-empty lines, headers included, or non-empty sheet rows below the header."""
         width = len(feed.columns)
+        places = {
+            f"{name}_at": F.expr(f"int(array_position(header, '{name}')) - 1")
+            for name in feed.columns
+        }
         if feed.extension == "txt":
-            raw_row, has_content = F.col("line"), F.col("line") != ""
-            is_overlong = F.size("fields") > width
+            # Through a generator, so that later filters use the split instead of repeating it.
+            fields = F.explode(F.array(split_fields(F.col("line"))))
+            rows = (
+                self.contents.lines.where(F.col("line") != "")
+                .select("location", F.col("line").alias("raw_row"), fields.alias("fields"))
+                .withColumn("sheet_row", F.lit(None).cast("int"))
+                .withColumn("is_overlong", F.size("fields") > width)
+            )
         else:
             cells = [F.coalesce(F.get("fields", index), F.lit("")) for index in range(width)]
-            raw_row, has_content = F.concat_ws(SEPARATOR, *cells), F.concat(*cells) != ""
-            is_overlong = F.lit(False)
-        return rows.where(has_content).select(
-            *_FILE_COLUMNS,
-            "sheet_row",
-            *[empty_as_null(_cell("fields", name)).alias(name) for name in feed.columns],
-            F.struct(*[_cell("is_number", name).alias(name) for name in feed.columns]).alias(
-                "is_number"
-            ),
-            raw_row.alias("raw_row"),
-            is_overlong.alias("is_overlong"),
-        )
-
-    def checked_rows(self, feed: Feed) -> DataFrame:
-        """A feed's records with typed values, and a ``reason`` on those that must be refused."""
-        rows = self.text_rows(feed)
+            rows = self.contents.sheets.where(
+                (F.col("sheet_row") > 1) & (F.concat(*cells) != "")
+            ).withColumns({"raw_row": F.concat_ws(SEPARATOR, *cells), "is_overlong": F.lit(False)})
+        values = {name: empty_as_null(F.get("fields", f"{name}_at")) for name in feed.columns}
+        return rows.join(self._accepted(feed).withColumns(places), "location").withColumns(values)
+
+    def _checked(self, feed: Feed) -> DataFrame:
+        rows = self._records(feed)
         if feed == TRANSACTION_FEED:
             reason = F.when(F.col("is_overlong"), "too_many_fields").when(
-                F.col("status") == BAD_DATE, BAD_DATE
+                F.col("trans_date").isNull(), BAD_DATE
             )
             return typed_operations(rows).withColumn("reason", reason)
         if feed == TERMINAL_FEED:
             return rows.withColumn("reason", F.when(F.col("terminal_id").isNull(), "missing_key"))
-        if feed == BLACKLIST_FEED:
-            return read_entries(rows, parse_sheet_date(F.col("date"), F.col("is_number.date")))
-        raise ValueError(f"unknown feed: {feed.category}")
+        return read_entries(rows, parse_sheet_date(F.col("date"), F.get("is_number", "date_at")))

@@ -37,7 +37,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: s
         F.col(key).alias("_key"),
         F.col(since).alias("_at"),
         F.lit(False).alias("_is_row"),
-        F.struct(*added).alias("_version"),
+        F.struct(since, *added).alias("_version"),
     )
     probes = rows.select(
         F.col(key).alias("_key"),
@@ -50,7 +50,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: s
     groups = OrderedGroups.measure(timeline, ["_key"], ["_at", "_is_row", "_spread"])
     version = F.when(F.col("_at").isNotNull(), F.col("_version"))
     return (
-        groups.accumulate(timeline, latest={"_version": F.col("_version")})
+        groups.accumulate(timeline, maxima={"_version": F.col("_version")})
         .where("_is_row")
         .select("_row.*", *[version[name].alias(name) for name in added])
     )

@@ -62,17 +62,22 @@ class OrderedGroups:
         """The same groups and cuts, with further columns to break ties."""
         return replace(self, order=self.order + columns)
 
-    def fold_copies(self, rows: DataFrame) -> DataFrame:
+    def fold_copies(self, rows: DataFrame, everywhere: bool = False) -> DataFrame:
         """Add ``copies``, the number of identical rows that a row stands for.
 
         No cut can separate identical rows, so in large groups they are counted before the
-        shuffle. Elsewhere each stays a row of its own.
+        shuffle. Elsewhere each stays a row of its own, unless folded ``everywhere``.
         """
+
+        def folded(part: DataFrame) -> DataFrame:
+            return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+        if everywhere:
+            return folded(rows)
         single = rows.withColumn("copies", F.lit(1).cast("bigint"))
         if not self.is_split:
             return single
-        folded = rows.where(self.is_large).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        return single.where(~self.is_large).unionByName(folded)
+        return single.where(~self.is_large).unionByName(folded(rows.where(self.is_large)))
 
     def shift(self, rows: DataFrame, **shifts: tuple[str, int]) -> DataFrame:
         """Add ``name=(column, offset)`` values of other rows: -1 is the previous, 1 the next."""
@@ -109,18 +114,17 @@ class OrderedGroups:
         self,
         rows: DataFrame,
         sums: Mapping[str, Column] | None = None,
-        latest: Mapping[str, Column] | None = None,
+        maxima: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add running ``sums`` and ``latest`` non-null values, up to and including each row."""
+        """Add running ``sums`` and ``maxima`` of non-null values, up to and including each row."""
         sums = {name: F.coalesce(value, F.lit(0)) for name, value in (sums or {}).items()}
-        latest = dict(latest or {})
-        rows = rows.withColumns(sums | latest)
+        maxima = dict(maxima or {})
+        rows = rows.withColumns(sums | maxima)
+        totals = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
 
         def running(window: WindowSpec, last_row: int) -> dict[str, Column]:
             frame = window.rowsBetween(Window.unboundedPreceding, last_row)
-            return {name: F.sum(name).over(frame) for name in sums} | {
-                name: F.last(name, ignorenulls=True).over(frame) for name in latest
-            }
+            return {name: total.over(frame) for name, total in totals.items()}
 
         if not self.is_split:
             return rows.withColumns(running(self._window(), 0))
@@ -130,15 +134,9 @@ class OrderedGroups:
         carried = (
             rows.where(self.is_large)
             .groupBy(*self.keys, "_piece")
-            .agg(
-                *[F.sum(name).alias(name) for name in sums],
-                *[
-                    F.max_by(name, F.when(F.col(name).isNotNull(), self._position())).alias(name)
-                    for name in latest
-                ],
-            )
+            .agg(*[total.alias(name) for name, total in totals.items()])
             .withColumns(running(Window.partitionBy(*self.keys).orderBy("_piece"), -1))
-            .select(piece_id.alias("_piece_id"), F.struct(*sums, *latest).alias("_before"))
+            .select(piece_id.alias("_piece_id"), F.struct(*totals).alias("_before"))
         )
         before = F.col("_before")
         return (
@@ -146,7 +144,7 @@ class OrderedGroups:
             # One row per piece: at most MAX_PIECES groups plus MAX_PIECES cuts.
             .join(F.broadcast(carried), piece_id == F.col("_piece_id"), "left")
             .withColumns({name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in sums})
-            .withColumns({name: F.coalesce(name, before[name]) for name in latest})
+            .withColumns({name: F.greatest(name, before[name]) for name in maxima})
             .drop("_piece", "_piece_id", "_before")
         )
 
@@ -193,10 +191,13 @@ class OrderedGroups:
         text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
         cuts = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType))
         strides = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
-        position = self._position()
 
-        def advance(passed: Column, stride: Column) -> Column:
-            is_passed = F.get(cuts, passed + stride - 1) <= position
-            return F.when(is_passed, passed + stride).otherwise(passed)
+        def search(position: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                is_passed = F.get(cuts, passed + stride - 1) <= position
+                return F.when(is_passed, passed + stride).otherwise(passed)
+
+            return F.aggregate(strides, F.lit(0), advance)
 
-        return F.aggregate(strides, F.lit(0), advance)
+        # As a lambda's argument, the position is built once per row and not once per stride.
+        return F.transform(F.array(self._position()), search)[0]

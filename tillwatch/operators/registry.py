@@ -55,9 +55,9 @@ def reported_days(runs: DataFrame) -> DataFrame:
     return runs.groupBy("report_period").agg(F.max("process_dt").alias("reported_at"))
 
 
-def high_water_mark(runs: DataFrame) -> DataFrame:
-    """One row with the latest reported day, which is null before the first report."""
-    return runs.agg(F.max("report_period").alias("report_period"))
+def high_water_mark(runs: DataFrame) -> date | None:
+    """The latest reported day, if there is one."""
+    return runs.agg(F.max("report_period")).first()[0]
 
 
 def pending_days(registry: DataFrame, runs: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def pending_days(registry: DataFrame, runs: DataFrame) -> DataFrame:
 
 def readiness(registry: DataFrame, runs: DataFrame) -> DataFrame:
     """Each delivery day as reported, pending or incomplete, and whether it was overtaken."""
-    latest = date_literal(high_water_mark(runs).first().report_period)
+    latest = date_literal(high_water_mark(runs))
     is_reported = F.col("reported_at").isNotNull()
     status = (
         F.when(is_reported, "reported")

@@ -5,15 +5,15 @@ from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.operations import succeeded
-from tillwatch.functions.time import TICK, day_of, interval, midnight, within
+from tillwatch.functions.operations import decided, succeeded
+from tillwatch.functions.time import day_of, within
 from tillwatch.operators.joins import union_all
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.operators.terminals import TerminalLookup
-from tillwatch.schemas import REJECT, SUCCESS
+from tillwatch.schemas import REJECT
 from tillwatch.sources.tables import literal_rows
 from tillwatch.storage.scratch import materialize
 
@@ -30,22 +30,31 @@ class CardSequences:
     """Each card's operations in time order, within each calendar day or across midnight.
 
     Equal times are ordered by ``trans_id``. Operations without a card or a time take no part. A
-    busy card is cut into pieces once, and all rules share the cuts.
+    busy card is cut into pieces once, and all rules share the cuts. Its identical rows are folded
+    into one with a count of ``copies``; ``fold_all`` does so for every card. No rule's hits
+    depend on either. With another ``key``, such as a client, one sequence spans several cards.
     """
 
-    def __init__(self, operations: DataFrame, cross_midnight: bool = False):
-        self._operations = operations.where(
-            F.col("card_num").isNotNull() & F.col("trans_date").isNotNull()
-        ).withColumn("trans_day", day_of("trans_date"))
-        keys = ["card_num"] if cross_midnight else ["card_num", "trans_day"]
-        self._groups = OrderedGroups.measure(self._operations, keys, ["trans_date", "trans_id"])
+    def __init__(
+        self,
+        operations: DataFrame,
+        cross_midnight: bool = False,
+        fold_all: bool = False,
+        key: str = "card_num",
+    ):
+        self._fold_all = fold_all
+        usable = operations.dropna(subset=[key, "trans_date"])
+        self._operations = usable.withColumn("trans_day", day_of("trans_date"))
+        keys = [key] if cross_midnight else [key, "trans_day"]
+        order = [name for name in ("trans_date", "trans_id", "card_num") if name != key]
+        self._groups = OrderedGroups.measure(self._operations, keys, order)
 
     def with_previous_city(self, terminals: TerminalLookup) -> DataFrame:
         """Operations at known terminals, with their ``city``, ``prev_city`` and ``prev_dt``."""
         groups = self._groups.then_by("city")
         located = terminals.attach(self._operations, "inner")
         located = located.withColumnRenamed("terminal_city", "city")
-        rows = groups.fold_copies(located.select(*groups.keys, *groups.order))
+        rows = groups.fold_copies(located.select(*groups.keys, *groups.order), self._fold_all)
         return groups.shift(rows, prev_city=("city", -1), prev_dt=("trans_date", -1))
 
     def city_hops(self, terminals: TerminalLookup, limit: timedelta = CITY_LIMIT) -> DataFrame:
@@ -62,8 +71,8 @@ class CardSequences:
         Operations with any other result are left out first, so they break no chain.
         """
         groups = self._attempt_groups()
-        attempts = self._operations.where(F.col("oper_result").isin(SUCCESS, REJECT))
-        rows = groups.fold_copies(attempts.select(*groups.keys, *groups.order))
+        attempts = self._operations.where(decided())
+        rows = groups.fold_copies(attempts.select(*groups.keys, *groups.order), self._fold_all)
         fields = ("trans_date", "oper_result", "amt", "copies")
         steps = range(1, depth + 1)
         shifts = {f"{name}_{step}": (name, -step) for name in fields for step in steps}
@@ -196,51 +205,3 @@ def _ends_chain(rejects: int) -> Column:
     # A repeated rejection follows itself at the same amount, so it can only start a chain.
     unrepeated = [attempt.copies == 1 for attempt in earlier[:-1]]
     return reduce(and_, falling + unrepeated, succeeded())
-
-
-def overlapping_cities(visits: DataFrame, key: str, limit: timedelta = CITY_LIMIT) -> DataFrame:
-    """Visits whose ``key`` was also in another city during the ``limit`` up to and including them.
-
-    ``visits`` has the key, ``event_dt`` and a non-null ``city``, and is read more than once. Adds
-    ``other_cities`` and ``last_other_dt``. Instead of pairing visits, one sweep over each key's
-    timeline counts the cities as they enter and leave the trailing period.
-    """
-    groups = OrderedGroups.measure(visits, [key], ["event_dt"])
-    moments = visits.groupBy(key, "event_dt").agg(
-        F.when(F.min("city") == F.max("city"), F.min("city")).alias("only_city")
-    )
-    moments = groups.shift(moments, city_before=("only_city", -1), time_before=("event_dt", -1))
-    elsewhere_at = F.when(F.col("only_city").isNull(), F.col("event_dt")).when(
-        ~F.col("only_city").eqNullSafe(F.col("city_before")), F.col("time_before")
-    )
-    timeline = union_all(
-        [
-            moments.select(key, "event_dt", elsewhere_at.alias("elsewhere_at")),
-            _city_entries_and_exits(visits, key, limit),
-        ]
-    )
-    swept = groups.then_by("step").accumulate(
-        timeline, sums={"cities": F.col("step")}, latest={"last_other_dt": F.col("elsewhere_at")}
-    )
-    overlaps = swept.where(F.col("step").isNull() & (F.col("cities") > 1)).select(
-        key, "event_dt", (F.col("cities") - 1).cast("int").alias("other_cities"), "last_other_dt"
-    )
-    return visits.join(overlaps, [key, "event_dt"])
-
-
-def _city_entries_and_exits(visits: DataFrame, key: str, limit: timedelta) -> DataFrame:
-    """A ``step`` of 1 when a city enters a key's trailing period, and of -1 when it leaves.
-
-    Visits in one slot of length ``limit`` keep their city present without a break, so each slot
-    shrinks to its first and last time, and the calendar bounds the window partitions.
-    """
-    day = midnight(day_of("event_dt"))
-    slot = F.floor((F.col("event_dt") - day).cast("decimal(18,6)") / limit.total_seconds())
-    stays = visits.groupBy(key, "city", day, slot).agg(
-        F.min("event_dt").alias("enters"),
-        (F.max("event_dt") + interval(limit + TICK)).alias("leaves"),
-    )
-    next_stay = F.lead("enters").over(Window.partitionBy(key, "city").orderBy("enters"))
-    return stays.withColumn("leaves", F.least("leaves", next_stay)).select(
-        key, F.stack(F.lit(2), "enters", F.lit(1), "leaves", F.lit(-1)).alias("event_dt", "step")
-    )

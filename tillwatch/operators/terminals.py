@@ -47,7 +47,10 @@ def _with_next_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def build_history(
-    snapshots: DataFrame, dates: Sequence[date] | None = None, carried: DataFrame | None = None
+    snapshots: DataFrame,
+    dates: Sequence[date] | None = None,
+    carried: DataFrame | None = None,
+    emit_unchanged: bool = False,
 ) -> DataFrame:
     """One version per terminal and real change, with gapless half-open validity intervals.
 
@@ -55,7 +58,8 @@ def build_history(
     date without rows deletes every terminal. ``carried`` continues a stored history: it holds
     the versions in force before the first date, which come back closed if they were replaced.
     Besides ``HISTORY_COLUMNS`` a version has the dates of its terminal's latest insertion,
-    ``opened_on``, and of the snapshot that replaced it, ``closed_on``.
+    ``opened_on``, and of the snapshot that replaced it, ``closed_on``. ``emit_unchanged`` turns
+    the history into a daily log, with an update for every terminal that stays.
     """
     dates = distinct_days(snapshots, "file_date") if dates is None else dates
     sightings = _with_next_date(daily_terminals(snapshots), dates).withColumns(
@@ -67,17 +71,16 @@ def build_history(
             {"file_date": day_of("valid_from"), "next_date": F.when(is_live, date_literal(dates[0]))}
         )
         sightings = union_all([sightings, earlier.select(*sightings.columns)])
-    return _close_versions(_changes(sightings))
+    return _close_versions(_changes(sightings, emit_unchanged))
 
 
-def _changes(sightings: DataFrame) -> DataFrame:
+def _changes(sightings: DataFrame, emit_unchanged: bool) -> DataFrame:
     """What each sighting changed, and a deletion if the next snapshot lacks the terminal."""
     by_date = Window.partitionBy("terminal_id").orderBy("file_date")
     attributes = F.struct(*TERMINAL_ATTRIBUTES)
     was_present = F.lag("next_date").over(by_date).eqNullSafe(F.col("file_date"))
-    arrival = F.when(~was_present, INSERTED).when(
-        F.lag(attributes).over(by_date) != attributes, UPDATED
-    )
+    differs = (F.lag(attributes).over(by_date) != attributes) | emit_unchanged
+    arrival = F.when(~was_present, INSERTED).when(differs, UPDATED)
     stays = F.lead("file_date").over(by_date).eqNullSafe(F.col("next_date"))
     departure = F.when(F.col("next_date").isNotNull() & ~stays, DELETED)
     return (

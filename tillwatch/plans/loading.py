@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.functions.time import day_of, moment
@@ -91,15 +91,17 @@ def append_facts(change: Change, facts: DataFrame) -> list[date | None]:
 def read_landing(
     landing: Landing, registry: DataFrame, feeds: Sequence[Feed] = FEEDS, only: Column | None = None
 ) -> Intake:
-    """List, decode and triage the waiting files of some feeds, reading each file once.
+    """List, decode and triage the waiting files of some feeds.
 
     ``only`` narrows the files by the columns of ``Landing.files`` or by ``file_date``.
     """
     files = rules.of_feeds(rules.with_feed(landing.files()), feeds)
+    waiting = Observation()
+    files = files if only is None else files.where(only)
     # Listed first, so that a file arriving during the scan simply waits for the next run.
-    files = materialize(files if only is None else files.where(only), "landed-files")
-    records = materialize(landing.records(feeds), "landed-records")
-    return Intake(materialize(rules.triage(files, records, registry), "triage"), records)
+    files = materialize(files.observe(waiting, F.collect_set("category_type").alias("feeds")), "files")
+    contents = landing.contents([feed for feed in feeds if feed.category in waiting.get["feeds"]])
+    return Intake(materialize(rules.triage(files, contents.headers, registry), "triage"), contents)
 
 
 def quarantine_files(change: Change, intake: Intake, run_time: datetime) -> None:
@@ -117,11 +119,10 @@ def quarantine_rows(
     change: Change, intake: Intake, feeds: Sequence[Feed], run_time: datetime
 ) -> None:
     """Record the refused records of accepted files, once per file."""
-    checked = [intake.checked_rows(feed).withColumn("refused_at", moment(run_time)) for feed in feeds]
-    rows = union_all([part.select(*catalog.REFUSED_ROWS.columns) for part in checked])
+    refused = union_all([intake.refused_rows(feed) for feed in feeds])
     known = change.read(catalog.REFUSED_ROWS).select("file_id").distinct()
-    refused = rows.where(F.col("reason").isNotNull())
-    change.append(catalog.REFUSED_ROWS, refused.join(known, "file_id", "anti"))
+    unknown = refused.join(known, "file_id", "anti")
+    change.append(catalog.REFUSED_ROWS, unknown.withColumn("refused_at", moment(run_time)))
 
 
 def _write_feed(
@@ -129,7 +130,7 @@ def _write_feed(
 ) -> list[date | None]:
     """Write one feed's rows, and return the days whose findings they may change."""
     stored_days = change.days(catalog.FACTS)
-    rows = intake.checked_rows(feed).where(F.col("reason").isNull())
+    rows = intake.good_rows(feed)
     if feed == TRANSACTION_FEED:
         return append_facts(change, rows)
     rows, dates = rows.withColumnRenamed("sheet_row", "row_id"), summary.dates[feed.category]
@@ -162,9 +163,7 @@ def register_files(
     The row count is that of the loaded lines of a text file, and of all records of a workbook.
     """
     counted = [
-        intake.checked_rows(feed).where(F.col("reason").isNull())
-        if feed == TRANSACTION_FEED
-        else intake.text_rows(feed)
+        change.read_added(catalog.FACTS) if feed == TRANSACTION_FEED else intake.text_rows(feed)
         for feed in feeds
     ]
     counts = union_all([rows.select("load_id") for rows in counted]).groupBy("load_id").count()
@@ -205,7 +204,7 @@ def stage_files(warehouse: Warehouse, intake: Intake) -> None:
     def stage(change: Change, feed: Feed) -> None:
         table, dates = catalog.STAGING[feed], summary.dates[feed.category]
         others = change.read(table, dates).join(accepted, ["branch", "file_name"], "anti")
-        rows = intake.text_rows(feed).where(~F.col("is_overlong")).select(*table.columns)
+        rows = intake.text_rows(feed).select(*table.columns)
         change.replace(table, rows.unionByName(others), dates)
 
     with warehouse.change() as change:

@@ -82,7 +82,7 @@ def operation_anomaly_scores(
 def card_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each card's usage, and which of five groups of similarly used cards it belongs to."""
     usage = materialize(segments.card_usage(Tables(spark, sf_dir)["card_transactions"]), "usage")
-    if usage.isEmpty():
+    if not segments.has_variety(usage):
         return usage.withColumn("segment", F.lit(0))
     model = scratch_path(spark, "segment-model")
     segments.fit(usage, model)

@@ -1,6 +1,6 @@
 """The fraud rules one by one, their variants, and the jobs that build the report."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from tillwatch.functions.time import day_of, interval, midnight
 from tillwatch.operators import document_rules, registry, report
 from tillwatch.operators.blacklist import build_intervals
 from tillwatch.operators.owners import card_owners, with_contacts
+from tillwatch.operators.presence import overlapping_cities
 from tillwatch.operators.report import HIT_COLUMNS, RuleSettings
-from tillwatch.operators.sequence_rules import CardSequences, overlapping_cities
+from tillwatch.operators.sequence_rules import CardSequences
 from tillwatch.operators.snapshots import distinct_days
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.plans import reporting
@@ -23,9 +24,15 @@ from tillwatch.storage.scratch import materialize
 from tillwatch.storage.warehouse import Warehouse
 
 
+def rules_for_stored_days(tables: Tables) -> report.FraudRules:
+    """The rules, without the many bans that begin only after the last stored operation."""
+    last_day = tables["card_transactions"].agg(day_of(F.max("trans_date"))).first()[0]
+    return reporting.archive_rules(tables, last_day=last_day or date.min)
+
+
 def all_findings(tables: Tables) -> DataFrame:
     """The findings of all rules over all stored days."""
-    return reporting.archive_rules(tables).findings(tables["card_transactions"])
+    return rules_for_stored_days(tables).findings(tables["card_transactions"])
 
 
 def build_mart(tables: Tables, run_time: datetime = RUN_TIME) -> Warehouse:
@@ -36,11 +43,13 @@ def build_mart(tables: Tables, run_time: datetime = RUN_TIME) -> Warehouse:
     return warehouse
 
 
-def sequences_and_terminals(tables: Tables) -> tuple[CardSequences, TerminalLookup]:
+def sequences_and_terminals(
+    tables: Tables, fold_all: bool = False
+) -> tuple[CardSequences, TerminalLookup]:
     """The cards' daily sequences and the terminal lookup, prepared side by side."""
     sequences, terminals = in_parallel(
         tables.spark,
-        lambda: CardSequences(tables["card_transactions"]),
+        lambda: CardSequences(tables["card_transactions"], fold_all=fold_all),
         lambda: TerminalLookup.from_snapshots(tables["terminal_snapshots"]),
     )
     return sequences, terminals

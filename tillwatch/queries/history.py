@@ -4,7 +4,6 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.functions.time import DAY
 from tillwatch.operators import blacklist, terminals

@@ -103,7 +103,7 @@ FROM history"""
 
 BLACKLIST_ENTRIES = r"""
 entries AS (
-    SELECT row_id, file_date, nullif(replace(passport, ' ', ''), '') AS passport_num,
+    SELECT *, nullif(replace(passport, ' ', ''), '') AS passport_num,
         CASE WHEN regexp_full_match(entry_date, '\d\d?\.\d\d?\.\d{4}')
               AND entry_date NOT LIKE '%0000'
              THEN try_strptime(entry_date, '%d.%m.%Y')::DATE END AS received_dt

@@ -4,14 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.analytics import activity, exposure, findings, networks
+from tillwatch.analytics import activity, exposure, findings, networks, velocity
 from tillwatch.operators.blacklist import build_intervals
 from tillwatch.operators.report import EVENT_TYPES, sequence_hits
 from tillwatch.operators.sequence_rules import CardSequences
 from tillwatch.operators.terminals import TerminalLookup
-from tillwatch.plans.reporting import archive_rules
 from tillwatch.queries.defaults import LAST_STORED_DAY
-from tillwatch.queries.fraud import all_findings, sequences_and_terminals
+from tillwatch.queries.fraud import all_findings, rules_for_stored_days, sequences_and_terminals
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.scratch import materialize
 
@@ -39,7 +38,7 @@ def expiring_documents(
 
 def card_velocity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every operation with its card's activity in the hour and the day before it."""
-    return activity.card_velocity(Tables(spark, sf_dir)["card_transactions"])
+    return velocity.card_velocity(Tables(spark, sf_dir)["card_transactions"])
 
 
 def turnover_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def review_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rule_precision(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each rule scored against the investigators' verdicts, and what only that rule catches."""
     tables = Tables(spark, sf_dir)
-    hits = archive_rules(tables).hits(tables["card_transactions"])
+    hits = rules_for_stored_days(tables).hits(tables["card_transactions"])
     labels = {rule: f"fraud_{rule}" for rule in EVENT_TYPES}
     return findings.score_rules(hits, tables["fraud_labels"], labels)
 

@@ -9,7 +9,9 @@ side. Without one, a file arrived when it was last modified. Files must appear w
 Handled files move on to ``<landing>/archive`` or ``<landing>/damaged``; none is ever deleted.
 """
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +25,7 @@ from tillwatch.sources import transfer
 from tillwatch.sources.tables import literal_rows
 from tillwatch.sources.workbook import sheet_rows
 from tillwatch.storage.folder import Folder
-from tillwatch.storage.scratch import scratch_path
+from tillwatch.storage.scratch import materialize, scratch_path
 
 INCOMING = "incoming"
 ARCHIVE = "archive"
@@ -32,13 +34,25 @@ DAMAGED = "damaged"
 # The branch of files that lie directly in the incoming folder.
 DEFAULT_BRANCH = "main"
 
-_RECORDS = (
-    "path string, position bigint, near_start boolean, line string, sheet_row int, "
-    "fields array<string>, is_number array<boolean>"
-)
+_HEADERS = "location string, header array<string>, header_line string, damaged boolean"
+_SCHEME = r"\A\w+:/+"
 _STAMP = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)_(-?\d+)\z"
 
 
+@dataclass(frozen=True)
+class Contents:
+    """Decoded files, not yet bound to columns, since each file has its own column order.
+
+    All three tables name a file by its ``location``. ``headers`` has each file's ``path``, its
+    ``header``, and whether it is ``damaged``: not valid UTF-8, or not a readable workbook.
+    ``lines`` and ``sheets`` include the headers, and are absent if no feed has that format.
+    """
+
+    headers: DataFrame
+    lines: DataFrame | None
+    sheets: DataFrame | None
+
+
 class Landing:
     """A landing folder on any file system that all executors share."""
 
@@ -64,14 +78,19 @@ class Landing:
         )
         return self
 
-    def files(self) -> DataFrame:
-        """The waiting files, empty ones included. Executors list the branches in parallel."""
-        entries = [(name,) for name in self._root.names(INCOMING)]
-        listing = transfer.list_files(literal_rows(self.spark, entries, "name string"), self.incoming)
-        return _describe(listing)
+    def files(self, area: str = INCOMING) -> DataFrame:
+        """The files of an area, empty ones included. Executors list the branches in parallel."""
+        names = [(name,) for name in self._root.names(area)]
+        entries = literal_rows(self.spark, names, "name string")
+        return _describe(transfer.list_files(entries, f"{self.path}/{area}"))
+
+    def inventory(self) -> DataFrame:
+        """Every file that was ever delivered, with the ``area`` it lies in now."""
+        areas = (INCOMING, ARCHIVE, DAMAGED)
+        return union_all([self.files(area).withColumn("area", F.lit(area)) for area in areas])
 
     def arrivals(self) -> DataFrame:
-        """A stream with one row, as in ``files``, for each non-empty file that appears."""
+        """A stream with one row, as in ``files``, for each non-empty file at a new path."""
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         appeared = self.spark.readStream.format("binaryFile").schema(schema)
         return _describe(
@@ -82,19 +101,28 @@ class Landing:
             )
         )
 
-    def records(self, feeds: Sequence[Feed]) -> DataFrame:
-        """The lines and sheet rows of the waiting files of some feeds, split into ``fields``.
+    def contents(self, feeds: Sequence[Feed]) -> Contents:
+        """What the waiting files of some feeds hold.
 
-        Nothing is bound to columns yet, since each file has its own column order. A file's header
-        is its record with the smallest ``position`` among those ``near_start``. ``fields`` is
-        null where a file is not valid UTF-8 or not a readable workbook.
+        Text is scanned where it lies, in splits, so a large file is shared among tasks. Workbooks
+        cost more to decode, so they are decoded once, into scratch space.
         """
-        parts = [literal_rows(self.spark, [], _RECORDS)]
-        for extension, read in (("txt", self._text_records), ("xlsx", self._sheet_records)):
-            if names := [feed.category for feed in feeds if feed.extension == extension]:
-                prefixes = ",".join(f"{name},{name}_" for name in names)
-                parts.append(read(f"{{{prefixes}}}{'[0-9]' * 8}.{extension}"))
-        return union_all(parts)
+        lines = sheets = None
+        headers = [literal_rows(self.spark, [], _HEADERS)]
+        if names := _name_pattern(feeds, "txt"):
+            text = self.spark.read.text(
+                self.incoming, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names
+            )
+            lines = text.select(_location(), _line(F.col("value")).alias("line"))
+            headers.append(_text_headers(text))
+        if names := _name_pattern(feeds, "xlsx"):
+            books = self.spark.read.format("binaryFile").load(
+                self.incoming, recursiveFileLookup=True, pathGlobFilter=names
+            )
+            sheets = materialize(sheet_rows(books.select(_location(), "content")), "sheet-rows")
+            headers.append(_sheet_headers(sheets))
+        path = self._relative(_unescape(F.col("location")))
+        return Contents(union_all(headers).withColumn("path", path), lines, sheets)
 
     def put_away(self, files: DataFrame, area: Column) -> None:
         """Move files, as ``files`` lists them, to their ``area``; where it is null they stay."""
@@ -107,33 +135,45 @@ class Landing:
 
     def _relative(self, location: Column) -> Column:
         """A file's path below the incoming folder."""
-        return F.substr(_without_scheme(location), F.length(_without_scheme(F.lit(self.incoming))) + 2)
+        folder = re.sub(_SCHEME, "", f"{self.incoming}/")
+        return F.substr(F.regexp_replace(location, _SCHEME, ""), F.lit(len(folder) + 1))
 
-    def _text_records(self, names: str) -> DataFrame:
-        """Text files are read in splits, so a large one is shared among tasks."""
-        text = self.spark.read.text(
-            self.incoming, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names
-        )
-        value = F.try_validate_utf8("value")
-        line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-        return text.select(
-            self._relative(_unescape(F.col("_metadata.file_path"))).alias("path"),
-            F.monotonically_increasing_id().alias("position"),
-            (F.col("_metadata.file_block_start") == 0).alias("near_start"),
-            line.alias("line"),
-        ).withColumn("fields", split_fields(F.col("line")))
-
-    def _sheet_records(self, names: str) -> DataFrame:
-        books = self.spark.read.format("binaryFile").load(
-            self.incoming, recursiveFileLookup=True, pathGlobFilter=names
-        )
-        return sheet_rows(books.withColumn("path", self._relative(F.col("path")))).withColumns(
-            {"position": F.col("sheet_row").cast("bigint"), "near_start": F.col("sheet_row") == 1}
-        )
 
+def _name_pattern(feeds: Sequence[Feed], extension: str) -> str | None:
+    prefixes = ",".join(f"{f.category},{f.category}_" for f in feeds if f.extension == extension)
+    return f"{{{prefixes}}}{'[0-9]' * 8}.{extension}" if prefixes else None
 
-def _without_scheme(location: Column) -> Column:
-    return F.regexp_replace(location, r"\A\w+:/+", "")
+
+def _location() -> Column:
+    return F.col("_metadata.file_path").alias("location")
+
+
+def _line(raw: Column) -> Column:
+    """A line without the rest of a CRLF, or null if it is not valid UTF-8."""
+    trimmed = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+    return F.when(F.is_valid_utf8(raw), trimmed)
+
+
+def _text_headers(text: DataFrame) -> DataFrame:
+    """One pass that validates every line and keeps the first line of each file's first split."""
+    is_damaged = ~F.is_valid_utf8("value")
+    return (
+        text.where((F.col("_metadata.file_block_start") == 0) | is_damaged)
+        .select(_location(), "value", F.monotonically_increasing_id().alias("position"))
+        .groupBy("location")
+        .agg(F.min_by("value", "position").alias("top"), F.bool_or(is_damaged).alias("damaged"))
+        .select("location", _line(F.col("top")).alias("header_line"), "damaged")
+        .withColumn("header", split_fields(F.col("header_line")))
+    )
+
+
+def _sheet_headers(sheets: DataFrame) -> DataFrame:
+    is_damaged = F.col("fields").isNull()
+    return (
+        sheets.where((F.col("sheet_row") == 1) | is_damaged)
+        .groupBy("location")
+        .agg(F.min("fields").alias("header"), F.bool_or(is_damaged).alias("damaged"))
+    )
 
 
 def _escape(name: str) -> Column:
@@ -173,4 +213,5 @@ def _describe(listing: DataFrame) -> DataFrame:
         F.coalesce(stamped_at, modified_at).alias("arrived_at"),
         "size",
         "path",
+        stamped_at.isNotNull().alias("is_stamped"),
     )

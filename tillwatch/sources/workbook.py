@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS = pa.schema(
     {
-        "path": pa.string(),
+        "location": pa.string(),
         "sheet_row": pa.int32(),
         "fields": pa.list_(pa.string()),
         "is_number": pa.list_(pa.bool_()),
@@ -40,33 +40,33 @@ _DAMAGE = (
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
-    """The non-empty rows of each workbook's first sheet, from files as ``path`` and ``content``.
+    """The non-empty rows of the first sheet of each file, given as ``location`` and ``content``.
 
     ``fields`` holds a row's cells as stored, up to the last non-empty one, and ``is_number`` tells
     which of them are number cells. A file that cannot be read ends with a row of nulls.
     """
-    return files.select("path", "content").mapInArrow(_decode, from_arrow_schema(_ROWS))
+    return files.select("location", "content").mapInArrow(_decode, from_arrow_schema(_ROWS))
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         row
         for batch in batches
-        for path, content in zip(batch["path"], batch["content"], strict=True)
-        for row in _rows_or_damage(path.as_py(), content.as_py())
+        for location, content in zip(batch["location"], batch["content"], strict=True)
+        for row in _rows_or_damage(location.as_py(), content.as_py())
     )
     for chunk in batched(rows, _ROWS_PER_BATCH):
         yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_ROWS)
 
 
-def _rows_or_damage(path: str, content: bytes) -> Iterator[tuple]:
+def _rows_or_damage(location: str, content: bytes) -> Iterator[tuple]:
     try:
         with ZipFile(BytesIO(content)) as book:
             for number, cells in _first_sheet(book):
                 padded = [cells.get(column, ("", False)) for column in range(1, max(cells) + 1)]
-                yield path, number, *zip(*padded, strict=True)
+                yield location, number, *zip(*padded, strict=True)
     except _DAMAGE:
-        yield path, None, None, None
+        yield location, None, None, None
 
 
 def _related(book: ZipFile, part: str) -> dict[str, str]:

@@ -9,13 +9,13 @@ table that it reads, and nothing is ever overwritten or deleted.
 import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.sources.tables import literal_rows, struct_of
 from tillwatch.storage.folder import Folder
@@ -85,7 +85,13 @@ class State:
 
     def read(self, table: Table, days: Iterable[Day] | None = None) -> DataFrame:
         """A table's rows. With ``days``, other days' folders are not even listed."""
-        folders = self.folders(table, days)
+        return self._load(table, self.folders(table, days))
+
+    def to_json(self) -> str:
+        """The content of the commit file."""
+        return json.dumps({"tables": self._writes, "marks": self.marks}, sort_keys=True)
+
+    def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], table.schema)
         reader = self.spark.read.format(table.file_format).schema(table.schema)
@@ -96,6 +102,15 @@ class State:
 class Change(State):
     """Writes that are not committed yet. Reading through the change already shows them."""
 
+    def __init__(self, spark: SparkSession, root: Folder, version: int, content: dict):
+        super().__init__(spark, root, version, deepcopy(content))
+        self.before = State(spark, root, version, content)
+
+    def read_added(self, table: Table) -> DataFrame:
+        """Only the rows that this change wrote to a table."""
+        committed = set(self.before.folders(table))
+        return self._load(table, [name for name in self.folders(table) if name not in committed])
+
     def append(self, table: Table, rows: DataFrame, days: Iterable[Day] = ()) -> list[Day]:
         """Add rows and return the days they fell on. ``days`` are recorded even without rows."""
         written = self._write(table, rows)
@@ -127,13 +142,11 @@ class Change(State):
             kept = {key: folders for key, folders in current.items() if key not in replaced}
         self._writes[table.name] = kept | {key: [folder] for key, folder in written.items()}
 
-    def to_json(self) -> str:
-        """The content of the commit file."""
-        return json.dumps({"tables": self._writes, "marks": self.marks}, sort_keys=True)
-
     def _write(self, table: Table, rows: DataFrame, presorted: bool = False) -> dict[str, str]:
         write = f"write=w{uuid4().hex[:16]}"
-        rows = rows.select(*[F.col(c.name).cast(c.dataType) for c in struct_of(table.schema)])
+        rows = rows.selectExpr(
+            *[f"CAST({c.name} AS {c.dataType.simpleString()})" for c in struct_of(table.schema)]
+        )
         if table.kept_by and not presorted:
             # Gives a small day one file and spreads a large day over many tasks.
             rows = rows.hint("rebalance", table.kept_by)
@@ -189,9 +202,8 @@ class Warehouse:
     def change(self) -> Iterator[Change]:
         """Collect writes and commit them together if the block ends without an error."""
         change = Change(self.spark, self._root, *self._last_commit())
-        before = change.to_json()
         yield change
-        if change.to_json() == before:
+        if change.to_json() == change.before.to_json():
             return
         try:
             self._commits.create_text(f"{change.version + 1:010d}.json", change.to_json())

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.time import day_of, moment
 from tillwatch.operators.blacklist import read_entries
 from tillwatch.operators.intake import as_delivered
-from tillwatch.operators.joins import join_nulls_equal
+from tillwatch.operators.joins import join_nulls_equal, union_all
 from tillwatch.plans.loading import load_feeds
 from tillwatch.plans.merging import merge_blacklist, merge_terminals
 from tillwatch.plans.reporting import note_changed_days
@@ -37,18 +37,20 @@ def watch_landing(
 ) -> StreamingQuery:
     """Load files as they appear in the landing folder.
 
-    A batch loads all waiting files up to its latest arrival. That keeps resends behind their
-    originals and takes in empty files, which a file stream does not report. The registry makes a
-    replayed batch harmless.
+    A batch loads the waiting files up to its latest arrival, which keeps resends behind their
+    originals; the registry makes a replayed batch harmless. A file stream reports neither empty
+    files nor a second file at one path. So a heartbeat gives every trigger a batch, and empty and
+    unstamped files are always due.
     """
 
     def handle(arrivals: DataFrame, _: int) -> None:
         latest = arrivals.agg(F.max("arrived_at")).first()[0] or datetime.min
-        is_due = (F.col("arrived_at") <= moment(latest)) | (F.col("size") == 0)
+        is_due = (F.col("arrived_at") <= moment(latest)) | F.expr("size = 0 OR NOT is_stamped")
         load_feeds(warehouse, landing, run_time or datetime.now(), feeds, is_due)
 
+    heartbeat = landing.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
     name = "_".join(["landing", *[feed.category for feed in feeds]])
-    return start_stream(landing.arrivals(), warehouse, name, handle, every)
+    return start_stream(union_all([landing.arrivals(), heartbeat]), warehouse, name, handle, every)
 
 
 def terminal_merge() -> StreamJob:
