@@ -6,12 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.frames import write_tables
 from tillwatch.session import ROWS_PER_TASK, build_session
 from tillwatch.sources.landing import Landing
 from tillwatch.storage.warehouse import Warehouse
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,6 +43,11 @@ def data_folder():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

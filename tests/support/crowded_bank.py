@@ -148,7 +148,7 @@ def _master_changes(dice):
 
 
 def _staged(dice):
-    times = ["2024-03-10 02:30:00", "2024-02-30 00:00:00", "2024-2-1 00:00:00", "2024-01-31 23:59:59"]
+    times = [f"2024-{day} 02:30:00" for day in ("03-10", "02-30", "2-1", "01-31")]
     amounts = ["1,005", " -2.5 ", "1 000", "9999999999999999,995", "1e3", "+7", ",5"]
     return {
         "branch": dice.choice("abc"),

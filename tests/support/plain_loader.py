@@ -51,7 +51,8 @@ def read_amount(text):
 
 def _read_moment(text, pattern, spelling):
     try:
-        return datetime.strptime(text, spelling) if re.fullmatch(pattern, text or "", re.A) else None
+        is_well_formed = re.fullmatch(pattern, text or "", re.ASCII)
+        return datetime.strptime(text, spelling) if is_well_formed else None
     except ValueError:
         return None
 

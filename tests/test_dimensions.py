@@ -39,16 +39,14 @@ def test_a_source_with_a_wrong_type_loads_nothing(warehouse, sources):
 def test_changes_in_any_order_and_repeated_give_the_same_tables(warehouse, tables, sources):
     changes = tables["master_changes"]
     is_early = (F.col("change_id") > 150) | (F.col("entity_key") == "C1")
-    for events in (
-        dimensions.master_events(sources, changes.where(is_early)),
-        dimensions.master_events(changes=changes.where(~is_early)),
-        dimensions.master_events(changes=changes.where("entity = 'account'")),
-    ):
-        dimensions.apply_master_events(warehouse, events)
+    dimensions.load_dimensions(warehouse, sources, width=None)
+    for received in (is_early, ~is_early, F.col("entity") == "account"):
+        dimensions.apply_master_changes(warehouse, changes.where(received))
     for stored, sql in (
         (DIMENSION_HISTORIES, dimensions_sql.DIMENSION_HISTORY),
         (DIMENSIONS, dimensions_sql.CURRENT_DIMENSIONS),
     ):
         actual = dimensions.read_entities(warehouse.state(), stored).toArrow()
         assert_same(actual, run_sql(sql, tables.folder))
-    assert warehouse.read(MASTER_EVENTS).count() == dimensions.master_events(sources, changes).count()
+    events = dimensions.master_events(sources, changes)
+    assert warehouse.read(MASTER_EVENTS).count() == events.count()

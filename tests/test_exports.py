@@ -16,7 +16,7 @@ from tillwatch.storage.catalog import FRAUD_MART, REPORT_EXPORT
 from tillwatch.storage.warehouse import Warehouse
 
 FIRST, SECOND = day("03-10"), day("03-11")
-TEXTS = [None, "", " ", 'a;"b"', "two\r\nlines", "\\N", "#", "Ёж ", "﻿"]
+TEXTS = [None, "", " ", 'a;"b"', "two\r\nlines", "\\N", "#", "Ёж ", "\ufeff"]
 
 
 def findings(spark, start, count):

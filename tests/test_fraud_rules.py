@@ -70,11 +70,11 @@ CASES = {
         set(),
     ),
     "guess around a pending one": (
-        [("02-10 10:00", R, 3), ("02-10 10:01", P, 9), ("02-10 10:02", R, 2), ("02-10 10:03", S, 1)],
+        [(f"02-10 10:0{n}", *step) for n, step in enumerate([(R, 3), (P, 9), (R, 2), (S, 1)])],
         {(3, GUESS)},
     ),
     "guess over midnight": (
-        [("02-10 23:57", R, 4), ("02-10 23:58", R, 3), ("02-10 23:59", R, 2), ("02-11 00:00", S, 1)],
+        [*[(f"02-10 23:5{n}", R, 11 - n) for n in (7, 8, 9)], ("02-11 00:00", S, 1)],
         set(),
     ),
 }

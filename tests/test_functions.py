@@ -71,7 +71,7 @@ def evaluate(spark, function, inputs, kind="string"):
                 **dict.fromkeys(["terminals__01022024.xlsx", "terminals_01022024.xlsx\n"]),
             },
         ),
-        (identity.passport_key, {" 00 01 ": "0001", "00 01": "00 01", "  ": None}),
+        (identity.passport_key, {" 00 01 ": "0001", "00\u00a001": "00\u00a001", "  ": None}),
         (identity.phone_key, {"+0 (12) 3-4": "01234", "нет ١": None}),
     ],
 )

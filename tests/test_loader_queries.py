@@ -42,6 +42,7 @@ AWKWARD_FILES = [
             HEADER,
             HEADER,
             ";2024-02-20 08:00:00",
+            '"lone\rreturn";2024-02-20 08:00:00',
             '"0;6";"2024-03-01 12:00:00";"";" C1 ";"a ""b"";c";say "hi";"x"y',
             '007;2024-03-01 13:00:00;1,5;C1;"cut; ""short',
         ),
@@ -101,6 +102,7 @@ AWKWARD_FILES = [
     ("a", "terminals_31022024.xlsx", terminals_file()),
     ("a", "_Terminals: copy (1)*.xlsx", terminals_file()),
     ("a", ".hidden.txt", b""),
+    ("a", "опись " * 20 + "100%.txt", b"hello"),
     ("a", "notes.TXT", b"hello"),
 ]
 
@@ -205,7 +207,7 @@ EXPECTED_ROWS = {
         (f.file_id, *cells) for f, _, cells in staged(files, "transactions")
     ],
     "xlsx_feed_scan": lambda files: [
-        (f.file_id, row, *(cells + (None,) * 2 if f.category == "terminals" else (None,) * 4 + cells))
+        (f.file_id, row, *((*cells, None, None) if len(cells) == 4 else (None,) * 4 + cells))
         for f, row, cells in staged(files)
         if row
     ],
@@ -237,6 +239,12 @@ def test_query_matches_plain_loader(side_by_side, request, spark, folders, name,
     assert actual == expected
 
 
+@pytest.mark.parametrize("name", [*SQL_OVER_DECODED_FILES, *EXPECTED_ROWS])
+def test_no_files_give_no_rows(side_by_side, request, spark, empty_folder, name):
+    queries = available_queries()
+    assert side_by_side(request.node, lambda name: queries[name](spark, empty_folder).isEmpty())
+
+
 def test_registry_keeps_earlier_loads_and_adds_one_row_per_file(spark, folders):
     rows = bag(available_queries()["load_registry"](spark, folders["awkward"]))
     added = [registry_row(file) for file in accepted(plain_loader.read_files(folders["awkward"]))]

@@ -162,9 +162,11 @@ def test_all_ways_of_storing_a_cell_are_read(spark):
     rows = (
         '<row><c t="s"><v>1</v></c><c t="s"><v>0</v></c><c t="str"><f>A1</f><v>d</v></c></row>'
         '<row r="3"><c r="A3"/></row>'
-        '<row><c r="B4" t="n"><v>45352.50</v></c><c t="inlineStr"><is><r><t>e</t></r></is></c></row>'
+        '<row><c r="B4" t="n"><v>45352.50</v></c>'
+        '<c t="inlineStr"><is><r><t>e</t></r></is></c></row>'
     )
-    files = literal_rows(spark, [("f", raw_workbook(rows, shared))], "location string, content binary")
+    content = raw_workbook(rows, shared)
+    files = literal_rows(spark, [("f", content)], "location string, content binary")
     assert bag(sheet_rows(files)) == {
         ("f", 1, ("bc", " a ", "d"), (False, False, False)): 1,
         ("f", 4, ("", "45352.50", "e"), (False, True, False)): 1,

@@ -62,7 +62,8 @@ def test_a_terminal_is_added_kept_moved_removed_and_added_again(warehouse):
 
 
 def test_a_late_snapshot_spares_earlier_versions_and_names_its_days(warehouse):
-    merge_terminals(warehouse, {"02-01": [("T", "a")], "02-02": [("T", "b")], "02-06": [("T", "c")]})
+    cities = {"02-01": "a", "02-02": "b", "02-06": "c"}
+    merge_terminals(warehouse, {on: [("T", city)] for on, city in cities.items()})
     untouched = warehouse.state().folders(catalog.TERMINAL_HISTORY, [day("02-02")])
     merge = merge_terminals(warehouse, {"02-04": [("T", "c")]})
     assert warehouse.state().folders(catalog.TERMINAL_HISTORY, [day("02-02")]) == untouched
@@ -81,7 +82,8 @@ def test_syncing_the_current_table_moves_only_the_dates_of_real_changes(spark, w
     def sync(on, *pairs):
         snapshot = terminals.snapshot_on(terminal_rows(spark, {on: pairs}), day(on))
         merging.sync_current_terminals(warehouse, snapshot, day(on))
-        return bag(warehouse.read(catalog.TERMINALS).select("terminal_id", "create_dt", "update_dt"))
+        current = warehouse.read(catalog.TERMINALS)
+        return bag(current.select("terminal_id", "create_dt", "update_dt"))
 
     sync("02-01", ("same", None), ("moves", "a"), ("goes", "a"))
     for _ in range(2):
@@ -120,7 +122,8 @@ def test_entries_are_removed_relisted_corrected_and_expired_once(warehouse, deli
         ]
     )
     log = blacklist.audit_log(warehouse.read(catalog.BLACKLIST_EVENTS))
-    assert bag(log.where("passport_num = 'returns'").select("reason", "valid_from", "valid_to")) == {
+    returns = log.where("passport_num = 'returns'")
+    assert bag(returns.select("reason", "valid_from", "valid_to")) == {
         ("listed", at("01-29"), at("01-30")): 1,
         ("removed", at("01-30"), at("01-31")): 1,
         ("listed", at("01-31"), at("02-02")): 1,

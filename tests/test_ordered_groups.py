@@ -27,11 +27,12 @@ def records():
         (
             dice.choice(["hot"] * 6 + [None] * 3 + [f"cold{dice.randrange(9)}"]),
             dice.choice([None, 7, 7, dice.randrange(60)]),
-            dice.choice([None, "", "я", "z", "😀", "￿", str(dice.randrange(30))]),
+            dice.choice([None, "", "я", "z", "😀", "\uffff", str(dice.randrange(30))]),
         )
         for _ in range(700)
     }
-    return [(*row, dice.choice([None, dice.randrange(-5, 99)])) for row in sorted(positions, key=nulls_last)]
+    ordered = sorted(positions, key=nulls_last)
+    return [(*row, dice.choice([None, dice.randrange(-5, 99)])) for row in ordered]
 
 
 def each_group(records):
@@ -41,7 +42,8 @@ def each_group(records):
 @pytest.fixture(params=["whole", "cut", "cut with sparse pieces"])
 def case(request, spark, tight_spark, records):
     session = spark if request.param == "whole" else tight_spark
-    groups = OrderedGroups.measure(literal_rows(session, records, SCHEMA), ["key"], ["place", "tag"])
+    measured = literal_rows(session, records, SCHEMA)
+    groups = OrderedGroups.measure(measured, ["key"], ["place", "tag"])
     assert groups.is_split == (request.param != "whole")
     used = records[::7] if "sparse" in request.param else records
     return groups, literal_rows(session, used, SCHEMA), used
@@ -76,22 +78,25 @@ def test_a_key_with_a_third_of_the_rows_is_cut_to_size(spark, time):
     session.conf.set(ROWS_PER_TASK, "5000")
     rows = session.range(150_000).selectExpr("if(id % 3 = 0, -1, id) key", f"{time} time", "id")
     groups = OrderedGroups.measure(rows, ["key"], ["time", "id"])
-    assert rows.groupBy("key", groups.piece).count().agg(F.max("count")).first()[0] <= 5000
+    sizes = groups.with_piece(rows).groupBy("key", "_piece").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 5000
     assert rows.where(groups.is_large).count() == 50_000
 
 
 def test_copies_in_large_groups_are_counted_before_the_window(tight_spark):
     rows = literal_rows(tight_spark, [("hot", 1, "", 1)] * 99 + [("cold", 1, "", 1)] * 2, SCHEMA)
-    folded = OrderedGroups.measure(rows, ["key"], ["place"]).fold_copies(rows)
+    groups = OrderedGroups.measure(rows, ["key"], ["place"])
+    folded = groups.shift_folding_copies(rows, before=("value", -1))
     assert bag(folded.select("key", "copies")) == {("hot", 99): 1, ("cold", 1): 2}
 
 
 def test_join_as_of(tight_spark, records):
-    versions = [(key, since, since % 3 or None) for key in ("hot", None) for since in range(5, 50, 2)]
+    versions = [(key, n, n % 3 or None) for key in ("hot", None) for n in range(5, 50, 2)]
 
     def in_force(key, place):
         usable = key is not None and place is not None
-        return ([None] + [v for k, since, v in versions if usable and k == key and since <= place])[-1]
+        begun = [v for k, since, v in versions if usable and k == key and since <= place]
+        return begun[-1] if begun else None
 
     joined = join_as_of(
         literal_rows(tight_spark, records, SCHEMA),

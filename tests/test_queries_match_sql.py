@@ -147,5 +147,10 @@ def test_on_the_sample_bank(side_by_side, request, spark, data_folder, name):
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_colliding_rows_with_groups_cut(side_by_side, request, tight_spark, crowded_folder, name):
+def test_on_empty_tables(side_by_side, request, spark, empty_folder, name):
+    compare(side_by_side, request, spark, empty_folder, name)
+
+
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_on_colliding_rows_in_cut_groups(side_by_side, request, tight_spark, crowded_folder, name):
     assert compare(side_by_side, request, tight_spark, crowded_folder, name).num_rows

@@ -66,7 +66,8 @@ def test_a_range_of_days_reaches_the_scan(tables, plan_of):
 
 
 def test_sequences_and_velocity_shuffle_once_and_cleaning_never(tables, plan_of):
-    assert plan_of(CardSequences(tables["card_transactions"]).guessed_amounts()).count("Exchange") == 1
+    guesses = CardSequences(tables["card_transactions"]).guessed_amounts()
+    assert plan_of(guesses).count("Exchange") == 1
     assert plan_of(investigation.card_velocity(tables.spark, tables.folder)).count("Exchange") == 1
     assert "Exchange" not in plan_of(loads.clean_transactions(tables.spark, tables.folder))
 

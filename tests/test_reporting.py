@@ -82,7 +82,8 @@ def test_mornings_with_a_late_feed_a_late_row_and_a_backdated_entry(
         return reported, set(bag(warehouse.read(FRAUD_MART).select("event_dt", "event_type")))
 
     def hop_on(number):
-        return transactions_file(line(1, f"03-0{number} 10:00"), line(2, f"03-0{number} 10:30", "T2"))
+        hour = f"03-0{number} 10"
+        return transactions_file(line(1, f"{hour}:00"), line(2, f"{hour}:30", "T2"))
 
     assert morning(
         {

@@ -21,7 +21,8 @@ def feed(job, warehouse, number, *operations):
 @pytest.mark.parametrize("fails", ["before the commit", "after the commit"])
 def test_a_failed_batch_counts_once_after_the_restart(spark, warehouse, tmp_path, fails):
     job, inbox = alerts.terminal_windows(), str(tmp_path / "inbox")
-    table(spark, "card_transactions", [operation("1", "03-01 00:05", "REJECT")]).write.parquet(inbox)
+    rejection = operation("1", "03-01 00:05", "REJECT")
+    table(spark, "card_transactions", [rejection]).write.parquet(inbox)
     stream = spark.readStream.schema(INPUT_TABLES["card_transactions"]).parquet(inbox)
 
     def write_and_fail(change, batch):

@@ -56,6 +56,16 @@ def test_replacing_a_day_with_nothing_empties_it_and_leaves_the_others(warehouse
     assert not set(warehouse.state().folders(DAILY)) & set(warehouse.unused_folders())
 
 
+@pytest.mark.parametrize("table", [DAILY, PLAIN])
+def test_compaction_keeps_the_rows_in_fewer_folders(warehouse, rows, table):
+    for batch in ([(1, FIRST), (2, SECOND)], [(3, FIRST)]):
+        with warehouse.change() as change:
+            change.append(table, rows(*batch))
+    warehouse.compact(table, min_folders=2)
+    assert len(warehouse.state().folders(table)) == len(change.folders(table)) - 1
+    assert values(warehouse.read(table), "n") == [1, 2, 3]
+
+
 def test_rows_outside_the_replaced_days_are_refused(warehouse, rows):
     with pytest.raises(ValueError, match="outside"), warehouse.change() as change:
         change.replace(DAILY, rows((1, SECOND)), [FIRST])

@@ -1,4 +1,4 @@
-"""How terminals are used: turnover, and where suspicious use concentrates."""
+"""How cards and terminals are used: velocity, turnover, and where suspicious use concentrates."""
 
 from datetime import timedelta
 
@@ -6,30 +6,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.analytics.networks import rows_of_hits
-from tillwatch.functions.operations import rejected, succeeded, total_amount
-from tillwatch.functions.time import DAY, day_of, interval
+from tillwatch.functions.operations import TOTAL_TYPE, rejected, succeeded, total_amount
+from tillwatch.functions.time import DAY, HOUR, day_of, interval
+from tillwatch.operators.joins import union_all
+from tillwatch.operators.lookback import LookBack
 from tillwatch.operators.sequence_rules import AMOUNT_GUESSING, DIFFERENT_CITIES
 from tillwatch.operators.terminals import TerminalLookup
+from tillwatch.sources.tables import literal_rows
 from tillwatch.storage.scratch import materialize
 
 
+def card_velocity(operations: DataFrame) -> DataFrame:
+    """Each operation with its card's activity in the hour and day before, and its previous time."""
+    past = LookBack(
+        sums={
+            "ops_1h": (F.lit(1), HOUR),
+            "rejects_1h": (rejected().cast("int"), HOUR),
+            "ops_24h": (F.lit(1), DAY),
+            "spent_24h": (F.when(succeeded(), F.col("amt")), DAY),
+        },
+        maxima={"prev_dt": F.col("trans_date")},
+    )
+    return (
+        past.apply(operations)
+        .select("trans_id", "trans_date", "card_num", *past.sums, *past.maxima)
+        .withColumn("spent_24h", F.col("spent_24h").cast(TOTAL_TYPE))
+    )
+
+
 def turnover_rollup(operations: DataFrame, terminals: TerminalLookup) -> DataFrame:
     """Operations, rejections, cards and turnover by day, city and terminal type, with subtotals.
 
     ``depth`` is the number of columns that a row is grouped by.
     """
     levels = ("trans_day", "terminal_city", "terminal_type")
+    # A blank row that counts as nothing makes the total appear even without operations.
+    blank = literal_rows(operations.sparkSession, [(None,)], "trans_date timestamp_ntz")
     return (
-        terminals.attach(operations.where(F.col("trans_date").isNotNull()))
+        union_all([terminals.attach(operations.where(F.col("trans_date").isNotNull())), blank])
         .withColumn("trans_day", day_of("trans_date"))
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("operations"),
+            F.count("trans_date").alias("operations"),
             F.count_if(rejected()).alias("rejects"),
             F.count_distinct("card_num").alias("cards"),
             total_amount(F.when(succeeded(), F.col("amt"))).alias("turnover"),
         )
+        .where("operations > 0 OR depth = 0")
         .select("depth", *levels, "operations", "rejects", "cards", "turnover")
     )
 

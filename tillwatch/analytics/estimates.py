@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.time import day_of
@@ -60,13 +60,17 @@ def amount_quantiles(operations: DataFrame, accuracy: int = 5000) -> DataFrame:
     )
     groups = materialize(groups, "quantiles")
     estimates = {name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}
+
+    def amount_at(estimate: Column) -> Column:
+        return F.when(as_double == estimate, F.col("amt"))
+
     # The summary holds doubles. The few amounts too long for one are looked up again, in a scan
     # that file statistics normally reduce to nothing.
     huge = amounts.where((F.col("amt") >= _EXACT_IN_DOUBLE) | (F.col("amt") <= -_EXACT_IN_DOUBLE))
     exact = (
         join_nulls_equal(huge, groups, keys, "inner")
         .groupBy(*keys)
-        .agg(*[F.min(F.when(as_double == at, F.col("amt"))).alias(n) for n, at in estimates.items()])
+        .agg(*[F.min(amount_at(estimate)).alias(name) for name, estimate in estimates.items()])
     )
     amount_type = operations.schema["amt"].dataType
     return join_nulls_equal(groups, exact, keys, "left").select(
@@ -84,20 +88,16 @@ def busy_keys(rows: DataFrame, columns: Mapping[str, str], share: float = 0.002)
     ``columns`` maps each ``key_type`` to its column. A frequent-items summary names at most
     ``2 / share`` candidates per column and cannot miss a busy value; only these are then counted.
     """
-    candidates = rows.freqItems(list(columns.values()), share / 2).first()
-    kept = [
-        F.struct(
-            F.lit(kind).alias("key_type"),
-            F.when(F.col(column).isin(values), F.col(column)).alias("key_value"),
-            F.col(column).isNotNull().alias("is_filled"),
-        )
-        for (kind, column), values in zip(columns.items(), candidates, strict=True)
-    ]
+    keys = rows.select(*[F.col(column).alias(kind) for kind, column in columns.items()])
+    kinds, key = list(columns), ["key_type", "key_value"]
+    frequent = keys.freqItems(kinds, share / 2).toDF(*kinds).unpivot([], kinds, *key)
+    candidates = frequent.withColumn("key_value", F.explode("key_value"))
     filled = F.sum("operations").over(Window.partitionBy("key_type"))
     return (
-        rows.select(F.inline(F.array(*kept)))
-        .where("is_filled")
-        .groupBy("key_type", "key_value")
+        keys.unpivot([], kinds, *key)
+        .dropna()
+        .join(F.broadcast(candidates.withColumn("candidate", F.col("key_value"))), key, "left")
+        .groupBy("key_type", F.col("candidate").alias("key_value"))
         .agg(F.count("*").alias("operations"))
         .withColumn("is_busy", F.col("operations") > share * filled)
         .where(F.col("is_busy") & F.col("key_value").isNotNull())

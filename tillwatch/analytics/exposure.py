@@ -30,7 +30,8 @@ def screen_clients(master: MasterData, blacklist: DataFrame) -> DataFrame:
         master.clients.where(F.col("client_id").isNotNull())
         .select("client_id", F.col("passport_num").alias("passport"))
         .distinct()
-        .join(materialize(records, "listed"), passport_key("passport") == F.col("passport_num"), "left")
+        .withColumn("passport_num", passport_key("passport"))
+        .join(materialize(records, "listed"), "passport_num", "left")
         .join(cards, "client_id", "left")
         .select(
             "client_id",
@@ -60,7 +61,8 @@ def notice_gaps(operations: DataFrame, master: MasterData, blacklist: DataFrame)
         .groupBy("card_num", day_of("trans_date").alias("trans_day"))
         .agg(F.count("*").alias("operations"), F.sum("amt").alias("amt"))
     )
-    moved = gap_cards.join(card_days, "card_num").where(in_period("trans_day", "since", "listed_on"))
+    in_gap = in_period("trans_day", "since", "listed_on")
+    moved = gap_cards.join(card_days, "card_num").where(in_gap)
     return (
         union_all([gaps, moved])
         .groupBy("passport_num", "listed_on", F.datediff("listed_on", "since").alias("gap_days"))
@@ -74,7 +76,7 @@ def notice_gaps(operations: DataFrame, master: MasterData, blacklist: DataFrame)
 def expiring_documents(
     operations: DataFrame, master: MasterData, as_of: date, days: int = 30
 ) -> DataFrame:
-    """Passports and contracts that end within ``days``, with their cards' use in as many past days."""
+    """Documents that end within ``days``, with their cards' use over as many past days."""
     documents = union_all(
         [
             rows.select(

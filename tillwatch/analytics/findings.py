@@ -33,7 +33,7 @@ def summarize(findings: DataFrame) -> DataFrame:
 
 
 def top_offenders(findings: DataFrame, places: int = 100) -> DataFrame:
-    """The passports with the most fraud types, then days, then findings, and their longest streak."""
+    """The passports with the most fraud types, then days, then findings, with their streaks."""
     days = (
         findings.withColumn("passport_num", passport_key("passport"))
         .where(F.col("passport_num").isNotNull())

@@ -63,7 +63,7 @@ def identity_groups(clients: DataFrame) -> DataFrame:
 def distance_to_blacklist(
     clients: DataFrame, accounts: DataFrame, blacklist: DataFrame
 ) -> DataFrame:
-    """Clients linked to an open blacklist entry by passports, phones or accounts, and how closely."""
+    """Clients linked to an open blacklist entry by passports, phones or accounts, with hops."""
     nodes = _client_nodes(clients)
     holdings = (
         accounts.select(F.col("client").alias("client_id"), "account")

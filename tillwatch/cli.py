@@ -35,7 +35,6 @@ _OPTIONS = {
     "--feeds": {"nargs": "+", "choices": CATEGORIES, "default": CATEGORIES},
     "--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these days"},
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
-    "--initial": {"action": "store_true", "help": "start from the tables' initial copies"},
     "--city-minutes": {"type": _minutes, "default": STANDARD_RULES.city_limit},
     "--guessing-minutes": {"type": _minutes, "default": STANDARD_RULES.guessing_limit},
     "--min-rejects": {"type": int, "default": STANDARD_RULES.min_rejects},
@@ -104,10 +103,8 @@ def pull_master(spark: SparkSession, args: Namespace) -> None:
 
 def sync_master(spark: SparkSession, args: Namespace) -> None:
     """Apply master_changes to the current and history tables of cards, accounts and clients."""
-    tables = Tables(spark, args.tables)
-    stored = {name: tables[name] for name in catalog.DIMENSIONS} if args.initial else None
-    events = dimensions.master_events(stored, tables["master_changes"])
-    dimensions.apply_master_events(Warehouse(spark, args.warehouse), events)
+    changes = Tables(spark, args.tables)["master_changes"]
+    dimensions.apply_master_changes(Warehouse(spark, args.warehouse), changes)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -125,6 +122,12 @@ def publish(spark: SparkSession, args: Namespace) -> None:
         exports.publish(state, Database(spark, spark.conf.get(DATABASE_URL)), table, args.days)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the parts of the appended tables that many loads have left in small files."""
+    for table in catalog.APPENDED:
+        Warehouse(spark, args.warehouse).compact(table)
+
+
 def unused(spark: SparkSession, args: Namespace) -> None:
     """Print the warehouse folders that no table uses any more."""
     print(*Warehouse(spark, args.warehouse).unused_folders(), sep="\n")
@@ -146,9 +149,10 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     report: f"--warehouse --run-time --days {_RULES}",
     load_master: "--tables --warehouse",
     pull_master: "--warehouse",
-    sync_master: "--tables --warehouse --initial",
+    sync_master: "--tables --warehouse",
     export: "--warehouse --run-time --days",
     publish: "--warehouse --days",
+    compact: "--warehouse",
     unused: "--warehouse",
     query: "name --tables --output",
 }

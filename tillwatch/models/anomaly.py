@@ -2,9 +2,10 @@
 
 A card's profile holds counts of its habits, the spread of its amounts and its terminals. The score
 is the operation's surprise under that profile: minus the logarithm of its probability. Profiles
-are drawn towards that of all cards, so a card with little or no past is judged like an average one.
+are drawn towards the average one, by which a card with little or no past is therefore judged.
 """
 
+from datetime import date, timedelta
 from functools import reduce
 from operator import add
 
@@ -12,15 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.operations import or_zero
-from tillwatch.models.features import (
-    OPERATION_KEY,
-    distinct_operations,
-    flag,
-    seconds_since,
-    with_card_past,
-)
+from tillwatch.functions.time import date_literal, interval, midnight, within
+from tillwatch.models.features import flag, score_per_operation, with_traits
+from tillwatch.operators.lookback import LookBack
 from tillwatch.session import in_parallel
-from tillwatch.storage.scratch import materialize
 from tillwatch.storage.warehouse import State, Table, Warehouse
 
 HABITS = ("is_night", "is_quick", "is_rejected", "is_withdrawal", "is_transfer")
@@ -28,32 +24,37 @@ HABITS = ("is_night", "is_quick", "is_rejected", "is_withdrawal", "is_transfer")
 # The average card weighs as much as this many of a card's own operations.
 PRIOR_WEIGHT = 20
 
-_QUICK_SECONDS = 600
+_QUICK = timedelta(minutes=10)
 _TOTALS = ("operations", "amounts", "amount_sum", "amount_squares", *[f"n_{h}" for h in HABITS])
 _AVERAGE_CARD = "average_card_profile"
 
-CARD_PROFILES = Table("card_profiles", "card_num string" + "".join(f", {n} double" for n in _TOTALS))
+CARD_PROFILES = Table(
+    "card_profiles", ", ".join(["card_num string", *[f"{name} double" for name in _TOTALS]])
+)
 CARD_TERMINALS = Table("card_terminals", "card_num string, terminal string, visits bigint")
 
 
-def describe_operations(rows: DataFrame) -> DataFrame:
-    """One row per operation with its ``HABITS``, its amount and its terminal."""
-    operations = materialize(distinct_operations(rows), "operations")
-    timed = with_card_past(operations, {"prev_dt": ("trans_date", 1)})
-    return timed.withColumn("is_quick", flag(seconds_since("prev_dt") <= _QUICK_SECONDS))
+def _with_habits(operations: DataFrame) -> DataFrame:
+    timed = LookBack(sums={}, maxima={"prev_dt": F.col("trans_date")}).apply(operations)
+    return with_traits(timed).withColumn("is_quick", flag(within("prev_dt", "trans_date", _QUICK)))
 
 
-def learn(warehouse: Warehouse, operations: DataFrame) -> None:
-    """Store each card's profile, its terminals, and the profile of the average card."""
+def learn(warehouse: Warehouse, operations: DataFrame, before: date) -> None:
+    """Store each card's profile and terminals, and the average profile, from earlier days."""
+    past = operations.where(F.col("trans_date") < midnight(date_literal(before)))
     amount = F.col("log_amt")
-    profiles = operations.groupBy("card_num").agg(
-        F.count("*").alias("operations"),
-        F.count(amount).alias("amounts"),
-        F.sum(amount).alias("amount_sum"),
-        F.sum(amount * amount).alias("amount_squares"),
-        *[F.sum(habit).alias(f"n_{habit}") for habit in HABITS],
+    profiles = (
+        _with_habits(past)
+        .groupBy("card_num")
+        .agg(
+            F.count("*").alias("operations"),
+            F.count(amount).alias("amounts"),
+            F.sum(amount).alias("amount_sum"),
+            F.sum(amount * amount).alias("amount_squares"),
+            *[F.sum(habit).alias(f"n_{habit}") for habit in HABITS],
+        )
     )
-    visits = operations.groupBy("card_num", "terminal").agg(F.count("*").alias("visits"))
+    visits = past.groupBy("card_num", "terminal").agg(F.count("*").alias("visits"))
     with warehouse.change() as change:
         in_parallel(
             warehouse.spark,
@@ -70,20 +71,16 @@ def _scatter() -> Column:
 
 def _average_card(profiles: DataFrame) -> dict[str, float]:
     """Each card counts once, so one very busy card cannot define what is normal."""
-    rates = [
-        ((or_zero(F.sum(F.col(f"n_{habit}") / F.col("operations"))) + 1) / (F.count("*") + 2)).alias(
-            habit
-        )
-        for habit in HABITS
-    ]
+    shares = {habit: or_zero(F.sum(F.col(f"n_{habit}") / F.col("operations"))) for habit in HABITS}
+    rates = [((total + 1) / (F.count("*") + 2)).alias(habit) for habit, total in shares.items()]
     variance = F.avg(F.try_divide(_scatter(), F.col("amounts") - 1))
     mean = or_zero(F.avg(F.try_divide("amount_sum", "amounts")))
     spread = F.greatest(variance, F.lit(0.01))
     return profiles.agg(mean.alias("mean"), spread.alias("variance"), *rates).first().asDict()
 
 
-def score(state: State, operations: DataFrame) -> DataFrame:
-    """Each operation's surprise under the stored profiles. Low and missing amounts add nothing."""
+def score(state: State, operations: DataFrame, since: date) -> DataFrame:
+    """The surprise of each operation from a day on. Low and missing amounts add none."""
     average = state.marks[_AVERAGE_CARD]
 
     def blended(total: Column | str, count: str, prior: float) -> Column:
@@ -97,8 +94,11 @@ def score(state: State, operations: DataFrame) -> DataFrame:
     variance = blended(_scatter(), "amounts", average["variance"])
     surprises.append(F.log1p(F.pow(F.greatest(excess, F.lit(0.0)), 2) / variance))
     surprises.append(-F.log((or_zero("visits") + 1) / (or_zero("operations") + 2)))
-    return (
-        operations.join(state.read(CARD_PROFILES), "card_num", "left")
+    time, start = F.col("trans_date"), midnight(date_literal(since))
+    rows = (
+        _with_habits(operations.where(time >= start - interval(_QUICK)))
+        .where(time >= start)
+        .join(state.read(CARD_PROFILES), "card_num", "left")
         .join(state.read(CARD_TERMINALS), ["card_num", "terminal"], "left")
-        .select(*OPERATION_KEY, reduce(add, surprises).alias("score"))
     )
+    return score_per_operation(rows, reduce(add, surprises))

@@ -1,12 +1,9 @@
-"""What is known about an operation at the moment it is made. Nothing here looks ahead."""
-
-from collections.abc import Mapping
+"""Traits of a single operation that the models share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.operations import rejected
-from tillwatch.operators.ordered import OrderedGroups
 
 OPERATION_KEY = ("trans_id", "card_num", "trans_date")
 
@@ -18,59 +15,20 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1.0).otherwise(0.0)
 
 
-def log_amount() -> Column:
-    """``ln(1 + |amt|)``."""
-    return F.log1p(F.abs("amt").cast("double"))
-
-
-def seconds_since(earlier: str) -> Column:
-    """Seconds from an earlier time to the operation."""
-    return (F.col("trans_date") - F.col(earlier)).cast("bigint")
-
-
-def distinct_operations(rows: DataFrame) -> DataFrame:
-    """One row per id, card and time. Where copies disagree, the more alarming value is kept."""
-    return (
-        rows.dropna(subset=list(OPERATION_KEY))
-        .groupBy(*OPERATION_KEY)
-        .agg(
-            F.max(log_amount()).alias("log_amt"),
-            F.max(flag(rejected())).alias("is_rejected"),
-            F.max(flag(F.col("oper_type") == "WITHDRAW")).alias("is_withdrawal"),
-            F.max(flag(F.col("oper_type") == "TRANSFER")).alias("is_transfer"),
-            F.max("terminal").alias("terminal"),
-        )
-        .withColumn("is_night", flag(F.hour("trans_date") < _NIGHT_ENDS_AT))
+def with_traits(operations: DataFrame) -> DataFrame:
+    """Add ``log_amt``, which is ``ln(1 + |amt|)``, and flags for result, type and time of day."""
+    return operations.withColumns(
+        {
+            "log_amt": F.log1p(F.abs("amt").cast("double")),
+            "is_rejected": flag(rejected()),
+            "is_withdrawal": flag(F.col("oper_type") == "WITHDRAW"),
+            "is_transfer": flag(F.col("oper_type") == "TRANSFER"),
+            "is_night": flag(F.hour("trans_date") < _NIGHT_ENDS_AT),
+        }
     )
 
 
-def with_card_past(
-    operations: DataFrame, recalled: Mapping[str, tuple[str, int]], averaged: tuple[str, ...] = ()
-) -> DataFrame:
-    """Add what the card did at strictly earlier moments; simultaneous operations see the same.
-
-    ``recalled`` maps a new column to a column and how many moments back to take it from. Each
-    ``averaged`` column gives ``usual_<column>``, and then ``moments_before`` is added too.
-    ``operations`` is read several times.
-    """
-    groups = OrderedGroups.measure(operations, ["card_num"], ["trans_date"])
-    needed = {column for column, _ in recalled.values()}.union(averaged) - {"trans_date"}
-    moments = operations.groupBy("card_num", "trans_date").agg(
-        F.lit(1).alias("moments_before"), *[F.max(name).alias(name) for name in sorted(needed)]
-    )
-    shifts = {name: (column, -back) for name, (column, back) in recalled.items()}
-    past = groups.shift(moments, **shifts)
-    usual = []
-    if averaged:
-        sums = {f"sum_{name}": F.col(name) for name in averaged}
-        sums |= {f"count_{name}": F.col(name).isNotNull().cast("int") for name in averaged}
-        past = groups.accumulate(past, sums | {"moments_before": F.col("moments_before")})
-        usual = [(F.col("moments_before") - 1).alias("moments_before")] + [
-            F.try_divide(
-                F.col(f"sum_{name}") - F.coalesce(name, F.lit(0)),
-                F.col(f"count_{name}") - F.col(name).isNotNull().cast("int"),
-            ).alias(f"usual_{name}")
-            for name in averaged
-        ]
-    moment = ["card_num", "trans_date"]
-    return operations.join(past.select(*moment, *recalled, *usual), moment)
+def score_per_operation(rows: DataFrame, score: Column) -> DataFrame:
+    """One ``score`` per id, card and time. Where stored copies disagree, the highest counts."""
+    complete = rows.dropna(subset=list(OPERATION_KEY))
+    return complete.groupBy(*OPERATION_KEY).agg(F.max(score).alias("score"))

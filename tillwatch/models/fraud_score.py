@@ -1,51 +1,52 @@
 """A fraud score learned from investigators' verdicts.
 
-The model is a logistic regression. Unlike sampled trees, its fit does not depend on how the rows
-are partitioned, and an investigator can read its weights.
+The features of an operation come from itself and its card's strictly earlier operations. The model
+is a logistic regression: unlike sampled trees, its fit does not depend on how the rows are
+partitioned, and an investigator can read its weights.
 """
 
+from datetime import timedelta
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.models.features import (
-    OPERATION_KEY,
-    distinct_operations,
-    flag,
-    seconds_since,
-    with_card_past,
-)
+from tillwatch.functions.time import HOUR, within
+from tillwatch.models.features import OPERATION_KEY, flag, score_per_operation, with_traits
+from tillwatch.operators.joins import union_all
+from tillwatch.operators.lookback import LookBack
 from tillwatch.operators.terminals import TerminalLookup
+from tillwatch.sources.tables import literal_rows
 from tillwatch.storage.scratch import materialize
 
-_RECALLED = {
-    "prev_dt": ("trans_date", 1),
-    "prev_city": ("terminal_city", 1),
-    "prev_log_amt": ("log_amt", 1),
-    "prev_rejected": ("is_rejected", 1),
-    "second_dt": ("trans_date", 2),
-    "fourth_dt": ("trans_date", 4),
-    "fourth_city": ("terminal_city", 4),
-}
-
-
-def build_features(rows: DataFrame, terminals: TerminalLookup) -> DataFrame:
-    """One row per operation: ``OPERATION_KEY`` and numeric features that are never null."""
-    located = terminals.attach(distinct_operations(rows)).drop("terminal", "terminal_id")
-    operations = with_card_past(materialize(located, "operations"), _RECALLED, ("log_amt",))
-    city, amount = F.col("terminal_city"), F.col("log_amt")
-    is_quick = flag(seconds_since("prev_dt") <= 600)
+
+def _card_past() -> LookBack:
+    return LookBack(
+        sums={
+            "ops_20m": (F.lit(1), timedelta(minutes=20)),
+            "ops_1h": (F.lit(1), HOUR),
+            "amounts": (flag(F.col("log_amt").isNotNull()), None),
+            "amount_sum": (F.col("log_amt"), None),
+        },
+        maxima={"previous": F.struct("trans_date", "is_rejected", "log_amt", "terminal_city")},
+    )
+
+
+def _features() -> dict[str, Column]:
+    amount, previous = F.col("log_amt"), F.col("previous")
+    is_quick = flag(within(previous.trans_date, "trans_date", timedelta(minutes=10)))
     is_online = flag(F.col("terminal_type") == "WEB")
     is_rejected, is_withdrawal = F.col("is_rejected"), F.col("is_withdrawal")
-    experience = F.log1p("moments_before")
-    features = {
+    has_moved = F.col("terminal_city") != previous.terminal_city
+    experience = F.log1p("amounts")
+    return {
         "amount": amount,
         "lacks_amount": flag(amount.isNull()),
-        "above_usual": amount - F.col("usual_log_amt"),
+        "above_usual": amount - F.try_divide("amount_sum", "amounts"),
         "night": F.col("is_night"),
         "rejected": is_rejected,
         "withdrawal": is_withdrawal,
@@ -57,39 +58,47 @@ def build_features(rows: DataFrame, terminals: TerminalLookup) -> DataFrame:
         "quick": is_quick,
         "quick_online": is_quick * is_online,
         "quick_on_busy_card": is_quick * experience,
-        "quick_after_reject": is_quick * F.col("prev_rejected"),
-        "quick_and_lower": is_quick * flag(amount < F.col("prev_log_amt")),
-        "third_in_20_minutes": flag(seconds_since("second_dt") <= 1200),
-        "fifth_in_an_hour": flag(seconds_since("fourth_dt") <= 3600),
-        "city_hop": flag((city != F.col("prev_city")) & (seconds_since("prev_dt") <= 7200)),
-        "away": flag(city != F.coalesce("fourth_city", "prev_city")),
+        "quick_after_reject": is_quick * previous.is_rejected,
+        "quick_and_lower": is_quick * flag(amount < previous.log_amt),
+        "third_in_20_minutes": flag(F.col("ops_20m") >= 2),
+        "fifth_in_an_hour": flag(F.col("ops_1h") >= 4),
+        "other_city": flag(has_moved),
+        "city_hop": flag(has_moved & within(previous.trans_date, "trans_date", 2 * HOUR)),
     }
-    return operations.select(
-        *OPERATION_KEY, *[F.coalesce(value, F.lit(0.0)).alias(n) for n, value in features.items()]
-    )
+
+
+def build_features(operations: DataFrame, terminals: TerminalLookup) -> DataFrame:
+    """Each stored row with a card and a time, as ``OPERATION_KEY`` and non-null features."""
+    rows = _card_past().apply(with_traits(terminals.attach(operations)), spread_like=operations)
+    features = [F.coalesce(value, F.lit(0.0)).alias(name) for name, value in _features().items()]
+    return rows.select(*OPERATION_KEY, *features)
+
+
+def _with_label(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return rows.join(verdicts, "trans_id").withColumn("label", flag(F.col("is_fraud")))
 
 
 def fit(features: DataFrame, verdicts: DataFrame, path: str) -> None:
     """Learn from the operations that have a verdict, and save the model at a new path."""
     inputs = [name for name in features.columns if name not in OPERATION_KEY]
-    labelled = features.join(verdicts, "trans_id").withColumn("label", flag(F.col("is_fraud")))
-    labelled = materialize(labelled.select(*inputs, "label"), "labelled")
-    if labelled.isEmpty():
-        raise ValueError("no operation of the training period has a verdict")
+    # One featureless example of each kind keeps the fit defined however few verdicts there are.
+    neutral = literal_rows(features.sparkSession, [(0.0,), (1.0,)], "label double")
+    examples = union_all([_with_label(features, verdicts), neutral]).distinct()
     stages = [
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-5),
     ]
-    Pipeline(stages=stages).fit(labelled).save(path)
+    stored = materialize(examples.select(*inputs, "label").fillna(0.0), "examples")
+    Pipeline(stages=stages).fit(stored).save(path)
 
 
 def score(features: DataFrame, path: str) -> DataFrame:
     """Each operation's probability of fraud under a saved model."""
     scored = PipelineModel.load(path).transform(features)
-    return scored.select(*OPERATION_KEY, vector_to_array("probability")[1].alias("score"))
+    return score_per_operation(scored, vector_to_array("probability")[1])
 
 
 def ranking_quality(scores: DataFrame, verdicts: DataFrame) -> float:
     """The share of pairs in which a confirmed fraud outscores a cleared operation."""
-    judged = scores.join(verdicts, "trans_id").withColumn("label", flag(F.col("is_fraud")))
-    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(judged)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    return evaluator.evaluate(_with_label(scores, verdicts))

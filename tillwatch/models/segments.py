@@ -6,8 +6,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.operations import rejected
-from tillwatch.models.features import flag, log_amount
+from tillwatch.models.features import with_traits
 
 USAGE = ("log_operations", "mean_log_amt", "withdraw_share", "reject_share")
 
@@ -15,13 +14,13 @@ USAGE = ("log_operations", "mean_log_amt", "withdraw_share", "reject_share")
 def card_usage(operations: DataFrame) -> DataFrame:
     """The ``USAGE`` features of each card, from its operations that have an amount."""
     return (
-        operations.dropna(subset=["card_num", "amt"])
+        with_traits(operations.dropna(subset=["card_num", "amt"]))
         .groupBy("card_num")
         .agg(
             F.log(F.count("*")).alias("log_operations"),
-            F.avg(log_amount()).alias("mean_log_amt"),
-            F.avg(flag(F.col("oper_type") == "WITHDRAW")).alias("withdraw_share"),
-            F.avg(flag(rejected())).alias("reject_share"),
+            F.avg("log_amt").alias("mean_log_amt"),
+            F.avg("is_withdrawal").alias("withdraw_share"),
+            F.avg("is_rejected").alias("reject_share"),
         )
     )
 

@@ -18,6 +18,7 @@ from tillwatch.functions.identity import passport_key
 from tillwatch.functions.operations import or_zero
 from tillwatch.functions.parsing import parse_day_first_date
 from tillwatch.functions.time import date_literal, midnight, month_start
+from tillwatch.operators.cleaning import with_parsed
 from tillwatch.operators.joins import union_all
 from tillwatch.operators.snapshots import first_per_key, with_calendar
 from tillwatch.schemas import DELETED, INSERTED, UPDATED
@@ -42,7 +43,7 @@ def read_entries(rows: DataFrame, received_dt: Column | None = None) -> DataFram
     reason = F.when(F.col("passport_num").isNull(), "missing_key").when(
         F.col("received_dt").isNull(), "bad_date"
     )
-    typed = rows.withColumns({"passport_num": passport_key("passport"), "received_dt": received_dt})
+    typed = with_parsed(rows, passport_num=passport_key("passport"), received_dt=received_dt)
     return typed.withColumn("reason", reason)
 
 

@@ -33,7 +33,9 @@ def first_invalid_moment(valid_to: Column | str, valid_through_day: bool = False
     return midnight(valid_to) + interval(TICK)
 
 
-def _bans(owners: DataFrame, rule: str, document_date: str, start: Column, end: Column) -> DataFrame:
+def _bans(
+    owners: DataFrame, rule: str, document_date: str, start: Column, end: Column
+) -> DataFrame:
     return owners.where(F.col(document_date).isNotNull()).select(
         F.lit(rule).alias("rule_name"),
         "card_num",

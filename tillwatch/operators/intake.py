@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.identity import empty_as_null
 from tillwatch.functions.parsing import SEPARATOR, parse_file_name, parse_sheet_date, split_fields
 from tillwatch.operators.blacklist import read_entries
-from tillwatch.operators.cleaning import BAD_DATE, typed_operations
+from tillwatch.operators.cleaning import BAD_DATE, typed_operations, with_parsed
 from tillwatch.operators.registry import with_load_id
 from tillwatch.schemas import FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
 from tillwatch.sources.landing import Contents
@@ -96,7 +96,7 @@ def triage(files: DataFrame, headers: DataFrame, registry: DataFrame) -> DataFra
 def as_delivered(rows: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFrame:
     """Describe rows that were decoded elsewhere as if they came from their feed's standard file."""
     name = f"{feed.category}_%s.{feed.extension}"
-    unknown = {column: F.lit(None) for column in ("file_id", "branch") if column not in rows.columns}
+    unknown = dict.fromkeys(sorted({"file_id", "branch"} - set(rows.columns)), F.lit(None))
     return rows.withColumns(
         {
             **unknown,
@@ -158,13 +158,13 @@ class Intake:
             for name in feed.columns
         }
         if feed.extension == "txt":
-            # Through a generator, so that later filters use the split instead of repeating it.
-            fields = F.explode(F.array(split_fields(F.col("line"))))
-            rows = (
-                self.contents.lines.where(F.col("line") != "")
-                .select("location", F.col("line").alias("raw_row"), fields.alias("fields"))
-                .withColumn("sheet_row", F.lit(None).cast("int"))
-                .withColumn("is_overlong", F.size("fields") > width)
+            lines = self.contents.lines.where(F.col("line") != "")
+            rows = with_parsed(lines, fields=split_fields(F.col("line"))).withColumns(
+                {
+                    "raw_row": F.col("line"),
+                    "sheet_row": F.lit(None).cast("int"),
+                    "is_overlong": F.size("fields") > width,
+                }
             )
         else:
             cells = [F.coalesce(F.get("fields", index), F.lit("")) for index in range(width)]

@@ -9,9 +9,11 @@ groups the plan is one ordinary window.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillwatch.session import rows_per_task
 
@@ -19,7 +21,11 @@ from tillwatch.session import rows_per_task
 # holds less than 1 / MAX_PIECES of the rows, and is windowed whole.
 MAX_PIECES = 8192
 SAMPLES_PER_PIECE = 16
+
 _SEED = 20240115
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+Shift = tuple[str, int]
 
 
 @dataclass(frozen=True)
@@ -27,13 +33,16 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls last.
 
     Rows that tie on the whole order must be interchangeable in the columns that are shifted or
-    accumulated.
+    accumulated. ``is_large`` selects the rows of the groups that are cut, and ``cuts`` holds the
+    cut points as the levels of a search tree. Being literals, they stay the same when a lost task
+    is run again.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_large: Column | None = None
-    piece: Column | None = None
+    position: Column | None = None
+    cuts: tuple[Column, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -42,73 +51,54 @@ class OrderedGroups:
         The result is exact for any DataFrame with these columns, and balanced for those spread
         like ``rows``. So measure a plain scan, and apply the result after joins and filters.
         """
-        groups = cls(tuple(keys), tuple(order))
-        limit = rows_per_task(rows.sparkSession)
-        sizes = groups._large_group_sizes(rows, limit)
+        limit, group = rows_per_task(rows.sparkSession), F.xxhash64(*keys)
+        sizes = _large_group_sizes(rows.select(*keys), group, limit)
         if not sizes:
-            return groups
-        is_large = groups._group_hash().isin(list(sizes))
+            return cls(tuple(keys), tuple(order))
+        is_large = group.isin(list(sizes))
+        parts = [group, *[part for name in order for part in (F.isnull(name), F.col(name))]]
+        position = F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
         large_rows = sum(sizes.values())
         pieces = min(MAX_PIECES, int(2 * large_rows / limit))
-        piece = groups._piece_number(rows.where(is_large), large_rows, pieces)
-        return replace(groups, is_large=is_large, piece=F.when(is_large, piece))
+        cuts = _pick_cuts(rows.where(is_large).select(position.alias("at")), large_rows, pieces)
+        return cls(tuple(keys), tuple(order), is_large, position, cuts)
 
     @property
     def is_split(self) -> bool:
         """Whether any group is spread over several tasks."""
-        return self.piece is not None
+        return self.is_large is not None
 
     def then_by(self, *columns: str) -> "OrderedGroups":
         """The same groups and cuts, with further columns to break ties."""
         return replace(self, order=self.order + columns)
 
-    def fold_copies(self, rows: DataFrame, everywhere: bool = False) -> DataFrame:
-        """Add ``copies``, the number of identical rows that a row stands for.
-
-        No cut can separate identical rows, so in large groups they are counted before the
-        shuffle. Elsewhere each stays a row of its own, unless folded ``everywhere``.
-        """
-
-        def folded(part: DataFrame) -> DataFrame:
-            return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    def with_piece(self, rows: DataFrame) -> DataFrame:
+        """Add ``_piece``, which never falls along a group's order and is null in small groups."""
+        piece = F.col("_piece")
+        rows = rows.withColumns({"_position": self.position, "_piece": F.when(self.is_large, 0)})
+        for level in self.cuts:
+            is_past = F.coalesce(F.get(level, piece) <= F.col("_position"), F.lit(False))
+            rows = rows.withColumn("_piece", 2 * piece + is_past.cast("int"))
+        return rows.drop("_position")
 
-        if everywhere:
-            return folded(rows)
-        single = rows.withColumn("copies", F.lit(1).cast("bigint"))
-        if not self.is_split:
-            return single
-        return single.where(~self.is_large).unionByName(folded(rows.where(self.is_large)))
-
-    def shift(self, rows: DataFrame, **shifts: tuple[str, int]) -> DataFrame:
+    def shift(self, rows: DataFrame, **shifts: Shift) -> DataFrame:
         """Add ``name=(column, offset)`` values of other rows: -1 is the previous, 1 the next."""
+        if not self.is_split:
+            return self._shift_whole(rows, shifts)
+        small = self._shift_whole(rows.where(~self.is_large), shifts)
+        return small.unionByName(self._shift_pieces(rows.where(self.is_large), shifts))
 
-        def shifted(window: WindowSpec) -> dict[str, Column]:
-            return {
-                name: (F.lead(column, offset) if offset > 0 else F.lag(column, -offset)).over(window)
-                for name, (column, offset) in shifts.items()
-            }
+    def shift_folding_copies(self, rows: DataFrame, **shifts: Shift) -> DataFrame:
+        """``shift`` for rows that may repeat very often; ``copies`` says how many each stands for.
 
+        No cut can separate identical rows, so in large groups they are folded into one before
+        the shuffle. Elsewhere each stays a row of its own.
+        """
+        singles = rows.withColumn("copies", F.lit(1).cast("bigint"))
         if not self.is_split:
-            return rows.withColumns(shifted(self._window()))
-
-        reach = max(abs(offset) for _, offset in shifts.values())
-        in_piece = self._window("_piece")
-        local = rows.withColumn("_piece", self.piece).withColumns(
-            {
-                **shifted(in_piece),
-                "_place": F.row_number().over(in_piece),
-                "_near_end": F.lead("_piece", reach).over(in_piece).isNull(),
-            }
-        )
-        near_start, near_end = F.col("_place") <= reach, F.col("_near_end")
-        at_edge = F.col("_piece").isNotNull() & (near_start | near_end)
-        across = shifted(Window.partitionBy(*self.keys).orderBy("_piece", "_place"))
-        mended = {
-            name: F.when(near_end if offset > 0 else near_start, across[name]).otherwise(F.col(name))
-            for name, (_, offset) in shifts.items()
-        }
-        edges = local.where(at_edge).withColumns(mended)
-        return local.where(~at_edge).unionByName(edges).drop("_piece", "_place", "_near_end")
+            return self._shift_whole(singles, shifts)
+        small = self._shift_whole(singles.where(~self.is_large), shifts)
+        return small.unionByName(self._shift_pieces(fold_copies(rows.where(self.is_large)), shifts))
 
     def accumulate(
         self,
@@ -129,7 +119,7 @@ class OrderedGroups:
         if not self.is_split:
             return rows.withColumns(running(self._window(), 0))
 
-        rows = rows.withColumn("_piece", self.piece)
+        rows = self.with_piece(rows)
         piece_id = F.struct(*self.keys, "_piece")
         carried = (
             rows.where(self.is_large)
@@ -152,52 +142,60 @@ class OrderedGroups:
         order = [F.asc_nulls_last(name) for name in self.order]
         return Window.partitionBy(*self.keys, *more_keys).orderBy(*order)
 
-    def _group_hash(self) -> Column:
-        return F.xxhash64(*self.keys)
-
-    def _position(self) -> Column:
-        """A struct that sorts the rows of a group the way the window does."""
-        parts = [self._group_hash()]
-        for name in self.order:
-            parts += [F.col(name).isNull(), F.col(name)]
-        return F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
-
-    def _large_group_sizes(self, rows: DataFrame, limit: int) -> dict[int, float]:
-        """Estimated row counts of the groups above ``limit``, by the hash of their keys."""
-        rate = min(1.0, 4 * SAMPLES_PER_PIECE / limit)
-        large = (
-            rows.select(*self.keys)
-            .sample(rate, _SEED)
-            .groupBy(self._group_hash())
-            .count()
-            .where(F.col("count") > rate * limit)
-            .orderBy(F.desc("count"))
-            .take(MAX_PIECES)
+    def _shift_whole(self, rows: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
+        return rows.withColumns(_shifted(self._window(), shifts))
+
+    def _shift_pieces(self, rows: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
+        """Shift within each piece, then once more among the few rows at the pieces' edges."""
+        reach = max(abs(offset) for _, offset in shifts.values())
+        in_piece = self._window("_piece")
+        local = self.with_piece(rows).withColumns(
+            {
+                **_shifted(in_piece, shifts),
+                "_place": F.row_number().over(in_piece),
+                "_near_end": F.lead("_piece", reach).over(in_piece).isNull(),
+            }
         )
-        return {group: sampled / rate for group, sampled in large}
+        near_start, near_end = F.col("_place") <= reach, F.col("_near_end")
+        across = _shifted(Window.partitionBy(*self.keys).orderBy("_piece", "_place"), shifts)
+        mended = {
+            name: F.when(near_end if by > 0 else near_start, across[name]).otherwise(F.col(name))
+            for name, (_, by) in shifts.items()
+        }
+        at_edge = near_start | near_end
+        edges = local.where(at_edge).withColumns(mended)
+        return local.where(~at_edge).unionByName(edges).drop("_piece", "_place", "_near_end")
 
-    def _piece_number(self, rows: DataFrame, row_count: float, pieces: int) -> Column:
-        """The number of cuts at or before a row, by binary search in a literal array.
 
-        Being literals, the cuts stay the same when a task is run again.
-        """
-        wanted = pieces * SAMPLES_PER_PIECE
-        sample = rows.select(self._position().alias("position"))
-        sample = sample.sample(min(1.0, wanted / row_count), _SEED)
-        sample = sample.orderBy(F.rand(_SEED)).limit(MAX_PIECES * SAMPLES_PER_PIECE)
-        step = max(1, int(min(wanted, row_count) / pieces))
-        spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, i: i % step == 0)
-        chosen = sample.agg(spaced.alias("cuts"))
-        text, count = chosen.select(F.to_json("cuts"), F.size("cuts")).first()
-        cuts = F.sort_array(F.from_json(F.lit(text), chosen.schema["cuts"].dataType))
-        strides = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
-
-        def search(position: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                is_passed = F.get(cuts, passed + stride - 1) <= position
-                return F.when(is_passed, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        # As a lambda's argument, the position is built once per row and not once per stride.
-        return F.transform(F.array(self._position()), search)[0]
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with its number of ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _shifted(window: WindowSpec, shifts: Mapping[str, Shift]) -> dict[str, Column]:
+    return {
+        name: (F.lead(column, offset) if offset > 0 else F.lag(column, -offset)).over(window)
+        for name, (column, offset) in shifts.items()
+    }
+
+
+def _large_group_sizes(rows: DataFrame, group: Column, limit: int) -> dict[int, float]:
+    """Estimated row counts of the groups above ``limit``."""
+    rate = min(1.0, 4 * SAMPLES_PER_PIECE / limit)
+    counts = rows.sample(rate, _SEED).groupBy(group).count()
+    large = counts.where(F.col("count") > rate * limit).orderBy(F.desc("count")).take(MAX_PIECES)
+    return {key: sampled / rate for key, sampled in large}
+
+
+def _pick_cuts(positions: DataFrame, row_count: float, pieces: int) -> tuple[Column, ...]:
+    """Evenly spaced values of the column ``at``, as one literal array per level of a tree."""
+    rate = min(1.0, pieces * SAMPLES_PER_PIECE / row_count)
+    drawn = positions.sample(rate, _SEED).orderBy(F.rand(_SEED))
+    ordered = drawn.limit(MAX_PIECES * SAMPLES_PER_PIECE).agg(F.sort_array(F.collect_list("at")))
+    spelled = F.transform("sample", lambda position: F.to_json(position, _EXACT_JSON))
+    sample = ordered.toDF("sample").select(spelled).first()[0]
+    step = max(ceil(len(sample) / pieces), 1)
+    cuts, kind = sample[step::step], ArrayType(positions.schema["at"].dataType)
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    levels = [",".join(cuts[stride - 1 :: 2 * stride]) for stride in strides]
+    return tuple(F.from_json(F.lit(f"[{level}]"), kind, _EXACT_JSON) for level in levels)

@@ -25,7 +25,8 @@ def overlapping_cities(visits: DataFrame, key: str, limit: timedelta = HOUR) ->
     near = materialize(slotted.join(mixed, [key, "slot"], "semi"), "visits")
 
     groups = OrderedGroups.measure(near, [key], ["event_dt"])
-    timeline = union_all([_times_elsewhere(near, key, groups), _entries_and_exits(near, key, limit)])
+    steps = _entries_and_exits(near, key, limit)
+    timeline = union_all([_times_elsewhere(near, key, groups), steps])
     if groups.is_split:
         timeline = materialize(timeline, "timeline")
     swept = groups.then_by("step").accumulate(

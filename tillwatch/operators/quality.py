@@ -83,7 +83,7 @@ def find_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.col(constraints.row_id).alias("row_id"),
             *[broken.alias(column) for column, broken in rules.items()],
         )
-        found.append(cells.unpivot(["table_name", "row_id"], list(rules), "column_name", "violation"))
+        found.append(cells.unpivot(["table_name", "row_id"], None, "column_name", "violation"))
     return union_all(found).where(F.col("violation").isNotNull())
 
 

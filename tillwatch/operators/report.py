@@ -101,18 +101,22 @@ class FraudRules:
         (owners, bans), lookup = in_parallel(spark, owners_and_bans, terminals)
         return cls(owners, bans, lookup, settings)
 
-    def hits(self, operations: DataFrame) -> DataFrame:
-        """Flagged operations with their ``rule_name`` and owners. Rows can repeat."""
-        sequences = CardSequences(operations, self.settings.cross_midnight)
+    def hits(self, operations: DataFrame, sequences: CardSequences | None = None) -> DataFrame:
+        """Flagged operations with their ``rule_name`` and owners. Rows can repeat.
+
+        ``sequences`` may bring the same operations' sequences, if they were prepared already.
+        """
+        sequences = sequences or CardSequences(operations, self.settings.cross_midnight)
         parts = [
             document_rules.banned_operations(operations, self.bans),
             with_contacts(sequence_hits(sequences, self.terminals, self.settings), self.owners),
         ]
         return union_all([part.select("rule_name", *HIT_COLUMNS) for part in parts])
 
-    def findings(self, operations: DataFrame) -> DataFrame:
+    def findings(self, operations: DataFrame, sequences: CardSequences | None = None) -> DataFrame:
         """The report rows for these operations."""
-        return merge_hits(self.hits(operations), EVENT_TYPES | dict(self.settings.event_types))
+        event_types = EVENT_TYPES | dict(self.settings.event_types)
+        return merge_hits(self.hits(operations, sequences), event_types)
 
 
 def sequence_hits(

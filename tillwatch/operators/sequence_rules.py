@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.operations import decided, succeeded
 from tillwatch.functions.time import day_of, within
 from tillwatch.operators.joins import union_all
-from tillwatch.operators.ordered import OrderedGroups
+from tillwatch.operators.ordered import OrderedGroups, Shift, fold_copies
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.schemas import REJECT
 from tillwatch.sources.tables import literal_rows
@@ -54,8 +54,7 @@ class CardSequences:
         groups = self._groups.then_by("city")
         located = terminals.attach(self._operations, "inner")
         located = located.withColumnRenamed("terminal_city", "city")
-        rows = groups.fold_copies(located.select(*groups.keys, *groups.order), self._fold_all)
-        return groups.shift(rows, prev_city=("city", -1), prev_dt=("trans_date", -1))
+        return self._shift(groups, located, prev_city=("city", -1), prev_dt=("trans_date", -1))
 
     def city_hops(self, terminals: TerminalLookup, limit: timedelta = CITY_LIMIT) -> DataFrame:
         """Operations at most ``limit`` after the card's previous one, in another city."""
@@ -71,16 +70,15 @@ class CardSequences:
         Operations with any other result are left out first, so they break no chain.
         """
         groups = self._attempt_groups()
-        attempts = self._operations.where(decided())
-        rows = groups.fold_copies(attempts.select(*groups.keys, *groups.order), self._fold_all)
         fields = ("trans_date", "oper_result", "amt", "copies")
         steps = range(1, depth + 1)
         shifts = {f"{name}_{step}": (name, -step) for name in fields for step in steps}
         earlier = [
-            F.struct(*[F.col(f"{name}_{step}").alias(name) for name in fields]).alias(f"back_{step}")
-            for step in steps
+            F.struct(*[F.col(f"{name}_{n}").alias(name) for name in fields]).alias(f"back_{n}")
+            for n in steps
         ]
-        return groups.shift(rows, **shifts).select(*rows.columns, *earlier)
+        shifted = self._shift(groups, self._operations.where(decided()), **shifts)
+        return shifted.select(*groups.keys, *groups.order, "copies", *earlier)
 
     def guessed_amounts(
         self, limit: timedelta = GUESSING_LIMIT, min_rejects: int = MIN_REJECTS
@@ -160,7 +158,10 @@ class CardSequences:
             "rule_name string, limit_minutes int, min_rejects int",
         )
         hops = self.city_hops(terminals, timedelta(minutes=max(city_minutes))).select(
-            "card_num", "event_dt", F.lit(0).alias("min_rejects"), F.col("prev_dt").alias("first_dt")
+            "card_num",
+            "event_dt",
+            F.lit(0).alias("min_rejects"),
+            F.col("prev_dt").alias("first_dt"),
         )
         starts = [
             F.struct(
@@ -184,6 +185,12 @@ class CardSequences:
         )
         return settings.join(counts, settings.columns, "left").fillna(0)
 
+    def _shift(self, groups: OrderedGroups, rows: DataFrame, **shifts: Shift) -> DataFrame:
+        narrow = rows.select(*groups.keys, *groups.order)
+        if self._fold_all:
+            return groups.shift(fold_copies(narrow), **shifts)
+        return groups.shift_folding_copies(narrow, **shifts)
+
     def _attempt_groups(self) -> OrderedGroups:
         return self._groups.then_by("oper_result", "amt")
 

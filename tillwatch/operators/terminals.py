@@ -68,7 +68,10 @@ def build_history(
     if carried is not None:
         is_live = F.col("operation_type") != DELETED
         earlier = carried.withColumns(
-            {"file_date": day_of("valid_from"), "next_date": F.when(is_live, date_literal(dates[0]))}
+            {
+                "file_date": day_of("valid_from"),
+                "next_date": F.when(is_live, date_literal(dates[0])),
+            }
         )
         sightings = union_all([sightings, earlier.select(*sightings.columns)])
     return _close_versions(_changes(sightings, emit_unchanged))
@@ -132,7 +135,8 @@ def current_terminals(history: DataFrame) -> DataFrame:
 
 def overwrite_current(current: DataFrame, snapshot: DataFrame, file_date: date) -> DataFrame:
     """The current table after one snapshot: new inserted, changed overwritten, missing deleted."""
-    processed_on = F.date_add(date_literal(file_date), PROCESSING_DELAY_DAYS)
+    received_on = date_literal(file_date)
+    processed_on = F.date_add(received_on, PROCESSING_DELAY_DAYS)
     kept_update = F.when(F.col("status") == "unchanged", F.col("old.update_dt"))
     return (
         compare_snapshots(current, snapshot, "terminal_id", TERMINAL_ATTRIBUTES)
@@ -142,7 +146,7 @@ def overwrite_current(current: DataFrame, snapshot: DataFrame, file_date: date)
             *[f"new.{name}" for name in TERMINAL_ATTRIBUTES],
             F.coalesce("old.create_dt", processed_on).alias("create_dt"),
             F.coalesce(kept_update, processed_on).alias("update_dt"),
-            F.coalesce("old.date_receipt_values", date_literal(file_date)).alias("date_receipt_values"),
+            F.coalesce("old.date_receipt_values", received_on).alias("date_receipt_values"),
         )
     )
 

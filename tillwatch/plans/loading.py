@@ -64,7 +64,7 @@ class ConstraintError(ValueError):
 
 
 def import_registry(warehouse: Warehouse, registry: DataFrame) -> None:
-    """Take over the record of files that were loaded elsewhere, so that they are not loaded here."""
+    """Take over the record of files that were loaded elsewhere, so that none is loaded again."""
     with warehouse.change() as change:
         rows = registry.join(change.read(catalog.LOAD_REGISTRY), "load_id", "anti")
         change.append(catalog.LOAD_REGISTRY, rows.withColumn("row_count", F.lit(None)))
@@ -98,8 +98,9 @@ def read_landing(
     files = rules.of_feeds(rules.with_feed(landing.files()), feeds)
     waiting = Observation()
     files = files if only is None else files.where(only)
+    files = files.observe(waiting, F.collect_set("category_type").alias("feeds"))
     # Listed first, so that a file arriving during the scan simply waits for the next run.
-    files = materialize(files.observe(waiting, F.collect_set("category_type").alias("feeds")), "files")
+    files = materialize(files, "landed-files")
     contents = landing.contents([feed for feed in feeds if feed.category in waiting.get["feeds"]])
     return Intake(materialize(rules.triage(files, contents.headers, registry), "triage"), contents)
 

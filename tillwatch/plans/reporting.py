@@ -177,7 +177,8 @@ def backfill(warehouse: Warehouse, source: ReportSource, run_time: datetime) ->
         deliveries = source.operations(change).select(
             "load_id", day_of("trans_date").alias("trans_date")
         )
-        marked = registry.mark_late(deliveries.distinct(), source.loads(change), source.runs(change))
+        loads, runs = source.loads(change), source.runs(change)
+        marked = registry.mark_late(deliveries.distinct(), loads, runs)
         days = distinct_days(marked.where("is_late"), "trans_date")
         rebuild_days(change, source, days, run_time)
     return days

@@ -31,7 +31,7 @@ def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def orphan_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per day, the operations that the rules lose to an unknown card, account, client or terminal."""
+    """Per day, the operations that the rules lose to an unknown card, owner or terminal."""
     tables = Tables(spark, sf_dir)
     reach, terminals = in_parallel(
         spark,

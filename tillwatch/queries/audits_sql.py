@@ -55,7 +55,8 @@ loads AS (
         AS is_repeat
     FROM load_registry)
 SELECT r.load_id, category_type, file_create_dt, count(l.load_id) AS row_count,
-    sum(amt)::DECIMAL(28, 2) AS total_amt, count(*) FILTER (trans_day < file_create_dt) AS late_rows,
+    sum(amt)::DECIMAL(28, 2) AS total_amt,
+    count(*) FILTER (trans_day < file_create_dt) AS late_rows,
     greatest(max(file_create_dt - trans_day), 0)::INT AS max_days_late, is_repeat
 FROM loads r LEFT JOIN loaded l ON l.load_id = r.load_id GROUP BY ALL"""
 

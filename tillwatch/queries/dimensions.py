@@ -8,7 +8,7 @@ from tillwatch.plans import dimensions
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.catalog import DIMENSION_HISTORIES, DIMENSIONS
 from tillwatch.storage.scratch import materialize
-from tillwatch.storage.warehouse import Warehouse
+from tillwatch.storage.warehouse import State, Warehouse
 
 
 def card_and_account_versions(tables: Tables) -> tuple[DataFrame, DataFrame]:
@@ -29,24 +29,23 @@ def dimension_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dimensions.profile_dimensions(warehouse.state())
 
 
+def _after_changes(tables: Tables, history: bool, current: bool) -> State:
+    warehouse = Warehouse.temporary(tables.spark)
+    dimensions.load_dimensions(warehouse, {name: tables[name] for name in DIMENSIONS}, width=None)
+    dimensions.apply_master_changes(warehouse, tables["master_changes"], history, current)
+    return warehouse.state()
+
+
 def dimension_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of every card, account and client, with its validity and deletion flag."""
-    tables, warehouse = Tables(spark, sf_dir), Warehouse.temporary(spark)
-    stored = {name: tables[name] for name in DIMENSIONS}
-    events = dimensions.master_events(stored, tables["master_changes"])
-    dimensions.apply_master_events(warehouse, events, current=False)
-    return dimensions.read_entities(warehouse.state(), DIMENSION_HISTORIES)
+    state = _after_changes(Tables(spark, sf_dir), history=True, current=False)
+    return dimensions.read_entities(state, DIMENSION_HISTORIES)
 
 
 def dimension_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three current tables after the source's changes were merged into their initial copies."""
-    tables, warehouse = Tables(spark, sf_dir), Warehouse.temporary(spark)
-    for events in (
-        dimensions.master_events(stored={name: tables[name] for name in DIMENSIONS}),
-        dimensions.master_events(changes=tables["master_changes"]),
-    ):
-        dimensions.apply_master_events(warehouse, events, history=False)
-    return dimensions.read_entities(warehouse.state(), DIMENSIONS)
+    state = _after_changes(Tables(spark, sf_dir), history=False, current=True)
+    return dimensions.read_entities(state, DIMENSIONS)
 
 
 def card_owner_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:

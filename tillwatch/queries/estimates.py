@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def approx_active_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated distinct cards per city, for each day and its trailing week, from stored sketches."""
+    """Estimated distinct cards per city, by day and trailing week, from stored sketches."""
     tables = Tables(spark, sf_dir)
     terminals = TerminalLookup.from_snapshots(tables["terminal_snapshots"])
     sketches = estimates.sketch_active_cards(tables["card_transactions"], terminals)
@@ -59,10 +59,11 @@ def fraud_score_model(
     """
     tables, model = Tables(spark, sf_dir), scratch_path(spark, "fraud-model")
     terminals = TerminalLookup.from_snapshots(tables["terminal_snapshots"])
-    features = fraud_score.build_features(tables["card_transactions"], terminals)
-    features, is_past = materialize(features, "features"), day_of("trans_date") < training_ends
-    fraud_score.fit(features.where(is_past), tables["fraud_labels"], model)
-    scores = fraud_score.score(features.where(~is_past), model)
+    operations, is_past = tables["card_transactions"], day_of("trans_date") < training_ends
+    training = fraud_score.build_features(operations.where(is_past), terminals)
+    fraud_score.fit(training, tables["fraud_labels"], model)
+    later = fraud_score.build_features(operations, terminals).where(~is_past)
+    scores = materialize(fraud_score.score(later, model), "scores")
     quality = fraud_score.ranking_quality(scores, tables["fraud_labels"])
     log.info("area under the ROC curve on later verdicts: %.3f", quality)
     return scores
@@ -72,11 +73,9 @@ def operation_anomaly_scores(
     spark: SparkSession, sf_dir: str, training_ends: date = TRAINING_ENDS
 ) -> DataFrame:
     """How unusual each operation from ``training_ends`` on is, given its card's earlier habits."""
-    described = anomaly.describe_operations(Tables(spark, sf_dir)["card_transactions"])
-    operations, warehouse = materialize(described, "operations"), Warehouse.temporary(spark)
-    is_past = day_of("trans_date") < training_ends
-    anomaly.learn(warehouse, operations.where(is_past))
-    return anomaly.score(warehouse.state(), operations.where(~is_past))
+    operations, warehouse = Tables(spark, sf_dir)["card_transactions"], Warehouse.temporary(spark)
+    anomaly.learn(warehouse, operations, before=training_ends)
+    return anomaly.score(warehouse.state(), operations, since=training_ends)
 
 
 def card_segments(spark: SparkSession, sf_dir: str) -> DataFrame:

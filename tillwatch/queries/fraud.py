@@ -32,7 +32,11 @@ def rules_for_stored_days(tables: Tables) -> report.FraudRules:
 
 def all_findings(tables: Tables) -> DataFrame:
     """The findings of all rules over all stored days."""
-    return rules_for_stored_days(tables).findings(tables["card_transactions"])
+    operations = tables["card_transactions"]
+    rules, sequences = in_parallel(
+        tables.spark, lambda: rules_for_stored_days(tables), lambda: CardSequences(operations)
+    )
+    return rules.findings(operations, sequences)
 
 
 def build_mart(tables: Tables, run_time: datetime = RUN_TIME) -> Warehouse:
@@ -81,7 +85,8 @@ def late_day_backfill(spark: SparkSession, sf_dir: str, run_time: datetime = RUN
             findings = source.rules(published, reported[0], reported[-1]).findings(on_time)
             published.replace(FRAUD_MART, report.mart_rows(findings, run_time.date()))
     stale = reporting.backfill(warehouse, source, run_time)
-    return report.compare_reports(published.read(FRAUD_MART, stale), warehouse.read(FRAUD_MART, stale))
+    old, new = published.read(FRAUD_MART, stale), warehouse.read(FRAUD_MART, stale)
+    return report.compare_reports(old, new)
 
 
 def _document_hits(tables: Tables, bans: DataFrame, date_name: str, *details: str) -> DataFrame:
@@ -140,10 +145,10 @@ def fraud_across_midnight(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, settings = Tables(spark, sf_dir), RuleSettings(cross_midnight=True)
     time, reach = F.col("trans_date"), interval(settings.reach_across_midnight)
     # Such a pattern lies wholly within the rules' reach of midnight, so other hours are skipped.
-    near_midnight = midnight(day_of(time + reach)) >= time - reach
+    nightly = tables["card_transactions"].where(midnight(day_of(time + reach)) >= time - reach)
     sequences, terminals = in_parallel(
         spark,
-        lambda: CardSequences(tables["card_transactions"].where(near_midnight), cross_midnight=True),
+        lambda: CardSequences(nightly, cross_midnight=True),
         lambda: TerminalLookup.from_snapshots(tables["terminal_snapshots"]),
     )
     hits = report.sequence_hits(sequences, terminals, settings)

@@ -49,7 +49,8 @@ attempts AS MATERIALIZED (
 guesses AS (
     SELECT trans_id, event_dt, card_num, amt, first_dt, first_amt FROM attempts
     WHERE oper_result = 'SUCCESS' AND prev_result = 'REJECT' AND first_result = 'REJECT'
-        AND first_amt > prev_amt AND prev_amt > amt AND event_dt <= first_dt + INTERVAL 20 MINUTE)"""
+        AND first_amt > prev_amt AND prev_amt > amt
+        AND event_dt <= first_dt + INTERVAL 20 MINUTE)"""
 
 
 SEQUENCES = f"{LOCATED_OPERATIONS}, {sequence_rules()}"
@@ -92,7 +93,8 @@ labelled_hits AS (
     FROM hits),
 findings AS (
     SELECT *, DATE '2024-03-06' AS report_dt, event_dt::DATE AS report_period FROM labelled_hits
-    QUALIFY row_number() OVER (PARTITION BY passport, event_dt, event_type ORDER BY fio, phone) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY passport, event_dt, event_type ORDER BY fio, phone) = 1
+)"""
 
 
 _LOOKUPS = f"RECURSIVE {BLACKLIST}, {OWNERS}, {LOCATED_OPERATIONS}"
@@ -153,7 +155,8 @@ GROUP BY ALL"""
 # Walks back from each success for as long as it finds a rejection at a larger amount.
 _CHAINS = f"""RECURSIVE {SEQUENCES},
 chains AS (
-    SELECT trans_id, event_dt, card_num, amt, n, 0 AS rejects, event_dt AS first_dt, amt AS first_amt
+    SELECT trans_id, event_dt, card_num, amt, n, 0 AS rejects, event_dt AS first_dt,
+        amt AS first_amt
     FROM attempts WHERE oper_result = 'SUCCESS'
     UNION ALL
     SELECT c.trans_id, c.event_dt, c.card_num, c.amt, c.n, c.rejects + 1, a.event_dt, a.amt

@@ -22,7 +22,8 @@ def _history(days: str, name: str) -> str:
              WHEN was IS DISTINCT FROM now THEN 'UP' END AS operation_type
     FROM (SELECT d.file_date, terminal_id, [terminal_type, terminal_city, terminal_address] AS was
           FROM {days} d JOIN daily_terminals t ON t.file_date = d.day_before)
-    FULL JOIN (SELECT file_date, terminal_id, [terminal_type, terminal_city, terminal_address] AS now
+    FULL JOIN (SELECT file_date, terminal_id,
+                   [terminal_type, terminal_city, terminal_address] AS now
                FROM {days} JOIN daily_terminals USING (file_date)) USING (file_date, terminal_id)),
 {name} AS (
     SELECT terminal_id, coalesce(now, was)[1] AS terminal_type,
@@ -133,7 +134,8 @@ states(step, passport_num, open_row, closed_row, last_end, departure, arrival) A
     FROM (
         SELECT l.step, l.file_date, s.passport_num, s.open_row, e.received_dt,
             CASE WHEN s.open_row[2] < l.month_start THEN 'expired'
-                 WHEN s.open_row IS NOT NULL AND e.received_dt IS NULL THEN 'removed' END AS leaving,
+                 WHEN s.open_row IS NOT NULL AND e.received_dt IS NULL THEN 'removed'
+                 END AS leaving,
             CASE leaving WHEN 'expired' THEN l.month_start WHEN 'removed' THEN l.file_date
                 ELSE s.last_end END AS new_end,
             CASE WHEN e.received_dt IS NULL THEN NULL

@@ -103,11 +103,13 @@ FROM findings GROUP BY CUBE (report_period, event_type)"""
 
 REPEAT_OFFENDERS = f"""
 WITH {REPORT},
-named AS (SELECT replace(passport, ' ', '') AS passport_num, * FROM findings WHERE passport_num <> ''),
+named AS (
+    SELECT replace(passport, ' ', '') AS passport_num, * FROM findings WHERE passport_num <> ''),
 streaks AS (
     SELECT passport_num, count(DISTINCT report_period) AS days
     FROM (SELECT *, report_period
-              - (dense_rank() OVER (PARTITION BY passport_num ORDER BY report_period))::INT AS anchor
+              - (dense_rank() OVER (PARTITION BY passport_num ORDER BY report_period))::INT
+              AS anchor
           FROM named)
     GROUP BY passport_num, anchor),
 offenders AS (
@@ -117,7 +119,8 @@ offenders AS (
             AS longest_streak,
         max(event_dt) AS last_event
     FROM named n GROUP BY passport_num)
-SELECT (row_number() OVER (ORDER BY event_types DESC, active_days DESC, findings DESC, passport_num))
+SELECT
+    (row_number() OVER (ORDER BY event_types DESC, active_days DESC, findings DESC, passport_num))
     ::INT AS place, *
 FROM offenders QUALIFY place <= 100"""
 
@@ -129,8 +132,9 @@ SELECT rule_name, count(trans_id) AS flagged, count(is_fraud) AS reviewed,
     count(*) FILTER (is_fraud) AS confirmed, count(*) FILTER (rules = 1) AS only_this_rule,
     confirmed / nullif(reviewed, 0) AS precision_share,
     confirmed / nullif((SELECT count(*) FROM fraud_labels WHERE is_fraud), 0) AS recall_share
-FROM (SELECT unnest(['fraud_expired_passport', 'fraud_blacklisted_passport', 'fraud_invalid_contract',
-                     'fraud_different_cities', 'fraud_amount_guessing', 'any']) AS rule_name)
+FROM (SELECT unnest(['fraud_expired_passport', 'fraud_blacklisted_passport',
+                     'fraud_invalid_contract', 'fraud_different_cities',
+                     'fraud_amount_guessing', 'any']) AS rule_name)
 LEFT JOIN (FROM flags UNION SELECT 'any', trans_id FROM flags) USING (rule_name)
 LEFT JOIN overlap USING (trans_id) LEFT JOIN fraud_labels USING (trans_id)
 GROUP BY rule_name"""
@@ -159,7 +163,8 @@ reached(client_id, hops, nearest_source) USING KEY (client_id) AS (
     JOIN blacklist b ON b.passport_num = replace(c.passport_num, ' ', '')
     WHERE effective_to IS NULL AND client_id IS NOT NULL
     UNION ALL
-    SELECT there, min(hops) + 1, min(nearest_source) FROM reached JOIN client_links ON here = client_id
+    SELECT there, min(hops) + 1, min(nearest_source)
+    FROM reached JOIN client_links ON here = client_id
     WHERE there NOT IN (SELECT client_id FROM recurring.reached) GROUP BY there)
 FROM reached"""
 

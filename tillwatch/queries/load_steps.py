@@ -129,7 +129,8 @@ def parse_dmy_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def format_iso_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each blacklist entry's date as the exports spell dates."""
-    return _entries(spark, sf_dir).select("row_id", time.format_date("received_dt").alias("spelled"))
+    spelled = time.format_date("received_dt").alias("spelled")
+    return _entries(spark, sf_dir).select("row_id", spelled)
 
 
 def normalize_passport(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -167,7 +168,8 @@ def blacklist_month_expiry(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def active_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The blacklist rows that are open now."""
-    return blacklist.open_rows(blacklist.build_intervals(Tables(spark, sf_dir)["blacklist_snapshots"]))
+    intervals = blacklist.build_intervals(Tables(spark, sf_dir)["blacklist_snapshots"])
+    return blacklist.open_rows(intervals)
 
 
 def first_row_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -204,7 +206,7 @@ def row_changed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def audit_defaults(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Terminal versions with the typed audit columns and open-end marker that the database wants."""
+    """Terminal versions with the database's typed audit columns and its open-end marker."""
     history = terminals.build_history(Tables(spark, sf_dir)["terminal_snapshots"])
     return exports.with_audit_columns(history.select(*terminals.HISTORY_COLUMNS), run_time)
 

@@ -9,7 +9,8 @@ from tillwatch.queries.history_sql import (
 from tillwatch.queries.loads_sql import TYPED_ROWS
 
 LISTED_FILES = """
-SELECT file_id, branch, file_name, arrived_at, octet_length(file_bytes) AS size FROM landing_files"""
+SELECT file_id, branch, file_name, arrived_at, octet_length(file_bytes) AS size
+FROM landing_files"""
 
 PARSED_FILE_NAMES = r"""
 WITH dated AS (

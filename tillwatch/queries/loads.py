@@ -141,7 +141,8 @@ def header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The missing, unexpected and repeated columns of each file refused for its header."""
     no_loads = Warehouse.temporary(spark).read(catalog.LOAD_REGISTRY)
     intake = loading.read_landing(unpack_files(Tables(spark, sf_dir)), no_loads)
-    return intake.with_status(BAD_HEADER).select("file_id", "branch", "category_type", *HEADER_FAULTS)
+    drifted = intake.with_status(BAD_HEADER)
+    return drifted.select("file_id", "branch", "category_type", *HEADER_FAULTS)
 
 
 def staging_load(spark: SparkSession, sf_dir: str) -> DataFrame:

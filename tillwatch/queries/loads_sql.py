@@ -27,7 +27,8 @@ facts AS (
     SELECT trans_date, amt, true FROM typed t
     WHERE trans_date IS NOT NULL AND NOT EXISTS (
         FROM load_registry r
-        WHERE category_type = 'transactions' AND r.branch = t.branch AND file_create_dt = file_date))
+        WHERE category_type = 'transactions' AND r.branch = t.branch
+            AND file_create_dt = file_date))
 SELECT trans_date::DATE AS trans_day, count(*) FILTER (NOT is_new) AS stored_rows,
     count(*) FILTER (is_new) AS appended_rows, sum(amt)::DECIMAL(28, 2) AS total_amt
 FROM facts GROUP BY ALL"""

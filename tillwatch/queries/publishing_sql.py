@@ -12,7 +12,8 @@ JOIN (SELECT DISTINCT * EXCLUDE (valid_to, passport_valid_to) FROM owners) USING
 EXPORTED_REPORT = f"""
 WITH {REPORT}
 SELECT report_period,
-    row_number() OVER (PARTITION BY report_period ORDER BY passport, event_dt, event_type) AS line_no,
+    row_number() OVER (PARTITION BY report_period ORDER BY passport, event_dt, event_type)
+        AS line_no,
     event_dt, passport, fio, phone, event_type
 FROM findings"""
 

@@ -9,8 +9,13 @@ from tillwatch.functions.identity import full_name as spelled_name
 from tillwatch.functions.identity import passport_key
 from tillwatch.functions.operations import decided
 from tillwatch.functions.time import date_literal, moment, month_start, next_month_start, within
-from tillwatch.operators import document_rules, registry, report
+from tillwatch.operators import registry, report
 from tillwatch.operators.blacklist import build_intervals
+from tillwatch.operators.document_rules import (
+    banned_operations,
+    blacklist_bans,
+    first_invalid_moment,
+)
 from tillwatch.operators.owners import card_owners
 from tillwatch.operators.sequence_rules import GUESSING_LIMIT, CardSequences
 from tillwatch.operators.snapshots import distinct_days
@@ -87,7 +92,7 @@ def expiry_predicate(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(*[F.min(name).alias(name) for name in dates.values()])
     )
     expired = [
-        (F.col("trans_date") >= document_rules.first_invalid_moment(day)).eqNullSafe(True).alias(name)
+        (F.col("trans_date") >= first_invalid_moment(day)).eqNullSafe(True).alias(name)
         for name, day in dates.items()
     ]
     joined = tables["card_transactions"].join(materialize(earliest, "expiries"), "card_num")
@@ -132,16 +137,16 @@ def blacklist_left_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def blacklist_interval_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The successful operations made while any blacklist row of any of their owners was in force."""
+    """The successful operations made while a blacklist row of any of their owners was in force."""
     tables = Tables(spark, sf_dir)
-    bans = document_rules.blacklist_bans(card_owners(tables.master), _blacklist(spark, sf_dir))
+    bans = blacklist_bans(card_owners(tables.master), _blacklist(spark, sf_dir))
     periods = materialize(bans.select("card_num", "banned_from", "banned_to").distinct(), "bans")
-    hits = document_rules.banned_operations(tables["card_transactions"], periods)
+    hits = banned_operations(tables["card_transactions"], periods)
     return hits.select("trans_id", "event_dt", "card_num").distinct()
 
 
 def lag_city(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each distinct located operation with the city and time of the card's previous one that day."""
+    """Each distinct located operation with the city and time of the card's one before that day."""
     sequences, terminals = sequences_and_terminals(Tables(spark, sf_dir), fold_all=True)
     located = sequences.with_previous_city(terminals)
     return located.select(*_OPERATION, "city", "copies", "prev_city", "prev_dt")

@@ -10,7 +10,8 @@ SELECT file_date, loads, completed_at FROM ({DAY_READINESS}) WHERE completed_at
 PENDING_DAYS = f"{COMPLETE_DAYS} AND status = 'pending'"
 
 PROGRESS = f"""
-SELECT (SELECT max(report_period) FROM report_runs) AS last_reported, max(file_date) AS last_complete
+SELECT (SELECT max(report_period) FROM report_runs) AS last_reported,
+    max(file_date) AS last_complete
 FROM ({COMPLETE_DAYS})"""
 
 RUN_STAMPS = f"""

@@ -79,7 +79,7 @@ def stream_fraud_mart(spark: SparkSession, sf_dir: str, run_time: datetime = RUN
 
 
 def stream_document_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Alerts on arriving operations with an expired or blacklisted passport or an ended contract."""
+    """Alerts on arriving operations with an expired or listed passport or an ended contract."""
     tables = Tables(spark, sf_dir)
     bans = document_bans(card_owners(tables.master), build_intervals(tables["blacklist_snapshots"]))
     job = alerts.document_alerts(materialize(bans, "bans"))
@@ -87,14 +87,14 @@ def stream_document_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_city_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Alerts on cards that turn up in another city within an hour, following each card over days."""
+    """Alerts on cards that turn up in another city within an hour, also across midnight."""
     tables = Tables(spark, sf_dir)
     job = alerts.city_alerts(TerminalLookup.from_snapshots(tables["terminal_snapshots"]))
     return _run(job, tables["card_transactions"], alerts.CITY_ALERTS).drop("day")
 
 
 def stream_guessing_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Alerts on a success after two rejections at falling amounts, following each card over days."""
+    """Alerts on a success after two rejections at falling amounts, also across midnight."""
     operations = Tables(spark, sf_dir)["card_transactions"]
     return _run(alerts.guessing_alerts(), operations, alerts.GUESSING_ALERTS).drop("day")
 

@@ -95,7 +95,7 @@ class Database:
                 raise RuntimeError(f"a task wrote twice; {table} is unchanged, publish it again")
             with self._transaction() as statement:
                 statement.execute(f"DELETE FROM {table}{scope}")
-                statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                statement.execute(f"INSERT INTO {table} ({columns}) SELECT * FROM {staging}")
         finally:
             with self._transaction() as statement:
                 statement.execute(f"DROP TABLE {staging}")

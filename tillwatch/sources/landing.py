@@ -23,7 +23,7 @@ from tillwatch.operators.joins import union_all
 from tillwatch.schemas import Feed
 from tillwatch.sources import transfer
 from tillwatch.sources.tables import literal_rows
-from tillwatch.sources.workbook import sheet_rows
+from tillwatch.sources.workbook import SHEET_ROWS, sheet_rows
 from tillwatch.storage.folder import Folder
 from tillwatch.storage.scratch import materialize, scratch_path
 
@@ -35,6 +35,7 @@ DAMAGED = "damaged"
 DEFAULT_BRANCH = "main"
 
 _HEADERS = "location string, header array<string>, header_line string, damaged boolean"
+_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", r"\A_": "%5F", r"\A\.": "%2E", r"\A\z": "%00"}
 _SCHEME = r"\A\w+:/+"
 _STAMP = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)_(-?\d+)\z"
 
@@ -45,12 +46,12 @@ class Contents:
 
     All three tables name a file by its ``location``. ``headers`` has each file's ``path``, its
     ``header``, and whether it is ``damaged``: not valid UTF-8, or not a readable workbook.
-    ``lines`` and ``sheets`` include the headers, and are absent if no feed has that format.
+    ``lines`` and ``sheets`` include the headers.
     """
 
     headers: DataFrame
-    lines: DataFrame | None
-    sheets: DataFrame | None
+    lines: DataFrame
+    sheets: DataFrame
 
 
 class Landing:
@@ -107,18 +108,15 @@ class Landing:
         Text is scanned where it lies, in splits, so a large file is shared among tasks. Workbooks
         cost more to decode, so they are decoded once, into scratch space.
         """
-        lines = sheets = None
+        text = self._scan("text", _name_pattern(feeds, "txt"), lineSep="\n")
+        books = self._scan("binaryFile", _name_pattern(feeds, "xlsx"))
         headers = [literal_rows(self.spark, [], _HEADERS)]
-        if names := _name_pattern(feeds, "txt"):
-            text = self.spark.read.text(
-                self.incoming, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names
-            )
+        lines = literal_rows(self.spark, [], "location string, line string")
+        sheets = literal_rows(self.spark, [], SHEET_ROWS)
+        if text is not None:
             lines = text.select(_location(), _line(F.col("value")).alias("line"))
             headers.append(_text_headers(text))
-        if names := _name_pattern(feeds, "xlsx"):
-            books = self.spark.read.format("binaryFile").load(
-                self.incoming, recursiveFileLookup=True, pathGlobFilter=names
-            )
+        if books is not None:
             sheets = materialize(sheet_rows(books.select(_location(), "content")), "sheet-rows")
             headers.append(_sheet_headers(sheets))
         path = self._relative(_unescape(F.col("location")))
@@ -133,6 +131,12 @@ class Landing:
         )
         transfer.move_files(moves, self.path)
 
+    def _scan(self, file_format: str, names: str | None, **options: str) -> DataFrame | None:
+        if names is None:
+            return None
+        reader = self.spark.read.format(file_format).options(**options)
+        return reader.load(self.incoming, recursiveFileLookup=True, pathGlobFilter=names)
+
     def _relative(self, location: Column) -> Column:
         """A file's path below the incoming folder."""
         folder = re.sub(_SCHEME, "", f"{self.incoming}/")
@@ -177,10 +181,10 @@ def _sheet_headers(sheets: DataFrame) -> DataFrame:
 
 
 def _escape(name: str) -> Column:
-    """A value as one path segment that Spark does not take for a hidden name."""
-    escaped = F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
-    for hidden, code in ((r"\A_", "%5F"), (r"\A\.", "%2E"), (r"\A\z", "%00")):
-        escaped = F.regexp_replace(escaped, hidden, code)
+    """A value as one path segment that Hadoop can open and Spark does not take for hidden."""
+    escaped = F.col(name)
+    for pattern, code in _ESCAPES.items():
+        escaped = F.regexp_replace(escaped, pattern, code)
     return escaped
 
 

@@ -4,6 +4,7 @@ import posixpath
 import sys
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from io import BytesIO
 from itertools import batched
 from xml.etree import ElementTree
@@ -12,19 +13,14 @@ from zipfile import BadZipFile, ZipFile
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Tasks get this module's code with their closure, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS = pa.schema(
-    {
-        "location": pa.string(),
-        "sheet_row": pa.int32(),
-        "fields": pa.list_(pa.string()),
-        "is_number": pa.list_(pa.bool_()),
-    }
-)
+SHEET_ROWS = "location string, sheet_row int, fields array<string>, is_number array<boolean>"
+
 _ROWS_PER_BATCH = 10_000
 _MAX_COLUMNS = 16_384
 _DAMAGE = (
@@ -45,10 +41,11 @@ def sheet_rows(files: DataFrame) -> DataFrame:
     ``fields`` holds a row's cells as stored, up to the last non-empty one, and ``is_number`` tells
     which of them are number cells. A file that cannot be read ends with a row of nulls.
     """
-    return files.select("location", "content").mapInArrow(_decode, from_arrow_schema(_ROWS))
+    decode = partial(_decode, to_arrow_schema(StructType.fromDDL(SHEET_ROWS)))
+    return files.select("location", "content").mapInArrow(decode, SHEET_ROWS)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         row
         for batch in batches
@@ -56,7 +53,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows_or_damage(location.as_py(), content.as_py())
     )
     for chunk in batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_ROWS)
+        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
 
 
 def _rows_or_damage(location: str, content: bytes) -> Iterator[tuple]:

@@ -40,7 +40,9 @@ STAGING = {
 
 # Cards, accounts and clients
 
-DIMENSIONS = {name: Table(name, INPUT_TABLES[name]) for name in ("cards", "accounts", "bank_clients")}
+DIMENSIONS = {
+    name: Table(name, INPUT_TABLES[name]) for name in ("cards", "accounts", "bank_clients")
+}
 DIMENSION_HISTORIES = {
     name: Table(
         f"{name}_history",
@@ -104,6 +106,9 @@ ENRICHED_OPERATIONS = Table(
     kept_by="trans_day",
 )
 
+# The tables that gain a folder with every load or report.
+APPENDED = (FACTS, LOAD_REGISTRY, REFUSED_FILES, REFUSED_ROWS, MASTER_EVENTS, REPORT_RUNS)
+
 # Text exports. Null is an empty field and empty text is "", so both survive a bulk load.
 
 _EXPORT_OPTIONS = {

@@ -210,6 +210,16 @@ class Warehouse:
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.path} was changed by another job") from error
 
+    def compact(self, table: Table, min_folders: int = 8) -> None:
+        """Rewrite a table, or each day of it, that appends have spread over many folders."""
+        with self.change() as change:
+            if table.kept_by:
+                spread = {day: len(change.folders(table, [day])) for day in change.days(table)}
+                days = [day for day, folders in spread.items() if folders >= min_folders]
+                change.replace(table, change.read(table, days), days)
+            elif len(change.folders(table)) >= min_folders:
+                change.replace(table, change.read(table).hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, to hand to the storage's retention policy.
 
