@@ -6,6 +6,7 @@ limits, month ends and lists that jump between months all occur many times in a
 
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from itertools import cycle
 from random import Random
 
 from tillwatch.schemas import CATEGORIES
@@ -17,7 +18,7 @@ CLIENTS = [f"K{number:02d}" for number in range(40)]
 TERMINALS = ["T0", "T1", "T2", "T3", "C1", ""]
 CITIES = ["Ёлкино", "ёлкино", "Ёлкино ", "Яр", ""]
 PASSPORTS = ["00 01", "0001", " 0002", "0003", "00\u00a003", " ", ""]
-EXPIRIES = [*DAYS, date(2024, 2, 25), date(2024, 2, 26), date(2024, 3, 26), date(9999, 12, 31)]
+EXPIRIES = [*DAYS[::2], *[date(2024, 2, 25) + timedelta(n) for n in (0, 1, 9, 30, 31)], date.max]
 
 
 class _Dice(Random):
@@ -85,8 +86,8 @@ def _terminal_snapshots(dice):
 def _blacklist_snapshots(dice):
     rows = []
     for file_date in [DAYS[0] + timedelta(step) for step in range(-6, 14) if step != 2]:
-        month = dice.choice([file_date.month] * 4 + [1, 2, 3, None])
-        dates = [f"{day}.{month}.2024" for day in (1, "02", 29)] + ["31.12.2023", "1.2.24"]
+        month = dice.choice([file_date.month] * 10 + [1, 2, 3, None])
+        dates = [f"{day}.{month}.2024" for day in (1, 1, "02", 29)] + ["31.12.2023", "1.2.24"]
         rows += [
             {
                 "load_id": dice.randrange(1, 45),
@@ -116,19 +117,21 @@ def _attributes(dice):
     }
 
 
-def _master_table(dice, key, keys):
-    return dice.with_repeats([_attributes(dice) | {key: k} for k in [*keys, *keys[::2], None]])
+def _master_table(dice, key, keys, link, targets):
+    """A sound row per key, with its ``link`` to each target in turn, and arbitrary second rows."""
+    sound = [{key: value, link: target} for value, target in zip(keys, cycle(targets))]
+    arbitrary = [{key: value} for value in [*keys[::2], None]]
+    return dice.with_repeats([_attributes(dice) | row for row in sound + arbitrary])
 
 
 def _chained_clients():
-    """Long chains of clients, linked by passport and phone in turn, and two listed card holders."""
+    """Long chains of clients, linked by passport and phone in turn; one starts on the blacklist."""
     chain = [
         {"client_id": client, "passport_num": f"9 {(place + 1) // 2}", "phone": f"+8-{place // 2}"}
         for place, client in enumerate(reversed(CLIENTS[4:]))
         if place not in (7, 30, 32)
     ]
-    listed = [{"client_id": CLIENTS[n], "passport_num": PASSPORTS[2 * n]} for n in range(2)]
-    return [chain[0] | {"passport_num": "0001"}, *chain[1:], *listed]
+    return [chain[0] | {"passport_num": "0001"}, *chain[1:]]
 
 
 def _master_changes(dice):
@@ -178,9 +181,10 @@ def crowded_bank(seed):
         "card_transactions": _operations(dice),
         "terminal_snapshots": _terminal_snapshots(dice),
         "blacklist_snapshots": _blacklist_snapshots(dice),
-        "cards": _master_table(dice, "card_num", CARDS),
-        "accounts": _master_table(dice, "account", ACCOUNTS[:-1]),
-        "bank_clients": _master_table(dice, "client_id", CLIENTS[:3]) + _chained_clients(),
+        "cards": _master_table(dice, "card_num", CARDS, "account", ACCOUNTS),
+        "accounts": _master_table(dice, "account", ACCOUNTS[:-1], "client", CLIENTS),
+        "bank_clients": _master_table(dice, "client_id", CLIENTS[:4], "passport_num", PASSPORTS)
+        + _chained_clients(),
         "master_changes": _master_changes(dice),
         "staged_transactions": _numbered("row_id", [_staged(dice) for _ in range(60)]),
         "load_registry": _numbered("load_id", [_load(dice) for _ in range(40)]),

@@ -32,7 +32,7 @@ def screen_clients(master: MasterData, blacklist: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("passport_num", passport_key("passport"))
         .join(materialize(records, "listed"), "passport_num", "left")
-        .join(cards, "client_id", "left")
+        .join(materialize(cards, "card-counts"), "client_id", "left")
         .select(
             "client_id",
             "passport",
@@ -105,7 +105,7 @@ def expiring_documents(
     recent = operations.where(succeeded() & is_recent).groupBy("card_num").count()
     usage = (
         cards.join(expiring, ["document", "holder"], "semi")
-        .join(recent, "card_num", "left")
+        .join(materialize(recent, "recent-use"), "card_num", "left")
         .groupBy("document", "holder")
         .agg(F.count("*").alias("cards"), F.sum("count").alias("recent_operations"))
     )

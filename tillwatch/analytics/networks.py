@@ -64,7 +64,7 @@ def distance_to_blacklist(
     clients: DataFrame, accounts: DataFrame, blacklist: DataFrame
 ) -> DataFrame:
     """Clients linked to an open blacklist entry by passports, phones or accounts, with hops."""
-    nodes = _client_nodes(clients)
+    nodes = materialize(_client_nodes(clients), "client-ids")
     holdings = (
         accounts.select(F.col("client").alias("client_id"), "account")
         .distinct()

@@ -68,8 +68,9 @@ class LookBack:
         names = (*self.sums, *self.maxima)
 
         def event(turn: int, delay: timedelta, changes: Mapping[str, Column]) -> Column:
+            time = F.col("trans_date")
             return F.struct(
-                (F.col("trans_date") + interval(delay)).alias("trans_date"),
+                (time + interval(delay) if delay else time).alias("trans_date"),
                 F.lit(turn).alias("_turn"),
                 *[changes.get(name, F.lit(None)).alias(name) for name in names],
             )

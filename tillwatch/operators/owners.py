@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.identity import full_name
 from tillwatch.sources.tables import MasterData
+from tillwatch.storage.scratch import materialize
 
 CONTACT_COLUMNS = ("passport", "fio", "phone")
 
@@ -28,6 +29,12 @@ def card_clients(master: MasterData) -> DataFrame:
     return card_accounts(master).join(account_clients(master), "account").drop("account").distinct()
 
 
+def card_holders(master: MasterData) -> DataFrame:
+    """The distinct pairs of ``card_num`` and the ``client_id`` of a client who exists."""
+    known = materialize(master.clients.select("client_id").distinct(), "client-ids")
+    return card_clients(master).join(known, "client_id")
+
+
 def card_owners(master: MasterData) -> DataFrame:
     """Each distinct way from a card through an account to a client, with both expiry dates."""
     contracts = master.accounts.select("account", "valid_to", F.col("client").alias("client_id"))

@@ -86,9 +86,11 @@ def readiness(registry: DataFrame, runs: DataFrame) -> DataFrame:
 def mark_late(facts: DataFrame, registry: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``is_late``: whether a row was loaded after the latest report of its day."""
     is_late = F.coalesce(F.col("process_dt") > F.col("reported_at"), F.lit(False))
+    # One row per calendar day at most.
+    cutoffs = F.broadcast(reported_days(runs))
     return (
         facts.join(registry.select("load_id", "process_dt"), "load_id", "left")
-        .join(reported_days(runs), day_of("trans_date") == F.col("report_period"), "left")
+        .join(cutoffs, day_of("trans_date") == F.col("report_period"), "left")
         .select(*facts.columns, is_late.alias("is_late"))
     )
 

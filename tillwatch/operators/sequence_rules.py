@@ -178,7 +178,7 @@ class CardSequences:
         limit = F.make_dt_interval(mins="limit_minutes")
         counts = (
             union_all([hops, chains])
-            .join(settings, "min_rejects")
+            .join(F.broadcast(settings), "min_rejects")
             .where(F.col("event_dt") <= F.col("first_dt") + limit)
             .groupBy(*settings.columns)
             .agg(F.count("*").alias("operations"), F.count_distinct("card_num").alias("cards"))

@@ -59,12 +59,15 @@ def fraud_score_model(
     """
     tables, model = Tables(spark, sf_dir), scratch_path(spark, "fraud-model")
     terminals = TerminalLookup.from_snapshots(tables["terminal_snapshots"])
-    operations, is_past = tables["card_transactions"], day_of("trans_date") < training_ends
-    training = fraud_score.build_features(operations.where(is_past), terminals)
-    fraud_score.fit(training, tables["fraud_labels"], model)
-    later = fraud_score.build_features(operations, terminals).where(~is_past)
-    scores = materialize(fraud_score.score(later, model), "scores")
-    quality = fraud_score.ranking_quality(scores, tables["fraud_labels"])
+    verdicts, is_past = tables["fraud_labels"], day_of("trans_date") < training_ends
+    features = fraud_score.build_features(tables["card_transactions"], terminals)
+    # Past operations without a verdict have shaped the features, and are not needed beyond that.
+    judged = features.join(verdicts, "trans_id", "left")
+    needed = judged.where(~is_past | F.col("is_fraud").isNotNull()).drop("is_fraud")
+    features = materialize(needed, "features")
+    fraud_score.fit(features.where(is_past), verdicts, model)
+    scores = fraud_score.score(features.where(~is_past), model)
+    quality = fraud_score.ranking_quality(scores, verdicts)
     log.info("area under the ROC curve on later verdicts: %.3f", quality)
     return scores
 

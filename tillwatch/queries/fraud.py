@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.time import day_of, interval, midnight
 from tillwatch.operators import document_rules, registry, report
 from tillwatch.operators.blacklist import build_intervals
-from tillwatch.operators.owners import card_owners, with_contacts
+from tillwatch.operators.owners import card_holders, card_owners, with_contacts
 from tillwatch.operators.presence import overlapping_cities
 from tillwatch.operators.report import HIT_COLUMNS, RuleSettings
 from tillwatch.operators.sequence_rules import CardSequences
@@ -159,17 +159,16 @@ def fraud_across_midnight(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fraud_cities_by_client(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Operations of clients who, on any of their cards, were in another city in the last hour."""
     tables = Tables(spark, sf_dir)
-    holders = card_owners(tables.master).select("card_num", "client_id").distinct()
-    stored_holders, terminals = in_parallel(
+    holders, terminals = in_parallel(
         spark,
-        lambda: materialize(holders, "holders"),
+        lambda: materialize(card_holders(tables.master), "holders"),
         lambda: TerminalLookup.from_snapshots(tables["terminal_snapshots"]),
     )
     visits = (
         terminals.attach(tables["card_transactions"], "inner")
         .withColumnsRenamed({"trans_date": "event_dt", "terminal_city": "city"})
         .where(F.col("city").isNotNull())
-        .join(stored_holders, "card_num")
+        .join(holders, "card_num")
         .select("client_id", "trans_id", "event_dt", "card_num", "city")
     )
     overlaps = overlapping_cities(materialize(visits, "visits"), "client_id")
