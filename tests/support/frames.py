@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillwatch.frames import struct_of
 from tillwatch.schemas import INPUT_TABLES
-from tillwatch.sources.tables import struct_of
 
 RUN = datetime(2024, 3, 6, 6, 30)
 

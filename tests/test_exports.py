@@ -2,17 +2,32 @@
 
 import csv
 from datetime import timedelta
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.crowded_bank import crowded_bank
 from tests.support.files import local
-from tests.support.frames import RUN, at, bag, day, table, values
+from tests.support.frames import (
+    RUN,
+    assert_same,
+    at,
+    bag,
+    day,
+    run_sql,
+    table,
+    values,
+    write_tables,
+)
+from tillwatch.frames import literal_rows
 from tillwatch.operators.report import mart_rows
 from tillwatch.plans import exports
+from tillwatch.queries.fraud_sql import FRAUD_REPORT
+from tillwatch.queries.publishing import exchange_with_database
 from tillwatch.sources.database import Database
-from tillwatch.sources.tables import literal_rows
-from tillwatch.storage.catalog import FRAUD_MART, REPORT_EXPORT
+from tillwatch.sources.tables import Tables
+from tillwatch.storage.catalog import DIMENSIONS, FACTS, FRAUD_MART, REPORT_EXPORT
 from tillwatch.storage.warehouse import Warehouse
 
 FIRST, SECOND = day("03-10"), day("03-11")
@@ -61,7 +76,24 @@ def test_exporting_a_day_again_replaces_only_that_day(spark, warehouse):
 
 @pytest.fixture
 def database(spark):
-    return Database.of_session(spark)
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return Database(spark, f"jdbc:derby:memory:test{uuid4().hex};create=true")
+
+
+def test_a_session_must_name_its_database(spark):
+    with pytest.raises(ValueError, match="databaseUrl"):
+        Database.of_session(spark)
+
+
+def test_master_tables_come_from_the_database_and_the_report_goes_there(spark, database, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, crowded_bank(seed=4)))
+    for name in DIMENSIONS:
+        database.create_if_absent(name, tables[name])
+    exchange_with_database(tables, database)
+    published = database.read(FRAUD_MART.name, "report_period").toArrow()
+    assert_same(published, run_sql(FRAUD_REPORT, tables.folder))
+    facts = database.read(FACTS.name, "trans_day").drop("trans_day")
+    assert bag(facts) == bag(tables["card_transactions"])
 
 
 def test_a_source_table_is_read_whole_in_parallel_ranges(spark, database):

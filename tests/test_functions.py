@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import plain_loader
 from tests.support.frames import day, table, values
+from tillwatch.frames import literal_rows
 from tillwatch.functions import identity, parsing, time
-from tillwatch.sources.tables import literal_rows
 
 in_batches = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 

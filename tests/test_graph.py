@@ -6,8 +6,8 @@ from random import Random
 import pytest
 
 from tests.support.frames import bag
+from tillwatch.frames import literal_rows
 from tillwatch.operators.graph import connected_components, nearest_sources
-from tillwatch.sources.tables import literal_rows
 
 
 def made_up_edges(chain_length):

@@ -14,11 +14,11 @@ from tests.support.files import (
     transactions_file,
 )
 from tests.support.frames import RUN, bag, day, operation, table, values
+from tillwatch.frames import literal_rows
 from tillwatch.operators.registry import registry_rows
-from tillwatch.plans import loading
+from tillwatch.plans import loading, staging
 from tillwatch.schemas import TRANSACTION_FEED
 from tillwatch.sources.landing import Landing
-from tillwatch.sources.tables import literal_rows
 from tillwatch.sources.workbook import sheet_rows
 from tillwatch.storage import catalog
 from tillwatch.storage.warehouse import Warehouse
@@ -43,14 +43,15 @@ def test_an_empty_folder_changes_nothing(warehouse, landing):
 def test_a_name_sent_again_is_archived_beside_the_first_and_not_loaded(warehouse, landing):
     deliver(landing, NAME, CONTENT, modified=1_709_000_000)
     deliver(landing, "notes.log", b"")
+    deliver(landing, f"_uploading/{NAME}", CONTENT[:20])
     assert load_text(warehouse, landing) == {"accepted": 1, "ignored": 1}
     assert warehouse.state().days(catalog.FACTS) == [day("02-20"), day("03-01")]
 
-    deliver(landing, NAME, transactions_file(line(4, "03-01 11:00")), modified=1_709_000_500)
+    deliver(landing, NAME, transactions_file(line(4, "03-01 11:00")), modified=1_709_000_000)
     assert load_text(warehouse, landing) == {"duplicate": 1, "ignored": 1}
     assert warehouse.state().version == 1
-    assert names_in(landing, "archive") == [NAME, NAME]
-    assert names_in(landing, "incoming") == ["notes.log"]
+    assert names_in(landing, "archive") == [NAME, f"{NAME}.1"]
+    assert names_in(landing, "incoming") == ["notes.log", NAME]
 
 
 def test_a_failure_before_registering_shows_nothing_and_the_restart_loads_once(
@@ -106,7 +107,7 @@ def test_staging_and_quarantining_again_add_nothing(warehouse, landing):
         registry, only = warehouse.read(catalog.LOAD_REGISTRY), F.col("branch") == branch
         intake = loading.read_landing(landing, registry, [TRANSACTION_FEED], only)
         for _ in range(2):
-            loading.stage_files(warehouse, intake)
+            staging.stage_files(warehouse, intake)
             with warehouse.change() as change:
                 loading.quarantine_rows(change, intake, [TRANSACTION_FEED], RUN)
 
@@ -131,7 +132,7 @@ def test_appending_staged_rows_twice_rewrites_and_doubles_nothing(spark, warehou
     loading.import_facts(warehouse, stored)
     old_folders = warehouse.state().folders(catalog.FACTS)
     for _ in range(2):
-        loading.append_staged(warehouse, staged, RUN)
+        staging.append_staged(warehouse, staged, RUN)
     assert warehouse.state().folders(catalog.FACTS)[:1] == old_folders
     assert values(warehouse.read(catalog.FACTS), "trans_id") == ["old", None]
     assert values(warehouse.read(catalog.REFUSED_ROWS), "raw_row") == [";soon;;;;;"]
@@ -140,8 +141,8 @@ def test_appending_staged_rows_twice_rewrites_and_doubles_nothing(spark, warehou
 
 
 def test_strict_mode_fails_before_anything_is_loaded(warehouse, staged):
-    with pytest.raises(loading.ConstraintError, match="bad_date"):
-        loading.append_staged(warehouse, staged, RUN, strict=True)
+    with pytest.raises(staging.ConstraintError, match="bad_date"):
+        staging.append_staged(warehouse, staged, RUN, strict=True)
     assert not warehouse.state().has(catalog.FACTS)
     assert values(warehouse.read(catalog.VIOLATIONS), "row_id") == [1]
 

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.frames import bag
+from tillwatch.frames import literal_rows
 from tillwatch.operators.joins import join_as_of, join_nulls_equal
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.session import ROWS_PER_TASK
-from tillwatch.sources.tables import literal_rows
 
 SCHEMA = "key string, place int, tag string, value int"
 

@@ -57,7 +57,6 @@ SQL = {
     "rule_threshold_sweep": fraud_sql.THRESHOLD_SWEEP,
     "enrich_transactions": publishing_sql.ENRICHED_TRANSACTIONS,
     "report_export": publishing_sql.EXPORTED_REPORT,
-    "database_exchange": publishing_sql.PUBLISHED_ROW_COUNTS,
     "blacklisted_clients": investigation_sql.BLACKLISTED_CLIENTS,
     "blacklist_notice_gap": investigation_sql.BLACKLIST_NOTICE_GAPS,
     "expiring_documents": investigation_sql.EXPIRING_DOCUMENTS,

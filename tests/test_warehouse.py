@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.files import local
 from tests.support.frames import day, values
-from tillwatch.sources.tables import literal_rows
+from tillwatch.frames import literal_rows
 from tillwatch.storage.scratch import materialize, scratch_scope, shared_folder
 from tillwatch.storage.warehouse import ConcurrentChangeError, Table, Warehouse
 

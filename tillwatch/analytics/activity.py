@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.analytics.networks import rows_of_hits
+from tillwatch.frames import literal_rows, union_all
 from tillwatch.functions.operations import TOTAL_TYPE, rejected, succeeded, total_amount
 from tillwatch.functions.time import DAY, HOUR, day_of, interval
-from tillwatch.operators.joins import union_all
 from tillwatch.operators.lookback import LookBack
 from tillwatch.operators.sequence_rules import AMOUNT_GUESSING, DIFFERENT_CITIES
 from tillwatch.operators.terminals import TerminalLookup
-from tillwatch.sources.tables import literal_rows
 from tillwatch.storage.scratch import materialize
 
 

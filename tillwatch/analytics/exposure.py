@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.functions.identity import passport_key
 from tillwatch.functions.operations import or_zero, succeeded, total_amount
 from tillwatch.functions.time import DAY, day_of, in_period
-from tillwatch.operators.joins import union_all
 from tillwatch.operators.owners import card_accounts, card_clients
 from tillwatch.sources.tables import MasterData
 from tillwatch.storage.scratch import materialize

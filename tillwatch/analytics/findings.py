@@ -5,11 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.frames import literal_rows, union_all
 from tillwatch.functions.identity import passport_key, surrogate_key
-from tillwatch.operators.joins import union_all
 from tillwatch.operators.owners import CONTACT_COLUMNS
 from tillwatch.operators.report import FINDING_KEY
-from tillwatch.sources.tables import literal_rows
 
 
 def summarize(findings: DataFrame) -> DataFrame:

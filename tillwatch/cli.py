@@ -13,7 +13,7 @@ from tillwatch.plans.daily import run_daily
 from tillwatch.queries.index import available_queries
 from tillwatch.schemas import CATEGORIES, FEEDS, Feed
 from tillwatch.session import build_session
-from tillwatch.sources.database import DATABASE_URL, Database
+from tillwatch.sources.database import Database
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.tables import Tables
 from tillwatch.storage import catalog
@@ -97,7 +97,7 @@ def load_master(spark: SparkSession, args: Namespace) -> None:
 
 def pull_master(spark: SparkSession, args: Namespace) -> None:
     """Replace cards, accounts and clients by those in the session's database."""
-    database = Database(spark, spark.conf.get(DATABASE_URL))
+    database = Database.of_session(spark)
     dimensions.pull_dimensions(Warehouse(spark, args.warehouse), database)
 
 
@@ -119,7 +119,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     """Copy the facts and the report into the session's database."""
     state = Warehouse(spark, args.warehouse).state()
     for table in (catalog.FACTS, catalog.FRAUD_MART):
-        exports.publish(state, Database(spark, spark.conf.get(DATABASE_URL)), table, args.days)
+        exports.publish(state, Database.of_session(spark), table, args.days)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:

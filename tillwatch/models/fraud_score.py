@@ -15,12 +15,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import literal_rows, union_all
 from tillwatch.functions.time import HOUR, within
 from tillwatch.models.features import OPERATION_KEY, flag, score_per_operation, with_traits
-from tillwatch.operators.joins import union_all
 from tillwatch.operators.lookback import LookBack
 from tillwatch.operators.terminals import TerminalLookup
-from tillwatch.sources.tables import literal_rows
 from tillwatch.storage.scratch import materialize
 
 

@@ -14,12 +14,11 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all, with_parsed
 from tillwatch.functions.identity import passport_key
 from tillwatch.functions.operations import or_zero
 from tillwatch.functions.parsing import parse_day_first_date
 from tillwatch.functions.time import date_literal, midnight, month_start
-from tillwatch.operators.cleaning import with_parsed
-from tillwatch.operators.joins import union_all
 from tillwatch.operators.snapshots import first_per_key, with_calendar
 from tillwatch.schemas import DELETED, INSERTED, UPDATED
 

@@ -1,8 +1,9 @@
 """Typed facts from the text of transaction files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import with_parsed
 from tillwatch.functions.parsing import parse_amount, parse_time
 
 # Header names of the transaction feed and the fact columns they fill.
@@ -11,17 +12,6 @@ FACT_NAMES = {"transaction_id": "trans_id", "transaction_date": "trans_date", "a
 BAD_DATE = "bad_date"
 
 
-def with_parsed(rows: DataFrame, **values: Column) -> DataFrame:
-    """``withColumns`` for values that are costly to parse, each computed once per row.
-
-    The optimizer copies an ordinary column's expression into every later filter and join
-    condition. It does not look inside a generator.
-    """
-    parsed = F.struct(*[value.alias(name) for name, value in values.items()])
-    kept = [name for name in rows.columns if name not in values]
-    return rows.select(*kept, F.inline(F.array(parsed)))
-
-
 def with_fact_names(staged: DataFrame) -> DataFrame:
     """Staged transactions under the fact table's column names, still as text."""
     return staged.withColumnsRenamed(FACT_NAMES)

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import union_all
+from tillwatch.frames import union_all
 from tillwatch.session import rows_per_task
 from tillwatch.storage.scratch import materialize
 

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import with_parsed
 from tillwatch.functions.identity import empty_as_null
 from tillwatch.functions.parsing import SEPARATOR, parse_file_name, parse_sheet_date, split_fields
 from tillwatch.operators.blacklist import read_entries
-from tillwatch.operators.cleaning import BAD_DATE, typed_operations, with_parsed
+from tillwatch.operators.cleaning import BAD_DATE, typed_operations
 from tillwatch.operators.registry import with_load_id
 from tillwatch.schemas import FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
 from tillwatch.sources.landing import Contents

@@ -7,14 +7,10 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.operators.ordered import OrderedGroups
 
 
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name; a column that a part lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """``left.join(right, on, how)``, except that a null key matches a null key."""
     other = {name: f"_other_{name}" for name in on}

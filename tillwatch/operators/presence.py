@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.functions.time import HOUR, TICK, interval, micros
-from tillwatch.operators.joins import union_all
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.storage.scratch import materialize
 

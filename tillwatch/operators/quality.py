@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.functions.identity import passport_key
 from tillwatch.functions.operations import TOTAL_TYPE, or_zero, total_amount
 from tillwatch.functions.parsing import parse_day_first_date, parse_time
 from tillwatch.functions.time import day_of
-from tillwatch.operators.joins import union_all
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.schemas import CATEGORIES, OPERATION_COLUMNS
 from tillwatch.sources.tables import MasterData

@@ -7,10 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.functions.identity import surrogate_key
 from tillwatch.functions.time import date_literal, day_of
 from tillwatch.operators import document_rules, sequence_rules
-from tillwatch.operators.joins import join_nulls_equal, union_all
+from tillwatch.operators.joins import join_nulls_equal
 from tillwatch.operators.owners import CONTACT_COLUMNS, card_owners, with_contacts
 from tillwatch.operators.sequence_rules import CardSequences
 from tillwatch.operators.terminals import TerminalLookup

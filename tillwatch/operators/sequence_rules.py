@@ -8,13 +8,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import literal_rows, union_all
 from tillwatch.functions.operations import decided, succeeded
 from tillwatch.functions.time import day_of, within
-from tillwatch.operators.joins import union_all
 from tillwatch.operators.ordered import OrderedGroups, Shift, fold_copies
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.schemas import REJECT
-from tillwatch.sources.tables import literal_rows
 from tillwatch.storage.scratch import materialize
 
 DIFFERENT_CITIES = "different_cities"

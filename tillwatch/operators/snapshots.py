@@ -1,17 +1,11 @@
 """Building blocks for feeds that deliver their whole content again every day."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.sources.tables import literal_rows
-
-
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
-    """The non-null days that occur, in order. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
+from tillwatch.frames import literal_rows
 
 
 def with_calendar(rows: DataFrame, calendar: Sequence[Sequence], columns: str) -> DataFrame:

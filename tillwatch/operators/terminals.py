@@ -13,15 +13,10 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.frames import distinct_days, union_all
 from tillwatch.functions.operations import or_zero
 from tillwatch.functions.time import date_literal, day_of, in_period, midnight, month_start
-from tillwatch.operators.joins import union_all
-from tillwatch.operators.snapshots import (
-    compare_snapshots,
-    distinct_days,
-    first_per_key,
-    with_calendar,
-)
+from tillwatch.operators.snapshots import compare_snapshots, first_per_key, with_calendar
 from tillwatch.schemas import DELETED, INSERTED, TERMINAL_ATTRIBUTES, UPDATED
 from tillwatch.storage.scratch import materialize
 

@@ -15,13 +15,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.functions.time import day_of, moment
-from tillwatch.operators import intake as rules
-from tillwatch.operators.cleaning import BAD_DATE, typed_operations
-from tillwatch.operators.intake import ACCEPTED, DUPLICATE, REFUSED, Intake, as_delivered
-from tillwatch.operators.joins import union_all
-from tillwatch.operators.quality import find_violations
-from tillwatch.operators.registry import registry_rows, with_load_id
+from tillwatch.operators.intake import (
+    ACCEPTED,
+    BAD_HEADER,
+    DUPLICATE,
+    HEADER_FAULTS,
+    IGNORED,
+    REFUSED,
+    Intake,
+    of_feeds,
+    triage,
+    with_feed,
+)
+from tillwatch.operators.registry import registry_rows
 from tillwatch.plans import merging
 from tillwatch.plans.reporting import note_changed_days
 from tillwatch.schemas import FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
@@ -59,10 +67,6 @@ class LoadSummary:
         return [feed for feed in FEEDS if feed.category in self.dates]
 
 
-class ConstraintError(ValueError):
-    """Incoming data breaks a constraint of the warehouse."""
-
-
 def import_registry(warehouse: Warehouse, registry: DataFrame) -> None:
     """Take over the record of files that were loaded elsewhere, so that none is loaded again."""
     with warehouse.change() as change:
@@ -95,20 +99,20 @@ def read_landing(
 
     ``only`` narrows the files by the columns of ``Landing.files`` or by ``file_date``.
     """
-    files = rules.of_feeds(rules.with_feed(landing.files()), feeds)
+    files = of_feeds(with_feed(landing.files()), feeds)
     waiting = Observation()
     files = files if only is None else files.where(only)
     files = files.observe(waiting, F.collect_set("category_type").alias("feeds"))
     # Listed first, so that a file arriving during the scan simply waits for the next run.
     files = materialize(files, "landed-files")
     contents = landing.contents([feed for feed in feeds if feed.category in waiting.get["feeds"]])
-    return Intake(materialize(rules.triage(files, contents.headers, registry), "triage"), contents)
+    return Intake(materialize(triage(files, contents.headers, registry), "triage"), contents)
 
 
 def quarantine_files(change: Change, intake: Intake, run_time: datetime) -> None:
     """Record each refused file once, with the reason and the faults of its header."""
     status = F.col("status")
-    faults = {name: F.when(status == rules.BAD_HEADER, F.col(name)) for name in rules.HEADER_FAULTS}
+    faults = {name: F.when(status == BAD_HEADER, F.col(name)) for name in HEADER_FAULTS}
     refused = intake.with_status(*REFUSED).withColumns(
         {"reason": status, "refused_at": moment(run_time), **faults}
     )
@@ -187,7 +191,7 @@ def load_feeds(
             summary = write_data(change, intake, run_time)
             if summary.feeds:
                 register_files(change, intake, summary.feeds, run_time)
-        if summary.files.keys() - {rules.IGNORED}:
+        if summary.files.keys() - {IGNORED}:
             status = F.col("status")
             area = F.when(status.isin(ACCEPTED, DUPLICATE), ARCHIVE)
             landing.put_away(intake.files, area.when(status.isin(*REFUSED), DAMAGED))
@@ -195,59 +199,3 @@ def load_feeds(
     for day, counts in summary.terminal_changes.items():
         log.info("terminal changes of %s: %s", day, counts)
     return summary
-
-
-def stage_files(warehouse: Warehouse, intake: Intake) -> None:
-    """Store the records of accepted files as text. Staging a file again replaces its rows."""
-    summary = LoadSummary.of(intake)
-    accepted = intake.with_status(ACCEPTED)
-
-    def stage(change: Change, feed: Feed) -> None:
-        table, dates = catalog.STAGING[feed], summary.dates[feed.category]
-        others = change.read(table, dates).join(accepted, ["branch", "file_name"], "anti")
-        rows = intake.text_rows(feed).select(*table.columns)
-        change.replace(table, rows.unionByName(others), dates)
-
-    with warehouse.change() as change:
-        in_parallel(warehouse.spark, *[partial(stage, change, feed) for feed in summary.feeds])
-
-
-def check_constraints(
-    warehouse: Warehouse, tables: dict[str, DataFrame], strict: bool = False
-) -> DataFrame:
-    """Store and return the violations in incoming tables; with ``strict``, fail if there is one."""
-    with warehouse.change() as change:
-        change.replace(catalog.VIOLATIONS, find_violations(tables))
-    violations = warehouse.read(catalog.VIOLATIONS)
-    if strict and (example := violations.first()):
-        raise ConstraintError(f"see table {catalog.VIOLATIONS.name}, for example {example}")
-    return violations
-
-
-def append_staged(
-    warehouse: Warehouse, staged: DataFrame, run_time: datetime, strict: bool = False
-) -> None:
-    """Append staged transactions to the facts, skipping each branch and date loaded before."""
-    if strict:
-        check_constraints(warehouse, {"staged_transactions": staged}, strict=True)
-    feed = TRANSACTION_FEED
-    described = as_delivered(staged, feed, feed.columns).withColumn("refused_at", moment(run_time))
-    with warehouse.change() as change:
-        loaded = (
-            change.read(catalog.LOAD_REGISTRY)
-            .where(F.col("category_type") == feed.category)
-            .select("branch", F.col("file_create_dt").alias("file_date"))
-        )
-        rows = with_load_id(typed_operations(described.join(loaded, loaded.columns, "anti")))
-        is_refused = F.col("status") == BAD_DATE
-        refused = rows.where(is_refused).withColumnRenamed("status", "reason")
-        days, _ = in_parallel(
-            warehouse.spark,
-            lambda: append_facts(change, rows.where(~is_refused)),
-            lambda: change.append(catalog.REFUSED_ROWS, refused),
-        )
-        note_changed_days(change, days)
-        files = rows.groupBy("load_id", "branch", "file_name", "category_type", "file_date").agg(
-            F.count_if(~is_refused).alias("row_count")
-        )
-        change.append(catalog.LOAD_REGISTRY, registry_rows(files, run_time))

@@ -8,14 +8,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import distinct_days, literal_rows, union_all
 from tillwatch.functions.time import among_days, date_literal, day_of, days_around
 from tillwatch.operators import registry
 from tillwatch.operators.blacklist import build_intervals
-from tillwatch.operators.joins import union_all
 from tillwatch.operators.report import STANDARD_RULES, FraudRules, RuleSettings, mart_rows
-from tillwatch.operators.snapshots import distinct_days
 from tillwatch.operators.terminals import TerminalLookup
-from tillwatch.sources.tables import MasterData, Tables, literal_rows
+from tillwatch.sources.tables import MasterData, Tables
 from tillwatch.storage import catalog
 from tillwatch.storage.warehouse import Change, State, Warehouse
 

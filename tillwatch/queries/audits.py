@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import quality, registry
 from tillwatch.operators.terminals import TerminalLookup
-from tillwatch.plans.loading import check_constraints
+from tillwatch.plans.staging import check_constraints
 from tillwatch.session import in_parallel
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.warehouse import Warehouse

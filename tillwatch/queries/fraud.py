@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import distinct_days
 from tillwatch.functions.time import day_of, interval, midnight
 from tillwatch.operators import document_rules, registry, report
 from tillwatch.operators.blacklist import build_intervals
@@ -12,7 +13,6 @@ from tillwatch.operators.owners import card_holders, card_owners, with_contacts
 from tillwatch.operators.presence import overlapping_cities
 from tillwatch.operators.report import HIT_COLUMNS, RuleSettings
 from tillwatch.operators.sequence_rules import CardSequences
-from tillwatch.operators.snapshots import distinct_days
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.plans import reporting
 from tillwatch.queries.defaults import RUN_TIME

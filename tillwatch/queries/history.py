@@ -5,11 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.frames import distinct_days
 from tillwatch.functions.time import DAY
 from tillwatch.operators import blacklist, terminals
 from tillwatch.operators.blacklist import INTERVAL_COLUMNS, BlacklistTrace
 from tillwatch.operators.registry import late_snapshot_dates
-from tillwatch.operators.snapshots import distinct_days
 from tillwatch.operators.terminals import HISTORY_COLUMNS
 from tillwatch.plans import exports, merging
 from tillwatch.queries.defaults import RUN_TIME

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.functions import identity, parsing, time
 from tillwatch.operators import blacklist, intake, terminals
 from tillwatch.operators.cleaning import with_fact_names
-from tillwatch.operators.joins import union_all
 from tillwatch.plans import exports, loading, merging
 from tillwatch.queries.defaults import RUN_TIME
 from tillwatch.queries.loads import start_warehouse, take_in, unpack_files

@@ -10,12 +10,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import union_all
 from tillwatch.operators.blacklist import INTERVAL_COLUMNS
 from tillwatch.operators.cleaning import typed_operations
 from tillwatch.operators.intake import BAD_HEADER, HEADER_FAULTS, Intake
-from tillwatch.operators.joins import union_all
 from tillwatch.operators.terminals import HISTORY_COLUMNS
-from tillwatch.plans import loading
+from tillwatch.plans import loading, staging
 from tillwatch.plans.daily import run_daily
 from tillwatch.plans.dimensions import load_dimensions
 from tillwatch.queries.defaults import DRILL_STOPS_ON, RUN_TIME
@@ -148,7 +148,7 @@ def header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def staging_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of all accepted files as the staging tables hold them: text, not yet cleaned."""
     warehouse = Warehouse.temporary(spark)
-    loading.stage_files(warehouse, take_in(Tables(spark, sf_dir)))
+    staging.stage_files(warehouse, take_in(Tables(spark, sf_dir)))
     return union_all(
         [
             warehouse.read(table).select(
@@ -183,7 +183,7 @@ def append_staged_facts(
     tables = Tables(spark, sf_dir)
     warehouse = start_warehouse(tables)
     loading.import_facts(warehouse, tables["card_transactions"])
-    loading.append_staged(warehouse, tables["staged_transactions"], run_time)
+    staging.append_staged(warehouse, tables["staged_transactions"], run_time)
     is_new = F.col("file_date").isNotNull()
     return (
         warehouse.read(catalog.FACTS)

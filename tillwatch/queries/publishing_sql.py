@@ -16,9 +16,3 @@ SELECT report_period,
         AS line_no,
     event_dt, passport, fio, phone, event_type
 FROM findings"""
-
-PUBLISHED_ROW_COUNTS = f"""
-WITH {REPORT}
-SELECT 'transactions' AS table_name, trans_date::DATE AS day, count(*) AS published_rows
-FROM card_transactions GROUP BY ALL
-UNION ALL SELECT 'fraud_report', report_period, count(*) FROM findings GROUP BY ALL"""

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import distinct_days
 from tillwatch.functions.identity import full_name as spelled_name
 from tillwatch.functions.identity import passport_key
 from tillwatch.functions.operations import decided
@@ -18,7 +19,6 @@ from tillwatch.operators.document_rules import (
 )
 from tillwatch.operators.owners import card_owners
 from tillwatch.operators.sequence_rules import GUESSING_LIMIT, CardSequences
-from tillwatch.operators.snapshots import distinct_days
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.plans.reporting import on_days
 from tillwatch.queries.defaults import LAST_STORED_DAY, RUN_TIME

@@ -9,12 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import distinct_days
 from tillwatch.functions.time import moment
 from tillwatch.operators.blacklist import INTERVAL_COLUMNS, build_intervals
 from tillwatch.operators.owners import card_owners
 from tillwatch.operators.registry import complete_days
 from tillwatch.operators.report import document_bans
-from tillwatch.operators.snapshots import distinct_days
 from tillwatch.operators.terminals import HISTORY_COLUMNS, TerminalLookup
 from tillwatch.plans.reporting import archive_rules
 from tillwatch.queries.defaults import RUN_TIME

@@ -9,8 +9,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.storage.scratch import runs_locally
-
 DATABASE_URL = "spark.tillwatch.databaseUrl"
 
 
@@ -25,16 +23,10 @@ class Database:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
-        """The database that the session names; a local session may do with an embedded one.
-
-        The embedded Derby opens no port and is seen by this process only.
-        """
+        """The database that the session's settings name."""
         if url := spark.conf.get(DATABASE_URL, None):
             return cls(spark, url)
-        if not runs_locally(spark) or spark.sparkContext.master.startswith("local-cluster"):
-            raise ValueError(f"set {DATABASE_URL} to a database that all executors can reach")
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:memory:tillwatch{uuid4().hex};create=true")
+        raise ValueError(f"set {DATABASE_URL} to a database that all executors can reach")
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself."""

@@ -5,7 +5,8 @@
     <landing>/incoming/<branch>/<arrival>_<file id>/<file name>    stamped by a gateway
 
 A stamp, such as ``20240229T020149.000000_17``, lets several deliveries of one name wait side by
-side. Without one, a file arrived when it was last modified. Files must appear whole, by rename.
+side. Without one, a file arrived when it was last modified. Files must appear whole, by rename;
+names and folders that start with ``.`` or ``_`` are left alone as uploads in progress.
 Handled files move on to ``<landing>/archive`` or ``<landing>/damaged``; none is ever deleted.
 """
 
@@ -17,12 +18,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.frames import literal_rows, union_all
 from tillwatch.functions.parsing import split_fields
 from tillwatch.functions.time import moment
-from tillwatch.operators.joins import union_all
 from tillwatch.schemas import Feed
 from tillwatch.sources import transfer
-from tillwatch.sources.tables import literal_rows
 from tillwatch.sources.workbook import SHEET_ROWS, sheet_rows
 from tillwatch.storage.folder import Folder
 from tillwatch.storage.scratch import materialize, scratch_path
@@ -83,7 +83,8 @@ class Landing:
         """The files of an area, empty ones included. Executors list the branches in parallel."""
         names = [(name,) for name in self._root.names(area)]
         entries = literal_rows(self.spark, names, "name string")
-        return _describe(transfer.list_files(entries, f"{self.path}/{area}"))
+        listing = transfer.list_files(entries, f"{self.path}/{area}")
+        return _describe(listing.where(~F.col("path").rlike(r"(\A|/)[._]")))
 
     def inventory(self) -> DataFrame:
         """Every file that was ever delivered, with the ``area`` it lies in now."""
@@ -208,10 +209,9 @@ def _describe(listing: DataFrame) -> DataFrame:
     # Ordered by arrival, and told apart within a second by the path.
     unstamped_id = F.shiftleft(seconds, 31) + F.pmod(F.xxhash64("path"), F.lit(2**31))
     branch = F.when(F.size(parts) > 1, _unescape(parts[0])).otherwise(DEFAULT_BRANCH)
+    stamped_id = F.regexp_extract(stamp, _STAMP, 7).try_cast("bigint")
     return listing.select(
-        F.coalesce(F.regexp_extract(stamp, _STAMP, 7).try_cast("bigint"), unstamped_id).alias(
-            "file_id"
-        ),
+        F.coalesce(stamped_id, unstamped_id).alias("file_id"),
         branch.alias("branch"),
         _unescape(F.substring_index("path", "/", -1)).alias("file_name"),
         F.coalesce(stamped_at, modified_at).alias("arrived_at"),

@@ -1,30 +1,12 @@
 """The bank's Parquet tables, read with their declared schemas."""
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tillwatch.schemas import INPUT_TABLES
 
 
-@cache
-def struct_of(ddl: str) -> StructType:
-    """The parsed form of a ``name type, ...`` schema."""
-    return StructType.fromDDL(ddl)
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A short list, such as a calendar, as a relation whose size the optimizer knows."""
-    schema = struct_of(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 @dataclass(frozen=True)
 class MasterData:
     """The three tables that lead from a card to its owner."""

@@ -4,6 +4,7 @@ import posixpath
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, count
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_micros"
 def list_files(entries: DataFrame, root: str) -> DataFrame:
     """Every file at or below the ``name`` entries of ``root``, with its path relative to it.
 
-    Unlike Spark's file sources this also shows empty files and names that start with ``_``.
+    Unlike Spark's file sources this also shows empty files.
     """
     return entries.select("name").mapInArrow(partial(_list, root), from_arrow_schema(_LISTING))
 
@@ -33,7 +34,7 @@ def write_files(files: DataFrame, root: str, drafts: str) -> None:
 
 
 def move_files(moves: DataFrame, root: str) -> None:
-    """Move each ``source`` to its ``target``, both below ``root``. No file is ever replaced."""
+    """Move each ``source`` to its ``target``, both below ``root``; a taken name gets a number."""
     moves.select("source", "target").foreachPartition(partial(_move, root))
 
 
@@ -85,4 +86,6 @@ def _write(root: str, drafts: str, rows: Iterator) -> None:
 def _move(root: str, rows: Iterator) -> None:
     files, base = _open(root)
     for source, target in rows:
-        _rename(files, f"{base}/{source}", f"{base}/{target}")
+        names = chain([f"{base}/{target}"], (f"{base}/{target}.{number}" for number in count(1)))
+        free = next(name for name in names if not files.get_file_info(name).is_file)
+        _rename(files, f"{base}/{source}", free)

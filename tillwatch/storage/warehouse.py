@@ -17,7 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources.tables import literal_rows, struct_of
+from tillwatch.frames import literal_rows, struct_of
 from tillwatch.storage.folder import Folder
 from tillwatch.storage.scratch import scratch_path
 

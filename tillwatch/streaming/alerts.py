@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import distinct_days
 from tillwatch.functions.operations import rejected, total_amount
 from tillwatch.functions.time import among_days, day_of, days_around
 from tillwatch.operators.document_rules import banned_operations
@@ -17,7 +18,6 @@ from tillwatch.operators.sequence_rules import (
     MIN_REJECTS,
     CardSequences,
 )
-from tillwatch.operators.snapshots import distinct_days
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.plans.loading import append_facts
 from tillwatch.plans.reporting import store_findings

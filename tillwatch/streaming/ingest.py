@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.frames import union_all
 from tillwatch.functions.time import day_of, moment
 from tillwatch.operators.blacklist import read_entries
 from tillwatch.operators.intake import as_delivered
-from tillwatch.operators.joins import join_nulls_equal, union_all
+from tillwatch.operators.joins import join_nulls_equal
 from tillwatch.plans.loading import load_feeds
 from tillwatch.plans.merging import merge_blacklist, merge_terminals
 from tillwatch.plans.reporting import note_changed_days
