@@ -1,4 +1,4 @@
-"""The command line, from master data and landed files to an exported report."""
+"""The command line, from made-up master data and landed files to an exported report."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Reading values, names and lines."""
+"""Reading values, names and lines. All passports, phones and names here are made up."""
 
 import csv
 from datetime import date, datetime, timedelta

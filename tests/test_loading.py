@@ -16,11 +16,12 @@ from tests.support.files import (
 from tests.support.frames import RUN, bag, day, operation, table, values
 from tillwatch.frames import literal_rows
 from tillwatch.operators.registry import registry_rows
-from tillwatch.plans import loading, staging
+from tillwatch.plans import loading, migration, staging
 from tillwatch.schemas import TRANSACTION_FEED
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.workbook import sheet_rows
 from tillwatch.storage import catalog
+from tillwatch.storage.scratch import materialize
 from tillwatch.storage.warehouse import Warehouse
 
 NAME = "transactions_01032024.txt"
@@ -88,6 +89,16 @@ def test_a_failure_before_archiving_doubles_nothing(warehouse, landing, monkeypa
     assert names_in(landing, "archive") == names_in(landing, "damaged") == [NAME]
 
 
+def test_unpacking_and_moving_files_again_changes_nothing(spark, landing):
+    delivered = {"file_id": 7, "branch": "north", "file_name": NAME, "arrived_at": RUN}
+    files = table(spark, "landing_files", [delivered | {"file_bytes": CONTENT}])
+    listed = materialize(landing.receive(files).receive(files).files(), "listing")
+    for _ in range(2):
+        landing.put_away(listed, F.lit("archive"))
+    found = landing.inventory().select(*delivered, "size", "area")
+    assert bag(found) == {(*delivered.values(), len(CONTENT), "archive"): 1}
+
+
 def test_a_file_read_in_many_splits_keeps_its_header_and_every_line(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
@@ -129,7 +140,7 @@ def staged(spark):
 
 def test_appending_staged_rows_twice_rewrites_and_doubles_nothing(spark, warehouse, staged):
     stored = table(spark, "card_transactions", [operation("old", "03-01 09:00")])
-    loading.import_facts(warehouse, stored)
+    migration.import_facts(warehouse, stored)
     old_folders = warehouse.state().folders(catalog.FACTS)
     for _ in range(2):
         staging.append_staged(warehouse, staged, RUN)

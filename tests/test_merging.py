@@ -1,9 +1,11 @@
-"""Terminal and blacklist merges, step by step, with expectations worked out by hand."""
+"""Merges of made-up terminals and blacklist entries, with expectations worked out by hand."""
 
 from collections import Counter
+from itertools import groupby, pairwise
 
 import pytest
-from pyspark.sql import functions as F
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support.frames import at, bag, day, table, values
 from tillwatch.operators import blacklist, terminals
@@ -18,7 +20,7 @@ def terminal_rows(spark, snapshots):
         for name, city in pairs
     ]
     numbered = [row | {"row_id": number} for number, row in enumerate(rows)]
-    return table(spark, "terminal_snapshots", numbered).withColumn("file_id", F.lit(0))
+    return table(spark, "terminal_snapshots", numbered)
 
 
 def merge_terminals(warehouse, snapshots):
@@ -36,7 +38,7 @@ def merge_blacklist(warehouse, lists):
     entries = blacklist.read_entries(table(warehouse.spark, "blacklist_snapshots", rows))
     with warehouse.change() as change:
         dates = [day(on) for on in lists]
-        return merging.merge_blacklist(change, entries.withColumn("file_id", F.lit(0)), dates)
+        return merging.merge_blacklist(change, entries, dates)
 
 
 def test_a_terminal_is_added_kept_moved_removed_and_added_again(warehouse):
@@ -72,6 +74,33 @@ def test_a_late_snapshot_spares_earlier_versions_and_names_its_days(warehouse):
     assert merge.affected(day(f"02-0{n}") for n in range(1, 9)) == [day("02-04"), day("02-05")]
 
 
+SNAPSHOT = st.lists(st.tuples(st.sampled_from([*"ABCD", None]), st.sampled_from(["x", "", None])))
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(st.lists(SNAPSHOT, min_size=5, max_size=9))
+def test_any_history_is_gapless_minimal_and_gives_each_snapshot_back(spark, contents):
+    snapshots = {f"02-0{number}": pairs for number, pairs in enumerate(contents, 1)}
+    history = terminals.build_history(terminal_rows(spark, snapshots), [*map(day, snapshots)])
+    versions = history.orderBy("terminal_id", "valid_from").collect()
+
+    def state(version):
+        return version.operation_type == "DEL", version.terminal_city
+
+    for _, of_terminal in groupby(versions, lambda version: version.terminal_id):
+        for earlier, later in pairwise(of_terminal):
+            assert earlier.valid_to == later.valid_from
+            assert state(earlier) != state(later)
+    for on, pairs in snapshots.items():
+        in_force = {
+            version.terminal_id: version.terminal_city
+            for version in versions
+            if version.operation_type != "DEL"
+            and version.valid_from <= at(on) < (version.valid_to or at("12-31"))
+        }
+        assert in_force == {name: city for name, city in reversed(pairs) if name}
+
+
 def test_the_history_can_be_a_daily_log(spark):
     rows = terminal_rows(spark, {f"02-0{n}": [("T", "Яр")] for n in (1, 2, 3)})
     log = terminals.build_history(rows, emit_unchanged=True)

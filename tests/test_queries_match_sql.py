@@ -25,6 +25,7 @@ SQL = {
     "append_staged_facts": loads_sql.FACTS_AFTER_APPEND,
     "constraint_check": audits_sql.CONSTRAINT_VIOLATIONS,
     "day_readiness": audits_sql.DAY_READINESS,
+    "branch_delivery_gaps": audits_sql.DELIVERY_GAPS,
     "load_reconciliation": audits_sql.LOAD_CONTROL_TOTALS,
     "orphan_audit": audits_sql.ORPHAN_COUNTS,
     "duplicate_transactions": audits_sql.DUPLICATE_TRANSACTIONS,

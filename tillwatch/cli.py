@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from tillwatch.operators.report import STANDARD_RULES, RuleSettings
-from tillwatch.plans import dimensions, exports, loading, reporting
+from tillwatch.plans import dimensions, exports, loading, migration, reporting, staging
 from tillwatch.plans.daily import run_daily
 from tillwatch.queries.index import available_queries
 from tillwatch.schemas import CATEGORIES, FEEDS, Feed
@@ -35,6 +35,8 @@ _OPTIONS = {
     "--feeds": {"nargs": "+", "choices": CATEGORIES, "default": CATEGORIES},
     "--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these days"},
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
+    "--strict": {"action": "store_true", "help": "fail on any constraint violation"},
+    "--new-days-only": {"action": "store_true", "help": "leave changed days for a later run"},
     "--city-minutes": {"type": _minutes, "default": STANDARD_RULES.city_limit},
     "--guessing-minutes": {"type": _minutes, "default": STANDARD_RULES.guessing_limit},
     "--min-rejects": {"type": int, "default": STANDARD_RULES.min_rejects},
@@ -64,7 +66,8 @@ def _run_time(args: Namespace) -> datetime:
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Load all landed files, then report every complete day that is new or changed."""
-    run_daily(spark, args.landing, args.warehouse, _run_time(args), _settings(args))
+    refresh = not args.new_days_only
+    run_daily(spark, args.landing, args.warehouse, _run_time(args), _settings(args), refresh)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -86,7 +89,18 @@ def report(spark: SparkSession, args: Namespace) -> None:
         with warehouse.change() as change:
             reporting.rebuild_days(change, source, args.days, _run_time(args))
     else:
-        reporting.catch_up(warehouse, source, _run_time(args), refresh=True)
+        reporting.catch_up(warehouse, source, _run_time(args), refresh=not args.new_days_only)
+
+
+def take_over(spark: SparkSession, args: Namespace) -> None:
+    """Start a warehouse from the tables of one that is already in operation."""
+    migration.import_warehouse(Warehouse(spark, args.warehouse), Tables(spark, args.tables))
+
+
+def append_staged(spark: SparkSession, args: Namespace) -> None:
+    """Append staged_transactions to the facts, skipping the files that were loaded before."""
+    staged = Tables(spark, args.tables)["staged_transactions"]
+    staging.append_staged(Warehouse(spark, args.warehouse), staged, _run_time(args), args.strict)
 
 
 def load_master(spark: SparkSession, args: Namespace) -> None:
@@ -143,10 +157,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    daily: f"--landing --warehouse --run-time {_RULES}",
+    daily: f"--landing --warehouse --run-time --new-days-only {_RULES}",
     load: "--landing --warehouse --run-time --feeds",
     watch: "--landing --warehouse --run-time --feeds --every",
-    report: f"--warehouse --run-time --days {_RULES}",
+    report: f"--warehouse --run-time --days --new-days-only {_RULES}",
+    take_over: "--tables --warehouse",
+    append_staged: "--tables --warehouse --run-time --strict",
     load_master: "--tables --warehouse",
     pull_master: "--warehouse",
     sync_master: "--tables --warehouse",

@@ -28,16 +28,17 @@ def forecast_volumes(volumes: DataFrame, first_day: date, days: int = 7) -> Data
     The forecast is the branch's recent level times a weekday factor that all branches share, since
     a small branch alone gives a noisy one. Days without a delivery do not lower the level.
     """
-    past = volumes.where(F.col("trans_day") < first_day).withColumns(
-        {
-            "weekday": F.dayofweek("trans_day"),
-            "typical": F.median("actual").over(Window.partitionBy("branch")),
-        }
+    # A branch has one row per day, so the calendar bounds this window.
+    branch = Window.partitionBy("branch")
+    past = volumes.where(F.col("trans_day") < first_day)
+    ratios = (
+        past.withColumn("typical", F.median("actual").over(branch))
+        .groupBy(F.dayofweek("trans_day"))
+        .agg(F.sum("actual") / F.sum("typical"))
     )
-    ratios = past.groupBy("weekday").agg(F.sum("actual") / F.sum("typical"))
     by_weekday = dict(ratios.collect())
     factor = F.lit([by_weekday.get(day, 1.0) for day in range(1, 8)])[F.dayofweek("trans_day") - 1]
-    age = F.datediff(F.max("trans_day").over(Window.partitionBy("branch")), "trans_day")
+    age = F.datediff(F.max("trans_day").over(branch), "trans_day")
     weight = F.col("weight")
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + (days - 1) * DAY))
     return (

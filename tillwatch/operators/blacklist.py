@@ -189,6 +189,14 @@ def open_rows(intervals: DataFrame) -> DataFrame:
     return intervals.where(F.col("effective_to").isNull())
 
 
+def earliest_effect(events: DataFrame) -> date | None:
+    """The first day whose findings the events can change. Entries reach back to their receipt."""
+    is_harmless = (F.col("reason") == "corrected") & (
+        month_start("received_dt") == month_start("starts_on")
+    )
+    return events.where(~is_harmless).agg(F.min(F.coalesce("ends_on", "starts_on"))).first()[0]
+
+
 def audit_log(events: DataFrame) -> DataFrame:
     """The events with validity intervals: each lasts until the passport's next one."""
     in_order = Window.partitionBy("passport_num").orderBy(_event_order())

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.time import date_literal, day_of, moment
@@ -50,6 +50,28 @@ def complete_days(registry: DataFrame) -> DataFrame:
     return delivery_days(registry).where(F.size("missing_feeds") == 0).drop("missing_feeds")
 
 
+def delivery_gaps(registry: DataFrame) -> DataFrame:
+    """Each run of days on which a branch's file of a feed is missing, from its first delivery on.
+
+    A day counts as complete as soon as any branch has sent each feed, and terminals of a branch
+    that is missing from a snapshot count as deleted. These gaps show where that happened.
+    """
+    feed = ("branch", "category_type")
+    latest = date_literal(registry.agg(F.max("file_create_dt")).first()[0])
+    following = F.lead("file_create_dt").over(Window.partitionBy(*feed).orderBy("file_create_dt"))
+    return (
+        registry.select(*feed, "file_create_dt")
+        .distinct()
+        .select(
+            *feed,
+            F.date_add("file_create_dt", 1).alias("first_missing"),
+            F.coalesce(F.date_sub(following, 1), latest).alias("last_missing"),
+            following.isNull().alias("still_missing"),
+        )
+        .where("first_missing <= last_missing")
+    )
+
+
 def reported_days(runs: DataFrame) -> DataFrame:
     """Each reported day with ``reported_at``, the time of its latest report."""
     return runs.groupBy("report_period").agg(F.max("process_dt").alias("reported_at"))
@@ -105,6 +127,7 @@ def late_snapshot_dates(snapshots: DataFrame, registry: DataFrame) -> list[date]
         .agg(F.min("process_dt"))
     )
     late, earliest_after = [], datetime.max
+    # One row per calendar day at most.
     for day, arrived_at in sorted(arrivals.collect(), reverse=True):
         if earliest_after < arrived_at:
             late.append(day)

@@ -17,12 +17,14 @@ def run_daily(
     warehouse_folder: str,
     run_time: datetime,
     settings: RuleSettings = STANDARD_RULES,
+    refresh: bool = True,
 ) -> tuple[LoadSummary, list[date]]:
     """Load all three feeds, then report each complete day that is new or has changed.
 
     The report starts from committed tables only, so the run can stop anywhere and be started
-    again. Returns what was loaded and the days that were reported.
+    again. Without ``refresh`` only new days are reported, and changed ones are remembered for a
+    later run. Returns what was loaded and the days that were reported.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     loaded = load_feeds(warehouse, Landing(spark, landing_folder), run_time)
-    return loaded, catch_up(warehouse, LoadedData(settings), run_time, refresh=True)
+    return loaded, catch_up(warehouse, LoadedData(settings), run_time, refresh)

@@ -67,21 +67,6 @@ class LoadSummary:
         return [feed for feed in FEEDS if feed.category in self.dates]
 
 
-def import_registry(warehouse: Warehouse, registry: DataFrame) -> None:
-    """Take over the record of files that were loaded elsewhere, so that none is loaded again."""
-    with warehouse.change() as change:
-        rows = registry.join(change.read(catalog.LOAD_REGISTRY), "load_id", "anti")
-        change.append(catalog.LOAD_REGISTRY, rows.withColumn("row_count", F.lit(None)))
-
-
-def import_facts(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Start the fact table from operations that were loaded elsewhere."""
-    with warehouse.change() as change:
-        if change.has(catalog.FACTS):
-            raise ValueError("the fact table is not empty")
-        append_facts(change, facts)
-
-
 def append_facts(change: Change, facts: DataFrame) -> list[date | None]:
     """Add operations under the days they were made on, and return those days.
 

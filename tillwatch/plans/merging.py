@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.time import DAY, among_days, date_literal, day_of
 from tillwatch.operators import terminals
-from tillwatch.operators.blacklist import BlacklistTrace
+from tillwatch.operators.blacklist import BlacklistTrace, earliest_effect
 from tillwatch.schemas import DELETED, INSERTED, UPDATED
 from tillwatch.session import in_parallel
 from tillwatch.storage import catalog
@@ -37,6 +37,13 @@ class Merge:
         return [day for day in days if day and any(a <= day <= b for a, b in self.periods)]
 
 
+def _store(change: Change, table: Table, rows: DataFrame, dates: Sequence[date]) -> set[date]:
+    """Add rows to the stored snapshots, and return the dates that were delivered."""
+    if "file_id" not in rows.columns:
+        rows = rows.withColumn("file_id", F.lit(0))
+    return {*change.append(table, rows, dates), *dates}
+
+
 def _replay_from(change: Change, table: Table, first: date) -> tuple[list[date], DataFrame]:
     dates = [day for day in change.days(table) if day >= first]
     return dates, change.read(table, dates).withColumn("row_id", F.struct("file_id", "row_id"))
@@ -45,10 +52,10 @@ def _replay_from(change: Change, table: Table, first: date) -> tuple[list[date],
 def merge_terminals(change: Change, rows: DataFrame, dates: Sequence[date] = ()) -> Merge:
     """Merge snapshot rows into the terminal history and the current table.
 
-    Of a repeated id the smallest ``file_id``, then ``row_id``, wins. ``dates`` names snapshots
-    that count even if they have no rows.
+    Of a repeated id the smallest ``file_id``, if given, then ``row_id`` wins. ``dates`` names
+    snapshots that count even if they have no rows.
     """
-    delivered = {*change.append(catalog.TERMINAL_SNAPSHOTS, rows, dates), *dates}
+    delivered = _store(change, catalog.TERMINAL_SNAPSHOTS, rows, dates)
     if not delivered:
         return Merge()
     applied, snapshots = _replay_from(change, catalog.TERMINAL_SNAPSHOTS, min(delivered))
@@ -91,21 +98,20 @@ def terminal_changes(state: State, dates: Sequence[date]) -> dict[date, dict[str
 def merge_blacklist(change: Change, entries: DataFrame, dates: Sequence[date] = ()) -> Merge:
     """Merge list entries into the blacklist and its audit events.
 
-    Of a repeated passport the smallest ``file_id``, then ``row_id``, wins. ``dates`` names lists
-    that count even if they have no rows.
+    Of a repeated passport the smallest ``file_id``, if given, then ``row_id`` wins. ``dates``
+    names lists that count even if they have no rows.
     """
-    delivered = {*change.append(catalog.BLACKLIST_SNAPSHOTS, entries, dates), *dates}
+    delivered = _store(change, catalog.BLACKLIST_SNAPSHOTS, entries, dates)
     if not delivered:
         return Merge()
     applied, lists = _replay_from(change, catalog.BLACKLIST_SNAPSHOTS, min(delivered))
     earlier = [day for day in change.days(catalog.BLACKLIST_EVENTS) if day < applied[0]]
     followed = BlacklistTrace.of(lists, applied, change.read(catalog.BLACKLIST_EVENTS, earlier))
     trace = BlacklistTrace(materialize(followed.sightings, "blacklist-trace"))
-    # Entries reach back to the day they were received, and so may the events that are undone.
-    events = trace.events().unionByName(change.read(catalog.BLACKLIST_EVENTS, applied))
+    done_or_undone = trace.events().unionByName(change.read(catalog.BLACKLIST_EVENTS, applied))
     since, *_ = in_parallel(
         change.spark,
-        lambda: events.agg(F.min(F.coalesce("ends_on", "starts_on"))).first()[0],
+        lambda: earliest_effect(done_or_undone),
         lambda: change.replace(catalog.BLACKLIST_EVENTS, trace.events(), applied),
         lambda: change.replace(catalog.BLACKLIST, trace.intervals(), [*applied, None]),
     )

@@ -23,6 +23,11 @@ def day_readiness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return registry.readiness(tables["load_registry"], tables["report_runs"])
 
 
+def branch_delivery_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The runs of days on which a branch failed to deliver a feed that it had delivered before."""
+    return registry.delivery_gaps(Tables(spark, sf_dir)["load_registry"])
+
+
 def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Control totals of every registered load: rows, money, late rows and repeated deliveries."""
     tables = Tables(spark, sf_dir)

@@ -45,6 +45,21 @@ SELECT file_date, loads,
     reported_at IS NULL AND EXISTS (FROM report_runs WHERE report_period > file_date) AS overtaken
 FROM days"""
 
+DELIVERY_GAPS = """
+WITH latest AS (SELECT max(file_create_dt) FROM load_registry),
+missing AS (
+    SELECT branch, category_type,
+        unnest(generate_series(min(file_create_dt), (FROM latest), INTERVAL 1 DAY))::DATE AS day
+    FROM load_registry GROUP BY branch, category_type
+    EXCEPT SELECT branch, category_type, file_create_dt FROM load_registry),
+runs AS (
+    SELECT *,
+        day - (row_number() OVER (PARTITION BY branch, category_type ORDER BY day))::INT AS run
+    FROM missing)
+SELECT branch, category_type, min(day) AS first_missing, max(day) AS last_missing,
+    max(day) = (FROM latest) AS still_missing
+FROM runs GROUP BY branch, category_type, run"""
+
 LOAD_CONTROL_TOTALS = """
 WITH loaded AS (
     SELECT load_id, amt, trans_date::DATE AS trans_day FROM card_transactions

@@ -9,7 +9,7 @@ from tillwatch.frames import union_all
 from tillwatch.functions import identity, parsing, time
 from tillwatch.operators import blacklist, intake, terminals
 from tillwatch.operators.cleaning import with_fact_names
-from tillwatch.plans import exports, loading, merging
+from tillwatch.plans import exports, loading, merging, migration
 from tillwatch.queries.defaults import RUN_TIME
 from tillwatch.queries.loads import start_warehouse, take_in, unpack_files
 from tillwatch.schemas import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED
@@ -82,13 +82,13 @@ def table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored facts after they were appended to a fact table kept by day, repeats included."""
     warehouse = Warehouse.temporary(spark)
-    loading.import_facts(warehouse, Tables(spark, sf_dir)["card_transactions"])
+    migration.import_facts(warehouse, Tables(spark, sf_dir)["card_transactions"])
     return warehouse.read(catalog.FACTS).drop("branch", "file_date")
 
 
 def idempotent_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current terminals after all snapshots were merged twice, which equals merging once."""
-    snapshots = Tables(spark, sf_dir)["terminal_snapshots"].withColumn("file_id", F.lit(0))
+    snapshots = Tables(spark, sf_dir)["terminal_snapshots"]
     warehouse = Warehouse.temporary(spark)
     for _ in range(2):
         with warehouse.change() as change:

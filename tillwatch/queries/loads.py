@@ -15,7 +15,7 @@ from tillwatch.operators.blacklist import INTERVAL_COLUMNS
 from tillwatch.operators.cleaning import typed_operations
 from tillwatch.operators.intake import BAD_HEADER, HEADER_FAULTS, Intake
 from tillwatch.operators.terminals import HISTORY_COLUMNS
-from tillwatch.plans import loading, staging
+from tillwatch.plans import loading, migration, staging
 from tillwatch.plans.daily import run_daily
 from tillwatch.plans.dimensions import load_dimensions
 from tillwatch.queries.defaults import DRILL_STOPS_ON, RUN_TIME
@@ -48,7 +48,7 @@ def unpack_files(tables: Tables) -> Landing:
 def start_warehouse(tables: Tables) -> Warehouse:
     """A new warehouse that knows only which files were loaded before."""
     warehouse = Warehouse.temporary(tables.spark)
-    loading.import_registry(warehouse, tables["load_registry"])
+    migration.import_registry(warehouse, tables["load_registry"])
     return warehouse
 
 
@@ -182,7 +182,7 @@ def append_staged_facts(
     """Append the staged increment to the stored facts; count old and new rows and money per day."""
     tables = Tables(spark, sf_dir)
     warehouse = start_warehouse(tables)
-    loading.import_facts(warehouse, tables["card_transactions"])
+    migration.import_facts(warehouse, tables["card_transactions"])
     staging.append_staged(warehouse, tables["staged_transactions"], run_time)
     is_new = F.col("file_date").isNotNull()
     return (

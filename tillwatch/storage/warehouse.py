@@ -3,7 +3,7 @@
 Every write goes to a new folder, ``<table>/write=<id>/<day column>=<day>``. A job finishes by
 adding one small file to ``_commits`` that lists the current folders of each table, and readers
 open only those. So a job that stops half-way leaves no trace in the tables, a job may replace a
-table that it reads, and nothing is ever overwritten or deleted.
+table that it reads, and nothing is ever overwritten or deleted. Only the latest commit is read.
 """
 
 import json
@@ -47,6 +47,10 @@ class ConcurrentChangeError(RuntimeError):
     """Another job committed first. Nothing of this job is visible, and it can be run again."""
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _day_key(day: Day) -> str:
     return _NULL_DAY if day is None else day.isoformat()
 
@@ -205,10 +209,9 @@ class Warehouse:
         yield change
         if change.to_json() == change.before.to_json():
             return
-        try:
-            self._commits.create_text(f"{change.version + 1:010d}.json", change.to_json())
-        except FileExistsError as error:
-            raise ConcurrentChangeError(f"{self.path} was changed by another job") from error
+        if self._last_version() != change.version:
+            raise ConcurrentChangeError(f"{self.path} was changed by another job")
+        self._commits.create_text(_commit_name(change.version + 1), change.to_json())
 
     def compact(self, table: Table, min_folders: int = 8) -> None:
         """Rewrite a table, or each day of it, that appends have spread over many folders."""
@@ -234,9 +237,11 @@ class Warehouse:
                 unused += [f"{table}/{part}" for part in parts or [write] if part not in current]
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _last_version(self) -> int:
+        names = [name for name in self._commits.names() if name.endswith(".json")]
+        return int(names[-1].removesuffix(".json")) if names else 0
+
     def _last_commit(self) -> tuple[int, dict]:
-        commits = [name for name in self._commits.names() if name.endswith(".json")]
-        if not commits:
-            return 0, {}
-        last = commits[-1]
-        return int(last.removesuffix(".json")), json.loads(self._commits.read_text(last))
+        version = self._last_version()
+        content = json.loads(self._commits.read_text(_commit_name(version))) if version else {}
+        return version, content

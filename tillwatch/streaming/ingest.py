@@ -58,7 +58,7 @@ def terminal_merge() -> StreamJob:
     """Fold rows of terminal snapshots, in any order and in pieces, into both terminal tables."""
 
     def step(change: Change, rows: DataFrame) -> None:
-        merge = merge_terminals(change, rows.withColumn("file_id", F.lit(0)))
+        merge = merge_terminals(change, rows)
         note_changed_days(change, merge.affected(change.days(catalog.FACTS)))
 
     return StreamJob("terminal_merge", step)
@@ -74,7 +74,7 @@ def blacklist_merge(run_time: datetime | None = None) -> StreamJob:
         )
         merge, _ = in_parallel(
             change.spark,
-            lambda: merge_blacklist(change, entries.withColumn("file_id", F.lit(0))),
+            lambda: merge_blacklist(change, entries),
             lambda: change.append(catalog.REFUSED_ROWS, refused),
         )
         note_changed_days(change, merge.affected(change.days(catalog.FACTS)))
@@ -90,6 +90,7 @@ def fact_deduplication() -> StreamJob:
 
     def step(change: Change, rows: DataFrame) -> None:
         rows = rows.withColumn("trans_day", day_of("trans_date"))
+        # One row per calendar day at most.
         spans = rows.groupBy("trans_day").agg(F.min("load_id"), F.max("load_id")).collect()
         if not spans:
             return
