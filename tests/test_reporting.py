@@ -4,6 +4,7 @@ import pytest
 
 from tests.support.files import blacklist_file, deliver, line, terminals_file, transactions_file
 from tests.support.frames import RUN, at, bag, day, operation, values, write_tables
+from tillwatch.operators.registry import high_water_mark, pending_days
 from tillwatch.operators.report import EVENT_TYPES, RuleSettings
 from tillwatch.plans import reporting
 from tillwatch.plans.daily import run_daily
@@ -63,6 +64,12 @@ def test_catch_up_and_backfill_each_do_their_days_once(warehouse, tables):
     assert warehouse.state().version == 2
 
 
+def test_a_cutoff_at_the_high_water_mark_gives_up_overtaken_days(tables):
+    runs = tables["report_runs"]
+    pending = pending_days(tables["load_registry"], runs, after=high_water_mark(runs))
+    assert values(pending, "file_date") == [day("03-05")]
+
+
 def test_across_midnight_a_day_reads_the_end_of_the_day_before(warehouse, tables):
     source = reporting.ArchivedData(tables, RuleSettings(cross_midnight=True))
     reporting.catch_up(warehouse, source, RUN)

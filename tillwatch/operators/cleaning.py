@@ -27,5 +27,5 @@ def typed_operations(staged: DataFrame) -> DataFrame:
         .when(F.col("amt").isNull(), "bad_amount")
         .otherwise("ok")
     )
-    typed = {"trans_date": parse_time(F.col("trans_date")), "amt": parse_amount(F.col("amt"))}
-    return with_parsed(with_fact_names(staged), **typed).withColumn("status", status)
+    timed = with_parsed(with_fact_names(staged), trans_date=parse_time(F.col("trans_date")))
+    return timed.withColumn("amt", parse_amount(F.col("amt"))).withColumn("status", status)

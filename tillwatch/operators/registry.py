@@ -82,9 +82,13 @@ def high_water_mark(runs: DataFrame) -> date | None:
     return runs.agg(F.max("report_period")).first()[0]
 
 
-def pending_days(registry: DataFrame, runs: DataFrame) -> DataFrame:
-    """The complete days without a report, also those that later days have overtaken."""
-    return complete_days(registry).join(runs, F.col("file_date") == runs.report_period, "anti")
+def pending_days(registry: DataFrame, runs: DataFrame, after: date | None = None) -> DataFrame:
+    """The complete days without a report, also those that later days have overtaken.
+
+    To give those up instead, pass the high-water mark as ``after``.
+    """
+    pending = complete_days(registry).join(runs, F.col("file_date") == runs.report_period, "anti")
+    return pending.where(F.col("file_date") > date_literal(after)) if after else pending
 
 
 def readiness(registry: DataFrame, runs: DataFrame) -> DataFrame:

@@ -96,7 +96,11 @@ class CardSequences:
         )
 
     def guessing_chains(self, min_rejects: int, limit: timedelta = GUESSING_LIMIT) -> DataFrame:
-        """Guessing chains of any length, each cut to its part within ``limit`` of the success."""
+        """Guessing chains of any length, each cut to its part within ``limit`` of the success.
+
+        A step is an attempt at a lower amount right after a rejection. Consecutive steps form a
+        run, and a run can hold only one success, at its end, so the join below multiplies nothing.
+        """
         groups = self._attempt_groups()
         before = F.col("back_1")
         steps_down = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.time import moment
-from tillwatch.operators.cleaning import BAD_DATE, typed_operations
+from tillwatch.operators.cleaning import typed_operations
 from tillwatch.operators.intake import ACCEPTED, Intake, as_delivered
 from tillwatch.operators.quality import find_violations
 from tillwatch.operators.registry import registry_rows, with_load_id
@@ -66,7 +66,7 @@ def append_staged(
             .select("branch", F.col("file_create_dt").alias("file_date"))
         )
         rows = with_load_id(typed_operations(described.join(loaded, loaded.columns, "anti")))
-        is_refused = F.col("status") == BAD_DATE
+        is_refused = F.col("trans_date").isNull()
         refused = rows.where(is_refused).withColumnRenamed("status", "reason")
         days, _ = in_parallel(
             warehouse.spark,

@@ -21,6 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHEET_ROWS = "location string, sheet_row int, fields array<string>, is_number array<boolean>"
 
+# A row's non-empty cells by column number, each as its text and whether it is a number.
+_Cells = dict[int, tuple[str, bool]]
+
 _ROWS_PER_BATCH = 10_000
 _MAX_COLUMNS = 16_384
 _DAMAGE = (
@@ -81,15 +84,14 @@ def _elements(book: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Elemen
     """Stream a part's elements of one kind, without keeping them in memory."""
     with book.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _text(element: ElementTree.Element, below: str = ".") -> str:
+def _text(item: ElementTree.Element, space: str) -> str:
     """A plain string, or the joined runs of a rich one."""
-    pieces = element.findall(below + "/{*}t") + element.findall(below + "/{*}r/{*}t")
-    return "".join(piece.text or "" for piece in pieces)
+    return "".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r")))
 
 
 def _column_number(address: str) -> int:
@@ -101,30 +103,36 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _first_sheet(book: ZipFile) -> Iterator[tuple[int, dict[int, tuple[str, bool]]]]:
-    """Row numbers with their non-empty cells, as ``column: (text, is_number)``."""
+def _cells(row: ElementTree.Element, space: str, shared: list[str]) -> _Cells:
+    cells, column = {}, 0
+    for cell in row.findall(f"{space}c"):
+        address = cell.get("r")
+        column = _column_number(address) if address else column + 1
+        kind, text = cell.get("t", "n"), cell.findtext(f"{space}v")
+        if kind == "inlineStr":
+            text = "".join(_text(item, space) for item in cell.findall(f"{space}is"))
+        elif kind == "s" and text:
+            text = shared[int(text)]
+        if text:
+            cells[column] = (text, kind == "n")
+    return cells
+
+
+def _first_sheet(book: ZipFile) -> Iterator[tuple[int, _Cells]]:
+    """The numbers and cells of the non-empty rows."""
     main = _related(book, "")["officeDocument"]
-    parts = _related(book, main)
-    sheet = ElementTree.fromstring(book.read(main)).findall("{*}sheets/{*}sheet")[0]
+    parts, root = _related(book, main), ElementTree.fromstring(book.read(main))
+    space = root.tag.removesuffix("workbook")
+    sheet = root.findall(f"{space}sheets/{space}sheet")[0]
     (link,) = (value for name, value in sheet.attrib.items() if name.endswith("}id"))
     shared = []
-    if "sharedStrings" in parts:
-        shared = [_text(item) for item in _elements(book, parts["sharedStrings"], "si")]
+    if strings := parts.get("sharedStrings"):
+        shared = [_text(item, space) for item in _elements(book, strings, f"{space}si")]
 
     number = 0
-    for row in _elements(book, parts[link], "row"):
+    for row in _elements(book, parts[link], f"{space}row"):
         number = int(row.get("r", number + 1))
         if not 0 < number < 2**31:
             raise ValueError(f"not a row number: {number}")
-        cells, column = {}, 0
-        for cell in row.iterfind("{*}c"):
-            column = _column_number(cell.get("r")) if "r" in cell.attrib else column + 1
-            kind, text = cell.get("t", "n"), cell.findtext("{*}v")
-            if kind == "inlineStr":
-                text = _text(cell, "{*}is")
-            elif kind == "s" and text:
-                text = shared[int(text)]
-            if text:
-                cells[column] = (text, kind == "n")
-        if cells:
+        if cells := _cells(row, space, shared):
             yield number, cells
