@@ -12,17 +12,23 @@ from tests.support.files import (
 )
 from tests.support.frames import at, day, values, write_tables
 from tillwatch.cli import main
-from tillwatch.storage.catalog import FRAUD_MART
+from tillwatch.storage.catalog import DIMENSION_HISTORIES, DIMENSIONS, FACTS, FRAUD_MART
 
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    master = {
+    renewal = {"entity": "account", "entity_key": "A1", "valid_to": day("12-31"), "client": "K1"}
+    staged = {"branch": "north", "file_date": day("03-02"), "transaction_date": str(at("03-02"))}
+    content = {
+        "master_changes": [
+            renewal | {"change_id": 1, "changed_at": at("03-02"), "is_deleted": False}
+        ],
+        "staged_transactions": [staged],
         "cards": [{"card_num": "C1", "account": "A1"}],
         "accounts": [{"account": "A1", "client": "K1", "valid_to": day("03-01")}],
         "bank_clients": [{"client_id": "K1", "last_name": "Ким"}],
     }
-    return write_tables(tmp_path, master)
+    return write_tables(tmp_path, content)
 
 
 def test_a_day_from_files_to_export(tables, warehouse, landing, capsys):
@@ -43,6 +49,17 @@ def test_a_day_from_files_to_export(tables, warehouse, landing, capsys):
     assert warehouse.read(FRAUD_MART).isEmpty()
 
 
+def test_taking_over_and_maintaining_a_warehouse(tables, warehouse, capsys):
+    for command in ("take-over", "sync-master", "append-staged --strict"):
+        main([*command.split(), "--tables", tables, "--warehouse", warehouse.path])
+    for command in ("compact", "unused"):
+        main([command, "--warehouse", warehouse.path])
+    assert values(warehouse.read(DIMENSIONS["accounts"]), "valid_to") == [day("12-31")]
+    assert warehouse.read(DIMENSION_HISTORIES["accounts"]).count() == 2
+    assert warehouse.state().days(FACTS) == [day("03-02")]
+    assert f"{warehouse.path}/accounts/" in capsys.readouterr().out
+
+
 def test_queries_are_listed_and_run_by_name(spark, tables, tmp_path, capsys):
     main(["queries"])
     assert "fraud_report: The fraud mart" in capsys.readouterr().out

@@ -25,7 +25,7 @@ from tillwatch.operators.report import mart_rows
 from tillwatch.plans import exports
 from tillwatch.queries.fraud_sql import FRAUD_REPORT
 from tillwatch.queries.publishing import exchange_with_database
-from tillwatch.sources.database import Database
+from tillwatch.sources.database import STAGING_ATTEMPTS, Database
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.catalog import DIMENSIONS, FACTS, FRAUD_MART, REPORT_EXPORT
 from tillwatch.storage.warehouse import Warehouse
@@ -115,13 +115,15 @@ def test_publishing_a_day_again_replaces_its_rows(spark, warehouse, database):
 
 
 def test_rows_that_a_retried_task_wrote_twice_are_never_published(spark, database, monkeypatch):
-    database.replace("numbers", spark.range(1))
-    write = Database._write
+    write, repeats = Database._write, iter([True] * STAGING_ATTEMPTS + [True, False])
 
-    def write_twice(self, name, rows, mode):
-        write(self, name, rows.union(rows), mode)
+    def write_and_repeat(self, name, rows, mode):
+        write(self, name, rows.union(rows) if mode == "append" and next(repeats) else rows, mode)
 
-    monkeypatch.setattr(Database, "_write", write_twice)
+    database.replace("numbers", spark.range(1))
+    monkeypatch.setattr(Database, "_write", write_and_repeat)
     with pytest.raises(RuntimeError, match="unchanged"):
-        database.replace("numbers", spark.range(5))
+        database.replace("numbers", spark.range(3))
     assert values(database.read("numbers", "id"), "id") == [0]
+    database.replace("numbers", spark.range(3))
+    assert values(database.read("numbers", "id"), "id") == [0, 1, 2]

@@ -76,6 +76,11 @@ def test_across_midnight_a_day_reads_the_end_of_the_day_before(warehouse, tables
     assert values(warehouse.read(FRAUD_MART), "event_dt") == [at("03-01 00:01"), at("03-01 10:02")]
 
 
+def test_no_day_is_reported_before_the_master_data_is_loaded(warehouse):
+    with pytest.raises(ValueError, match="load cards"), warehouse.change() as change:
+        reporting.rebuild_days(change, reporting.LoadedData(), [day("03-01")], RUN)
+
+
 def test_mornings_with_a_late_feed_a_late_row_and_a_backdated_entry(
     spark, warehouse, landing, tables
 ):

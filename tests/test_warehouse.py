@@ -38,6 +38,7 @@ def test_writes_are_seen_together_and_only_after_the_commit(warehouse, rows):
 
 def test_a_failed_change_leaves_only_unused_folders(warehouse, rows):
     warehouse.store(PLAIN, rows((1, FIRST)))
+    (local(warehouse.path) / "someone" / "else").mkdir(parents=True)
     with pytest.raises(KeyboardInterrupt), warehouse.change() as change:
         change.replace(PLAIN, rows((2, FIRST)))
         raise KeyboardInterrupt

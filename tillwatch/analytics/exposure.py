@@ -77,40 +77,35 @@ def expiring_documents(
     operations: DataFrame, master: MasterData, as_of: date, days: int = 30
 ) -> DataFrame:
     """Documents that end within ``days``, with their cards' use over as many past days."""
-    documents = union_all(
-        [
-            rows.select(
-                F.lit(kind).alias("document"),
-                F.col(holder).alias("holder"),
-                F.col(expiry).alias("expires_on"),
-            )
-            for kind, rows, holder, expiry in (
-                ("passport", master.clients, "client_id", "passport_valid_to"),
-                ("contract", master.accounts, "account", "valid_to"),
-            )
-        ]
-    )
-    expiring = documents.where(F.col("expires_on").between(as_of + DAY, as_of + days * DAY))
-    expiring = materialize(expiring.dropna().distinct(), "expiring")
-    cards = union_all(
-        [
-            rows.select(F.lit(kind).alias("document"), F.col(holder).alias("holder"), "card_num")
-            for kind, rows, holder in (
-                ("passport", card_clients(master), "client_id"),
-                ("contract", card_accounts(master), "account"),
-            )
-        ]
-    )
     is_recent = day_of("trans_date").between(as_of - (days - 1) * DAY, as_of)
     recent = operations.where(succeeded() & is_recent).groupBy("card_num").count()
-    usage = (
-        cards.join(expiring, ["document", "holder"], "semi")
-        .join(materialize(recent, "recent-use"), "card_num", "left")
-        .groupBy("document", "holder")
-        .agg(F.count("*").alias("cards"), F.sum("count").alias("recent_operations"))
+    recent = materialize(recent, "recent-use")
+
+    def of_kind(kind: str, documents: DataFrame, cards: DataFrame) -> DataFrame:
+        """``documents`` has holders and expiry dates, and ``cards`` holders and card numbers."""
+        expiring = (
+            documents.toDF("holder", "expires_on")
+            .withColumn("days_left", F.datediff("expires_on", F.lit(as_of)))
+            .where(F.col("holder").isNotNull() & F.col("days_left").between(1, days))
+        )
+        usage = (
+            cards.toDF("holder", "card_num")
+            .join(expiring, "holder", "semi")
+            .join(recent, "card_num", "left")
+            .groupBy("holder")
+            .agg(F.count("*").alias("cards"), F.sum("count").alias("recent_operations"))
+        )
+        listed = expiring.distinct().join(usage, "holder", "left").fillna(0)
+        return listed.select(F.lit(kind).alias("document"), "*")
+
+    passports = of_kind(
+        "passport",
+        master.clients.select("client_id", "passport_valid_to"),
+        card_clients(master).select("client_id", "card_num"),
     )
-    return expiring.join(usage, ["document", "holder"], "left").select(
-        *expiring.columns,
-        F.datediff("expires_on", F.lit(as_of)).alias("days_left"),
-        *[or_zero(name).alias(name) for name in ("cards", "recent_operations")],
+    contracts = of_kind(
+        "contract",
+        master.accounts.select("account", "valid_to"),
+        card_accounts(master).select("account", "card_num"),
     )
+    return passports.union(contracts)

@@ -65,7 +65,12 @@ def list_months(entries: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BlacklistTrace:
-    """The sightings at which a blacklist row opens, is corrected, or is seen for the last time."""
+    """The sightings at which a blacklist row opens, is corrected, or is seen for the last time.
+
+    ``arrival`` is what a sighting did to its row, and ``departure`` what the list of ``next_date``
+    then does. The row was opened by the list ``listed_on`` and is in force from ``starts_on``; if
+    the sighting ``is_last``, it stays so until ``ends_on``.
+    """
 
     sightings: DataFrame
 
@@ -86,13 +91,10 @@ class BlacklistTrace:
         months = [known.get(day, day.replace(day=1)) for day in dates]
         calendar = list(zip_longest(dates, months, dates[1:], months[1:]))
         dated = with_calendar(entries, calendar, "month date, next_date date, next_month date")
-        sightings = first_per_key(
-            dated.where(F.col("received_dt") >= F.col("month")),
-            "passport_num",
-            ["received_dt", "next_date", "next_month"],
-        ).withColumns(
-            {name: date_literal(None) for name in ("listed_on", "starts_on", "ends_on")}
-        )
+        current = dated.where(F.col("received_dt") >= F.col("month"))
+        firsts = first_per_key(current, "passport_num", ["received_dt", "next_date", "next_month"])
+        unknown = dict.fromkeys(("listed_on", "starts_on", "ends_on"), date_literal(None))
+        sightings = firsts.withColumns(unknown)
         if earlier_events is not None:
             sightings = union_all([sightings, _resume(earlier_events, dates[0], months[0])])
         return cls(_follow(sightings))
@@ -147,6 +149,7 @@ def _resume(events: DataFrame, first_date: date, first_month: date) -> DataFrame
 
 
 def _follow(sightings: DataFrame) -> DataFrame:
+    """Compare each sighting with its neighbours. Resumed ones bring their row's dates along."""
     by_date = Window.partitionBy("passport_num").orderBy("file_date")
 
     def previous(value: Column | str) -> Column:

@@ -98,34 +98,11 @@ class CardSequences:
     def guessing_chains(self, min_rejects: int, limit: timedelta = GUESSING_LIMIT) -> DataFrame:
         """Guessing chains of any length, each cut to its part within ``limit`` of the success.
 
-        A step is an attempt at a lower amount right after a rejection. Consecutive steps form a
-        run, and a run can hold only one success, at its end, so the join below multiplies nothing.
+        Consecutive steps down form a run. A run can hold only one success, at its end, so the join
+        below multiplies nothing.
         """
-        groups = self._attempt_groups()
-        before = F.col("back_1")
-        steps_down = (
-            (before.oper_result == REJECT)
-            & (before.amt > F.col("amt"))
-            & within(before.trans_date, "trans_date", limit)
-        )
-        was_step_down = (
-            (F.col("back_2.oper_result") == REJECT)
-            & (F.col("back_2.amt") > before.amt)
-            & within("back_2.trans_date", before.trans_date, limit)
-            & (before.copies == 1)
-        )
-        steps = (
-            self.with_previous_attempts(2)
-            .where(steps_down)
-            .select(
-                *groups.keys,
-                *groups.order,
-                before.trans_date.alias("reject_dt"),
-                before.amt.alias("reject_amt"),
-                F.when(was_step_down, 0).otherwise(1).alias("starts_run"),
-            )
-        )
-        runs = groups.accumulate(materialize(steps, "steps"), sums={"run": F.col("starts_run")})
+        groups, steps = self._attempt_groups(), materialize(self._steps_down(limit), "steps")
+        runs = groups.accumulate(steps, sums={"run": F.col("starts_run")})
         run = [*groups.keys, "run"]
         successes = runs.where(succeeded()).select(*run, "trans_id", "trans_date", "amt")
         return (
@@ -188,6 +165,23 @@ class CardSequences:
         )
         return settings.join(counts, settings.columns, "left").fillna(0)
 
+    def _steps_down(self, limit: timedelta) -> DataFrame:
+        """Attempts at a lower amount right after a rejection, and whether each ``starts_run``."""
+
+        def is_step(earlier: Column, later: Column) -> Column:
+            in_time = within(earlier.trans_date, later.trans_date, limit)
+            return (earlier.oper_result == REJECT) & (earlier.amt > later.amt) & in_time
+
+        before = F.col("back_1")
+        continues = is_step(F.col("back_2"), before) & (before.copies == 1)
+        return (
+            self.with_previous_attempts(2)
+            .where(is_step(before, F.struct("trans_date", "amt")))
+            .withColumns({"reject_dt": before.trans_date, "reject_amt": before.amt})
+            .withColumn("starts_run", F.when(continues, 0).otherwise(1))
+            .drop("back_1", "back_2", "copies")
+        )
+
     def _shift(self, groups: OrderedGroups, rows: DataFrame, **shifts: Shift) -> DataFrame:
         narrow = rows.select(*groups.keys, *groups.order)
         if self._fold_all:

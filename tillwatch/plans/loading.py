@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
@@ -85,12 +85,10 @@ def read_landing(
     ``only`` narrows the files by the columns of ``Landing.files`` or by ``file_date``.
     """
     files = of_feeds(with_feed(landing.files()), feeds)
-    waiting = Observation()
-    files = files if only is None else files.where(only)
-    files = files.observe(waiting, F.collect_set("category_type").alias("feeds"))
     # Listed first, so that a file arriving during the scan simply waits for the next run.
-    files = materialize(files, "landed-files")
-    contents = landing.contents([feed for feed in feeds if feed.category in waiting.get["feeds"]])
+    files = materialize(files if only is None else files.where(only), "landed-files")
+    waiting = files.agg(F.collect_set("category_type")).first()[0]
+    contents = landing.contents([feed for feed in feeds if feed.category in waiting])
     return Intake(materialize(triage(files, contents.headers, registry), "triage"), contents)
 
 

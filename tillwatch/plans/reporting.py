@@ -53,6 +53,9 @@ class LoadedData(ReportSource):
         return state.read(catalog.FACTS, days)
 
     def rules(self, state: State, first_day: date, last_day: date) -> FraudRules:
+        if not all(state.has(table) for table in catalog.DIMENSIONS.values()):
+            # Without owners every day would be recorded as reported, with no findings.
+            raise ValueError("load cards, accounts and clients before the first report")
         history = catalog.TERMINAL_HISTORY
         unclosed = [day for day in state.days(history) if day is None or day > first_day]
         return FraudRules.prepare(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 DATABASE_URL = "spark.tillwatch.databaseUrl"
+STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,7 @@ class Database:
 
         Tasks commit on their own, and one that is run again would insert its rows twice. So they
         fill a new staging table, whose rows are moved over only if their number is right.
+        Otherwise the rows are staged afresh.
         """
         if days is not None and not days:
             return
@@ -76,21 +78,28 @@ class Database:
         if days is not None:
             listed = ", ".join(f"{{d '{day.isoformat()}'}}" for day in days)
             scope = f' WHERE "{day_column}" IN ({listed})'
-        staging = f"{table}_{uuid4().hex[:12]}"
-        columns = ", ".join(f'"{name}"' for name in rows.columns)
+        columns, expected = ", ".join(f'"{name}"' for name in rows.columns), rows.count()
         self.create_if_absent(table, rows.limit(0))
+        for _ in range(STAGING_ATTEMPTS):
+            with self._staged(table, rows) as staging:
+                if self.query(f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] == expected:
+                    self._execute(
+                        f"DELETE FROM {table}{scope}",
+                        f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+                    )
+                    return
+        raise RuntimeError(f"tasks kept writing twice, so {table} is unchanged")
+
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """A new table with the rows, dropped again when the block ends."""
+        staging = f"{table}_{uuid4().hex[:12]}"
         self._write(staging, rows.limit(0), "errorifexists")
         try:
             self._write(staging, rows, "append")
-            staged = self.query(f"SELECT COUNT(*) AS staged FROM {staging}").first()[0]
-            if staged != rows.count():
-                raise RuntimeError(f"a task wrote twice; {table} is unchanged, publish it again")
-            with self._transaction() as statement:
-                statement.execute(f"DELETE FROM {table}{scope}")
-                statement.execute(f"INSERT INTO {table} ({columns}) SELECT * FROM {staging}")
+            yield staging
         finally:
-            with self._transaction() as statement:
-                statement.execute(f"DROP TABLE {staging}")
+            self._execute(f"DROP TABLE {staging}")
 
     def _reader(self) -> DataFrameReader:
         settings = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
@@ -100,15 +109,16 @@ class Database:
         settings = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
         rows.write.jdbc(self.url, table, mode, settings)
 
-    @contextmanager
-    def _transaction(self) -> Iterator:
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            yield connection.createStatement()
+            for statement in statements:
+                connection.createStatement().execute(statement)
             connection.commit()
         finally:
             connection.rollback()

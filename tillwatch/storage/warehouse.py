@@ -23,6 +23,7 @@ from tillwatch.storage.scratch import scratch_path
 
 Day = date | None
 
+_WRITE = "write=w"
 _WHOLE_TABLE = ""
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -60,7 +61,7 @@ def _key_day(key: str) -> Day:
 
 
 class State:
-    """All tables as of one commit."""
+    """All tables as of one commit, and ``marks``: small values committed along with them."""
 
     def __init__(self, spark: SparkSession, root: Folder, version: int, content: dict):
         self.spark = spark
@@ -147,7 +148,7 @@ class Change(State):
         self._writes[table.name] = kept | {key: [folder] for key, folder in written.items()}
 
     def _write(self, table: Table, rows: DataFrame, presorted: bool = False) -> dict[str, str]:
-        write = f"write=w{uuid4().hex[:16]}"
+        write = f"{_WRITE}{uuid4().hex[:16]}"
         rows = rows.selectExpr(
             *[f"CAST({c.name} AS {c.dataType.simpleString()})" for c in struct_of(table.schema)]
         )
@@ -232,7 +233,7 @@ class Warehouse:
         unused = []
         for table in (name for name in self._root.names() if not name.startswith("_")):
             current = {folder for folders in tables.get(table, {}).values() for folder in folders}
-            for write in self._root.names(table):
+            for write in (name for name in self._root.names(table) if name.startswith(_WRITE)):
                 parts = [f"{write}/{n}" for n in self._root.names(f"{table}/{write}") if "=" in n]
                 unused += [f"{table}/{part}" for part in parts or [write] if part not in current]
         return [f"{self.path}/{folder}" for folder in unused]
