@@ -11,6 +11,9 @@ from tillwatch.session import ROWS_PER_TASK, build_session
 from tillwatch.sources.landing import Landing
 from tillwatch.storage.warehouse import Warehouse
 
+# Hundreds of different plans generate more code than the default cache holds.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=12 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,8 +24,7 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows any value that passes through it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            # The tests' jobs are too short to repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.driver.memory": "6g",
         },
     )
