@@ -6,10 +6,13 @@ edges never gathers in one task. Each step's result is written to shared scratch
 
 import sys
 from collections import defaultdict
-from itertools import count
+from collections.abc import Iterator
+from functools import partial
 from math import ceil
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from tillwatch.storage.scratch import materialize
 # Tasks get this module's code with their closure, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ENDS = ("src", "dst")
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst"))
@@ -36,33 +41,74 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     )
 
 
+def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``size - 1`` of one task's edges, the lowest node that each reaches."""
+    root = np.arange(size)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
+
+
+def _portions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """A task's rows as tables of at most ``limit`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        while size + len(batch) >= limit:
+            yield pa.Table.from_batches([*held, batch[: limit - size]])
+            held, size, batch = [], 0, batch[limit - size :]
+        held.append(batch)
+        size += len(batch)
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    for edges in _portions(batches, limit):
+        ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks])
+        by_rank = np.argsort(np.concatenate([edges["src_rank"], edges["dst_rank"]]))
+        coded = ends.take(by_rank).dictionary_encode()
+        numbers = np.empty(len(ends), np.int64)
+        numbers[by_rank] = coded.indices.to_numpy()
+        nodes = coded.dictionary
+        roots = lowest_reachable(len(nodes), *numbers.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after an arbitrary member.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into its
-    lowest-hashing neighbour, under a new hash in each step. The graph shrinks by a constant share
-    each time, so even a long chain takes a logarithmic number of steps. Once the counted
-    remainder fits one task, it is finished there. ``edges`` is read twice.
+    Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). The edges are read in
+    portions of bounded size, and every node merges into the lowest-hashing node that it reaches
+    inside one of them, under a new hash in each step. The graph shrinks by at least a constant
+    share each time until no edge is left, so even a long chain takes a logarithmic number of
+    steps. A hub leaves one row per portion. ``edges`` is read twice.
     """
-
-    def ranked(node: str, step: int) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), F.col(node).alias("node"))
-
-    merges = []
-    for step in count():
-        lowest = F.min(F.least(ranked("src", step), ranked("dst", step)))
-        merged = _both_ways(edges).groupBy("src").agg(lowest.node).toDF("node", "component")
-        merges.append(materialize(merged, "merges"))
-        contracted = (
-            _relabel(_relabel(edges, "src", merges[-1]), "dst", merges[-1])
-            .where("src != dst")
-            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    limit = rows_per_task(edges.sparkSession)
+    node_type = edges.schema["src"].dataType.simpleString()
+    merges, remaining = [], edges.count()
+    while remaining or not merges:
+        seed = F.lit(len(merges))
+        merged = (
+            edges.coalesce(max(ceil(remaining / limit), 1))
+            .select(*ENDS, *[F.xxhash64(end, seed).alias(f"{end}_rank") for end in ENDS])
+            .mapInArrow(partial(_local_roots, limit=limit), f"node {node_type}, root {node_type}")
+            .groupBy("node")
+            .agg(
+                F.min_by("root", F.xxhash64("root", seed)).alias("component"),
+                F.collect_set("root").alias("roots"),
+            )
         )
-        edges = materialize(contracted.distinct(), "edges")
-        if edges.count() <= rows_per_task(edges.sparkSession):
-            break
+        merged = materialize(merged, "merges")
+        merges.append(merged.drop("roots"))
+        contracted = merged.select(F.col("component").alias("src"), F.explode("roots").alias("dst"))
+        edges = materialize(contracted.where("src != dst").distinct(), "edges")
+        remaining = edges.count()
 
-    labels = edges.groupBy().applyInPandas(_label_remainder, "node string, component string")
+    labels = merges.pop()
     for merged in reversed(merges):
         labels = materialize(_relabel(merged, "component", labels), "components")
     return labels
@@ -138,14 +184,6 @@ def _spread(neighbours: dict[str, list[str]], sources: list[str]) -> list[tuple[
     return queue
 
 
-def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    neighbours, labels = _neighbours(edges), {}
-    for node in neighbours:
-        if node not in labels:
-            labels.update((member, node) for member, _, _ in _spread(neighbours, [node]))
-    return pd.DataFrame(labels.items(), columns=["node", "component"])
-
-
 def _search_components(rows: pd.DataFrame) -> pd.DataFrame:
     sources = rows["node"].dropna().tolist()
     reached = _spread(_neighbours(rows[rows["node"].isna()]), sources)
@@ -164,11 +202,10 @@ def propagate_bipartite(
     The result is a weighted sum of the waves that leave the start. A wave lies on one side at a
     time, so each step follows the edges in one direction only.
     """
-    ends = ("src", "dst")
     strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
     waves = [materialize(strengths.join(start, "node", "left").fillna(0.0, "score"), "wave")]
     for step in range(steps):
-        origin, target = ends[step % 2], ends[1 - step % 2]
+        origin, target = ENDS[step % 2], ENDS[1 - step % 2]
         wave = (
             edges.join(waves[-1], F.col(origin) == F.col("node"))
             .groupBy(F.col(target).alias("node"))

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -52,24 +52,32 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside the block when it ends, as after a stream's batch."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables made inside the block when it ends, as after a stream's batch.
+
+    The block gets a function that materializes one result outside the scope, so that it lasts.
+    """
+    result_path = scratch_path(spark, "result")
     folder = TemporaryFolder(spark, _application_folder(spark).path)
     token = _scope.set(folder)
     try:
-        yield
+        yield lambda rows: _write_and_read(rows, result_path)
     finally:
         _scope.reset(token)
         folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
     Besides cutting lineage, this prepares a derived table for a join with the facts. Spark sees
     its real size before planning, so it broadcasts it only under the broadcast threshold. Above
     it both sides are plain shuffles, the one shape in which adaptive execution splits hot keys.
+    ``options`` go to the Parquet writer.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose), **options)
+
+
+def _write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
