@@ -20,7 +20,8 @@ from tillwatch.llm.sieve import sieve
 from tillwatch.storage.scratch import materialize, scratch_scope
 
 TERM = "term"
-TERM_PATTERN = r"[\p{L}\p{M}\p{N}]{3,}+"
+# Three or more letters, digits, marks or underscores.
+TERM_PATTERN = r"\p{javaUnicodeIdentifierPart}{3,}"
 REMOVED = "[REMOVED]"
 SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 
@@ -29,13 +30,19 @@ SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>
 class Detector:
     """The leftmost, non-overlapping matches of a Java ``pattern``, unless ``accepts`` says no.
 
-    ``entity`` gives all spellings of one protected value the same name.
+    ``entity`` gives all spellings of one protected value the same name. Texts that lack the literal
+    ``needs`` are not searched.
     """
 
     kind: str
     pattern: str
     accepts: Callable[[Column], Column] = F.isnotnull
     entity: Callable[[Column], Column] = F.lower
+    needs: str = ""
+
+    def occurs(self) -> Column:
+        """Whether the row's text has an accepted match."""
+        return whole_text().contains(self.needs) & F.exists(_matches(self.pattern), self.accepts)
 
 
 def _digits(value: Column) -> Column:
@@ -67,10 +74,11 @@ DETECTORS = (
     Detector(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        needs="@",
     ),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card, _digits),
-    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits),
+    Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, _digits, needs="+"),
 )
 
 
@@ -231,8 +239,7 @@ def sanitise(
     Other columns are ignored, and no rows give no rows.
     """
     rows = documents.select("doc_id", "text")
-    has_entity = reduce(or_, [F.exists(_matches(d.pattern), d.accepts) for d in detectors])
-    has_entity = has_entity.eqNullSafe(True)
+    has_entity = reduce(or_, [detector.occurs() for detector in detectors]).eqNullSafe(True)
     exposed = materialize(rows.where(has_entity).withColumn("key", document_key()), "exposed")
 
     with scratch_scope(documents.sparkSession) as keep:
