@@ -16,8 +16,10 @@ from tillwatch.llm.columns import ascii_lower, document_key, whole_text
 from tillwatch.llm.sieve import sieve
 from tillwatch.storage.scratch import materialize, scratch_scope
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is ASCII letters and digits, and everything beyond ASCII. The separators are listed one by
+# one, because Java looks those up in a table but tests ranges one after the other.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(0x80) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 
 def _words() -> Column:
