@@ -90,6 +90,19 @@ def test_copies_in_large_groups_are_counted_before_the_window(tight_spark):
     assert bag(folded.select("key", "copies")) == {("hot", 99): 1, ("cold", 1): 2}
 
 
+def test_every_copy_gets_its_true_predecessors(case):
+    groups, rows, records = case
+    repeated = [row for i, row in enumerate(records) for _ in range((1, 2, 1, 3, 30)[i % 5])]
+    expected = [
+        (*row, *[group[i - by][3] if i >= by else None for by in (1, 3)])
+        for group in each_group(repeated)
+        for i, row in enumerate(group)
+    ]
+    rows = literal_rows(rows.sparkSession, repeated, SCHEMA)
+    lagged = groups.lag_every_copy(rows, one=("value", -1), three=("value", -3))
+    assert bag(lagged) == Counter(expected)
+
+
 def test_join_as_of(tight_spark, records):
     versions = [(key, n, n % 3 or None) for key in ("hot", None) for n in range(5, 50, 2)]
 

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillwatch.frames import union_all
 from tillwatch.session import rows_per_task
+from tillwatch.storage.scratch import materialize
 
-# Bounds both the groups that are cut and their cuts. Any group beyond the largest MAX_PIECES
-# holds less than 1 / MAX_PIECES of the rows, and is windowed whole.
-MAX_PIECES = 8192
+# More pieces than this for every shuffle partition could not spread the work any further.
+PIECES_PER_PARTITION = 8
+MIN_PIECE_BUDGET = 8192
 SAMPLES_PER_PIECE = 16
 
 _SEED = 20240115
@@ -59,7 +61,7 @@ class OrderedGroups:
         parts = [group, *[part for name in order for part in (F.isnull(name), F.col(name))]]
         position = F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
         large_rows = sum(sizes.values())
-        pieces = min(MAX_PIECES, int(2 * large_rows / limit))
+        pieces = min(_piece_budget(rows), int(2 * large_rows / limit))
         cuts = _pick_cuts(rows.where(is_large).select(position.alias("at")), large_rows, pieces)
         return cls(tuple(keys), tuple(order), is_large, position, cuts)
 
@@ -84,21 +86,51 @@ class OrderedGroups:
     def shift(self, rows: DataFrame, **shifts: Shift) -> DataFrame:
         """Add ``name=(column, offset)`` values of other rows: -1 is the previous, 1 the next."""
         if not self.is_split:
-            return self._shift_whole(rows, shifts)
-        small = self._shift_whole(rows.where(~self.is_large), shifts)
-        return small.unionByName(self._shift_pieces(rows.where(self.is_large), shifts))
+            return rows.withColumns(_shifted(self._window(), shifts))
+        return self._shift_pieces(rows, rows.where(self.is_large), shifts)
 
     def shift_folding_copies(self, rows: DataFrame, **shifts: Shift) -> DataFrame:
         """``shift`` for rows that may repeat very often; ``copies`` says how many each stands for.
 
         No cut can separate identical rows, so in large groups they are folded into one before
-        the shuffle. Elsewhere each stays a row of its own.
+        the shuffle. Elsewhere each stays a row of its own, so use this only for a result that
+        takes ``copies`` into account.
         """
         singles = rows.withColumn("copies", F.lit(1).cast("bigint"))
         if not self.is_split:
-            return self._shift_whole(singles, shifts)
-        small = self._shift_whole(singles.where(~self.is_large), shifts)
-        return small.unionByName(self._shift_pieces(fold_copies(rows.where(self.is_large)), shifts))
+            return self.shift(singles, **shifts)
+        folded = rows.where(self.is_large).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        large = materialize(folded, "folded")
+        return self._shift_pieces(singles.where(~self.is_large).union(large), large, shifts)
+
+    def lag_every_copy(self, rows: DataFrame, **lags: Shift) -> DataFrame:
+        """``shift`` to earlier rows, with the same result, for rows that may repeat very often.
+
+        Copies are folded for the window only. Then each comes back with its true predecessors.
+        """
+        if not self.is_split:
+            return self.shift(rows, **lags)
+        steps = range(1, 1 - min(offset for _, offset in lags.values()))
+        columns = sorted({"copies", *(column for column, _ in lags.values())})
+        earlier = {f"_{name}_{step}": (name, -step) for name in columns for step in steps}
+
+        def lagged(column: str, offset: int) -> Column:
+            passed = F.col("_copy")
+            value = F.when(passed >= -offset, F.col(column))
+            for step in range(1, 1 - offset):
+                passed += F.col(f"_copies_{step}")
+                value = value.when(passed >= -offset, F.col(f"_{column}_{step}"))
+            return value
+
+        limit, last = rows_per_task(rows.sparkSession), F.col("copies") - 1
+        portion = F.sequence("_first", F.least(F.col("_first") + limit - 1, last))
+        return (
+            self.shift_folding_copies(rows, **earlier)
+            .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(limit))))
+            .repartition(*rows.columns, "_first")
+            .withColumn("_copy", F.explode(portion))
+            .select(*rows.columns, *[lagged(*lag).alias(name) for name, lag in lags.items()])
+        )
 
     def accumulate(
         self,
@@ -131,7 +163,7 @@ class OrderedGroups:
         before = F.col("_before")
         return (
             rows.withColumns(running(self._window("_piece"), 0))
-            # One row per piece: at most MAX_PIECES groups plus MAX_PIECES cuts.
+            # One row per piece: the piece budget bounds both the groups and their cuts.
             .join(F.broadcast(carried), piece_id == F.col("_piece_id"), "left")
             .withColumns({name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in sums})
             .withColumns({name: F.greatest(name, before[name]) for name in maxima})
@@ -142,34 +174,42 @@ class OrderedGroups:
         order = [F.asc_nulls_last(name) for name in self.order]
         return Window.partitionBy(*self.keys, *more_keys).orderBy(*order)
 
-    def _shift_whole(self, rows: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
-        return rows.withColumns(_shifted(self._window(), shifts))
-
-    def _shift_pieces(self, rows: DataFrame, shifts: Mapping[str, Shift]) -> DataFrame:
-        """Shift within each piece, then once more among the few rows at the pieces' edges."""
-        reach = max(abs(offset) for _, offset in shifts.values())
-        in_piece = self._window("_piece")
-        local = self.with_piece(rows).withColumns(
-            {
-                **_shifted(in_piece, shifts),
-                "_place": F.row_number().over(in_piece),
-                "_near_end": F.lead("_piece", reach).over(in_piece).isNull(),
-            }
+    def _shift_pieces(
+        self, rows: DataFrame, large: DataFrame, shifts: Mapping[str, Shift]
+    ) -> DataFrame:
+        """One window over small groups and pieces alike; a piece borrows its neighbours' edges."""
+        offsets = [0, *(offset for _, offset in shifts.values())]
+        edges = [self._borrowed(large, reach) for reach in (min(offsets), max(offsets)) if reach]
+        borrowed = materialize(union_all(edges), "piece-edges").withColumn("_is_own", F.lit(False))
+        return (
+            self.with_piece(rows)
+            .withColumn("_is_own", F.lit(True))
+            .unionByName(borrowed)
+            .withColumns(_shifted(self._window("_piece"), shifts))
+            .where("_is_own")
+            .drop("_piece", "_is_own")
+        )
+
+    def _borrowed(self, large: DataFrame, offset: int) -> DataFrame:
+        """Under each ``_piece``, the rows of other pieces that a shift up to ``offset`` reaches."""
+        inward = F.asc_nulls_last if offset > 0 else F.desc_nulls_first
+        from_edge = Window.partitionBy(*self.keys, "_piece").orderBy(*map(inward, self.order))
+        across = Window.partitionBy(*self.keys).orderBy(inward("_piece"), "_depth")
+        nearby = [F.lag("_piece", step).over(across) for step in range(1, abs(offset) + 1)]
+        return (
+            self.with_piece(large)
+            .withColumn("_depth", F.row_number().over(from_edge))
+            .where(F.col("_depth") <= abs(offset))
+            .withColumn("_to", F.array_except(F.array(*nearby), F.array("_piece", F.lit(None))))
+            .withColumn("_piece", F.explode("_to"))
+            .drop("_depth", "_to")
         )
-        near_start, near_end = F.col("_place") <= reach, F.col("_near_end")
-        across = _shifted(Window.partitionBy(*self.keys).orderBy("_piece", "_place"), shifts)
-        mended = {
-            name: F.when(near_end if by > 0 else near_start, across[name]).otherwise(F.col(name))
-            for name, (_, by) in shifts.items()
-        }
-        at_edge = near_start | near_end
-        edges = local.where(at_edge).withColumns(mended)
-        return local.where(~at_edge).unionByName(edges).drop("_piece", "_place", "_near_end")
 
 
-def fold_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def _piece_budget(rows: DataFrame) -> int:
+    """How many groups are cut, and how often. Any further group is far below a partition's share."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_PIECE_BUDGET, PIECES_PER_PARTITION * partitions)
 
 
 def _shifted(window: WindowSpec, shifts: Mapping[str, Shift]) -> dict[str, Column]:
@@ -183,15 +223,16 @@ def _large_group_sizes(rows: DataFrame, group: Column, limit: int) -> dict[int,
     """Estimated row counts of the groups above ``limit``."""
     rate = min(1.0, 4 * SAMPLES_PER_PIECE / limit)
     counts = rows.sample(rate, _SEED).groupBy(group).count()
-    large = counts.where(F.col("count") > rate * limit).orderBy(F.desc("count")).take(MAX_PIECES)
-    return {key: sampled / rate for key, sampled in large}
+    large = counts.where(F.col("count") > rate * limit).orderBy(F.desc("count"))
+    return {key: sampled / rate for key, sampled in large.take(_piece_budget(rows))}
 
 
 def _pick_cuts(positions: DataFrame, row_count: float, pieces: int) -> tuple[Column, ...]:
     """Evenly spaced values of the column ``at``, as one literal array per level of a tree."""
     rate = min(1.0, pieces * SAMPLES_PER_PIECE / row_count)
     drawn = positions.sample(rate, _SEED).orderBy(F.rand(_SEED))
-    ordered = drawn.limit(MAX_PIECES * SAMPLES_PER_PIECE).agg(F.sort_array(F.collect_list("at")))
+    bounded = drawn.limit(_piece_budget(positions) * SAMPLES_PER_PIECE)
+    ordered = bounded.agg(F.sort_array(F.collect_list("at")))
     spelled = F.transform("sample", lambda position: F.to_json(position, _EXACT_JSON))
     sample = ordered.toDF("sample").select(spelled).first()[0]
     step = max(ceil(len(sample) / pieces), 1)

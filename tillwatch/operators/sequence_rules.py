@@ -1,6 +1,6 @@
 """Fraud rules about the order of a card's operations: city hopping and amount guessing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import and_
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.frames import literal_rows, union_all
 from tillwatch.functions.operations import decided, succeeded
 from tillwatch.functions.time import day_of, within
-from tillwatch.operators.ordered import OrderedGroups, Shift, fold_copies
+from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.schemas import REJECT
 from tillwatch.storage.scratch import materialize
@@ -29,19 +29,11 @@ class CardSequences:
     """Each card's operations in time order, within each calendar day or across midnight.
 
     Equal times are ordered by ``trans_id``. Operations without a card or a time take no part. A
-    busy card is cut into pieces once, and all rules share the cuts. Its identical rows are folded
-    into one with a count of ``copies``; ``fold_all`` does so for every card. No rule's hits
-    depend on either. With another ``key``, such as a client, one sequence spans several cards.
+    busy card is cut into pieces once, and all rules share the cuts. With another ``key``, such as a
+    client, one sequence spans several cards.
     """
 
-    def __init__(
-        self,
-        operations: DataFrame,
-        cross_midnight: bool = False,
-        fold_all: bool = False,
-        key: str = "card_num",
-    ):
-        self._fold_all = fold_all
+    def __init__(self, operations: DataFrame, cross_midnight: bool = False, key: str = "card_num"):
         usable = operations.dropna(subset=[key, "trans_date"])
         self._operations = usable.withColumn("trans_day", day_of("trans_date"))
         keys = [key] if cross_midnight else [key, "trans_day"]
@@ -50,15 +42,12 @@ class CardSequences:
 
     def with_previous_city(self, terminals: TerminalLookup) -> DataFrame:
         """Operations at known terminals, with their ``city``, ``prev_city`` and ``prev_dt``."""
-        groups = self._groups.then_by("city")
-        located = terminals.attach(self._operations, "inner")
-        located = located.withColumnRenamed("terminal_city", "city")
-        return self._shift(groups, located, prev_city=("city", -1), prev_dt=("trans_date", -1))
+        return self._previous_city(terminals, OrderedGroups.lag_every_copy)
 
     def city_hops(self, terminals: TerminalLookup, limit: timedelta = CITY_LIMIT) -> DataFrame:
         """Operations at most ``limit`` after the card's previous one, in another city."""
         return (
-            self.with_previous_city(terminals)
+            self._previous_city(terminals, OrderedGroups.shift_folding_copies)
             .where((F.col("city") != F.col("prev_city")) & within("prev_dt", "trans_date", limit))
             .select(*_hit_columns(), "city", "prev_city", "prev_dt")
         )
@@ -68,16 +57,7 @@ class CardSequences:
 
         Operations with any other result are left out first, so they break no chain.
         """
-        groups = self._attempt_groups()
-        fields = ("trans_date", "oper_result", "amt", "copies")
-        steps = range(1, depth + 1)
-        shifts = {f"{name}_{step}": (name, -step) for name in fields for step in steps}
-        earlier = [
-            F.struct(*[F.col(f"{name}_{n}").alias(name) for name in fields]).alias(f"back_{n}")
-            for n in steps
-        ]
-        shifted = self._shift(groups, self._operations.where(decided()), **shifts)
-        return shifted.select(*groups.keys, *groups.order, "copies", *earlier)
+        return self._previous_attempts(depth, OrderedGroups.lag_every_copy)
 
     def guessed_amounts(
         self, limit: timedelta = GUESSING_LIMIT, min_rejects: int = MIN_REJECTS
@@ -85,7 +65,7 @@ class CardSequences:
         """Successes right after ``min_rejects`` rejections at falling amounts, within ``limit``."""
         first = F.col(f"back_{min_rejects}")
         return (
-            self.with_previous_attempts(min_rejects)
+            self._counted_attempts(min_rejects)
             .where(_ends_chain(min_rejects) & within(first.trans_date, "trans_date", limit))
             .select(
                 *_hit_columns(),
@@ -151,7 +131,7 @@ class CardSequences:
             for count in reject_counts
         ]
         chains = (
-            self.with_previous_attempts(max(reject_counts))
+            self._counted_attempts(max(reject_counts))
             .where(_ends_chain(min(reject_counts)))
             .select("card_num", F.col("trans_date").alias("event_dt"), F.inline(F.array(*starts)))
         )
@@ -175,18 +155,33 @@ class CardSequences:
         before = F.col("back_1")
         continues = is_step(F.col("back_2"), before) & (before.copies == 1)
         return (
-            self.with_previous_attempts(2)
+            self._counted_attempts(2)
             .where(is_step(before, F.struct("trans_date", "amt")))
             .withColumns({"reject_dt": before.trans_date, "reject_amt": before.amt})
             .withColumn("starts_run", F.when(continues, 0).otherwise(1))
             .drop("back_1", "back_2", "copies")
         )
 
-    def _shift(self, groups: OrderedGroups, rows: DataFrame, **shifts: Shift) -> DataFrame:
-        narrow = rows.select(*groups.keys, *groups.order)
-        if self._fold_all:
-            return groups.shift(fold_copies(narrow), **shifts)
-        return groups.shift_folding_copies(narrow, **shifts)
+    def _previous_city(self, terminals: TerminalLookup, lag: Callable[..., DataFrame]) -> DataFrame:
+        groups = self._groups.then_by("city")
+        located = terminals.attach(self._operations, "inner")
+        rows = located.withColumnRenamed("terminal_city", "city").select(*groups.keys, *groups.order)
+        return lag(groups, rows, prev_city=("city", -1), prev_dt=("trans_date", -1))
+
+    def _previous_attempts(self, depth: int, lag: Callable[..., DataFrame], *more: str) -> DataFrame:
+        groups = self._attempt_groups()
+        fields, steps = ("trans_date", "oper_result", "amt", *more), range(1, depth + 1)
+        lags = {f"{name}_{step}": (name, -step) for name in fields for step in steps}
+        earlier = [
+            F.struct(*[F.col(f"{name}_{n}").alias(name) for name in fields]).alias(f"back_{n}")
+            for n in steps
+        ]
+        rows = self._operations.where(decided()).select(*groups.keys, *groups.order)
+        return lag(groups, rows, **lags).select(*rows.columns, *more, *earlier)
+
+    def _counted_attempts(self, depth: int) -> DataFrame:
+        """For the rules, which flag at most the first of an attempt's identical ``copies``."""
+        return self._previous_attempts(depth, OrderedGroups.shift_folding_copies, "copies")
 
     def _attempt_groups(self) -> OrderedGroups:
         return self._groups.then_by("oper_result", "amt")

@@ -146,22 +146,22 @@ def blacklist_interval_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lag_city(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each distinct located operation with the city and time of the card's one before that day."""
-    sequences, terminals = sequences_and_terminals(Tables(spark, sf_dir), fold_all=True)
+    """Each located operation with the city and time of the card's one before that day."""
+    sequences, terminals = sequences_and_terminals(Tables(spark, sf_dir))
     located = sequences.with_previous_city(terminals)
-    return located.select(*_OPERATION, "city", "copies", "prev_city", "prev_dt")
+    return located.select(*_OPERATION, "city", "prev_city", "prev_dt")
 
 
 def lag_attempts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each distinct success or rejection with the card's two previous ones that day."""
-    sequences = CardSequences(Tables(spark, sf_dir)["card_transactions"], fold_all=True)
+    """Each success or rejection with the card's two previous ones that day."""
+    sequences = CardSequences(Tables(spark, sf_dir)["card_transactions"])
     earlier = [
         F.col(f"back_{step}.{name}").alias(f"{name}_{step}")
         for step in (1, 2)
         for name in ("trans_date", "oper_result", "amt")
     ]
     attempts = sequences.with_previous_attempts(2)
-    return attempts.select(*_OPERATION, "oper_result", "amt", "copies", *earlier)
+    return attempts.select(*_OPERATION, "oper_result", "amt", *earlier)
 
 
 def interval_bound(spark: SparkSession, sf_dir: str) -> DataFrame:

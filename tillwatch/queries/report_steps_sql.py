@@ -66,16 +66,16 @@ WITH {REPORT} SELECT DISTINCT trans_id, event_dt, card_num FROM blacklisted_pass
 PREVIOUS_CITIES = f"""
 WITH {LOCATED_OPERATIONS}
 SELECT *, lag(city) OVER w AS prev_city, lag(trans_date) OVER w AS prev_dt
-FROM (SELECT trans_id, trans_date, card_num, terminal_city AS city, count(*) AS copies FROM located
-      WHERE card_num IS NOT NULL AND terminal_id IS NOT NULL GROUP BY ALL)
+FROM (SELECT trans_id, trans_date, card_num, terminal_city AS city FROM located
+      WHERE card_num IS NOT NULL AND terminal_id IS NOT NULL)
 WINDOW w AS (PARTITION BY {PER_DAY} ORDER BY trans_date, trans_id, city)"""
 
 PREVIOUS_ATTEMPTS = f"""
 SELECT *, lag(trans_date) OVER w AS trans_date_1, lag(oper_result) OVER w AS oper_result_1,
     lag(amt) OVER w AS amt_1, lag(trans_date, 2) OVER w AS trans_date_2,
     lag(oper_result, 2) OVER w AS oper_result_2, lag(amt, 2) OVER w AS amt_2
-FROM (SELECT trans_id, trans_date, card_num, oper_result, amt, count(*) AS copies
-      {DECIDED_OPERATIONS} AND card_num IS NOT NULL AND trans_date IS NOT NULL GROUP BY ALL)
+FROM (SELECT trans_id, trans_date, card_num, oper_result, amt
+      {DECIDED_OPERATIONS} AND card_num IS NOT NULL AND trans_date IS NOT NULL)
 WINDOW w AS (PARTITION BY {PER_DAY} ORDER BY trans_date, trans_id, oper_result, amt)"""
 
 ATTEMPTS_IN_TIME = f"""
