@@ -2,11 +2,13 @@
 
 from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support.frames import bag
 from tillwatch.frames import literal_rows
+from tillwatch.operators import graph
 from tillwatch.operators.graph import connected_components, nearest_sources
 
 
@@ -55,3 +57,17 @@ def test_nearest_sources_break_ties_by_the_smallest(session):
         literal_rows(session, [(node,) for node in sources], "node string"),
     )
     assert bag(reached) == Counter((node, *best) for node, best in relax(edges, sources).items())
+
+
+def test_a_chain_of_thousands_of_links_to_a_hub_takes_few_steps(tight_spark, monkeypatch):
+    chain = [(f"c{n}", f"c{n + 1}") for n in range(4000)]
+    spokes = [("c4000", f"spoke{n}") for n in range(2000)]
+    ring = [(f"r{n}", f"r{(n + 1) % 5}") for n in range(5)]
+    monkeypatch.setattr(graph, "materialize", steps := Mock(wraps=graph.materialize))
+    reached = nearest_sources(
+        literal_rows(tight_spark, chain + spokes + ring, "src string, dst string"),
+        literal_rows(tight_spark, [("c0",)], "node string"),
+    )
+    expected = [(f"c{n}", n, "c0") for n in range(4001)] + [(end, 4001, "c0") for _, end in spokes]
+    assert bag(reached) == Counter(expected)
+    assert steps.call_count <= 22

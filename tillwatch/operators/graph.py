@@ -1,20 +1,18 @@
-"""Undirected graphs given as edges between text nodes, in the columns ``src`` and ``dst``.
+"""Undirected graphs given as edges between nodes of one type, in the columns ``src`` and ``dst``.
 
-Every step is a join and an aggregation that combines before the shuffle, so a node with very many
-edges never gathers in one task. Each step's result is written to shared scratch space.
+Every step combines rows before its shuffle, so a node with very many edges never gathers in one
+task. Each step's result is written to shared scratch space.
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
@@ -114,80 +112,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each ``node`` that reaches a source, with the ``distance`` and the smallest such ``source``.
+def _walks_to_junctions(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """From ``src`` along each of its edges to the next source, fork or dead end, with ``length``.
 
-    ``sources`` has one column of distinct nodes. Components that fit a task are searched inside
-    tasks, in one stage however long their chains are. Larger ones take one join per distance.
+    Unfinished walks are joined end to end, so they double in every step. Those that circle a ring
+    without any junction are given up once they are longer than the graph.
     """
-    limit = rows_per_task(edges.sparkSession)
-    sources = sources.toDF("node")
-    components = connected_components(edges)
-    placed = edges.join(components, F.col("src") == F.col("node")).drop("node")
-    placed_sources = components.join(sources, "node", "semi")
-    sizes = placed.groupBy("component").agg(F.count("*").alias("size"))
-    sizes = materialize(
-        sizes.join(placed_sources.select("component").distinct(), "component"), "component-sizes"
+    arcs = materialize(_both_ways(edges).where("src != dst").distinct(), "arcs")
+    passages = arcs.groupBy("dst").count().where("count = 2").join(sources.toDF("dst"), "dst", "anti")
+    walks = arcs.join(materialize(passages, "passages"), "dst", "left").selectExpr(
+        "src", "dst AS second", "src AS before_last", "dst", "1 AS length", "count IS NULL AS ended"
     )
-    is_small = F.col("size") <= limit
-    small_edges, largest = sizes.agg(F.sum(F.when(is_small, F.col("size"))), F.max("size")).first()
-
-    start = sources.select("node", F.lit(0).alias("distance"), F.col("node").alias("source"))
-    found = [start]
-    if small_edges:
-        tasks = max(ceil(small_edges / limit), edges.sparkSession.sparkContext.defaultParallelism)
-        found.append(
-            union_all([placed, placed_sources])
-            .join(sizes.where(is_small), "component", "semi")
-            .groupBy(F.pmod(F.xxhash64("component"), F.lit(tasks)))
-            .applyInPandas(_search_components, "node string, distance int, source string")
+    walks = materialize(walks, "walks")
+    for _ in range(arcs.count().bit_length()):
+        if (unfinished := walks.where("NOT ended")).isEmpty():
+            break
+        longer = (
+            unfinished.alias("a")
+            .join(walks.alias("b"), F.expr("a.dst = b.src AND a.before_last != b.second"))
+            .selectExpr("a.src", "a.second", "b.before_last", "b.dst", "a.length + b.length", "b.ended")
         )
-    if (largest or 0) > limit:
-        large = placed.join(sizes.where(~is_small), "component", "semi")
-        found += _search_by_joins(materialize(_both_ways(large), "edges"), start)
-    return union_all(found)
-
-
-def _search_by_joins(arcs: DataFrame, start: DataFrame) -> list[DataFrame]:
-    """Breadth-first levels. A level's neighbours can only be known from it or the one before."""
-    levels = [start]
-    while True:
-        reached = (
-            arcs.join(levels[-1], F.col("src") == F.col("node"))
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.lit(len(levels)).alias("distance"), F.min("source").alias("source"))
-            .join(union_all(levels[-2:]), "node", "anti")
+        walks = materialize(walks.where("ended").union(longer), "walks")
+    return walks.where("ended").select("src", "dst", "length")
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each ``node`` that reaches a source, with the ``distance`` and the smallest such ``source``.
+
+    ``sources`` has one column of distinct nodes. Chains are first bridged, in a number of steps
+    that grows with the logarithm of their length. Distances then spread from junction to junction,
+    one step for each fork on the longest shortest path.
+    """
+    best = sources.toDF("node").selectExpr("node", "0 AS distance", "node AS source", "true AS fresh")
+    best = materialize(best, "distances")
+    walks = _walks_to_junctions(edges, best.select("node"))
+    while not (fresh := best.where("fresh")).isEmpty():
+        offers = walks.join(fresh, F.col("dst") == F.col("node"))
+        best = materialize(
+            best.withColumn("fresh", F.lit(False))
+            .union(offers.selectExpr("src", "distance + length", "source", "fresh"))
+            .groupBy("node")
+            .agg(F.min(F.struct("distance", "source", "fresh")).alias("best"))
+            .select("node", "best.*"),
+            "distances",
         )
-        level = materialize(reached, "level")
-        if level.isEmpty():
-            return levels[1:]
-        levels.append(level)
-
-
-def _neighbours(edges: pd.DataFrame) -> dict[str, list[str]]:
-    neighbours = defaultdict(list)
-    for src, dst in zip(edges["src"], edges["dst"], strict=True):
-        neighbours[src].append(dst)
-        neighbours[dst].append(src)
-    return neighbours
-
-
-def _spread(neighbours: dict[str, list[str]], sources: list[str]) -> list[tuple[str, int, str]]:
-    """Breadth-first search. Sources go in sorted, so the smallest reaches a tied node first."""
-    queue = [(source, 0, source) for source in sorted(sources)]
-    seen = set(sources)
-    for node, distance, source in queue:
-        for neighbour in neighbours[node]:
-            if neighbour not in seen:
-                seen.add(neighbour)
-                queue.append((neighbour, distance + 1, source))
-    return queue
-
-
-def _search_components(rows: pd.DataFrame) -> pd.DataFrame:
-    sources = rows["node"].dropna().tolist()
-    reached = _spread(_neighbours(rows[rows["node"].isna()]), sources)
-    return pd.DataFrame(reached[len(sources) :], columns=["node", "distance", "source"])
+    return best.drop("fresh")
 
 
 def propagate_bipartite(
