@@ -1,16 +1,20 @@
 """The physical plans have the shape that large, skewed data needs."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import day
+from tests.support.crowded_bank import crowded_bank
+from tests.support.frames import day, write_tables
 from tillwatch.operators.document_rules import banned_operations
 from tillwatch.operators.sequence_rules import CardSequences
 from tillwatch.plans.reporting import archive_rules, on_days
 from tillwatch.queries import investigation, loads
+from tillwatch.queries.index import available_queries
 from tillwatch.sources.tables import Tables
+from tillwatch.storage import scratch
 from tillwatch.storage.scratch import materialize
 
 
@@ -59,6 +63,60 @@ def test_hot_cards_and_terminals_are_split_in_their_joins(rules, tables, plan_of
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.fixture(scope="module")
+def hot_card_folder(tables, tmp_path_factory):
+    """The sample tables with half of all operations on one card."""
+    folder, facts = tmp_path_factory.mktemp("hot"), "card_transactions.parquet"
+    for table in Path(tables.folder).glob("*.parquet"):
+        if table.name != facts:
+            (folder / table.name).symlink_to(table)
+    card = F.when(F.hash("trans_id") % 2 == 0, "hot").otherwise(F.col("card_num"))
+    skewed = tables["card_transactions"].withColumn("card_num", card)
+    skewed.repartition(8).write.parquet(str(folder / facts))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fraud_expired_passport",
+        "fraud_blacklisted_passport",
+        "fraud_invalid_contract",
+        "blacklist_interval_join",
+        "compromised_terminals",
+        "operation_anomaly_scores",
+        "fraud_contract_as_of",
+        "stream_document_alerts",
+    ],
+)
+def test_whole_queries_split_the_hot_card(tables, hot_card_folder, plan_of, monkeypatch, name):
+    session, joins, write = tables.spark.newSession(), [], scratch._write_and_read
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    card_join = r"SortMergeJoin\S* \[cast\(card_num#\d+ as binary\)\]"
+
+    def observed(rows):
+        if re.search(card_join, plan_of(rows)):
+            rows.collect()
+            joins.extend(re.findall(card_join, plan_of(rows)))
+        return rows
+
+    monkeypatch.setattr(scratch, "_write_and_read", lambda rows, path: write(observed(rows), path))
+    observed(available_queries()[name](session, hot_card_folder))
+    assert any("skew=true" in join for join in joins)
+
+
+def test_cut_groups_add_no_scan_and_no_window_to_the_report(tight_spark, tmp_path, plan_of):
+    tables = Tables(tight_spark, write_tables(tmp_path, crowded_bank(seed=1)))
+    plan = plan_of(archive_rules(tables).findings(tables["card_transactions"]))
+    assert "_piece" in plan
+    assert len(re.findall(r"FileScan parquet \[trans_id#\d+,trans_date#\d+,card_num", plan)) == 3
+    assert plan.count("Window [") == 2
+
+
 def test_a_range_of_days_reaches_the_scan(tables, plan_of):
     plan = plan_of(on_days(tables["card_transactions"], [day("02-01"), day("02-03")]))
     assert "GreaterThanOrEqual(trans_date,2024-02-01T00:00)" in plan

@@ -9,6 +9,7 @@ from tillwatch.analytics.networks import rows_of_hits
 from tillwatch.frames import literal_rows, union_all
 from tillwatch.functions.operations import TOTAL_TYPE, rejected, succeeded, total_amount
 from tillwatch.functions.time import DAY, HOUR, day_of, interval
+from tillwatch.operators.joins import look_up
 from tillwatch.operators.lookback import LookBack
 from tillwatch.operators.sequence_rules import AMOUNT_GUESSING, DIFFERENT_CITIES
 from tillwatch.operators.terminals import TerminalLookup
@@ -104,9 +105,9 @@ def compromised_terminals(
     onsets = hops.groupBy("card_num").agg(F.min("event_dt").alias("onset"))
     time, onset = F.col("trans_date"), F.col("onset")
     exposure = F.when(time.between(onset - interval(earliest), onset - interval(latest)), time)
+    visits = operations.dropna(subset=["card_num", "terminal", "trans_date"])
     return (
-        operations.dropna(subset=["card_num", "terminal", "trans_date"])
-        .join(materialize(onsets, "onsets"), "card_num", "left")
+        look_up(visits, materialize(onsets, "onsets"), ["card_num"], "left")
         .groupBy("terminal", "card_num")
         .agg(F.min(exposure).alias("first_visit"), F.max(exposure).alias("last_visit"))
         .groupBy("terminal")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.operations import or_zero
 from tillwatch.functions.time import date_literal, interval, midnight, within
 from tillwatch.models.features import flag, score_per_operation, with_traits
+from tillwatch.operators.joins import look_up
 from tillwatch.operators.lookback import LookBack
 from tillwatch.session import in_parallel
 from tillwatch.storage.warehouse import State, Table, Warehouse
@@ -95,10 +96,7 @@ def score(state: State, operations: DataFrame, since: date) -> DataFrame:
     surprises.append(F.log1p(F.pow(F.greatest(excess, F.lit(0.0)), 2) / variance))
     surprises.append(-F.log((or_zero("visits") + 1) / (or_zero("operations") + 2)))
     time, start = F.col("trans_date"), midnight(date_literal(since))
-    rows = (
-        _with_habits(operations.where(time >= start - interval(_QUICK)))
-        .where(time >= start)
-        .join(state.read(CARD_PROFILES), "card_num", "left")
-        .join(state.read(CARD_TERMINALS), ["card_num", "terminal"], "left")
-    )
+    rows = _with_habits(operations.where(time >= start - interval(_QUICK))).where(time >= start)
+    rows = look_up(rows, state.read(CARD_PROFILES), ["card_num"], "left")
+    rows = look_up(rows, state.read(CARD_TERMINALS), ["card_num", "terminal"], "left")
     return score_per_operation(rows, reduce(add, surprises))

@@ -4,6 +4,8 @@ All three come down to periods in which a card must not be used. The periods are
 master data, and the operations are then scanned and joined once for all rules together.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,15 @@ from tillwatch.functions.identity import passport_key
 from tillwatch.functions.operations import succeeded
 from tillwatch.functions.time import (
     TICK,
+    date_literal,
+    day_of,
     in_period,
     interval,
     midnight,
     month_start,
     next_month_start,
 )
-from tillwatch.operators.joins import join_as_of
+from tillwatch.operators.joins import join_as_of, look_up
 from tillwatch.operators.owners import CONTACT_COLUMNS
 from tillwatch.storage.scratch import materialize
 
@@ -70,12 +74,19 @@ def blacklist_bans(owners: DataFrame, blacklist: DataFrame) -> DataFrame:
     return _bans(listed, BLACKLISTED_PASSPORT, "received_dt", start, end)
 
 
+def begun_by(bans: DataFrame, last_day: date) -> DataFrame:
+    """The bans that can touch operations up to a day, written out. Most begin years later."""
+    return materialize(bans.where(day_of("banned_from") <= date_literal(last_day)), "bans")
+
+
+def _successes(operations: DataFrame) -> DataFrame:
+    return operations.where(succeeded()).selectExpr("card_num", "trans_id", "trans_date event_dt")
+
+
 def banned_operations(operations: DataFrame, bans: DataFrame) -> DataFrame:
     """Each successful operation with each ban that its card was under at that time."""
     return (
-        operations.where(succeeded())
-        .select("trans_id", F.col("trans_date").alias("event_dt"), "card_num")
-        .join(bans, "card_num")
+        look_up(_successes(operations), bans, ["card_num"])
         .where(in_period("event_dt", "banned_from", "banned_to"))
         .drop("banned_from", "banned_to")
     )
@@ -113,9 +124,7 @@ def ended_contracts_as_of(
         .agg(F.min("valid_to").alias("valid_to"))
     )
     suspects = (
-        operations.where(succeeded())
-        .select("trans_id", F.col("trans_date").alias("event_dt"), "card_num")
-        .join(materialize(earliest_ends, "earliest-ends"), "card_num")
+        look_up(_successes(operations), materialize(earliest_ends, "earliest-ends"), ["card_num"])
         .where(has_ended)
         .drop("valid_to")
         .distinct()

@@ -21,6 +21,17 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     return joined.drop(*other.values())
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(lookup, on, how)`` on text columns, in a shape whose hot keys are always split.
+
+    Adaptive execution leaves a skewed join alone if a later step could reuse its partitioning.
+    Comparing the keys as bytes hides that partitioning, so no session setting is needed.
+    """
+    other = {name: f"_other_{name}" for name in on}
+    matches = [F.col(name).cast("binary") == F.col(other[name]).cast("binary") for name in on]
+    return rows.join(lookup.withColumnsRenamed(other), matches, how).drop(*other.values())
+
+
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
     """Give each row the columns of its key's latest version with ``since`` not after ``at``.
 
