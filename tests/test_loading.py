@@ -1,5 +1,8 @@
 """The loaders across runs: reruns, failures half-way, and what happens to the files."""
 
+from io import BytesIO
+from zipfile import ZIP_LZMA, ZipFile
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from tests.support.files import (
     blacklist_file,
     deliver,
     line,
+    local,
     names_in,
     raw_workbook,
     terminals_file,
@@ -183,3 +187,18 @@ def test_all_ways_of_storing_a_cell_are_read(spark):
         ("f", 1, ("bc", " a ", "d"), (False, False, False)): 1,
         ("f", 4, ("", "45352.50", "e"), (False, True, False)): 1,
     }
+
+
+def test_a_broken_compressed_workbook_stops_nothing_and_leaves_no_folder(spark, warehouse, landing):
+    # A made-up workbook whose compression settings are overwritten on purpose.
+    with ZipFile(book := BytesIO(), "w", ZIP_LZMA) as parts:
+        parts.writestr("_rels/.rels", "<Relationships/>" * 50)
+    broken = book.getvalue()[:45] + b"\xff" * 12 + book.getvalue()[57:]
+    files = [
+        {"file_id": n, "branch": "a", "file_name": name, "arrived_at": RUN, "file_bytes": content}
+        for n, (name, content) in enumerate([("terminals_01032024.xlsx", broken), (NAME, CONTENT)])
+    ]
+    loading.load_feeds(warehouse, landing.receive(table(spark, "landing_files", files)), RUN)
+    assert names_in(landing, "damaged") == ["terminals_01032024.xlsx"]
+    assert warehouse.read(catalog.FACTS).count() == 2
+    assert [path.name for path in local(landing.incoming).rglob("*")] == ["a"]

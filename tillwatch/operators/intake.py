@@ -1,7 +1,7 @@
 """Which landed files are loaded, and what their records say."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from tillwatch.functions.parsing import SEPARATOR, parse_file_name, parse_sheet_
 from tillwatch.operators.blacklist import read_entries
 from tillwatch.operators.cleaning import BAD_DATE, typed_operations
 from tillwatch.operators.registry import with_load_id
-from tillwatch.schemas import FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
+from tillwatch.schemas import FEEDS, OPERATION_COLUMNS, TERMINAL_FEED, TRANSACTION_FEED, Feed
 from tillwatch.sources.landing import Contents
+from tillwatch.storage.scratch import materialize
 
 IGNORED = "ignored"
 BAD_NAME = "bad_name"
@@ -114,6 +115,14 @@ class Intake:
 
     files: DataFrame
     contents: Contents
+    parsed: Mapping[Feed, DataFrame] = field(default_factory=dict)
+
+    def parse_transactions(self) -> "Intake":
+        """Split and type every transaction line once, for taking both good and refused rows."""
+        raw_row = F.when(F.col("reason").isNotNull(), F.col("raw_row")).alias("raw_row")
+        columns = (*_FILE_COLUMNS, *OPERATION_COLUMNS, "reason", raw_row)
+        rows = materialize(self._checked(TRANSACTION_FEED).select(*columns), "parsed-lines")
+        return replace(self, parsed={TRANSACTION_FEED: rows})
 
     def with_status(self, *statuses: str) -> DataFrame:
         """The files that have one of the statuses."""
@@ -176,6 +185,8 @@ class Intake:
         return rows.join(self._accepted(feed).withColumns(places), "location").withColumns(values)
 
     def _checked(self, feed: Feed) -> DataFrame:
+        if feed in self.parsed:
+            return self.parsed[feed]
         rows = self._records(feed)
         if feed == TRANSACTION_FEED:
             reason = F.when(F.col("is_overlong"), "too_many_fields").when(

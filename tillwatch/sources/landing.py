@@ -2,11 +2,12 @@
 
     <landing>/incoming/<file name>                                 a single sender
     <landing>/incoming/<branch>/<file name>                        one folder per branch
-    <landing>/incoming/<branch>/<arrival>_<file id>/<file name>    stamped by a gateway
+    <landing>/incoming/<branch>/<arrival>_<file id>@<file name>    stamped by a gateway
 
 A stamp, such as ``20240229T020149.000000_17``, lets several deliveries of one name wait side by
-side. Without one, a file arrived when it was last modified. Files must appear whole, by rename;
-names and folders that start with ``.`` or ``_`` are left alone as uploads in progress.
+side. It may also be a folder, but that stays behind and slows down every later listing. Without a
+stamp, a file arrived when it was last modified. Files must appear whole, by rename; names and
+folders that start with ``.`` or ``_`` are left alone as uploads in progress.
 Handled files move on to ``<landing>/archive`` or ``<landing>/damaged``; none is ever deleted.
 """
 
@@ -70,8 +71,8 @@ class Landing:
         return cls(spark, scratch_path(spark, "landing"))
 
     def receive(self, files: DataFrame) -> "Landing":
-        """Unpack a table of delivered files, such as a gateway's log, into stamped folders."""
-        path = F.concat_ws("/", _escape("branch"), _stamp(), _escape("file_name"))
+        """Unpack a table of delivered files, such as a gateway's log, under stamped names."""
+        path = F.format_string("%s/%s@%s", _escape("branch"), _stamp(), _escape("file_name"))
         transfer.write_files(
             files.select(path.alias("path"), F.col("file_bytes").alias("content")),
             self.incoming,
@@ -125,7 +126,7 @@ class Landing:
 
     def put_away(self, files: DataFrame, area: Column) -> None:
         """Move files, as ``files`` lists them, to their ``area``; where it is null they stay."""
-        name = F.substring_index("path", "/", -1)
+        name = F.substring_index(_stamp_as_folder(), "/", -1)
         moves = files.where(area.isNotNull()).select(
             F.concat_ws("/", F.lit(INCOMING), "path").alias("source"),
             F.concat_ws("/", area, _escape("branch"), _stamp(), name).alias("target"),
@@ -145,7 +146,8 @@ class Landing:
 
 
 def _name_pattern(feeds: Sequence[Feed], extension: str) -> str | None:
-    prefixes = ",".join(f"{f.category},{f.category}_" for f in feeds if f.extension == extension)
+    names = [feed.category for feed in feeds if feed.extension == extension]
+    prefixes = ",".join(f"{name},{name}_,*@{name},*@{name}_" for name in names)
     return f"{{{prefixes}}}{'[0-9]' * 8}.{extension}" if prefixes else None
 
 
@@ -198,9 +200,14 @@ def _stamp() -> Column:
     return F.concat_ws("_", F.translate(F.col("arrived_at").cast("string"), " -:", "T"), "file_id")
 
 
+def _stamp_as_folder() -> Column:
+    """The ``path`` with a stamp in the file's name split off."""
+    return F.regexp_replace("path", r"(/\d{8}T[\d.]+_-?\d+)@(?=[^/]+\z)", "$1/")
+
+
 def _describe(listing: DataFrame) -> DataFrame:
     """Sender, name, arrival and id of each file, from its path and modification time."""
-    parts = F.split("path", "/")
+    parts = F.split(_stamp_as_folder(), "/")
     folder = F.when(F.size(parts) > 2, F.try_element_at(parts, F.lit(-2)))
     stamp = F.when(folder.rlike(_STAMP), folder)
     stamped_at = F.regexp_replace(stamp, _STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
@@ -213,7 +220,7 @@ def _describe(listing: DataFrame) -> DataFrame:
     return listing.select(
         F.coalesce(stamped_id, unstamped_id).alias("file_id"),
         branch.alias("branch"),
-        _unescape(F.substring_index("path", "/", -1)).alias("file_name"),
+        _unescape(F.element_at(parts, -1)).alias("file_name"),
         F.coalesce(stamped_at, modified_at).alias("arrived_at"),
         "size",
         "path",

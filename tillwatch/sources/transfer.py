@@ -30,7 +30,7 @@ def list_files(entries: DataFrame, root: str) -> DataFrame:
 
 def write_files(files: DataFrame, root: str, drafts: str) -> None:
     """Write each ``content`` below ``drafts``, then rename it to its ``path`` below ``root``."""
-    files.select("path", "content").foreachPartition(partial(_write, root, drafts))
+    files.select("path", "content").mapInArrow(partial(_write, root, drafts), "path string").count()
 
 
 def move_files(moves: DataFrame, root: str) -> None:
@@ -73,14 +73,16 @@ def _rename(files: fs.FileSystem, source: str, target: str) -> None:
         files.move(source, target)
 
 
-def _write(root: str, drafts: str, rows: Iterator) -> None:
+def _write(root: str, drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     (files, base), (_, draft_base) = _open(root), _open(drafts)
     files.create_dir(draft_base)
-    for path, content in rows:
-        draft = f"{draft_base}/{uuid4().hex}"
-        with files.open_output_stream(draft) as stream:
-            stream.write(content)
-        _rename(files, draft, f"{base}/{path}")
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            draft = f"{draft_base}/{uuid4().hex}"
+            with files.open_output_stream(draft) as stream:
+                stream.write(content.as_buffer())
+            _rename(files, draft, f"{base}/{path}")
+        yield batch.select(["path"])
 
 
 def _move(root: str, rows: Iterator) -> None:

@@ -2,13 +2,12 @@
 
 import posixpath
 import sys
-import zlib
 from collections.abc import Iterator
 from functools import partial
 from io import BytesIO
 from itertools import batched
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,16 +25,6 @@ _Cells = dict[int, tuple[str, bool]]
 
 _ROWS_PER_BATCH = 10_000
 _MAX_COLUMNS = 16_384
-_DAMAGE = (
-    BadZipFile,
-    EOFError,
-    ElementTree.ParseError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-    zlib.error,
-)
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
@@ -65,7 +54,10 @@ def _rows_or_damage(location: str, content: bytes) -> Iterator[tuple]:
             for number, cells in _first_sheet(book):
                 padded = [cells.get(column, ("", False)) for column in range(1, max(cells) + 1)]
                 yield location, number, *zip(*padded, strict=True)
-    except _DAMAGE:
+    except MemoryError:
+        raise
+    except Exception:
+        # The bytes are in memory already, so whatever a decoder raises is a fault of this file.
         yield location, None, None, None
 
 
