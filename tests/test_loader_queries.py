@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import plain_loader
@@ -252,3 +254,21 @@ def test_registry_keeps_earlier_loads_and_adds_one_row_per_file(spark, folders):
         (*row[:4], RUN, row[4]) for row in added
     )
     assert len({row[0] for row in rows}) == len(added) + 1
+
+
+def test_morning_after_morning_equals_a_full_run_on_each_morning(spark, data_folder, tmp_path):
+    folder = data_folder / "sf0.001"
+    delivered = pq.read_table(folder / "landing_files.parquet")
+    (tmp_path / "load_registry.parquet").symlink_to(folder / "load_registry.parquet")
+    expected, held = [], {}
+    for morning in (at("02-28 06:30") + timedelta(days) for days in range(10)):
+        so_far = delivered.filter(pc.field("arrived_at") <= morning)
+        pq.write_table(so_far, tmp_path / "landing_files.parquet")
+        stored = plain_loader.stored_tables(plain_loader.read_files(tmp_path))
+        mart = {(*row[:5], row[6]) for row in bag(run_sql(fraud_sql.PENDING_FINDINGS, folder, **stored))}
+        expected += [(*row[:5], held[row], row[5], morning.date()) for row in held.keys() - mart]
+        held = {row: held.get(row, morning.date()) for row in mart}
+    expected += [(*row[:5], since, row[5], None) for row, since in held.items()]
+    assert len({row[5] for row in expected}) > 2
+    actual = available_queries()["incremental_daily_run"](spark, str(folder))
+    assert bag(actual) == Counter(expected)

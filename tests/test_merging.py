@@ -11,6 +11,7 @@ from tests.support.frames import at, bag, day, table, values
 from tillwatch.operators import blacklist, terminals
 from tillwatch.plans import merging
 from tillwatch.storage import catalog
+from tillwatch.storage.warehouse import State
 
 
 def terminal_rows(spark, snapshots):
@@ -160,3 +161,25 @@ def test_entries_are_removed_relisted_corrected_and_expired_once(warehouse, deli
         ("listed", at("02-02"), at("02-03")): 1,
         ("corrected", at("02-03"), None): 1,
     }
+
+
+def test_merging_the_same_rows_again_changes_no_table(warehouse):
+    for _ in range(2):
+        merge_terminals(warehouse, {"02-01": [("T", None)], "02-02": []})
+        merge_blacklist(warehouse, LISTS)
+        assert warehouse.state().version == 2
+
+
+def test_a_blacklist_merge_opens_no_folder_of_an_earlier_month(warehouse, monkeypatch):
+    merge_blacklist(warehouse, LISTS)
+    opened, folders = [], State.folders
+
+    def recording(*arguments):
+        opened.extend(found := folders(*arguments))
+        return found
+
+    monkeypatch.setattr(State, "folders", recording)
+    merge_blacklist(warehouse, {"02-04": [("returns", "1.2")]})
+    assert opened
+    assert not [folder for folder in opened if "=2024-01" in folder]
+    assert values(warehouse.read(catalog.BLACKLIST, [None]), "listed_on") == [day("02-02")]

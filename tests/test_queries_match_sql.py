@@ -12,6 +12,7 @@ from tillwatch.queries import (
     investigation_sql,
     load_steps_sql,
     loads_sql,
+    maintenance_sql,
     publishing_sql,
     report_steps_sql,
     streams_sql,
@@ -46,6 +47,8 @@ SQL = {
     "fraud_report": fraud_sql.FRAUD_REPORT,
     "report_catch_up": fraud_sql.PENDING_FINDINGS,
     "late_day_backfill": fraud_sql.BACKFILLED_FINDINGS,
+    "finding_evidence": fraud_sql.FINDING_EVIDENCE,
+    "load_rollback": maintenance_sql.DAYS_AFTER_ROLLBACK,
     "fraud_expired_passport": fraud_sql.EXPIRED_PASSPORT,
     "fraud_blacklisted_passport": fraud_sql.BLACKLISTED_PASSPORT,
     "fraud_invalid_contract": fraud_sql.INVALID_CONTRACT,
@@ -151,6 +154,6 @@ def test_on_empty_tables(side_by_side, request, spark, empty_folder, name):
     compare(side_by_side, request, spark, empty_folder, name)
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
+@pytest.mark.parametrize("name", [*WHOLE_JOBS, "lag_city", "lag_attempts", "interval_bound"])
 def test_on_colliding_rows_in_cut_groups(side_by_side, request, tight_spark, crowded_folder, name):
     assert compare(side_by_side, request, tight_spark, crowded_folder, name).num_rows

@@ -119,6 +119,27 @@ def test_mornings_with_a_late_feed_a_late_row_and_a_backdated_entry(
     backdated = {"passport_blacklist_03032024.xlsx": blacklist_file(("2.3.2024", "0001"))}
     assert morning(backdated) == ([day("03-02")], hops | listed)
 
+    folders = warehouse.state().folders(FRAUD_MART)
+    stranger = blacklist_file(("2.3.2024", "0001"), ("1.3.2024", "9999"))
+    assert morning({"passport_blacklist_04032024.xlsx": stranger}) == ([], hops | listed)
+    assert warehouse.state().folders(FRAUD_MART) == folders
+
     version = warehouse.state().version
     assert morning({}) == ([], hops | listed)
     assert warehouse.state().version == version
+
+
+def test_across_midnight_a_late_row_rebuilds_the_next_day_too(spark, warehouse, landing, tables):
+    load_dimensions(warehouse, {name: tables[name] for name in catalog.DIMENSIONS})
+    for number in (1, 2):
+        deliver(landing, f"terminals_0{number}032024.xlsx", terminals_file(T1="Яр", T2="Бор"))
+        deliver(landing, f"passport_blacklist_0{number}032024.xlsx", blacklist_file())
+    deliver(landing, "transactions_01032024.txt", transactions_file())
+    deliver(landing, "transactions_02032024.txt", transactions_file(line(1, "03-02 00:10", "T2")))
+    settings = RuleSettings(cross_midnight=True)
+    run_daily(spark, landing.path, warehouse.path, RUN, settings)
+
+    deliver(landing, "transactions_03032024.txt", transactions_file(line(2, "03-01 23:50")))
+    run_daily(spark, landing.path, warehouse.path, RUN, settings)
+    assert values(warehouse.read(FRAUD_MART), "event_dt") == [at("03-02 00:10")]
+    assert not reporting.changed_days(warehouse.state())

@@ -6,9 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.frames import literal_rows
 from tillwatch.operators.report import STANDARD_RULES, RuleSettings
-from tillwatch.plans import dimensions, exports, loading, migration, reporting, staging
+from tillwatch.plans import dimensions, exports, loading, migration, repairs, reporting, staging
+from tillwatch.plans.compaction import compact_days
 from tillwatch.plans.daily import run_daily
 from tillwatch.queries.index import available_queries
 from tillwatch.schemas import CATEGORIES, FEEDS, Feed
@@ -34,6 +37,7 @@ _OPTIONS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "the time to record; by default now"},
     "--feeds": {"nargs": "+", "choices": CATEGORIES, "default": CATEGORIES},
     "--days": {"nargs": "+", "type": date.fromisoformat, "help": "only these days"},
+    "--loads": {"required": True, "nargs": "+", "type": int, "help": "ids from the load registry"},
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
     "--strict": {"action": "store_true", "help": "fail on any constraint violation"},
     "--new-days-only": {"action": "store_true", "help": "leave changed days for a later run"},
@@ -121,6 +125,20 @@ def sync_master(spark: SparkSession, args: Namespace) -> None:
     dimensions.apply_master_changes(Warehouse(spark, args.warehouse), changes)
 
 
+def copy_master(spark: SparkSession, args: Namespace) -> None:
+    """Merge full copies of cards, accounts and clients, as of the run's date, into their history."""
+    tables, day = Tables(spark, args.tables), _run_time(args).date()
+    copies = {name: tables[name].withColumn("copy_date", F.lit(day)) for name in catalog.DIMENSIONS}
+    dimensions.merge_master_copies(Warehouse(spark, args.warehouse), copies, [day])
+
+
+def take_back(spark: SparkSession, args: Namespace) -> None:
+    """Remove the operations of some transaction loads, and repair the report."""
+    loads = literal_rows(spark, zip(args.loads), "load_id bigint")
+    source = reporting.LoadedData(_settings(args))
+    repairs.take_back_loads(Warehouse(spark, args.warehouse), loads, source, _run_time(args))
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the report and the terminal history as text, and print their folders."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -129,6 +147,11 @@ def export(spark: SparkSession, args: Namespace) -> None:
     print(*folders, *exports.export_history(warehouse, history, _run_time(args)), sep="\n")
 
 
+def export_tables(spark: SparkSession, args: Namespace) -> None:
+    """Export terminals, blacklist, both histories and the registry, and print their folders."""
+    print(*exports.export_tables(Warehouse(spark, args.warehouse), _run_time(args)), sep="\n")
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Copy the facts and the report into the session's database."""
     state = Warehouse(spark, args.warehouse).state()
@@ -138,8 +161,10 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the parts of the appended tables that many loads have left in small files."""
+    warehouse = Warehouse(spark, args.warehouse)
+    compact_days(warehouse, catalog.FACTS)
     for table in catalog.APPENDED:
-        Warehouse(spark, args.warehouse).compact(table)
+        warehouse.compact(table)
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
@@ -166,7 +191,10 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     load_master: "--tables --warehouse",
     pull_master: "--warehouse",
     sync_master: "--tables --warehouse",
+    copy_master: "--tables --warehouse --run-time",
+    take_back: f"--warehouse --loads --run-time {_RULES}",
     export: "--warehouse --run-time --days",
+    export_tables: "--warehouse --run-time",
     publish: "--warehouse --days",
     compact: "--warehouse",
     unused: "--warehouse",

@@ -6,19 +6,19 @@ it, so each sighting needs only its neighbours and the next list's date and mont
 one sighting per day, so the calendar bounds the window partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.frames import union_all, with_parsed
+from tillwatch.frames import literal_rows, union_all, with_parsed
 from tillwatch.functions.identity import passport_key
 from tillwatch.functions.operations import or_zero
 from tillwatch.functions.parsing import parse_day_first_date
-from tillwatch.functions.time import date_literal, midnight, month_start
+from tillwatch.functions.time import date_literal, in_period, midnight, moment, month_start
 from tillwatch.operators.snapshots import first_per_key, with_calendar
 from tillwatch.schemas import DELETED, INSERTED, UPDATED
 
@@ -30,6 +30,7 @@ INTERVAL_COLUMNS = (
     "effective_to",
     "deleted_flg",
 )
+_CALENDAR = "month date, next_date date, next_month date"
 
 
 def read_entries(rows: DataFrame, received_dt: Column | None = None) -> DataFrame:
@@ -63,6 +64,26 @@ def list_months(entries: DataFrame) -> DataFrame:
     )
 
 
+def months_of_lists(entries: DataFrame, dates: Sequence[date] = ()) -> dict[date, date]:
+    """Each list's month by its date. ``dates`` names lists that count even without rows."""
+    known = list_months(entries).select("file_date", "month_start").collect()
+    return {day: day.replace(day=1) for day in dates} | dict(known)
+
+
+def _calendar(months: Mapping[date, date]) -> list[tuple]:
+    dates = sorted(months)
+    starts = [months[day] for day in dates]
+    return list(zip_longest(dates, starts, dates[1:], starts[1:]))
+
+
+def _sightings(dated: DataFrame) -> DataFrame:
+    """Each passport's first entry of the list's own month, on lists that carry their calendar."""
+    current = dated.where(F.col("received_dt") >= F.col("month"))
+    firsts = first_per_key(current, "passport_num", ["received_dt", "next_date", "next_month"])
+    unknown = dict.fromkeys(("listed_on", "starts_on", "ends_on"), date_literal(None))
+    return firsts.withColumns(unknown)
+
+
 @dataclass(frozen=True)
 class BlacklistTrace:
     """The sightings at which a blacklist row opens, is corrected, or is seen for the last time.
@@ -78,25 +99,18 @@ class BlacklistTrace:
     def of(
         cls,
         entries: DataFrame,
-        dates: Sequence[date] | None = None,
+        months: Mapping[date, date] | None = None,
         earlier_events: DataFrame | None = None,
     ) -> "BlacklistTrace":
         """Follow each passport through lists of entries as ``read_entries`` gives them.
 
-        ``dates`` are the sorted list dates to apply, including lists without rows.
+        ``months`` are the lists to apply, as ``months_of_lists`` gives them.
         ``earlier_events`` continues a stored blacklist from the events before the first date.
         """
-        known = dict(list_months(entries).select("file_date", "month_start").collect())
-        dates = sorted(known) if dates is None else dates
-        months = [known.get(day, day.replace(day=1)) for day in dates]
-        calendar = list(zip_longest(dates, months, dates[1:], months[1:]))
-        dated = with_calendar(entries, calendar, "month date, next_date date, next_month date")
-        current = dated.where(F.col("received_dt") >= F.col("month"))
-        firsts = first_per_key(current, "passport_num", ["received_dt", "next_date", "next_month"])
-        unknown = dict.fromkeys(("listed_on", "starts_on", "ends_on"), date_literal(None))
-        sightings = firsts.withColumns(unknown)
+        calendar = _calendar(months_of_lists(entries) if months is None else months)
+        sightings = _sightings(with_calendar(entries, calendar, _CALENDAR))
         if earlier_events is not None:
-            sightings = union_all([sightings, _resume(earlier_events, dates[0], months[0])])
+            sightings = union_all([sightings, _resume(earlier_events, *calendar[0][:2])])
         return cls(_follow(sightings))
 
     def intervals(self) -> DataFrame:
@@ -192,12 +206,63 @@ def open_rows(intervals: DataFrame) -> DataFrame:
     return intervals.where(F.col("effective_to").isNull())
 
 
-def earliest_effect(events: DataFrame) -> date | None:
-    """The first day whose findings the events can change. Entries reach back to their receipt."""
+def listed_as_known(
+    entries: DataFrame, passports: DataFrame, cutoffs: Mapping[date, datetime]
+) -> DataFrame:
+    """Which ``passports`` were banned on each ``day``, judging by the rows known at its cutoff.
+
+    ``entries`` have a ``known_at``, null if they were always known. Every different cutoff has a
+    blacklist of its own, and all of them are followed in one pass.
+    """
+    spark, views = entries.sparkSession, sorted(set(cutoffs.values()))
+    times = F.array(*map(moment, views)).cast("array<timestamp_ntz>")
+    entries = entries.withColumn("unseen", F.size(F.filter(times, lambda at: at < F.col("known_at"))))
+    latest = F.max(F.when(_is_usable(), F.col("received_dt")))
+    # Both this and the calendar have at most one row per list and cutoff.
+    arrivals = entries.groupBy("unseen", "file_date").agg(latest).collect()
+    calendar, newest = [], {}
+    for view in range(len(views)):
+        for _, day, entered in (arrival for arrival in arrivals if arrival.unseen == view):
+            newest[day] = max(filter(None, [newest.get(day), entered]), default=None)
+        months = {day: (entered or day).replace(day=1) for day, entered in newest.items()}
+        calendar += [(view, *row) for row in _calendar(months)]
+    lists = literal_rows(spark, calendar, f"view int, file_date date, {_CALENDAR}")
+    days = [(day, views.index(at)) for day, at in cutoffs.items()]
+    dated = (
+        entries.join(passports, "passport_num", "semi")
+        .join(F.broadcast(lists), "file_date")
+        .where("view >= unseen")
+        .withColumn("passport_num", F.struct("view", "passport_num"))
+    )
+    in_force = in_period(midnight("day"), "effective_from", "effective_to")
+    return (
+        BlacklistTrace(_follow(_sightings(dated)))
+        .intervals()
+        .select("passport_num.*", "received_dt", "effective_from", "effective_to")
+        .join(F.broadcast(literal_rows(spark, days, "day date, view int")), "view")
+        .where(in_force & (month_start("received_dt") == month_start("day")))
+        .select("passport_num", "day")
+        .distinct()
+    )
+
+
+def as_daily_intervals(listed: DataFrame) -> DataFrame:
+    """A blacklist in which each ``passport_num`` is banned on exactly its listed ``day``."""
+    return listed.select(
+        "passport_num",
+        F.col("day").alias("received_dt"),
+        midnight("day").alias("effective_from"),
+        midnight(F.date_add("day", 1)).alias("effective_to"),
+    )
+
+
+def earliest_effects(events: DataFrame) -> DataFrame:
+    """Per passport, ``since`` when the events can change findings. Entries reach back to receipt."""
     is_harmless = (F.col("reason") == "corrected") & (
         month_start("received_dt") == month_start("starts_on")
     )
-    return events.where(~is_harmless).agg(F.min(F.coalesce("ends_on", "starts_on"))).first()[0]
+    since = F.min(F.coalesce("ends_on", "starts_on"))
+    return events.where(~is_harmless).groupBy("passport_num").agg(since.alias("since"))
 
 
 def audit_log(events: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
 from tillwatch.functions.identity import surrogate_key
-from tillwatch.functions.time import date_literal, day_of
+from tillwatch.functions.time import day_of, micros
 from tillwatch.operators import document_rules, sequence_rules
 from tillwatch.operators.joins import join_nulls_equal
 from tillwatch.operators.owners import CONTACT_COLUMNS, card_owners, with_contacts
@@ -28,6 +28,8 @@ EVENT_TYPES = {
     sequence_rules.AMOUNT_GUESSING: "Подбор суммы",
 }
 
+PASSPORT_RULES = (document_rules.EXPIRED_PASSPORT, document_rules.BLACKLISTED_PASSPORT)
+
 HIT_COLUMNS = ("trans_id", "event_dt", "card_num", *CONTACT_COLUMNS)
 FINDING_KEY = ("passport", "event_dt", "event_type")
 FINDING_COLUMNS = ("event_dt", *CONTACT_COLUMNS, "event_type")
@@ -48,6 +50,21 @@ class RuleSettings:
     valid_through_day: bool = False
     event_types: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        others = {label for rule, label in self.labels.items() if rule not in PASSPORT_RULES}
+        if others & self.passport_labels:
+            raise ValueError("passport findings are corrected apart, so they need their own label")
+
+    @property
+    def labels(self) -> dict[str, str]:
+        """The fraud type of every rule."""
+        return EVENT_TYPES | dict(self.event_types)
+
+    @property
+    def passport_labels(self) -> set[str]:
+        """The fraud types that a change of the blacklist can affect."""
+        return {self.labels[rule] for rule in PASSPORT_RULES}
+
     @property
     def reach_across_midnight(self) -> timedelta:
         """How far before a day's start its findings can depend on operations."""
@@ -96,8 +113,7 @@ class FraudRules:
                 spark, lambda: materialize(card_owners(master), "owners"), blacklist
             )
             bans = document_bans(owners, listed, settings)
-            begun = bans.where(day_of("banned_from") <= date_literal(last_day))
-            return owners, materialize(begun, "bans")
+            return owners, document_rules.begun_by(bans, last_day)
 
         (owners, bans), lookup = in_parallel(spark, owners_and_bans, terminals)
         return cls(owners, bans, lookup, settings)
@@ -108,16 +124,54 @@ class FraudRules:
         ``sequences`` may bring the same operations' sequences, if they were prepared already.
         """
         sequences = sequences or CardSequences(operations, self.settings.cross_midnight)
-        parts = [
-            document_rules.banned_operations(operations, self.bans),
-            with_contacts(sequence_hits(sequences, self.terminals, self.settings), self.owners),
-        ]
+        parts = self._hits_by_kind(operations, sequences)
         return union_all([part.select("rule_name", *HIT_COLUMNS) for part in parts])
 
     def findings(self, operations: DataFrame, sequences: CardSequences | None = None) -> DataFrame:
         """The report rows for these operations."""
-        event_types = EVENT_TYPES | dict(self.settings.event_types)
-        return merge_hits(self.hits(operations, sequences), event_types)
+        return merge_hits(self.hits(operations, sequences), self.settings.labels)
+
+    def evidence(self, operations: DataFrame) -> DataFrame:
+        """Each finding's key with every operation of its cards during the pattern that it flags.
+
+        Patterns meet operations by the minute, or by the moment if they have no duration, so a
+        busy card's hits are not compared with all of its operations.
+        """
+        sequences = CardSequences(operations, self.settings.cross_midnight)
+        hits = union_all(self._hits_by_kind(operations, sequences))
+        periods = materialize(
+            hits.withColumn("event_type", _label(self.settings.labels))
+            .groupBy(*FINDING_KEY, "card_num")
+            .agg(F.min(F.coalesce("first_dt", "event_dt")).alias("first_dt")),
+            "finding-periods",
+        )
+        first, last, own = (
+            F.floor(micros(time) / 60_000_000) for time in ("first_dt", "event_dt", "trans_date")
+        )
+        moments = periods.where("first_dt = event_dt").withColumnRenamed("first_dt", "trans_date")
+        spans = (
+            periods.where("first_dt < event_dt")
+            .withColumn("minute", F.explode(F.sequence(first, last)))
+            .join(operations.withColumn("minute", own), ["card_num", "minute"])
+            .where("trans_date BETWEEN first_dt AND event_dt")
+        )
+        parts = [moments.join(operations, ["card_num", "trans_date"]), spans]
+        return union_all([part.select(*FINDING_KEY, *operations.columns) for part in parts])
+
+    def _hits_by_kind(self, operations: DataFrame, sequences: CardSequences) -> list[DataFrame]:
+        return [
+            document_rules.banned_operations(operations, self.bans),
+            with_contacts(sequence_hits(sequences, self.terminals, self.settings), self.owners),
+        ]
+
+
+def passport_findings(
+    operations: DataFrame, owners: DataFrame, blacklist: DataFrame, settings: RuleSettings
+) -> DataFrame:
+    """The findings of the two passport rules alone, for some owners."""
+    expired = document_rules.expired_passport_bans(owners, settings.valid_through_day)
+    bans = materialize(expired.union(document_rules.blacklist_bans(owners, blacklist)), "bans")
+    return merge_hits(document_rules.banned_operations(operations, bans), settings.labels)
 
 
 def sequence_hits(
@@ -137,10 +191,14 @@ def sequence_hits(
     )
 
 
+def _label(event_types: Mapping[str, str]) -> Column:
+    labels = F.create_map(*[F.lit(text) for pair in event_types.items() for text in pair])
+    return labels[F.col("rule_name")]
+
+
 def label_hits(hits: DataFrame, event_types: Mapping[str, str] = EVENT_TYPES) -> DataFrame:
     """Hits in the shape of the report, with the fraud type in place of the rule's name."""
-    labels = F.create_map(*[F.lit(text) for pair in event_types.items() for text in pair])
-    return hits.withColumn("event_type", labels[F.col("rule_name")]).select(*FINDING_COLUMNS)
+    return hits.withColumn("event_type", _label(event_types)).select(*FINDING_COLUMNS)
 
 
 def merge_hits(hits: DataFrame, event_types: Mapping[str, str] = EVENT_TYPES) -> DataFrame:
@@ -166,10 +224,15 @@ def mart_rows(findings: DataFrame, run_date: date) -> DataFrame:
 
 
 def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The findings of either report, with a ``status`` of added, withdrawn or kept."""
+    """The findings of either report, with a ``status`` of added, withdrawn, changed or kept."""
     details = F.struct("fio", "phone", "report_period")
     before, after = F.col("before"), F.col("after")
-    status = F.when(before.isNull(), "added").when(after.isNull(), "withdrawn").otherwise("kept")
+    status = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "withdrawn")
+        .when(before != after, "changed")
+        .otherwise("kept")
+    )
     return (
         join_nulls_equal(
             old.select(*FINDING_KEY, details.alias("before")),

@@ -23,7 +23,7 @@ def run_daily(
 
     The report starts from committed tables only, so the run can stop anywhere and be started
     again. Without ``refresh`` only new days are reported, and changed ones are remembered for a
-    later run. Returns what was loaded and the days that were reported.
+    later run. Returns what was loaded and the days that were reported or corrected.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     loaded = load_feeds(warehouse, Landing(spark, landing_folder), run_time)

@@ -116,7 +116,7 @@ def quarantine_rows(
 def _write_feed(
     change: Change, intake: Intake, summary: LoadSummary, feed: Feed
 ) -> list[date | None]:
-    """Write one feed's rows, and return the days whose findings they may change."""
+    """Write one feed's rows, and return the days whose reports they put out of date as a whole."""
     stored_days = change.days(catalog.FACTS)
     rows = intake.good_rows(feed)
     if feed == TRANSACTION_FEED:
@@ -125,14 +125,16 @@ def _write_feed(
     if feed == TERMINAL_FEED:
         merge = merging.merge_terminals(change, rows, dates)
         summary.terminal_changes = merging.terminal_changes(change, merge.applied)
-    else:
-        merge = merging.merge_blacklist(change, rows, dates)
-    return merge.affected(stored_days)
+        return merge.affected(stored_days)
+    merging.merge_blacklist(change, rows, dates)
+    return []
 
 
 def write_data(change: Change, intake: Intake, run_time: datetime) -> LoadSummary:
     """The first half of a load: quarantine what is refused and write what is accepted."""
     summary = LoadSummary.of(intake)
+    if TRANSACTION_FEED in summary.feeds:
+        intake = intake.parse_transactions()
     steps = [partial(_write_feed, change, intake, summary, feed) for feed in summary.feeds]
     if summary.feeds:
         steps.append(partial(quarantine_rows, change, intake, summary.feeds, run_time))

@@ -6,16 +6,19 @@ just before it. On an ordinary day that is one snapshot. Both merges are steps o
 ``Change``, so they take effect with it or not at all.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.frames import distinct_days
 from tillwatch.functions.time import DAY, among_days, date_literal, day_of
 from tillwatch.operators import terminals
-from tillwatch.operators.blacklist import BlacklistTrace, earliest_effect
+from tillwatch.operators.blacklist import BlacklistTrace, earliest_effects, months_of_lists
+from tillwatch.operators.joins import join_nulls_equal
 from tillwatch.schemas import DELETED, INSERTED, UPDATED
 from tillwatch.session import in_parallel
 from tillwatch.storage import catalog
@@ -23,6 +26,7 @@ from tillwatch.storage.scratch import materialize
 from tillwatch.storage.warehouse import Change, State, Table, Warehouse
 
 _LAST_SYNCED = "terminals_synced_through"
+_LIST_MONTHS = "blacklist_months"
 
 
 @dataclass(frozen=True)
@@ -38,10 +42,13 @@ class Merge:
 
 
 def _store(change: Change, table: Table, rows: DataFrame, dates: Sequence[date]) -> set[date]:
-    """Add rows to the stored snapshots, and return the dates that were delivered."""
+    """Add the rows that are not stored yet, and return the dates that are new or gained rows."""
     if "file_id" not in rows.columns:
         rows = rows.withColumn("file_id", F.lit(0))
-    return {*change.append(table, rows, dates), *dates}
+    known = set(change.days(table))
+    if known and (again := known & {*dates, *distinct_days(rows, "file_date")}):
+        rows = join_nulls_equal(rows, change.read(table, again), table.columns, "anti")
+    return {*change.append(table, rows, dates), *(set(dates) - known)}
 
 
 def _replay_from(change: Change, table: Table, first: date) -> tuple[list[date], DataFrame]:
@@ -95,27 +102,61 @@ def terminal_changes(state: State, dates: Sequence[date]) -> dict[date, dict[str
     return counts
 
 
-def merge_blacklist(change: Change, entries: DataFrame, dates: Sequence[date] = ()) -> Merge:
-    """Merge list entries into the blacklist and its audit events.
+def _list_months(state: State) -> dict[date, date]:
+    return dict(map(date.fromisoformat, pair) for pair in state.marks.get(_LIST_MONTHS, {}).items())
+
+
+def blacklist_from(state: State, first_day: date) -> DataFrame:
+    """The stored blacklist without the folders whose rows had all ended by a day.
+
+    A row ends on the date of the list that closed it, or when that list's month begins.
+    """
+    months = _list_months(state)
+    closings = [
+        day
+        for day in state.days(catalog.BLACKLIST)
+        if day is None or max(day, months.get(day, date.max)) > first_day
+    ]
+    return state.read(catalog.BLACKLIST, closings)
+
+
+def _lists_still_in_effect(months: Mapping[date, date], first: date) -> list[date]:
+    """The lists before ``first`` whose events can matter to the lists from that date on.
+
+    An open row was received in the month of the list before, and a closed one matters only if it
+    ended after a coming list's month began. So lists of earlier months are left out.
+    """
+    earlier = sorted(day for day in months if day < first)
+    floor = min(month for day, month in months.items() if day >= max(earlier, default=first))
+    return list(dropwhile(lambda day: day <= floor and months[day] < floor, earlier))
+
+
+def merge_blacklist(change: Change, entries: DataFrame, dates: Sequence[date] = ()) -> None:
+    """Merge list entries into the blacklist and its audit events, and note whom they concern.
 
     Of a repeated passport the smallest ``file_id``, if given, then ``row_id`` wins. ``dates``
     names lists that count even if they have no rows.
     """
     delivered = _store(change, catalog.BLACKLIST_SNAPSHOTS, entries, dates)
     if not delivered:
-        return Merge()
+        return
     applied, lists = _replay_from(change, catalog.BLACKLIST_SNAPSHOTS, min(delivered))
-    earlier = [day for day in change.days(catalog.BLACKLIST_EVENTS) if day < applied[0]]
-    followed = BlacklistTrace.of(lists, applied, change.read(catalog.BLACKLIST_EVENTS, earlier))
+    months = months_of_lists(lists, applied)
+    recorded = change.marks.setdefault(_LIST_MONTHS, {})
+    recorded.update((day.isoformat(), month.isoformat()) for day, month in months.items())
+    all_months = dict.fromkeys(change.days(catalog.BLACKLIST_EVENTS), date.max) | _list_months(change)
+    earlier = change.read(catalog.BLACKLIST_EVENTS, _lists_still_in_effect(all_months, applied[0]))
+    followed = BlacklistTrace.of(lists, months, earlier)
     trace = BlacklistTrace(materialize(followed.sightings, "blacklist-trace"))
     done_or_undone = trace.events().unionByName(change.read(catalog.BLACKLIST_EVENTS, applied))
-    since, *_ = in_parallel(
-        change.spark,
-        lambda: earliest_effect(done_or_undone),
+    steps = [
         lambda: change.replace(catalog.BLACKLIST_EVENTS, trace.events(), applied),
         lambda: change.replace(catalog.BLACKLIST, trace.intervals(), [*applied, None]),
-    )
-    return Merge(tuple(applied), ((since, date.max),) if since else ())
+    ]
+    if change.has(catalog.REPORT_RUNS):
+        concerned = earliest_effects(done_or_undone)
+        steps.append(lambda: change.append(catalog.CHANGED_PASSPORTS, concerned))
+    in_parallel(change.spark, *steps)
 
 
 def sync_current_terminals(warehouse: Warehouse, snapshot: DataFrame, file_date: date) -> None:

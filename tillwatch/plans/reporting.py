@@ -3,20 +3,35 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.frames import distinct_days, literal_rows, union_all
-from tillwatch.functions.time import among_days, date_literal, day_of, days_around
+from tillwatch.functions.identity import passport_key
+from tillwatch.functions.time import among_days, date_literal, day_of, days_around, interval
 from tillwatch.operators import registry
 from tillwatch.operators.blacklist import build_intervals
-from tillwatch.operators.report import STANDARD_RULES, FraudRules, RuleSettings, mart_rows
+from tillwatch.operators.owners import card_owners
+from tillwatch.operators.report import (
+    FINDING_KEY,
+    STANDARD_RULES,
+    FraudRules,
+    RuleSettings,
+    compare_reports,
+    mart_rows,
+    passport_findings,
+)
+from tillwatch.operators.sequence_rules import CardSequences
 from tillwatch.operators.terminals import TerminalLookup
+from tillwatch.plans.merging import blacklist_from
+from tillwatch.session import in_parallel
 from tillwatch.sources.tables import MasterData, Tables
 from tillwatch.storage import catalog
-from tillwatch.storage.warehouse import Change, State, Warehouse
+from tillwatch.storage.scratch import materialize
+from tillwatch.storage.warehouse import Change, State, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -56,12 +71,11 @@ class LoadedData(ReportSource):
         if not all(state.has(table) for table in catalog.DIMENSIONS.values()):
             # Without owners every day would be recorded as reported, with no findings.
             raise ValueError("load cards, accounts and clients before the first report")
-        history = catalog.TERMINAL_HISTORY
-        unclosed = [day for day in state.days(history) if day is None or day > first_day]
+        history = not_closed_by(state, catalog.TERMINAL_HISTORY, first_day)
         return FraudRules.prepare(
-            MasterData(*[state.read(table) for table in catalog.DIMENSIONS.values()]),
-            lambda: state.read(catalog.BLACKLIST),
-            lambda: TerminalLookup.from_history(state.read(history, unclosed), last_day, first_day),
+            stored_master_data(state),
+            lambda: blacklist_from(state, first_day),
+            lambda: TerminalLookup.from_history(history, last_day, first_day),
             self.settings,
             last_day,
         )
@@ -96,6 +110,16 @@ class ArchivedData(ReportSource):
         return union_all([super().runs(state), self._tables["report_runs"].drop("run_id")])
 
 
+def stored_master_data(state: State) -> MasterData:
+    """The warehouse's cards, accounts and clients."""
+    return MasterData(*[state.read(table) for table in catalog.DIMENSIONS.values()])
+
+
+def not_closed_by(state: State, table: Table, day: date) -> DataFrame:
+    """The intervals of a table kept by ``closed_on`` that were still open after that day."""
+    return state.read(table, [end for end in state.days(table) if end is None or end > day])
+
+
 def archive_rules(
     tables: Tables,
     settings: RuleSettings = STANDARD_RULES,
@@ -122,11 +146,19 @@ def on_days(operations: DataFrame, days: Sequence[date]) -> DataFrame:
     return operations.where(in_range & among_days(day, days))
 
 
+def changed_days(state: State) -> set[date]:
+    """The days whose operations or terminals have changed since they were last reported."""
+    return set(map(date.fromisoformat, state.marks.get(_CHANGED_DAYS, [])))
+
+
+def _set_changed_days(change: Change, days: set[date]) -> None:
+    if days != changed_days(change):
+        change.marks[_CHANGED_DAYS] = sorted(day.isoformat() for day in days)
+
+
 def note_changed_days(change: Change, days: Iterable[date | None]) -> None:
     """Remember that these days' data changed, until they are next reported."""
-    noted = {*change.marks.get(_CHANGED_DAYS, []), *[day.isoformat() for day in days if day]}
-    if noted:
-        change.marks[_CHANGED_DAYS] = sorted(noted)
+    _set_changed_days(change, changed_days(change) | set(filter(None, days)))
 
 
 def rebuild_days(
@@ -135,49 +167,114 @@ def rebuild_days(
     """Replace some days of the mart in one plan, and record them, also those without findings."""
     if not days:
         return
-    needed = days_around(days, before=source.settings.reach_across_midnight)
-    rules = source.rules(change, needed[0], needed[-1])
-    findings = rules.findings(source.operations(change, needed))
-    store_findings(change, findings, days, run_time)
+    reach = source.settings.reach_across_midnight
+    note_changed_days(change, days_around(changed_days(change) & set(days), after=reach))
+    needed = days_around(days, before=reach)
+    operations = source.operations(change, needed)
+    rules, sequences = in_parallel(
+        change.spark,
+        lambda: source.rules(change, needed[0], needed[-1]),
+        lambda: CardSequences(operations, source.settings.cross_midnight),
+    )
+    store_findings(change, rules.findings(operations, sequences), days, run_time)
 
 
 def store_findings(
     change: Change, findings: DataFrame, days: Sequence[date], run_time: datetime
 ) -> None:
-    """Make the findings of ``days`` the mart's only rows for them, and record the run."""
+    """Make the findings of ``days`` the mart's only rows for them, and record the run.
+
+    A finding that the mart holds already keeps the date on which it was first reported.
+    """
     rows = mart_rows(findings.where(among_days("report_period", days)), run_time.date())
+    held = change.read(catalog.FRAUD_MART, days).selectExpr("id", "report_dt AS first_dt")
+    rows = rows.join(held, "id", "left").withColumn("report_dt", F.nvl("first_dt", "report_dt"))
     change.replace(catalog.FRAUD_MART, rows, days)
     runs = literal_rows(change.spark, [(day, run_time) for day in days], catalog.REPORT_RUNS.schema)
     change.append(catalog.REPORT_RUNS, runs.coalesce(1))
-    if _CHANGED_DAYS in change.marks:
-        rebuilt = {day.isoformat() for day in days}
-        change.marks[_CHANGED_DAYS] = sorted(set(change.marks[_CHANGED_DAYS]) - rebuilt)
+    _set_changed_days(change, changed_days(change) - set(days))
     log.info("reported days: %s", ", ".join(map(str, days)))
 
 
+def correct_passport_findings(
+    change: Change,
+    source: ReportSource,
+    owners: DataFrame,
+    blacklist: DataFrame,
+    days: Sequence[date],
+    run_time: datetime,
+) -> DataFrame:
+    """Redo only the passport findings of some owners on reported days, and return what differed.
+
+    ``owners`` must hold every owner of each of its passports. Other findings are carried over, and
+    a day without a difference is not touched.
+    """
+    passports, mart = owners.select("passport"), change.read(catalog.FRAUD_MART, days)
+    is_about_passport = F.col("event_type").isin(*source.settings.passport_labels)
+    old = mart.where(is_about_passport).join(passports, "passport", "semi")
+    new = passport_findings(source.operations(change, days), owners, blacklist, source.settings)
+    differences = materialize(compare_reports(old, new).where("status != 'kept'"), "corrections")
+    if corrected := distinct_days(differences, "report_period"):
+        unchanged = change.read(catalog.FRAUD_MART, corrected).join(differences, [*FINDING_KEY], "anti")
+        findings = union_all([unchanged, differences.where("status != 'withdrawn'")])
+        store_findings(change, findings, corrected, run_time)
+    return differences
+
+
+def owners_of_passports(master: MasterData, passports: DataFrame) -> DataFrame:
+    """The card owners whose passport is a ``passport_num`` of these rows, written out."""
+    wanted = passports.select(F.col("passport_num").alias("wanted"))
+    clients = master.clients.join(wanted, passport_key("passport_num") == F.col("wanted"), "semi")
+    return materialize(card_owners(replace(master, clients=clients)), "concerned-owners")
+
+
+def _follow_blacklist_changes(
+    change: Change, source: ReportSource, reported: set[date], run_time: datetime
+) -> list[date]:
+    """Correct reported days for the clients whose entries changed since; return the days changed."""
+    if not change.has(catalog.CHANGED_PASSPORTS):
+        return []
+    changed, master = change.read(catalog.CHANGED_PASSPORTS), stored_master_data(change)
+    change.clear(catalog.CHANGED_PASSPORTS)
+    of_clients = master.clients.select(passport_key("passport_num").alias("passport_num"))
+    since = changed.join(of_clients, "passport_num", "semi").agg(F.min("since")).first()[0]
+    days = sorted(day for day in reported if since and day >= since)
+    if not days:
+        return []
+    owners, blacklist = owners_of_passports(master, changed), blacklist_from(change, days[0])
+    differences = correct_passport_findings(change, source, owners, blacklist, days, run_time)
+    return distinct_days(differences, "report_period")
+
+
 def catch_up(
     warehouse: Warehouse, source: ReportSource, run_time: datetime, refresh: bool = False
 ) -> list[date]:
-    """Report every complete day that has no report yet, and return those days.
+    """Report every complete day that has no report yet, and return the days written.
 
-    With ``refresh``, complete days that a load has changed since their report are rebuilt too.
+    With ``refresh``, reported days are rebuilt if their operations or terminals have changed. A
+    change of the blacklist only corrects the passport findings of the clients it concerns.
     """
     with warehouse.change() as change:
-        loads = source.loads(change)
-        due = registry.pending_days(loads, source.runs(change))
+        runs = source.runs(change)
+        due = set(distinct_days(registry.pending_days(source.loads(change), runs), "file_date"))
+        corrected = []
         if refresh:
-            changed = [date.fromisoformat(day) for day in change.marks.get(_CHANGED_DAYS, [])]
-            due = due.union(registry.complete_days(loads).where(among_days("file_date", changed)))
-        days = distinct_days(due, "file_date")
-        rebuild_days(change, source, days, run_time)
-    return days
+            reported = set(distinct_days(runs, "report_period"))
+            reach = source.settings.reach_across_midnight
+            due |= reported.intersection(days_around(changed_days(change), after=reach))
+            _set_changed_days(change, set())
+            corrected = _follow_blacklist_changes(change, source, reported - due, run_time)
+        rebuild_days(change, source, sorted(due), run_time)
+    return sorted([*due, *corrected])
 
 
 def backfill(warehouse: Warehouse, source: ReportSource, run_time: datetime) -> list[date]:
-    """Rebuild the reported days that got more operations afterwards, and return those days."""
+    """Rebuild the reported days that later operations can change, and return those days."""
+    day, reach = day_of("trans_date"), source.settings.reach_across_midnight
+    reached = F.sequence(day, day_of(F.col("trans_date") + interval(reach)))
     with warehouse.change() as change:
         deliveries = source.operations(change).select(
-            "load_id", day_of("trans_date").alias("trans_date")
+            "load_id", (F.explode(reached) if reach else day).alias("trans_date")
         )
         loads, runs = source.loads(change), source.runs(change)
         marked = registry.mark_late(deliveries.distinct(), loads, runs)

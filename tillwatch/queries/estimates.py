@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.analytics import estimates, stop_list
+from tillwatch.frames import literal_rows
 from tillwatch.functions.identity import passport_key
 from tillwatch.functions.time import day_of
 from tillwatch.models import anomaly, forecast, fraud_score, segments
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.queries.defaults import FORECAST_STARTS, TRAINING_ENDS
 from tillwatch.sources.tables import Tables
+from tillwatch.storage.catalog import MODEL_QUALITY
 from tillwatch.storage.scratch import materialize, scratch_path
 from tillwatch.storage.warehouse import Warehouse
 
@@ -51,11 +53,14 @@ def blacklist_prescreen(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def fraud_score_model(
-    spark: SparkSession, sf_dir: str, training_ends: date = TRAINING_ENDS
+    spark: SparkSession,
+    sf_dir: str,
+    training_ends: date = TRAINING_ENDS,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Fraud scores of the operations from ``training_ends`` on, learned from earlier verdicts.
 
-    The model's quality on the later verdicts is logged.
+    The model's quality on the later verdicts is added to the warehouse's ``model_quality``.
     """
     tables, model = Tables(spark, sf_dir), scratch_path(spark, "fraud-model")
     terminals = TerminalLookup.from_snapshots(tables["terminal_snapshots"])
@@ -69,6 +74,9 @@ def fraud_score_model(
     scores = fraud_score.score(features.where(~is_past), model)
     quality = fraud_score.ranking_quality(scores, verdicts)
     log.info("area under the ROC curve on later verdicts: %.3f", quality)
+    with (warehouse or Warehouse.temporary(spark)).change() as change:
+        row = ("fraud_score", training_ends, quality)
+        change.append(MODEL_QUALITY, literal_rows(spark, [row], MODEL_QUALITY.schema))
     return scores
 
 

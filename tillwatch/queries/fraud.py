@@ -14,20 +14,24 @@ from tillwatch.operators.presence import overlapping_cities
 from tillwatch.operators.report import HIT_COLUMNS, RuleSettings
 from tillwatch.operators.sequence_rules import CardSequences
 from tillwatch.operators.terminals import TerminalLookup
-from tillwatch.plans import reporting
+from tillwatch.plans import repairs, reporting
 from tillwatch.queries.defaults import RUN_TIME
 from tillwatch.queries.dimensions import card_and_account_versions
 from tillwatch.session import in_parallel
 from tillwatch.sources.tables import Tables
-from tillwatch.storage.catalog import FRAUD_MART
+from tillwatch.storage.catalog import FINDING_EVIDENCE, FRAUD_MART
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.warehouse import Warehouse
 
 
+def last_stored_day(tables: Tables) -> date:
+    """The day of the latest stored operation."""
+    return tables["card_transactions"].agg(day_of(F.max("trans_date"))).first()[0] or date.min
+
+
 def rules_for_stored_days(tables: Tables) -> report.FraudRules:
     """The rules, without the many bans that begin only after the last stored operation."""
-    last_day = tables["card_transactions"].agg(day_of(F.max("trans_date"))).first()[0]
-    return reporting.archive_rules(tables, last_day=last_day or date.min)
+    return reporting.archive_rules(tables, last_day=last_stored_day(tables))
 
 
 def all_findings(tables: Tables) -> DataFrame:
@@ -47,13 +51,11 @@ def build_mart(tables: Tables, run_time: datetime = RUN_TIME) -> Warehouse:
     return warehouse
 
 
-def sequences_and_terminals(
-    tables: Tables, fold_all: bool = False
-) -> tuple[CardSequences, TerminalLookup]:
+def sequences_and_terminals(tables: Tables) -> tuple[CardSequences, TerminalLookup]:
     """The cards' daily sequences and the terminal lookup, prepared side by side."""
     sequences, terminals = in_parallel(
         tables.spark,
-        lambda: CardSequences(tables["card_transactions"], fold_all=fold_all),
+        lambda: CardSequences(tables["card_transactions"]),
         lambda: TerminalLookup.from_snapshots(tables["terminal_snapshots"]),
     )
     return sequences, terminals
@@ -86,11 +88,39 @@ def late_day_backfill(spark: SparkSession, sf_dir: str, run_time: datetime = RUN
             published.replace(FRAUD_MART, report.mart_rows(findings, run_time.date()))
     stale = reporting.backfill(warehouse, source, run_time)
     old, new = published.read(FRAUD_MART, stale), warehouse.read(FRAUD_MART, stale)
-    return report.compare_reports(old, new)
+    return report.compare_reports(old, new).replace("changed", "kept", "status")
+
+
+def backdated_blacklist_backfill(
+    spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Correct the reported days for blacklist rows that came afterwards, and list the corrections.
+
+    The mart is first restored to what was published: each day with the blacklist known by then.
+    """
+    tables, warehouse = Tables(spark, sf_dir), Warehouse.temporary(spark)
+    repairs.restore_published_mart(warehouse, tables, run_time)
+    corrections = repairs.backfill_blacklist(warehouse, tables, run_time)
+    return corrections.join(registry.reported_days(tables["report_runs"]), "report_period").select(
+        *report.FINDING_COLUMNS, "report_period", "reported_at", "status"
+    )
+
+
+def finding_evidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every finding with the operations behind it, and the files that brought them."""
+    tables = Tables(spark, sf_dir)
+    evidence = (
+        rules_for_stored_days(tables)
+        .evidence(tables["card_transactions"])
+        .join(tables["load_registry"], "load_id", "left")
+        .withColumn("report_period", day_of("event_dt"))
+    )
+    return Warehouse.temporary(spark).store(FINDING_EVIDENCE, evidence).drop("report_period")
 
 
 def _document_hits(tables: Tables, bans: DataFrame, date_name: str, *details: str) -> DataFrame:
-    hits = document_rules.banned_operations(tables["card_transactions"], materialize(bans, "bans"))
+    bans = document_rules.begun_by(bans, last_stored_day(tables))
+    hits = document_rules.banned_operations(tables["card_transactions"], bans)
     return (
         hits.withColumn("on_expiry_day", day_of("event_dt") == F.col("document_date"))
         .withColumnRenamed("document_date", date_name)

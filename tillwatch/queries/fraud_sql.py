@@ -57,7 +57,7 @@ SEQUENCES = f"{LOCATED_OPERATIONS}, {sequence_rules()}"
 ENDLESS_SEQUENCES = f"{LOCATED_OPERATIONS}, {sequence_rules('card_num')}"
 
 
-def _report(operations: str) -> str:
+def report_over(operations: str) -> str:
     """Common table expressions for each rule's rows, their ``hits`` and the ``findings``."""
     return f"""{sequence_rules(PER_DAY, operations)},
 successes AS (
@@ -97,8 +97,8 @@ findings AS (
 )"""
 
 
-_LOOKUPS = f"RECURSIVE {BLACKLIST}, {OWNERS}, {LOCATED_OPERATIONS}"
-REPORT = f"{_LOOKUPS}, {_report('located')}"
+LOOKUPS = f"RECURSIVE {BLACKLIST}, {OWNERS}, {LOCATED_OPERATIONS}"
+REPORT = f"{LOOKUPS}, {report_over('located')}"
 
 EXPIRED_PASSPORT = f"WITH {REPORT} FROM expired_passport"
 BLACKLISTED_PASSPORT = f"WITH {REPORT} FROM blacklisted_passport"
@@ -116,7 +116,7 @@ FROM findings
 WHERE report_period IN (FROM complete_days EXCEPT SELECT report_period FROM report_runs)"""
 
 BACKFILLED_FINDINGS = f"""
-WITH {_LOOKUPS},
+WITH {LOOKUPS},
 cutoffs AS (SELECT report_period, max(process_dt) AS cutoff FROM report_runs GROUP BY ALL),
 marked AS (
     SELECT located.*, coalesce(process_dt > cutoff, false) AS is_late
@@ -124,9 +124,9 @@ marked AS (
     LEFT JOIN cutoffs ON report_period = trans_date::DATE),
 timely AS (FROM marked WHERE NOT is_late),
 both_reports AS (
-    (WITH {_report("timely")} SELECT *, 0 AS is_new FROM findings)
+    (WITH {report_over("timely")} SELECT *, 0 AS is_new FROM findings)
     UNION ALL
-    (WITH {_report("marked")} SELECT *, 1 AS is_new FROM findings))
+    (WITH {report_over("marked")} SELECT *, 1 AS is_new FROM findings))
 SELECT event_dt, passport, fio, phone, event_type, report_period,
     CASE WHEN count(*) OVER w = 2 THEN 'kept' WHEN is_new = 1 THEN 'added' ELSE 'withdrawn' END
         AS status
@@ -194,3 +194,22 @@ WHERE oper_result = 'SUCCESS' AND NOT c.deleted_flg AND NOT a.deleted_flg
     AND trans_date >= greatest(c.effective_from, a.effective_from)
     AND trans_date < least(c.effective_to, a.effective_to, TIMESTAMP 'infinity')
     AND trans_date > a.valid_to::TIMESTAMP"""
+
+FINDING_EVIDENCE = f"""
+WITH {REPORT},
+periods AS (
+    SELECT passport, event_dt, 'Просроченный/заблокированный паспорт' AS event_type, card_num,
+        event_dt AS first_dt
+    FROM hits WHERE rule_name LIKE '%passport'
+    UNION SELECT passport, event_dt, 'Недействующий договор', card_num, event_dt
+    FROM invalid_contract
+    UNION SELECT passport, event_dt, 'Операции в разных городах', card_num, prev_dt
+    FROM different_cities
+    UNION SELECT passport, event_dt, 'Подбор суммы', card_num, first_dt FROM amount_guessing),
+numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM card_transactions),
+traced AS (
+    SELECT DISTINCT passport, event_dt, event_type, n FROM periods JOIN numbered USING (card_num)
+    WHERE trans_date BETWEEN first_dt AND event_dt)
+SELECT passport, event_dt, event_type, trans_id, trans_date, card_num, amt, oper_result, terminal,
+    load_id, branch, file_name
+FROM traced JOIN numbered USING (n) LEFT JOIN load_registry USING (load_id)"""

@@ -1,6 +1,5 @@
 """Terminals and the blacklist, rebuilt from the archives of their daily snapshots."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,12 @@ from tillwatch.operators import blacklist, terminals
 from tillwatch.operators.blacklist import INTERVAL_COLUMNS, BlacklistTrace
 from tillwatch.operators.registry import late_snapshot_dates
 from tillwatch.operators.terminals import HISTORY_COLUMNS
-from tillwatch.plans import exports, merging
+from tillwatch.plans import exports, merging, reporting
 from tillwatch.queries.defaults import RUN_TIME
 from tillwatch.sources.tables import Tables
 from tillwatch.storage import catalog
 from tillwatch.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def terminal_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every insertion, change and removal of a terminal, with its validity interval."""
@@ -54,22 +51,25 @@ def terminals_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     return terminals.network_by_day(Tables(spark, sf_dir)["terminal_snapshots"])
 
 
-def late_snapshot_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+def late_snapshot_replay(
+    spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Repair the history that the timely snapshots gave with the late ones; list the corrections.
 
-    The days whose reports must be rebuilt are logged.
+    The days whose reports must be rebuilt are stored as the ``changed_days`` of the warehouse,
+    which is a temporary one unless an empty one is given.
     """
-    tables, warehouse = Tables(spark, sf_dir), Warehouse.temporary(spark)
+    tables, warehouse = Tables(spark, sf_dir), warehouse or Warehouse.temporary(spark)
     snapshots = tables["terminal_snapshots"]
     dates = distinct_days(snapshots, "file_date")
     late = late_snapshot_dates(snapshots, tables["load_registry"])
     timely = [day for day in dates if day not in late]
     old = warehouse.store(catalog.TERMINAL_HISTORY, terminals.build_history(snapshots, timely))
     if late:
+        calendar = [dates[0] + DAY * step for step in range((dates[-1] - dates[0]).days + 1)]
         with warehouse.change() as change:
             merge = merging.replay_terminals(change, snapshots, dates, late)
-        calendar = [dates[0] + DAY * step for step in range((dates[-1] - dates[0]).days + 1)]
-        log.info("report days to rebuild: %s", ", ".join(map(str, merge.affected(calendar))))
+            reporting.note_changed_days(change, merge.affected(calendar))
     return terminals.history_corrections(old, warehouse.read(catalog.TERMINAL_HISTORY))
 
 

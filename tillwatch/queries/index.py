@@ -14,6 +14,7 @@ from tillwatch.queries import (
     investigation,
     load_steps,
     loads,
+    maintenance,
     publishing,
     report_steps,
     streams,
@@ -28,6 +29,7 @@ _MODULES = (
     investigation,
     load_steps,
     loads,
+    maintenance,
     publishing,
     report_steps,
     streams,

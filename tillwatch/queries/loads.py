@@ -4,16 +4,18 @@ Each query unpacks ``landing_files`` into a new landing folder and runs the real
 into a new warehouse. Both lie in shared scratch space.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.frames import union_all
+from tillwatch.frames import distinct_days, union_all
+from tillwatch.functions.time import DAY, TICK, date_literal, day_of, interval
 from tillwatch.operators.blacklist import INTERVAL_COLUMNS
 from tillwatch.operators.cleaning import typed_operations
-from tillwatch.operators.intake import BAD_HEADER, HEADER_FAULTS, Intake
+from tillwatch.operators.intake import BAD_HEADER, HEADER_FAULTS, Intake, of_feeds, with_feed
 from tillwatch.operators.terminals import HISTORY_COLUMNS
 from tillwatch.plans import loading, migration, staging
 from tillwatch.plans.daily import run_daily
@@ -40,9 +42,10 @@ class _Stopped(Exception):
     """Ends the first run of the recovery drill."""
 
 
-def unpack_files(tables: Tables) -> Landing:
-    """A new landing folder with all delivered files."""
-    return Landing.temporary(tables.spark).receive(tables["landing_files"])
+def unpack_files(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> Landing:
+    """A new landing folder with the delivered files that the loaders of some feeds look at."""
+    files = of_feeds(with_feed(tables["landing_files"]), feeds)
+    return Landing.temporary(tables.spark).receive(files)
 
 
 def start_warehouse(tables: Tables) -> Warehouse:
@@ -54,15 +57,23 @@ def start_warehouse(tables: Tables) -> Warehouse:
 
 def take_in(tables: Tables, *feeds: Feed) -> Intake:
     """The delivered files of some feeds, or of all, decoded and triaged."""
-    return loading.read_landing(unpack_files(tables), tables["load_registry"], feeds or FEEDS)
+    feeds = feeds or FEEDS
+    return loading.read_landing(unpack_files(tables, feeds), tables["load_registry"], feeds)
 
 
-def _set_up(tables: Tables) -> list:
-    return in_parallel(tables.spark, lambda: start_warehouse(tables), lambda: unpack_files(tables))
+def _set_up(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> list:
+    steps = (lambda: start_warehouse(tables), lambda: unpack_files(tables, feeds))
+    return in_parallel(tables.spark, *steps)
+
+
+def _with_master_data(tables: Tables) -> Warehouse:
+    warehouse = start_warehouse(tables)
+    load_dimensions(warehouse, {name: tables[name] for name in catalog.DIMENSIONS}, width=None)
+    return warehouse
 
 
 def _load(spark: SparkSession, sf_dir: str, feed: Feed, run_time: datetime) -> Warehouse:
-    warehouse, landing = _set_up(Tables(spark, sf_dir))
+    warehouse, landing = _set_up(Tables(spark, sf_dir), [feed])
     loading.load_feeds(warehouse, landing, run_time, [feed])
     return warehouse
 
@@ -88,17 +99,35 @@ def load_blacklist(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TI
 def daily_run(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The fraud mart after one whole morning run, from the landed files to the report."""
     tables = Tables(spark, sf_dir)
-
-    def with_master_data() -> Warehouse:
-        warehouse = start_warehouse(tables)
-        load_dimensions(warehouse, {name: tables[name] for name in catalog.DIMENSIONS}, width=None)
-        return warehouse
-
-    warehouse, landing = in_parallel(spark, with_master_data, lambda: unpack_files(tables))
+    steps = (lambda: _with_master_data(tables), lambda: unpack_files(tables))
+    warehouse, landing = in_parallel(spark, *steps)
     run_daily(spark, landing.path, warehouse.path, run_time)
     return warehouse.read(catalog.FRAUD_MART).drop("id")
 
 
+def incremental_daily_run(
+    spark: SparkSession, sf_dir: str, runs_at: time = RUN_TIME.time()
+) -> DataFrame:
+    """The findings of one warehouse run morning after morning, and when any were withdrawn again.
+
+    Each run sees only the files that had arrived by then. ``report_dt`` is the morning on which a
+    finding entered the mart; those without a ``withdrawn_on`` are the final mart.
+    """
+    tables, mart = Tables(spark, sf_dir), catalog.FRAUD_MART
+    warehouse, landing = _with_master_data(tables), Landing.temporary(spark)
+    after_midnight = datetime.combine(date.min, runs_at) - datetime.min
+    morning = day_of(F.col("arrived_at") + interval(DAY - after_midnight - TICK))
+    files, withdrawn = tables["landing_files"], []
+    for day in distinct_days(files, morning):
+        landing.receive(files.where(morning == date_literal(day)))
+        before = warehouse.state()
+        _, redone = run_daily(spark, landing.path, warehouse.path, datetime.combine(day, runs_at))
+        gone = before.read(mart, redone).join(warehouse.read(mart, redone), "id", "anti")
+        withdrawn.append(gone.withColumn("withdrawn_on", date_literal(day)))
+    final = warehouse.read(mart).withColumn("withdrawn_on", date_literal(None))
+    return union_all([final, *withdrawn]).drop("id")
+
+
 def resume_loads(
     spark: SparkSession, sf_dir: str, stop_on: date = DRILL_STOPS_ON, run_time: datetime = RUN_TIME
 ) -> DataFrame:

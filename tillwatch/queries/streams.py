@@ -4,7 +4,7 @@ Each query replays its input in several batches, stops the stream after every on
 its saved progress, and returns the table that the job ends with.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from tillwatch.frames import distinct_days
 from tillwatch.functions.time import moment
 from tillwatch.operators.blacklist import INTERVAL_COLUMNS, build_intervals
+from tillwatch.operators.document_rules import begun_by
 from tillwatch.operators.owners import card_owners
 from tillwatch.operators.registry import complete_days
 from tillwatch.operators.report import document_bans
 from tillwatch.operators.terminals import HISTORY_COLUMNS, TerminalLookup
 from tillwatch.plans.reporting import archive_rules
 from tillwatch.queries.defaults import RUN_TIME
+from tillwatch.queries.fraud import last_stored_day
 from tillwatch.queries.loads import LOADED_FACT_COLUMNS, start_warehouse
 from tillwatch.schemas import TRANSACTION_FEED
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.tables import Tables
 from tillwatch.storage import catalog
-from tillwatch.storage.scratch import materialize
 from tillwatch.storage.warehouse import Table, Warehouse
 from tillwatch.streaming import alerts, ingest
 from tillwatch.streaming.runner import REPLAY_BATCHES, StreamJob, batch_number, replay
@@ -74,7 +75,8 @@ def stream_fraud_mart(spark: SparkSession, sf_dir: str, run_time: datetime = RUN
     """The fraud mart, kept current by rebuilding each complete day that a batch touches."""
     tables = Tables(spark, sf_dir)
     complete = distinct_days(complete_days(tables["load_registry"]), "file_date")
-    job = alerts.live_mart(archive_rules(tables), set(complete), run_time)
+    rules = archive_rules(tables, last_day=max(complete, default=date.min))
+    job = alerts.live_mart(rules, set(complete), run_time)
     return _run(job, tables["card_transactions"], catalog.FRAUD_MART).drop("id")
 
 
@@ -82,7 +84,7 @@ def stream_document_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts on arriving operations with an expired or listed passport or an ended contract."""
     tables = Tables(spark, sf_dir)
     bans = document_bans(card_owners(tables.master), build_intervals(tables["blacklist_snapshots"]))
-    job = alerts.document_alerts(materialize(bans, "bans"))
+    job = alerts.document_alerts(begun_by(bans, last_stored_day(tables)))
     return _run(job, tables["card_transactions"], alerts.DOCUMENT_ALERTS).drop("day")
 
 

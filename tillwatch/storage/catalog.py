@@ -12,6 +12,7 @@ FACTS = Table(
     kept_by="trans_day",
 )
 LOAD_REGISTRY = Table("load_registry", f"{INPUT_TABLES['load_registry']}, row_count bigint")
+TAKEN_BACK_LOADS = Table("taken_back_loads", f"{LOAD_REGISTRY.schema}, taken_back_at timestamp_ntz")
 REFUSED_FILES = Table(
     "refused_files",
     "file_id bigint, branch string, file_name string, reason string, "
@@ -88,6 +89,8 @@ BLACKLIST_EVENTS = Table(
     "listed_on date, starts_on date, ends_on date, file_date date",
     kept_by="file_date",
 )
+# The passports whose entries changed after a report, until their findings have been corrected.
+CHANGED_PASSPORTS = Table("changed_passports", "passport_num string, since date")
 
 # The report
 
@@ -99,6 +102,14 @@ FRAUD_MART = Table(
     kept_by="report_period",
 )
 REPORT_RUNS = Table("report_runs", "report_period date, process_dt timestamp_ntz")
+FINDING_EVIDENCE = Table(
+    "finding_evidence",
+    "passport string, event_dt timestamp_ntz, event_type string, trans_id string, "
+    "trans_date timestamp_ntz, card_num string, amt decimal(18,2), oper_result string, "
+    "terminal string, load_id bigint, branch string, file_name string, report_period date",
+    kept_by="report_period",
+)
+MODEL_QUALITY = Table("model_quality", "model string, trained_before date, area_under_roc double")
 ENRICHED_OPERATIONS = Table(
     "enriched_operations",
     f"{OPERATION}, account string, client_id string, passport string, fio string, phone string, "
@@ -106,8 +117,8 @@ ENRICHED_OPERATIONS = Table(
     kept_by="trans_day",
 )
 
-# The tables that gain a folder with every load or report.
-APPENDED = (FACTS, LOAD_REGISTRY, REFUSED_FILES, REFUSED_ROWS, MASTER_EVENTS, REPORT_RUNS)
+# The tables besides the facts that gain a folder with every load or report.
+APPENDED = (LOAD_REGISTRY, REFUSED_FILES, REFUSED_ROWS, MASTER_EVENTS, REPORT_RUNS)
 
 # Text exports. Null is an empty field and empty text is "", so both survive a bulk load.
 
@@ -137,3 +148,36 @@ HISTORY_EXPORT = Table(
     file_format="csv",
     options=_EXPORT_OPTIONS,
 )
+
+
+def _text_table(name: str, columns: str) -> Table:
+    schema = ", ".join(f"{column} string" for column in ["id", *columns.split()])
+    return Table(name, schema, file_format="csv", options=_EXPORT_OPTIONS)
+
+
+# The set of tables for SQL users and bulk loads, under the names that the database knows them by.
+_TERMINAL_NAMES = "terminal_id terminal_type terminal_city terminal_address"
+TERMINALS_EXPORT = _text_table(
+    "dwh_dim_terminals", f"{_TERMINAL_NAMES} create_dt update_dt date_receipt_values"
+)
+TERMINAL_LOG_EXPORT = _text_table(
+    "dwh_dim_terminals_hist",
+    f"{_TERMINAL_NAMES} operation_type valid_from valid_to date_receipt_values changed_at",
+)
+BLACKLIST_EXPORT = _text_table(
+    "dwh_fact_passport_blacklist", "passport_num received_dt effective_from effective_to deleted_flg"
+)
+BLACKLIST_LOG_EXPORT = _text_table(
+    "dwh_fact_passport_blacklist_hist",
+    "passport_num received_dt valid_from valid_to operation_type changed_at",
+)
+REGISTRY_EXPORT = _text_table(
+    "meta_data_file", "file_create_dt process_dt file_name category_type branch"
+)
+EXPORTED_SET = (
+    TERMINALS_EXPORT,
+    TERMINAL_LOG_EXPORT,
+    BLACKLIST_EXPORT,
+    BLACKLIST_LOG_EXPORT,
+    REGISTRY_EXPORT,
+)

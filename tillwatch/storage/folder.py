@@ -27,6 +27,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
 
+    def data_sizes(self, name: str) -> list[int]:
+        """The bytes of each file of a subfolder that Spark would read."""
+        entries = self._files.listStatus(self._at(name))
+        return [entry.getLen() for entry in entries if entry.getPath().getName()[0] not in "._"]
+
     def make(self, name: str = "") -> None:
         """Create a subfolder and its parents."""
         self._files.mkdirs(self._at(name))

@@ -92,6 +92,11 @@ class State:
         """A table's rows. With ``days``, other days' folders are not even listed."""
         return self._load(table, self.folders(table, days))
 
+    def file_sizes(self, table: Table, day: Day) -> list[int]:
+        """The bytes of each data file of one day."""
+        folders = self._writes.get(table.name, {}).get(_day_key(day), [])
+        return [size for name in folders for size in self._root.data_sizes(f"{table.name}/{name}")]
+
     def to_json(self) -> str:
         """The content of the commit file."""
         return json.dumps({"tables": self._writes, "marks": self.marks}, sort_keys=True)
@@ -147,6 +152,10 @@ class Change(State):
             kept = {key: folders for key, folders in current.items() if key not in replaced}
         self._writes[table.name] = kept | {key: [folder] for key, folder in written.items()}
 
+    def clear(self, table: Table) -> None:
+        """Make a table empty."""
+        self._writes.pop(table.name, None)
+
     def _write(self, table: Table, rows: DataFrame, presorted: bool = False) -> dict[str, str]:
         write = f"{_WRITE}{uuid4().hex[:16]}"
         rows = rows.selectExpr(

@@ -72,12 +72,11 @@ def blacklist_merge(run_time: datetime | None = None) -> StreamJob:
         refused = entries.where(F.col("reason").isNotNull()).withColumn(
             "refused_at", moment(run_time or datetime.now())
         )
-        merge, _ = in_parallel(
+        in_parallel(
             change.spark,
             lambda: merge_blacklist(change, entries),
             lambda: change.append(catalog.REFUSED_ROWS, refused),
         )
-        note_changed_days(change, merge.affected(change.days(catalog.FACTS)))
 
     return StreamJob("blacklist_merge", step)
 
