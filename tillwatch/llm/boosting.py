@@ -5,6 +5,9 @@ from math import ceil
 
 import numpy as np
 
+# With fewer features than this, a tree would rarely get those that only count together.
+MIN_OFFERED_FEATURES = 8
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -89,8 +92,9 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
     )
     margin, everyone = np.full(len(rows), forest.prior), np.arange(len(rows))
     random = np.random.default_rng(0)
+    per_tree = max(ceil(settings.feature_share * len(binned)), MIN_OFFERED_FEATURES)
     for tree in range(settings.trees):
-        offered = random.permutation(len(binned))[: ceil(settings.feature_share * len(binned))]
+        offered = random.permutation(len(binned))[:per_tree]
         predicted = _sigmoid(margin)
         slopes = np.array([predicted - labels, predicted * (1 - predicted)])
         node = np.zeros(len(rows), np.intp)

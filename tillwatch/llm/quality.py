@@ -23,6 +23,7 @@ BYTE_CLASSES = {
     "exclamations": b"!?",
     "markup": b"|<>{}[]=/\\",
     "symbols": b"#$%&*+@^_~",
+    "rare_punctuation": string.punctuation.encode().translate(None, b".,;:'\"()-"),
     "beyond_ascii": bytes(range(0x80, 0x100)),
 }
 _IN_CLASS = np.array([[byte in chosen for byte in range(256)] for chosen in BYTE_CLASSES.values()])
