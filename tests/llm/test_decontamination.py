@@ -39,7 +39,8 @@ def words_of(text):
 
 def contains(passage, window, share):
     offsets = range(max(len(window) - 2, 1))
-    return sum(passage[at : at + 3] == window[at : at + 3] for at in offsets) >= share * len(offsets)
+    shared = sum(passage[at : at + 3] == window[at : at + 3] for at in offsets)
+    return shared >= share * len(offsets)
 
 
 def expected_row(doc_id, text, share):

@@ -57,7 +57,8 @@ def test_table_distances_are_within_the_stored_error_of_the_true_ones():
     members = vectors[quantiser.nearest_lists(vectors)[:, 0] == 7]
     codes, errors = quantiser.encode(members, np.full(len(members), 7))
     true = np.linalg.norm(members[:, None] - vectors[:100], axis=2)
-    assert (abs(quantiser.distances(vectors[:100], 7, codes) - true) <= errors[:, None] + 1e-3).all()
+    estimated = quantiser.distances(vectors[:100], 7, codes)
+    assert (abs(estimated - true) <= errors[:, None] + 1e-3).all()
     assert errors.mean() < 0.4
     assert quantiser.probes < 15
 

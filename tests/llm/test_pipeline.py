@@ -1,4 +1,4 @@
-"""The stages on a corpus with planted junk, copies, leaks and a secret, all made up for the test."""
+"""The stages on a corpus with planted junk, copies, leaks and a secret, all of them made up."""
 
 import numpy as np
 import pytest
@@ -46,7 +46,8 @@ def test_each_stage_removes_its_own_cases_from_a_table_with_odd_rows(spark, fold
     (changed,) = result.exceptAll(docs).collect()
     assert changed.text == f"{prose('secret', 200)} [REDACTED]"
     assert changed.n_chars == len(changed.text)
-    assert corpus_pipeline.pack_sequences(spark, docs, folder).where("piece = 0").count() == docs.count()
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert packed.where("piece = 0").count() == docs.count()
 
 
 def test_the_packed_ids_spell_exactly_the_clean_and_redacted_texts(spark, folder):

@@ -13,7 +13,9 @@ from tillwatch.llm.automaton import compile_patterns
 from tillwatch.llm.secret_scan import FORMAT_RULES, RULES, Scanner, scan_secrets
 
 SCANNER = Scanner(RULES)
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 FRAGMENTS = [
     *"token SeCrEt api_key apikey passwd AKIA 0123456789 abcdef ABCDEFG ghp_ eyJ :// xoxb-".split(),
     *"=:\"' .@\né😀K",
@@ -66,7 +68,8 @@ def test_rules_that_no_small_automaton_can_scan_are_refused(pattern):
 
 
 def test_secrets_are_redacted_and_all_other_rows_stay_as_they_are(spark):
-    pem = "-----BEGIN RSA PRIVATE KEY-----\n" + "TWFkZSB1cA==\n" * 60 + "-----END RSA PRIVATE KEY-----"
+    body = "TWFkZSB1cA==\n" * 60
+    pem = f"-----BEGIN RSA PRIVATE KEY-----\n{body}-----END RSA PRIVATE KEY-----"
     cases = {
         'é😀 Token = "0123456789abcdef0123" ok': 'é😀 [REDACTED]" ok',
         "AKIAMADEUPFORATEST1 and AKIASHORT": "[REDACTED] and AKIASHORT",

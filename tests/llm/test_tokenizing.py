@@ -12,7 +12,9 @@ from tokenizers import Tokenizer
 from tillwatch.llm import tokenizing
 from tillwatch.llm.tokenizing import Encoder, tokenizer_file
 
-FRAGMENTS = [*"'s 'll ' it The é ß Жук 漢 😀 12 ² , ... <|endoftext|> <| t|".split(), *" \n\t\x1c\x85\xa0 "]
+FRAGMENTS = [
+    *"'s 'll ' it The é ß Жук 漢 😀 12 ² , ... <|endoftext|> <| t|".split(), *" \n\t\x1c\x85\xa0 "
+]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.just(" ") | st.text(max_size=3)).map("".join)
 
 

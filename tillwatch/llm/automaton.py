@@ -91,7 +91,9 @@ class _Positions:
 
     def sequence(self, items: Sequence, ignore_case: bool) -> _Fragment:
         ordered = reversed(list(items)) if self.backwards else items
-        return reduce(self._chain, [self._item(*item, ignore_case) for item in ordered], _Fragment())
+        return reduce(
+            self._chain, [self._item(*item, ignore_case) for item in ordered], _Fragment()
+        )
 
     def _chain(self, head: _Fragment, tail: _Fragment) -> _Fragment:
         for position in _members(head.last):

@@ -1,4 +1,4 @@
-"""Arrow batches of texts as flat numpy arrays, in which row ``i`` is ``bounds[i]:bounds[i + 1]``."""
+"""Arrow batches as flat numpy arrays, in which row ``i`` is ``bounds[i]:bounds[i + 1]``."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -50,7 +50,9 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each row's values as their raw bytes."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)]
+    )
 
 
 def as_bytes(values: pa.Array) -> np.ndarray:

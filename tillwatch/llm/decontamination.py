@@ -137,8 +137,8 @@ def benchmark_hits(
 
         covered = F.sequence("start", F.col("start") + F.size("window") - 1)
         words = found.select("key", F.explode(covered).alias("word"))
-        items = found.select("key", "window").distinct()
-        items = materialize(items, "found-windows").join(windows.toDF("item_id", "window"), "window")
+        occurring = materialize(found.select("key", "window").distinct(), "found-windows")
+        items = occurring.join(windows.toDF("item_id", "window"), "window")
         return keep(
             words.unionByName(items.drop("window"), allowMissingColumns=True)
             .groupBy("key")

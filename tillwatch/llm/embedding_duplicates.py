@@ -191,7 +191,9 @@ def embedding_duplicate_groups(
         quantiser = _fit(vectors, sample_rows, threshold, recall)
         findings = materialize(_search(vectors, quantiser, threshold, tile_rows), "findings")
 
-        members = materialize(usable.join(originals, "fingerprint").select("vec_id", "id"), "copies")
+        members = materialize(
+            usable.join(originals, "fingerprint").select("vec_id", "id"), "copies"
+        )
         links = members.union(findings.select("id", "reaches")).toDF("src", "dst")
         # Every vector has found itself.
         degrees = findings.groupBy("id").agg((F.sum("found") - 1).alias("n_links"))

@@ -81,7 +81,9 @@ def _fit_bucket(events: pa.Table) -> pa.Table:
     bucket = events["bucket"][0].as_py()
     usable = [f"p{n}" for n in range(bucket // OCTAVES + 1)]
     events = events.sort_by([(name, "ascending") for name in usable])
-    weights = fit_mixture(np.column_stack(events.select(usable).columns), events["times"].to_numpy())
+    weights = fit_mixture(
+        np.column_stack(events.select(usable).columns), events["times"].to_numpy()
+    )
     return pa.table({"bucket": [bucket], "weights": [weights]})
 
 

@@ -25,7 +25,7 @@ LINKS_PER_BATCH = 65_536
 
 
 def with_components(rows: DataFrame, links: DataFrame, key: str) -> DataFrame:
-    """Add the smallest ``key`` that each row reaches as ``component_id``, and ``kept`` if its own."""
+    """Add ``component_id``, the smallest ``key`` a row reaches, and ``kept`` if it is its own."""
     labels = connected_components(links)
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
     named = labels.join(materialize(smallest, "smallest"), "component")

@@ -170,7 +170,7 @@ def near_duplicate_groups(
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         originals = linkable.groupBy(*SKETCH.names).agg(F.min("doc_id").alias("id"))
         originals = materialize(originals, "originals")
-        copies = linkable.join(originals, "fingerprint").where("doc_id != id").select("id", "doc_id")
+        copies = linkable.join(originals, "fingerprint").select("id", "doc_id")
 
         neighbourhoods = connected_components(hamming_join(originals, index)).toDF("id", "group")
         neighbours = neighbourhoods.join(originals.selectExpr("id", "n_shingles AS weight"), "id")
@@ -181,7 +181,7 @@ def near_duplicate_groups(
             partial(_jaccard_at_least, shingle_words=shingle_words, share=share),
             index.shingles_per_block,
         )
-        links = confirmed.union(materialize(copies, "copies"))
+        links = confirmed.union(materialize(copies.where("doc_id != id"), "copies"))
         return keep(with_components(sketches.select("doc_id", "n_shingles"), links, "doc_id"))
 
 

@@ -187,7 +187,8 @@ class CountedCorpus:
 
         blocks = self.blocks.where(chosen).select("block", "content")
         answers = self.answers.where(chosen).select("block", "n", "shard", counts)
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(look_up, schema)
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        return answered.applyInArrow(look_up, schema)
 
 
 def count_ngrams(texts: DataFrame, order: int, block_bytes: int) -> CountedCorpus:
