@@ -265,7 +265,8 @@ def test_morning_after_morning_equals_a_full_run_on_each_morning(spark, data_fol
         so_far = delivered.filter(pc.field("arrived_at") <= morning)
         pq.write_table(so_far, tmp_path / "landing_files.parquet")
         stored = plain_loader.stored_tables(plain_loader.read_files(tmp_path))
-        mart = {(*row[:5], row[6]) for row in bag(run_sql(fraud_sql.PENDING_FINDINGS, folder, **stored))}
+        findings = run_sql(fraud_sql.PENDING_FINDINGS, folder, **stored)
+        mart = {(*row[:5], row[6]) for row in bag(findings)}
         expected += [(*row[:5], held[row], row[5], morning.date()) for row in held.keys() - mart]
         held = {row: held.get(row, morning.date()) for row in mart}
     expected += [(*row[:5], since, row[5], None) for row, since in held.items()]

@@ -74,7 +74,8 @@ def archive(spark, tmp_path):
             for n, on, entered, passport in lists
         ],
         "report_runs": [
-            {"report_period": day(f"03-0{n}"), "process_dt": at(f"03-0{n + 1}")} for n in range(1, 5)
+            {"report_period": day(f"03-0{n}"), "process_dt": at(f"03-0{n + 1}")}
+            for n in range(1, 5)
         ],
         "cards": [{"card_num": "C1", "account": "A1"}],
         "accounts": [{"account": "A1", "client": "K1"}],

@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.crowded_bank import crowded_bank
-from tests.support.frames import day, write_tables
+from tests.support.frames import day
 from tillwatch.operators.document_rules import banned_operations
 from tillwatch.operators.sequence_rules import CardSequences
 from tillwatch.plans.reporting import archive_rules, on_days
 from tillwatch.queries import investigation, loads
 from tillwatch.queries.index import available_queries
+from tillwatch.session import ROWS_PER_TASK
 from tillwatch.sources.tables import Tables
 from tillwatch.storage import scratch
 from tillwatch.storage.scratch import materialize
@@ -96,6 +96,7 @@ def test_whole_queries_split_the_hot_card(tables, hot_card_folder, plan_of, monk
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set(ROWS_PER_TASK, "3000")
     card_join = r"SortMergeJoin\S* \[cast\(card_num#\d+ as binary\)\]"
 
     def observed(rows):
@@ -109,11 +110,13 @@ def test_whole_queries_split_the_hot_card(tables, hot_card_folder, plan_of, monk
     assert any("skew=true" in join for join in joins)
 
 
-def test_cut_groups_add_no_scan_and_no_window_to_the_report(tight_spark, tmp_path, plan_of):
-    tables = Tables(tight_spark, write_tables(tmp_path, crowded_bank(seed=1)))
+def test_cut_groups_add_no_scan_and_no_window_to_the_report(spark, hot_card_folder, plan_of):
+    tables = Tables(spark.newSession(), hot_card_folder)
+    tables.spark.conf.set(ROWS_PER_TASK, "200")
+    tables.spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_of(archive_rules(tables).findings(tables["card_transactions"]))
     assert "_piece" in plan
-    assert len(re.findall(r"FileScan parquet \[trans_id#\d+,trans_date#\d+,card_num", plan)) == 3
+    assert plan.count("card_transactions.parquet") == 3
     assert plan.count("Window [") == 2
 
 

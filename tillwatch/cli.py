@@ -126,7 +126,7 @@ def sync_master(spark: SparkSession, args: Namespace) -> None:
 
 
 def copy_master(spark: SparkSession, args: Namespace) -> None:
-    """Merge full copies of cards, accounts and clients, as of the run's date, into their history."""
+    """Merge the run date's full copies of cards, accounts and clients into their history."""
     tables, day = Tables(spark, args.tables), _run_time(args).date()
     copies = {name: tables[name].withColumn("copy_date", F.lit(day)) for name in catalog.DIMENSIONS}
     dimensions.merge_master_copies(Warehouse(spark, args.warehouse), copies, [day])

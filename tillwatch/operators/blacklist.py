@@ -216,7 +216,9 @@ def listed_as_known(
     """
     spark, views = entries.sparkSession, sorted(set(cutoffs.values()))
     times = F.array(*map(moment, views)).cast("array<timestamp_ntz>")
-    entries = entries.withColumn("unseen", F.size(F.filter(times, lambda at: at < F.col("known_at"))))
+    entries = entries.withColumn(
+        "unseen", F.size(F.filter(times, lambda at: at < F.col("known_at")))
+    )
     latest = F.max(F.when(_is_usable(), F.col("received_dt")))
     # Both this and the calendar have at most one row per list and cutoff.
     arrivals = entries.groupBy("unseen", "file_date").agg(latest).collect()
@@ -257,7 +259,7 @@ def as_daily_intervals(listed: DataFrame) -> DataFrame:
 
 
 def earliest_effects(events: DataFrame) -> DataFrame:
-    """Per passport, ``since`` when the events can change findings. Entries reach back to receipt."""
+    """Per passport, ``since`` when the events can change findings. Entries reach back."""
     is_harmless = (F.col("reason") == "corrected") & (
         month_start("received_dt") == month_start("starts_on")
     )

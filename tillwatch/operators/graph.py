@@ -119,7 +119,8 @@ def _walks_to_junctions(edges: DataFrame, sources: DataFrame) -> DataFrame:
     without any junction are given up once they are longer than the graph.
     """
     arcs = materialize(_both_ways(edges).where("src != dst").distinct(), "arcs")
-    passages = arcs.groupBy("dst").count().where("count = 2").join(sources.toDF("dst"), "dst", "anti")
+    passages = arcs.groupBy("dst").count().where("count = 2")
+    passages = passages.join(sources.toDF("dst"), "dst", "anti")
     walks = arcs.join(materialize(passages, "passages"), "dst", "left").selectExpr(
         "src", "dst AS second", "src AS before_last", "dst", "1 AS length", "count IS NULL AS ended"
     )
@@ -130,7 +131,9 @@ def _walks_to_junctions(edges: DataFrame, sources: DataFrame) -> DataFrame:
         longer = (
             unfinished.alias("a")
             .join(walks.alias("b"), F.expr("a.dst = b.src AND a.before_last != b.second"))
-            .selectExpr("a.src", "a.second", "b.before_last", "b.dst", "a.length + b.length", "b.ended")
+            .selectExpr(
+                "a.src", "a.second", "b.before_last", "b.dst", "a.length + b.length", "b.ended"
+            )
         )
         walks = materialize(walks.where("ended").union(longer), "walks")
     return walks.where("ended").select("src", "dst", "length")
@@ -143,7 +146,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     that grows with the logarithm of their length. Distances then spread from junction to junction,
     one step for each fork on the longest shortest path.
     """
-    best = sources.toDF("node").selectExpr("node", "0 AS distance", "node AS source", "true AS fresh")
+    best = sources.toDF("node").selectExpr(
+        "node", "0 AS distance", "node AS source", "true AS fresh"
+    )
     best = materialize(best, "distances")
     walks = _walks_to_junctions(edges, best.select("node"))
     while not (fresh := best.where("fresh")).isEmpty():

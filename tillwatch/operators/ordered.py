@@ -207,7 +207,7 @@ class OrderedGroups:
 
 
 def _piece_budget(rows: DataFrame) -> int:
-    """How many groups are cut, and how often. Any further group is far below a partition's share."""
+    """How many groups are cut, and how often. Any other is far below a partition's share."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(MIN_PIECE_BUDGET, PIECES_PER_PARTITION * partitions)
 

@@ -165,10 +165,14 @@ class CardSequences:
     def _previous_city(self, terminals: TerminalLookup, lag: Callable[..., DataFrame]) -> DataFrame:
         groups = self._groups.then_by("city")
         located = terminals.attach(self._operations, "inner")
-        rows = located.withColumnRenamed("terminal_city", "city").select(*groups.keys, *groups.order)
+        rows = located.withColumnRenamed("terminal_city", "city").select(
+            *groups.keys, *groups.order
+        )
         return lag(groups, rows, prev_city=("city", -1), prev_dt=("trans_date", -1))
 
-    def _previous_attempts(self, depth: int, lag: Callable[..., DataFrame], *more: str) -> DataFrame:
+    def _previous_attempts(
+        self, depth: int, lag: Callable[..., DataFrame], *more: str
+    ) -> DataFrame:
         groups = self._attempt_groups()
         fields, steps = ("trans_date", "oper_result", "amt", *more), range(1, depth + 1)
         lags = {f"{name}_{step}": (name, -step) for name in fields for step in steps}

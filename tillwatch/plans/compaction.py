@@ -35,7 +35,9 @@ def compact_days(
     """
     with warehouse.change() as change:
         compacted = set(change.marks.get(mark := f"compacted_{table.name}", []))
-        changed = [day for day in change.days(table) if not _writes(change, table, [day]) <= compacted]
+        changed = [
+            day for day in change.days(table) if not _writes(change, table, [day]) <= compacted
+        ]
         sizes = {day: change.file_sizes(table, day) for day in changed}
         wanted = {day: ceil(sum(files) / target_bytes) for day, files in sizes.items()}
         days = [day for day, files in sizes.items() if len(files) > wanted[day]]
@@ -48,7 +50,9 @@ def compact_days(
         file_number = F.col("_first_file") + F.pmod(F.hash(*table.columns), "_files")
         # One row per calendar day at most.
         planned = old.join(F.broadcast(plan), F.col(table.kept_by).eqNullSafe(F.col("_day")))
-        change.replace(table, planned.repartitionById(sum(counts), file_number), days, presorted=True)
+        change.replace(
+            table, planned.repartitionById(sum(counts), file_number), days, presorted=True
+        )
         before, after = in_parallel(
             change.spark,
             lambda: _checksums(old, table.kept_by),

@@ -144,7 +144,8 @@ def merge_blacklist(change: Change, entries: DataFrame, dates: Sequence[date] =
     months = months_of_lists(lists, applied)
     recorded = change.marks.setdefault(_LIST_MONTHS, {})
     recorded.update((day.isoformat(), month.isoformat()) for day, month in months.items())
-    all_months = dict.fromkeys(change.days(catalog.BLACKLIST_EVENTS), date.max) | _list_months(change)
+    all_months = dict.fromkeys(change.days(catalog.BLACKLIST_EVENTS), date.max)
+    all_months |= _list_months(change)
     earlier = change.read(catalog.BLACKLIST_EVENTS, _lists_still_in_effect(all_months, applied[0]))
     followed = BlacklistTrace.of(lists, months, earlier)
     trace = BlacklistTrace(materialize(followed.sightings, "blacklist-trace"))

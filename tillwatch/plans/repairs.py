@@ -70,7 +70,10 @@ def _listed_clients(tables: Tables, cutoffs: Mapping[date, datetime]) -> DataFra
 
 
 def restore_published_mart(
-    warehouse: Warehouse, tables: Tables, run_time: datetime, settings: RuleSettings = STANDARD_RULES
+    warehouse: Warehouse,
+    tables: Tables,
+    run_time: datetime,
+    settings: RuleSettings = STANDARD_RULES,
 ) -> None:
     """Fill the mart with an archive's reported days, each under the blacklist that it knew."""
     cutoffs = _cutoffs(tables["report_runs"])
@@ -90,7 +93,10 @@ def restore_published_mart(
 
 
 def backfill_blacklist(
-    warehouse: Warehouse, tables: Tables, run_time: datetime, settings: RuleSettings = STANDARD_RULES
+    warehouse: Warehouse,
+    tables: Tables,
+    run_time: datetime,
+    settings: RuleSettings = STANDARD_RULES,
 ) -> DataFrame:
     """Correct the mart for an archive's blacklist rows that were loaded after a day's report.
 

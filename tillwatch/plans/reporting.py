@@ -215,7 +215,9 @@ def correct_passport_findings(
     new = passport_findings(source.operations(change, days), owners, blacklist, source.settings)
     differences = materialize(compare_reports(old, new).where("status != 'kept'"), "corrections")
     if corrected := distinct_days(differences, "report_period"):
-        unchanged = change.read(catalog.FRAUD_MART, corrected).join(differences, [*FINDING_KEY], "anti")
+        unchanged = change.read(catalog.FRAUD_MART, corrected).join(
+            differences, [*FINDING_KEY], "anti"
+        )
         findings = union_all([unchanged, differences.where("status != 'withdrawn'")])
         store_findings(change, findings, corrected, run_time)
     return differences
@@ -231,7 +233,7 @@ def owners_of_passports(master: MasterData, passports: DataFrame) -> DataFrame:
 def _follow_blacklist_changes(
     change: Change, source: ReportSource, reported: set[date], run_time: datetime
 ) -> list[date]:
-    """Correct reported days for the clients whose entries changed since; return the days changed."""
+    """Correct reported days for the clients whose entries changed; return the days written."""
     if not change.has(catalog.CHANGED_PASSPORTS):
         return []
     changed, master = change.read(catalog.CHANGED_PASSPORTS), stored_master_data(change)

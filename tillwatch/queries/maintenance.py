@@ -49,13 +49,14 @@ def load_rollback(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIM
         status: F.count_if(F.col("status") == status)
         for status in ("before", "after", "added", "changed", "kept", "withdrawn")
     }
+    removed_amt = total_amount("amt_before") - total_amount("amt")
     return (
         union_all(parts)
         .groupBy("trans_day")
         .agg(
             (count["before"] - count["after"]).alias("removed_rows"),
             count["after"].alias("kept_rows"),
-            (total_amount("amt_before") - total_amount("amt")).cast(TOTAL_TYPE).alias("removed_amt"),
+            removed_amt.cast(TOTAL_TYPE).alias("removed_amt"),
             total_amount("amt").alias("kept_amt"),
             (count["added"] + count["changed"] + count["kept"]).alias("findings"),
             count["added"].alias("findings_added"),
@@ -67,7 +68,7 @@ def load_rollback(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIM
 def fact_compaction(
     spark: SparkSession, sf_dir: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Each day's facts and files after merging the separate files of every date they were loaded."""
+    """Each day's facts and files after merging the separate files of its load dates."""
     tables, warehouse = Tables(spark, sf_dir), Warehouse.temporary(spark)
     dates = distinct_days(tables["load_registry"], day_of("process_dt"))
     calendar = F.array(*map(date_literal, dates)).cast("array<date>")

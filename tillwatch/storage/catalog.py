@@ -165,7 +165,8 @@ TERMINAL_LOG_EXPORT = _text_table(
     f"{_TERMINAL_NAMES} operation_type valid_from valid_to date_receipt_values changed_at",
 )
 BLACKLIST_EXPORT = _text_table(
-    "dwh_fact_passport_blacklist", "passport_num received_dt effective_from effective_to deleted_flg"
+    "dwh_fact_passport_blacklist",
+    "passport_num received_dt effective_from effective_to deleted_flg",
 )
 BLACKLIST_LOG_EXPORT = _text_table(
     "dwh_fact_passport_blacklist_hist",
