@@ -44,3 +44,13 @@ def test_forgetting_chunks_changes_nothing(both, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_IDS", 2)
     for text in ["first words", "other words", "first again"]:
         assert_same_ids(*both, [text])
+
+
+def test_a_remembered_chunk_is_not_encoded_again(monkeypatch):
+    definition = Path(tokenizer_file("byte_bpe_50k.json")).read_text("utf-8")
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    texts = ["".join(f" {n}" for n in range(0, 3000, step)) for step in (7, 3, 5)]
+    for text in texts:
+        assert_same_ids(encoder, tokenizer, [text])
+    monkeypatch.setattr(encoder, "_chunk_ids", lambda chunk: pytest.fail(f"{chunk} was forgotten"))
+    assert_same_ids(encoder, tokenizer, texts)

@@ -18,9 +18,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*run) for run in pairwise([*starts, len(texts)]))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows, cut by the size of their ``text``."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:

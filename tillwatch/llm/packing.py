@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwatch.frames import literal_rows
 from tillwatch.llm.batches import binary_rows, bounds_of, ranges, small_batches
 from tillwatch.llm.columns import ids_and_texts
-from tillwatch.llm.tokenizing import shared_encoder
+from tillwatch.llm.tokenizing import ENCODED_BYTES, shared_encoder
 from tillwatch.session import rows_per_task
 from tillwatch.storage.scratch import materialize
 
@@ -42,7 +42,7 @@ def cut_documents(
     encoder = shared_encoder(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, ENCODED_BYTES):
             ids, bounds = encoder().encode(batch["text"], end_id)
             full_pieces, rest = np.divmod(np.diff(bounds) - 1, capacity)
             row = np.repeat(np.arange(len(batch)), full_pieces + 1)

@@ -3,7 +3,6 @@
 import json
 import os
 from collections.abc import Callable, Iterable
-from itertools import repeat
 from pathlib import Path
 from string import ascii_letters
 
@@ -12,12 +11,15 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
+from xxhash import xxh3_128_digest
 
 from tillwatch.llm.batches import as_bytes, bounds_of, byte_pairs, distinct_chunks, ranges
 
 TOKEN_ID = np.dtype("<u4")
 # A worker forgets the chunks it has seen once they hold this many ids.
 REMEMBERED_IDS = 4_000_000
+# Encoding needs working arrays of many times a text's size, so it takes this much at a time.
+ENCODED_BYTES = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,6 +52,39 @@ def _flatten(rows: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(ids, TOKEN_ID), np.array(bounds)
 
 
+class _ChunkCache:
+    """The ids of the chunks seen so far, found by the two halves of a 128-bit digest.
+
+    Sorted arrays take 24 bytes a chunk, a small part of what a dictionary's objects would.
+    """
+
+    def __init__(self):
+        self.ids = np.empty(0, TOKEN_ID)
+        # A last entry above every digest gives each search a place to end.
+        self._high = self._low = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self._starts = self._lengths = np.zeros(1, np.uint32)
+
+    def locate(
+        self, chunks: np.ndarray, encode: Callable[[bytes], list[int]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length in ``ids`` of each distinct chunk; new ones are encoded first."""
+        digests = b"".join(map(xxh3_128_digest, chunks))
+        high, low = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        places = self._high.searchsorted(high)
+        new = np.flatnonzero((self._high[places] != high) | (self._low[places] != low))
+        new_ids, new_bounds = _flatten(map(encode, chunks[new]))
+        starts, lengths = self._starts[places].astype(int), self._lengths[places].astype(int)
+        starts[new], lengths[new] = len(self.ids) + new_bounds[:-1], np.diff(new_bounds)
+
+        new = new[high[new].argsort()]
+        self.ids = np.append(self.ids, new_ids)
+        self._high = np.insert(self._high, places[new], high[new])
+        self._low = np.insert(self._low, places[new], low[new])
+        self._starts = np.insert(self._starts, places[new], starts[new])
+        self._lengths = np.insert(self._lengths, places[new], lengths[new])
+        return starts, lengths
+
+
 class Encoder:
     """Gives exactly the ids that the tokenizer gives for a whole text, without special tokens.
 
@@ -82,7 +117,7 @@ class Encoder:
             content = np.frombuffer(token["content"].encode(), np.uint8)
             self._ends_word[byte_pairs(content)] = False
             self._is_visible[content[0]] = False
-        self._forget()
+        self._cache = _ChunkCache()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds."""
@@ -92,10 +127,6 @@ class Encoder:
             ids, bounds = _flatten(map(self._text_ids, as_bytes(texts)))
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._ids, self._bounds = np.empty(0, TOKEN_ID), bounds_of([])
-
     def _cuts_before(self, data: np.ndarray) -> np.ndarray:
         cuts = self._ends_word.take(byte_pairs(data))
         cuts[:-1] |= (data[:-1] == 0x20) & self._is_visible.take(data[1:])
@@ -112,20 +143,11 @@ class Encoder:
         return [token.id for token in self._model.tokenize(spelled)]
 
     def _by_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._ids) > REMEMBERED_IDS:
-            self._forget()
+        if len(self._cache.ids) > REMEMBERED_IDS:
+            self._cache = _ChunkCache()
         chunks, sequence, bounds = distinct_chunks(texts, self._cuts_before)
-        slots = np.fromiter(map(self._slots.get, chunks, repeat(-1)), np.int64, len(chunks))
-        new = np.flatnonzero(slots < 0)
-        new_ids, new_bounds = _flatten(map(self._chunk_ids, chunks[new]))
-        slots[new] = len(self._slots) + np.arange(len(new))
-        self._bounds = np.append(self._bounds, len(self._ids) + new_bounds[1:])
-        self._ids = np.append(self._ids, new_ids)
-        self._slots.update(zip(chunks[new], slots[new].tolist(), strict=True))
-
-        starts = self._bounds[slots]
-        lengths = (self._bounds[slots + 1] - starts)[sequence]
-        return self._ids[ranges(starts[sequence], lengths)], bounds_of(lengths)[bounds]
+        starts, lengths = (own[sequence] for own in self._cache.locate(chunks, self._chunk_ids))
+        return self._cache.ids[ranges(starts, lengths)], bounds_of(lengths)[bounds]
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
