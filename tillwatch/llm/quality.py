@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import as_bytes, extend_hashes, word_hashes
+from tillwatch.llm.batches import as_bytes, extend_hashes, text_slices, word_hashes
 from tillwatch.llm.boosting import Boosting, Forest, fit_forest
 from tillwatch.llm.columns import ids_and_texts, whole_text
 
@@ -70,7 +70,8 @@ STATISTICS = tuple(text_statistics(b""))
 
 
 def _statistics_matrix(texts: pa.Array) -> np.ndarray:
-    rows = (tuple(text_statistics(text).values()) for text in as_bytes(texts))
+    each_text = (text for some in text_slices(texts) for text in as_bytes(texts[some]))
+    rows = (tuple(text_statistics(text).values()) for text in each_text)
     return np.fromiter(rows, (np.float64, len(STATISTICS)), len(texts))
 
 
