@@ -11,8 +11,15 @@ from xxhash import xxh3_64_intdigest
 SLICE_BYTES = 2 << 20
 
 
+def _release_freed_memory() -> None:
+    """Workers are reused, and their allocators would keep the peak of every earlier task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes, which bound a task's working arrays."""
+    _release_freed_memory()
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
     starts = np.flatnonzero(np.diff(ends // limit, prepend=-1)).tolist()
     return (slice(*run) for run in pairwise([*starts, len(texts)]))

@@ -2,9 +2,22 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session names its own size.
+
+    A batch is copied several times outside the executor's heap, so Spark's default size costs
+    hundreds of megabytes per core. No result depends on the size, and a longer text stays whole.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text as valid UTF-8; a null text is empty."""
@@ -12,7 +25,11 @@ def whole_text(text: Column | str = "text") -> Column:
 
 
 def ids_and_texts(documents: DataFrame, *more: Column) -> DataFrame:
-    """Only ``doc_id`` and the whole ``text``, so that no other column can clash with ours."""
+    """Only ``doc_id`` and the whole ``text``, so that no other column can clash with ours.
+
+    This is how operators begin to read texts, so it also calls ``use_small_arrow_batches``.
+    """
+    use_small_arrow_batches(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 
