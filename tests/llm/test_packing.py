@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
+from tillwatch.llm import packing
 from tillwatch.llm.packing import assemble_sequences, best_two_fit, cut_documents, pack_pieces
 from tillwatch.llm.tokenizing import tokenizer_file
 
@@ -91,3 +92,15 @@ def test_every_id_of_every_row_lies_once_in_a_gapless_sequence(tight_spark):
 
 def test_no_documents_give_no_rows(spark):
     assert pack_pieces(cut_documents(documents(spark, []), TOKENIZER, 8, 0), 8).collect() == []
+
+
+def test_a_window_is_bounded_by_tokens_and_by_rows():
+    shards = packing.shard_counts({2048: 100_000, 1: 1_000_000, 700: 3}, max_rows=250_000)
+    assert shards == {2048: 103, 1: 4, 700: 1}
+
+
+def test_smaller_windows_place_every_piece_alike(spark, monkeypatch):
+    pieces = spark.range(600).selectExpr("id", "IF(id % 3 = 0, 64, id % 50 + 1) AS length")
+    whole = sorted(pack_pieces(pieces, 64).collect())
+    monkeypatch.setattr(packing, "TOKENS_PER_WINDOW", 100)
+    assert sorted(pack_pieces(pieces, 64).collect()) == whole

@@ -26,6 +26,8 @@ SLOTS = (
     "slot_length long, first_rank long, end_rank long, per_sequence long, first_sequence long,"
     " first_offset long"
 )
+# Pieces may carry their ids, so a window is bounded by its tokens as well as by its rows.
+TOKENS_PER_WINDOW = 2_000_000
 
 
 def cut_documents(
@@ -121,11 +123,21 @@ def _slots(histogram: dict[int, int], capacity: int) -> Iterator[tuple[int, ...]
         sequence += repeats
 
 
-def _ranked_within_length(pieces: DataFrame, shards: int) -> DataFrame:
+def shard_counts(histogram: dict[int, int], max_rows: int) -> dict[int, int]:
+    """Over how many windows the pieces of each length are spread."""
+    return {
+        length: ceil(max(count / max_rows, count * length / TOKENS_PER_WINDOW))
+        for length, count in histogram.items()
+    }
+
+
+def _ranked_within_length(pieces: DataFrame, shards: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, in hash order, one range of hashes per window."""
+    per_length = literal_rows(pieces.sparkSession, shards.items(), "length long, shards long")
     spread = F.shiftrightunsigned(F.xxhash64("*"), 1)
     rows = pieces.select(F.struct("*").alias("row"), "length", spread.alias("spread"))
-    rows = rows.withColumn("shard", F.floor(F.col("spread") * (shards / 2**63)))
+    shard = F.floor(F.col("spread") / 2.0**63 * F.col("shards"))
+    rows = rows.join(F.broadcast(per_length), "length").withColumn("shard", shard)
     earlier = Window.partitionBy("length").orderBy("shard")
     shard_starts = (
         rows.groupBy("length", "shard")
@@ -151,7 +163,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = literal_rows(spark, _slots(histogram, capacity), SLOTS)
-    shards = ceil(max(histogram.values(), default=1) / rows_per_task(spark))
+    shards = shard_counts(histogram, rows_per_task(spark))
     in_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     return (
         _ranked_within_length(pieces, shards)
