@@ -105,6 +105,23 @@ def test_a_source_table_is_read_whole_in_parallel_ranges(spark, database):
     assert bag(read) == bag(cards)
 
 
+@pytest.mark.parametrize("key_type", ["CLOB", "VARCHAR(400)"])
+def test_a_text_key_spreads_a_table_whose_dates_are_all_equal(spark, database, key_type):
+    keys = [f"{lead}'{n}" for lead in "aBя\\" for n in range(20)]
+    keys += [None, "", "7", "7", "7 ", "7" * 300]
+    cards = table(spark, "cards", [{"card_num": key, "create_dt": FIRST} for key in keys])
+    database.create_if_absent("cards", cards)
+    database._execute(
+        f"CREATE TABLE keyed (card_num {key_type}, create_dt DATE)",
+        f'INSERT INTO keyed SELECT CAST("card_num" AS {key_type}), "create_dt" FROM cards',
+    )
+    read = database.read("keyed", split_by="card_num")
+    sizes = values(read.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == database.connections
+    assert max(sizes) <= len(keys) // database.connections + 2
+    assert bag(read) == bag(cards.select(read.columns))
+
+
 def test_publishing_a_day_again_replaces_its_rows(spark, warehouse, database):
     kept, renewed = findings(spark, "03-10 02:30", 9), findings(spark, "03-11 12:00", 2)
     warehouse.store(FRAUD_MART, kept.union(findings(spark, "03-11", 5)))

@@ -8,11 +8,18 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 DATABASE_URL = "spark.tillwatch.databaseUrl"
 STAGING_ATTEMPTS = 3
 
 
+def _comparable(text: StructField) -> str:
+    """SQL by which a text column can be ordered; a large object cannot be as it is."""
+    is_large_object = text.metadata.get("jdbcClientType") == "CLOB"
+    return f'CAST("{text.name}" AS VARCHAR(255))' if is_large_object else f'"{text.name}"'
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL with Spark's connection options, and how many connections may be open at once."""
@@ -34,20 +41,16 @@ class Database:
         return self._reader().option("query", sql).load()
 
     def read(self, table: str, split_by: str) -> DataFrame:
-        """A whole table, read in parallel ranges of a date or number column; nulls included."""
-        whole = self._reader().option("dbtable", table)
-        column = next(name for name in whole.load().columns if name.lower() == split_by.lower())
-        low, high = self.query(
-            f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table}'
-        ).first()
-        if low is not None:
-            whole = whole.options(
-                partitionColumn=column,
-                lowerBound=str(low),
-                upperBound=str(high),
-                numPartitions=self.connections,
-            )
-        rows = whole.load()
+        """A whole table, read in parallel ranges of one column; nulls included.
+
+        Dates and numbers are cut into ranges of equal width, and text into ranges of equal size.
+        """
+        columns = self._reader().option("dbtable", table).load().schema
+        column = next(column for column in columns if column.name.lower() == split_by.lower())
+        if isinstance(column.dataType, StringType):
+            rows = self._by_quantiles(table, _comparable(column))
+        else:
+            rows = self._by_width(table, column.name)
         return rows.select(*[F.col(name).alias(name.lower()) for name in rows.columns])
 
     def count_by(self, table: str, column: str) -> DataFrame:
@@ -101,6 +104,35 @@ class Database:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _by_width(self, table: str, column: str) -> DataFrame:
+        whole = self._reader().option("dbtable", table)
+        low, high = self.query(
+            f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table}'
+        ).first()
+        if low is not None:
+            whole = whole.options(
+                partitionColumn=column,
+                lowerBound=str(low),
+                upperBound=str(high),
+                numPartitions=self.connections,
+            )
+        return whole.load()
+
+    def _by_quantiles(self, table: str, key: str) -> DataFrame:
+        """Each row goes to the first cut above it, so to one range in any collation."""
+        keys = self.query(f"SELECT COUNT({key}) AS n FROM {table}").first()[0]
+        ordered = f"SELECT {key} AS cut FROM {table} WHERE {key} IS NOT NULL ORDER BY {key}"
+        numbered = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
+        step = keys // self.connections + 1
+        cuts = self.query(f"SELECT * FROM ({numbered}) numbered WHERE MOD(place, {step}) = 0")
+        ranges, passed = [], [f"{key} IS NOT NULL"]
+        for cut, _ in cuts.toDF("cut", "place").orderBy("place").take(self.connections - 1):
+            literal = "'" + cut.replace("'", "''") + "'"
+            ranges.append(" AND ".join([*passed, f"{key} < {literal}"]))
+            passed.append(f"{key} >= {literal}")
+        ranges.append(f"({' AND '.join(passed)}) OR {key} IS NULL")
+        return self._reader().jdbc(self.url, table, predicates=ranges)
+
     def _reader(self) -> DataFrameReader:
         settings = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         return self.spark.read.format("jdbc").options(url=self.url, **settings)
