@@ -8,6 +8,7 @@ import pytest
 from tests.support.files import local
 from tests.support.frames import day, values
 from tillwatch.frames import literal_rows
+from tillwatch.storage.folder import Folder
 from tillwatch.storage.scratch import materialize, scratch_scope, shared_folder
 from tillwatch.storage.warehouse import ConcurrentChangeError, Table, Warehouse
 
@@ -79,6 +80,16 @@ def test_the_slower_of_two_writers_fails(warehouse, rows):
     assert values(warehouse.read(PLAIN), "n") == [2]
 
 
+def test_of_two_writers_that_pass_every_check_at_once_one_fails(warehouse, rows, monkeypatch):
+    with pytest.raises(ConcurrentChangeError), warehouse.change() as slow:
+        slow.append(PLAIN, rows((1, FIRST)))
+        warehouse.store(PLAIN, rows((2, FIRST)))
+        monkeypatch.setattr(Folder, "exists", lambda *_: False)
+    monkeypatch.undo()
+    assert values(warehouse.read(PLAIN), "n") == [2]
+    assert len(Folder(warehouse.spark, warehouse.path).names("_commits")) == 1
+
+
 def test_a_folder_name_may_hold_spaces_and_cyrillic(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path / "наш склад"))
     assert values(warehouse.store(DAILY, rows((1, FIRST))), "day") == [FIRST]

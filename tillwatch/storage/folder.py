@@ -1,5 +1,6 @@
 """Small metadata operations on a folder, through the file system that Spark itself uses."""
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,11 @@ class Folder:
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not taken yet."""
+        if not self.exists(new) and self._files.rename(self._at(old), self._at(new)):
+            return
         if self.exists(new):
             raise FileExistsError(f"{self.path}/{new}")
-        if not self._files.rename(self._at(old), self._at(new)):
-            raise OSError(f"cannot rename {old} to {new} in {self.path}")
+        raise OSError(f"cannot rename {old} to {new} in {self.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -52,18 +54,39 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a new small file appear with all of its content at once."""
+        """Make a new small file appear with all of its content at once.
+
+        Of two writers of one name the second gets ``FileExistsError``. That is atomic on HDFS and
+        on mounted disks with hard links; elsewhere it is checked just before the rename.
+        """
         draft = f"_draft-{uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        try:
+            if not self._link(draft, name):
+                self.rename(draft, name)
+        finally:
+            self._files.delete(self._at(draft), False)
+
+    def _link(self, old: str, new: str) -> bool:
+        """Give a mounted file a second name, if possible. Unlike a rename, that never replaces."""
+        scheme, _, folder = self.path.partition(":")
+        if scheme != "file":
+            return False
+        try:
+            os.link(f"{folder}/{old}", f"{folder}/{new}")
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder. It is the only kind of path that the library ever removes."""
+    """A new, uniquely named folder. The library removes only these and its own drafts."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/tillwatch-{uuid4().hex}")

@@ -219,9 +219,13 @@ class Warehouse:
         yield change
         if change.to_json() == change.before.to_json():
             return
+        overtaken = ConcurrentChangeError(f"{self.path} was changed by another job")
         if self._last_version() != change.version:
-            raise ConcurrentChangeError(f"{self.path} was changed by another job")
-        self._commits.create_text(_commit_name(change.version + 1), change.to_json())
+            raise overtaken
+        try:
+            self._commits.create_text(_commit_name(change.version + 1), change.to_json())
+        except FileExistsError as taken:
+            raise overtaken from taken
 
     def compact(self, table: Table, min_folders: int = 8) -> None:
         """Rewrite a table, or each day of it, that appends have spread over many folders."""
