@@ -12,11 +12,13 @@ from tillwatch.llm.boosting import Forest
 from tillwatch.llm.columns import in_fold
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.embedding_duplicates import embedding_duplicate_groups
+from tillwatch.llm.language_id import identify_languages, train_language_classifier
 from tillwatch.llm.language_model import score_documents
 from tillwatch.llm.near_duplicates import near_duplicate_groups
 from tillwatch.llm.packing import cut_documents, pack_pieces
 from tillwatch.llm.personal_data import DETECTORS, sanitise
 from tillwatch.llm.quality import quality_score, train_quality_model
+from tillwatch.llm.resampling import resample
 from tillwatch.llm.secret_scan import GENERIC_RULES, scan_secrets
 from tillwatch.llm.token_counts import count_tokens, load_vocabulary
 from tillwatch.llm.token_files import read_token_files, write_token_files
@@ -32,7 +34,7 @@ MIN_QUALITY = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -146,3 +148,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens under a unigram model of 32,000 pieces."""
     vocabulary = load_vocabulary(tokenizer_file(PIECE_VOCABULARY))
     return count_tokens(read_table(spark, folder, "documents"), vocabulary)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language, learned from the labels of two thirds of the corpus."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(1, folds=3)
+    model = train_language_classifier(documents.where(~held_out))
+    texts = documents.select("doc_id", held_out.alias("held_out"), "text")
+    return identify_languages(texts, model).drop("text")
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is among the 5% drawn."""
+    documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return resample(documents, benchmark, share=0.05, min_words=20, seed=42).drop("n_words")
