@@ -1,9 +1,9 @@
-"""Reading texts bounds the Arrow batches, and respects a size that the session chose."""
+"""The setting bounds the Arrow batches, and respects a size that the session chose."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillwatch.llm.columns import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, ids_and_texts
+from tillwatch.llm.columns import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, use_small_arrow_batches
 
 
 def batch_sizes(session, rows, length):
@@ -12,7 +12,8 @@ def batch_sizes(session, rows, length):
             yield pa.record_batch({"size": [pc.sum(pc.binary_length(batch["text"])).as_py()]})
 
     texts = session.range(0, rows, 1, 1).selectExpr("id doc_id", f"repeat('x', {length}) text")
-    return [row.size for row in ids_and_texts(texts).mapInArrow(measure, "size long").collect()]
+    use_small_arrow_batches(session)
+    return [row.size for row in texts.mapInArrow(measure, "size long").collect()]
 
 
 def test_all_texts_reach_python_in_small_batches(spark):

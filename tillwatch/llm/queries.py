@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import as_bytes, binary_rows
 from tillwatch.llm.boosting import Forest
-from tillwatch.llm.columns import in_fold
+from tillwatch.llm.columns import in_fold, use_small_arrow_batches
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.embedding_duplicates import embedding_duplicate_groups
 from tillwatch.llm.language_id import identify_languages, train_language_classifier
@@ -34,7 +34,11 @@ MIN_QUALITY = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``.
+
+    Every ready-made job begins here, so this is the one place that sets the Arrow batch size.
+    """
+    use_small_arrow_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
