@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter, defaultdict
+from math import log
 
 from tests.llm.corpus import ODD_ROWS, documents, in_order, plan_of
 from tillwatch.llm.personal_data import DETECTORS, Detector, sanitise
@@ -81,11 +83,67 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert [span.kind for span in found[0].spans] == ["term", "term", "email", "term"]
     assert found[3].text == "Copied [EMAIL]"
     assert found[8].text == "[REMOVED] [REMOVED] [CONDITION]"
-    assert all(found[n].text == text and not found[n].spans for n, text in rows[11:])
+    assert found[11].text == "ha*, with no entity"
+    assert all(found[n].text == text and not found[n].spans for n, text in rows[12:])
 
     lenient = sanitise(documents(spark, rows), alpha=1.0).where("doc_id = 0").first()
     assert lenient.text == f"write Hazelton [REMOVED] [EMAIL] {far}Hazelton remote"
 
 
+def terms_of(text):
+    return [(term[0].lower(), *term.span()) for term in re.finditer(r"\w{3,}", text)]
+
+
+def disclosing_forms(texts, alpha, reach):
+    def forms(terms):
+        return {form for term, *_ in terms for form in (term, f"{term[:2]}*")}
+
+    with_form, with_entity, with_both = Counter(), Counter(), defaultdict(list)
+    for text in texts:
+        near, terms = defaultdict(set), terms_of(text)
+        for _, start, end in expected_spans(text):
+            beside = [term for term in terms if start - reach <= term[1] <= end + reach]
+            near[text[start:end].lower()] |= forms(beside)
+        with_form.update(forms(terms))
+        with_entity.update(near.keys())
+        for entity, own in near.items():
+            for form in own:
+                with_both[entity, form].append(text)
+    for (entity, form), both in with_both.items():
+        mutual = log(len(both) * len(texts) / (with_form[form] * with_entity[entity]))
+        if len(set(both)) >= 3 and mutual >= log(len(texts) / with_entity[entity]) / alpha:
+            yield form
+
+
+def test_all_spans_equal_those_of_plain_mutual_information(spark):
+    draw, texts = random.Random(4), []
+    names = [f"{'XY'[n % 2]}{'abcdefghi'[n % 9]}name{n}" for n in range(24)]
+    for _ in range(900):
+        words = [f"word{draw.randrange(30)}" for _ in range(draw.randrange(12))]
+        person = draw.randrange(len(names))
+        if draw.random() < 0.15:
+            words += [names[person], f"p{person}@example.org"]
+        elif draw.random() < person / 40:
+            words.append(names[person].upper())
+        texts.append(" ".join(draw.sample(words, len(words))))
+    rows = [*enumerate(texts), *enumerate(texts[:40])]
+    forms = set(disclosing_forms([text for _, text in rows], alpha=1.25, reach=40))
+
+    def spans(text):
+        entities = [(*span, "[EMAIL]") for span in expected_spans(text)]
+        terms = [
+            ("term", start, end, "[REMOVED]" if f"{term[:2]}*" in forms else f"{term[:2]}*")
+            for term, start, end in terms_of(text)
+            if term in forms and not any(a <= start and end <= b for _, a, b, _ in entities)
+        ]
+        return sorted(entities + terms, key=lambda span: span[1])
+
+    found = sanitise(documents(spark, rows), reach=40).collect()
+    actual = [(row.doc_id, list(map(tuple, row.spans))) for row in found]
+    assert in_order(actual) == in_order((n, spans(text)) for n, text in rows)
+    assert 3 < sum(name.lower() in forms for name in names) < 21
+    assert any(spans(text) and "@" not in text for text in texts)
+
+
 def test_no_documents_give_no_rows(spark):
     assert sanitise(documents(spark, [])).collect() == []

@@ -91,6 +91,10 @@ def _matches(pattern: str) -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
 
 
+def _distinct_terms() -> Column:
+    return F.transform(F.array_distinct(_matches(TERM_PATTERN)), F.lower)
+
+
 def _locate(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Every match as ``kind``, ``value``, ``start`` and ``end``, from the gaps between matches."""
     by_kind = [
@@ -160,8 +164,7 @@ def _disclosing_forms(
     alpha: float,
 ) -> DataFrame:
     """The terms and generalisations that disclose an entity, by row counts over all documents."""
-    terms = F.transform(F.array_distinct(_matches(TERM_PATTERN)), F.lower)
-    forms = documents.select(terms.alias("terms")).select(
+    forms = documents.select(_distinct_terms().alias("terms")).select(
         F.explode(F.array_union("terms", F.transform("terms", generalise))).alias("form")
     )
     form_counts = sieve(forms, pairs, "form").groupBy("form").agg(F.count("*").alias("with_form"))
@@ -182,6 +185,12 @@ def _disclosing_forms(
     )
 
 
+def _with_any_term(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``key`` of each row that uses one of the terms, given as ``value``."""
+    used = rows.select("key", F.explode(_distinct_terms()).alias("value"))
+    return sieve(used, terms, "value").join(terms, "value", "semi").select("key").distinct()
+
+
 def _edits(spans: DataFrame, kinds: list[str]) -> DataFrame:
     """Each document's spans in order, with how far earlier ones have ``covered`` the text."""
     spans = spans.withColumn("rank", F.array_position(F.lit(kinds), F.col("kind")))
@@ -230,19 +239,18 @@ def sanitise(
     A term co-occurs with an entity when it starts within ``reach`` characters of it, and has to do
     so in ``min_texts`` different texts to be told from chance. With ``alpha`` 1 only terms that
     never occur without the entity disclose it; larger values are stricter. A disclosing term is
-    replaced throughout every document that mentions any entity: by ``generalise(term)``, or by a
-    placeholder if that still discloses one. Documents without an entity are left alone, and are
-    not shuffled.
+    replaced in every document, also where the entity itself is absent: by ``generalise(term)``, or
+    by a placeholder if that still discloses one.
 
     Null and empty texts stay as they are, and long ones are read whole. Every row is returned and
     counted, also if it repeats or has a null id. Spans with one start are in the detectors' order.
     Other columns are ignored, and no rows give no rows.
     """
-    rows = documents.select("doc_id", "text")
-    has_entity = reduce(or_, [detector.occurs() for detector in detectors]).eqNullSafe(True)
-    exposed = materialize(rows.where(has_entity).withColumn("key", document_key()), "exposed")
+    rows = documents.select("doc_id", "text", document_key().alias("key"))
+    has_entity = reduce(or_, [detector.occurs() for detector in detectors])
 
     with scratch_scope(documents.sparkSession) as keep:
+        exposed = materialize(rows.where(has_entity), "exposed")
         found = materialize(_occurrences(exposed, detectors), "occurrences", compression="zstd")
         mentions = found.where(F.col("kind") != TERM).withColumns(
             {
@@ -250,23 +258,29 @@ def sanitise(
                 "replacement": F.format_string("[%s]", F.upper("kind")),
             }
         )
-        terms = found.where(F.col("kind") == TERM).withColumn("broader", generalise(F.col("value")))
+        broader = generalise(F.col("value"))
+        terms = found.where(F.col("kind") == TERM).withColumn("broader", broader)
         pairs = _co_occurrences(mentions, terms, reach).where(F.col("texts") >= min_texts)
         forms = _disclosing_forms(rows, mentions, materialize(pairs, "pairs"), generalise, alpha)
         forms = materialize(forms, "disclosing-forms")
+        values = forms.toDF("value")
+        if not forms.isEmpty():
+            further = materialize(_with_any_term(rows, values).join(exposed, "key", "anti"), "keys")
+            unexposed = _occurrences(sieve(rows, further, "key").join(further, "key", "semi"), [])
+            terms = terms.unionByName(unexposed.withColumn("broader", broader))
         disclosing = (
-            sieve(terms, forms.toDF("value"), "value")
-            .join(forms.toDF("value"), "value", "semi")
+            sieve(terms, values, "value")
+            .join(values, "value", "semi")
             .join(forms, F.col("broader") == F.col("form"), "left")
             .withColumn("replacement", F.nvl2("form", F.lit(REMOVED), "broader"))
         )
         spans = mentions.unionByName(disclosing, allowMissingColumns=True)
         edits = keep(_edits(spans, [*(detector.kind for detector in detectors), TERM]))
 
-    changed = exposed.join(edits, "key").select(
+    spans = F.transform("edits", lambda e: F.struct(e.kind, e.start, e.end, e.replacement))
+    rewritten = F.when(F.col("edits").isNotNull(), _rewrite(whole_text(), F.col("edits")))
+    return rows.join(edits, "key", "left").select(
         "doc_id",
-        F.transform("edits", lambda e: F.struct(e.kind, e.start, e.end, e.replacement)).cast(SPANS),
-        _rewrite(whole_text(), F.col("edits")),
+        F.coalesce(spans.cast(SPANS), F.array().cast(SPANS)).alias("spans"),
+        rewritten.otherwise(F.col("text")).alias("text"),
     )
-    clean = rows.where(~has_entity).select("doc_id", F.array().cast(SPANS).alias("spans"), "text")
-    return clean.union(changed)
