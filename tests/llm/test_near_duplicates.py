@@ -1,16 +1,21 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose, smallest_reachable
+from tillwatch.llm import linking
 from tillwatch.llm.near_duplicates import (
     HammingIndex,
     drop_near_duplicates,
     hamming_join,
     near_duplicate_groups,
 )
+from tillwatch.llm.rare_shingles import rare_shingle_groups
 
 
 def expected_rows(rows, width):
@@ -63,12 +68,44 @@ def test_the_join_finds_the_worst_placed_errors_up_to_its_radius(spark):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 300)
     rows = [(3, text), (2, edited(text, 2, 1)), (4, edited(text, 60, 2)), *ODD_ROWS]
+    rows += [(5, text), (5, "a text of its own under the id of a copy")]
     frame = documents(spark, rows)
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
     assert set(kept.collect()) <= set(frame.collect())
-    ids = [None, None, 2, 4, *range(9001, 9010)]
+    ids = [None, None, 2, 4, 5, 9006, *range(9001, 9010)]
     assert in_order(kept.select("doc_id").collect()) == in_order(zip(ids))
+    assert kept.where("doc_id = 5").first().text == rows[-1][1]
+
+
+def test_rare_shingles_keep_every_pair_at_the_threshold_together(spark):
+    draw = random.Random(1)
+    sets = [set(draw.sample(range(14), draw.randrange(1, 13))) for _ in range(400)]
+    rows = [(n, 0, len(own), shingle) for n, own in enumerate(sets) for shingle in own]
+    shingles = spark.createDataFrame(rows, "id long, variant long, size long, shingle long")
+    members = rare_shingle_groups(shingles.coalesce(1), Fraction(4, 5))
+    groups = dict(members.groupBy("id").agg(F.collect_set("group")).collect())
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
+    assert len(similar) > 300
+    assert all(set(groups[a]) & set(groups[b]) for a, b in similar)
+
+
+def test_pages_of_one_template_are_hardly_compared_and_their_copies_are_found(spark, monkeypatch):
+    compared, link_tiles = [], linking._link_tiles
+
+    def counting(placed, *others):
+        sizes = placed.groupBy("group", "tile").count()
+        compared.append(sizes.agg(F.expr("sum(count * (count - 1) / 2)")).first()[0])
+        return link_tiles(placed, *others)
+
+    monkeypatch.setattr(linking, "_link_tiles", counting)
+    pages = [f"{numbered(0, 150)} {prose(n, 65)}" for n in range(2000)]
+    rows = list(enumerate(pages + [edited(page, 6, n) for n, page in enumerate(pages[:20])]))
+    groups = near_duplicate_groups(documents(spark, rows), shingle_words=2)
+    dropped = groups.where("NOT kept").select("doc_id", "component_id").collect()
+    assert sorted(dropped) == [(2000 + n, n) for n in range(20)]
+    assert sum(compared) < len(rows) ** 2 / 2 / 4
 
 
 def test_no_documents_give_no_rows(spark):

@@ -127,16 +127,14 @@ def link_within_groups(
     independent ways, which connects a crowd of copies at linear cost. Only the members that this
     leaves outside the crowd are then compared with all the others.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
-    shared = materialize(sizes.where("size > 1"), "shared-groups")
-    crowded = shared.select("group", F.ceil(F.col("total") / capacity).alias("blocks"))
-    crowded = materialize(crowded.where("blocks > 1"), "crowded-groups")
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / capacity).alias("blocks"))
+    crowded = materialize(sizes.where("blocks > 1"), "crowded-groups")
 
     both_deals = F.array(_block("blocks", 0), F.col("blocks") + _block("blocks", 1))
     tiles = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(both_deals)
-    placed = sieve(members, shared, "group").join(crowded, "group", "left")
+    placed = members.join(crowded, "group", "left")
     links = _link_tiles(placed.withColumn("tile", F.explode(tiles)), payloads, compare)
     if crowded.isEmpty():
         return links
-    in_crowds = sieve(members, crowded, "group").join(crowded, "group", "semi")
+    in_crowds = members.join(crowded, "group", "semi")
     return links.union(_link_tiles(_remaining_tiles(in_crowds, links, capacity), payloads, compare))

@@ -4,6 +4,7 @@ A signature is cut into chunks. Two signatures that differ in fewer than twice a
 there are chunks must have a chunk with at most one error (Norouzi, Punjani and Fleet, CVPR 2012).
 Each chunk is indexed once for every place that this error can have, so every pair within that
 radius shares a key. Such pairs form neighbourhoods, in which links are confirmed on the full sets.
+The members of crowded buckets are first split by their rare shingles, which loses no duplicate.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,9 +14,9 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillwatch.llm.batches import (
     as_bytes,
@@ -26,8 +27,10 @@ from tillwatch.llm.batches import (
     small_batches,
     word_hashes,
 )
-from tillwatch.llm.columns import ids_and_texts
+from tillwatch.llm.columns import ids_and_texts, whole_text
 from tillwatch.llm.linking import link_within_groups, with_components
+from tillwatch.llm.rare_shingles import rare_shingle_groups
+from tillwatch.llm.sieve import sieve
 from tillwatch.operators.graph import connected_components
 from tillwatch.storage.scratch import materialize, scratch_scope
 
@@ -41,11 +44,12 @@ class HammingIndex:
 
     With the defaults, a pair at a similarity of exactly 0.8 lies outside the radius with a
     probability of about 0.00001, which falls quickly above that. Lower thresholds need shorter
-    chunks.
+    chunks. A bucket of more than ``crowded_bucket`` signatures may be split further.
     """
 
     chunks: int = 32
     chunk_length: int = 6
+    crowded_bucket: int = 64
     signatures_per_block: int = 4096
     shingles_per_block: int = 1_000_000
 
@@ -89,6 +93,27 @@ def _sketch(
         yield pa.RecordBatch.from_struct_array(sketches).append_column("doc_id", batch["doc_id"])
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        sets = [shingle_set(text, width) for text in as_bytes(batch["text"])]
+        variants = np.array(list(map(xxh3_64_intdigest, sets)), np.uint64).view(np.int64)
+        shingles = np.concatenate(sets).view(np.int64)
+        lists = pa.ListArray.from_arrays(bounds_of(list(map(len, sets))), shingles)
+        yield pa.record_batch({"id": batch["id"], "variant": variants, "shingles": lists})
+
+
+def _split_by_rare_shingles(
+    crowd: DataFrame, texts: DataFrame, shingle_words: int, share: Fraction
+) -> DataFrame:
+    crowded = sieve(texts, crowd, "id").join(crowd, "id", "semi").distinct()
+    sets = crowded.mapInArrow(
+        partial(_list_shingles, width=shingle_words), "id long, variant long, shingles array<long>"
+    )
+    sized = materialize(sets, "crowd-shingles").withColumn("size", F.size("shingles").cast("long"))
+    shingles = sized.select("id", "variant", "size", F.explode("shingles").alias("shingle"))
+    return rare_shingle_groups(shingles, share)
+
+
 def _within_radius(signatures: tuple[bytes, ...], radius: int) -> Callable:
     table = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
 
@@ -123,8 +148,16 @@ def _jaccard_at_least(texts: tuple[bytes, ...], shingle_words: int, share: Fract
     return similar
 
 
-def hamming_join(signatures: DataFrame, index: HammingIndex) -> DataFrame:
-    """Links that connect every two ``id`` whose ``signature`` lie within the index's radius."""
+def hamming_join(
+    signatures: DataFrame,
+    index: HammingIndex,
+    split: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Links that connect every two ``id`` whose ``signature`` lie within the index's radius.
+
+    ``split`` gets the ids in crowded buckets, and gives them a finer ``group`` for each membership.
+    It must keep together every pair that the caller needs.
+    """
     place = F.col("place")
     error = place % index.chunk_length
     chunk = F.substr("signature", place - error + 1, F.lit(index.chunk_length))
@@ -134,10 +167,16 @@ def hamming_join(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     keys = (
         signatures.repartition(tasks, "id")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(index.length - 1))))
-        .select(key.alias("group"), "id", F.lit(1).alias("weight"))
+        .select(key.alias("group"), "id")
     )
+    shared = materialize(keys.groupBy("group").count().where("count > 1"), "shared-keys")
+    members = materialize(sieve(keys, shared, "group").join(shared, "group"), "bucket-members")
+    is_crowded = F.col("count") > index.crowded_bucket
+    if split and not shared.where(is_crowded).isEmpty():
+        crowd = materialize(members.where(is_crowded).select("id").distinct(), "crowd")
+        members = members.where(~is_crowded).drop("count").union(materialize(split(crowd), "split"))
     return link_within_groups(
-        keys,
+        members.select("group", "id", F.lit(1).alias("weight")),
         signatures.select("id", F.col("signature").alias("payload")),
         partial(_within_radius, radius=index.radius),
         index.signatures_per_block,
@@ -172,9 +211,14 @@ def near_duplicate_groups(
         originals = materialize(originals, "originals")
         copies = linkable.join(originals, "fingerprint").select("id", "doc_id")
 
-        neighbourhoods = connected_components(hamming_join(originals, index)).toDF("id", "group")
-        neighbours = neighbourhoods.join(originals.selectExpr("id", "n_shingles AS weight"), "id")
         share = Fraction(threshold).limit_denominator()
+
+        def split(crowd: DataFrame) -> DataFrame:
+            return _split_by_rare_shingles(crowd, texts.toDF("id", "text"), shingle_words, share)
+
+        close = hamming_join(originals, index, split)
+        neighbourhoods = connected_components(close).toDF("id", "group")
+        neighbours = neighbourhoods.join(originals.selectExpr("id", "n_shingles AS weight"), "id")
         confirmed = link_within_groups(
             materialize(neighbours, "neighbours"),
             texts.toDF("id", "payload"),
@@ -186,14 +230,28 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """One row of each of the ``near_duplicate_groups``, and all rows without an id, unchanged."""
-    dropped = near_duplicate_groups(documents, **options).where("NOT kept").select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    repeats = Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text"))
+    """Of each of the ``near_duplicate_groups`` the row with the smallest id, unchanged.
+
+    Different texts under one id are judged one by one, and a row that repeats both id and text
+    counts once. All rows without an id stay.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    repeated = rows.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
+    repeated = materialize(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        dropped = near_duplicate_groups(documents, **options).where("NOT kept").select("doc_id")
+        return rows.join(materialize(dropped, "dropped"), "doc_id", "anti").select("row.*")
+
+    renamed = rows.join(repeated, "doc_id", "semi").withColumn(
+        "node", F.xxhash64("doc_id", whole_text("row.text"))
+    )
+    nodes = rows.join(repeated, "doc_id", "anti").withColumn("node", F.col("doc_id"))
+    nodes = nodes.union(materialize(renamed.dropDuplicates(["doc_id", "node"]), "renamed"))
+    groups = near_duplicate_groups(nodes.selectExpr("node AS doc_id", "row.text"), **options)
     firsts = (
-        rows.where("doc_id IS NOT NULL")
-        .withColumn("repeat", F.row_number().over(repeats))
-        .where("repeat = 1")
-        .join(dropped, "doc_id", "anti")
+        nodes.join(groups.withColumnRenamed("doc_id", "node"), "node")
+        .groupBy("component_id")
+        .agg(F.min_by("node", F.struct("doc_id", "node")).alias("node"))
     )
-    return firsts.select("row.*").union(rows.where("doc_id IS NULL").select("row.*"))
+    kept = nodes.join(materialize(firsts, "firsts"), "node", "semi")
+    return kept.select("row.*").union(rows.where("doc_id IS NULL").select("row.*"))
