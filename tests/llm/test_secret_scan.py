@@ -1,6 +1,8 @@
 """The automaton against Python's regular expressions. All credentials are made up for the test."""
 
 import re
+from time import process_time
+from timeit import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +63,13 @@ def test_a_state_that_lasts_crosses_many_lanes():
     assert np.flatnonzero(automaton.accepts[automaton.states(data), 0]).tolist() == [5001]
 
 
+def test_a_long_run_of_spaces_takes_no_longer_than_ten_times_as_much_prose():
+    def seconds(text):
+        return min(repeat(lambda: SCANNER.scan(pa.array([text])), timer=process_time, number=1))
+
+    assert seconds(" " * 200_000 + "x") < seconds("some prose" * 200_000)
+
+
 @pytest.mark.parametrize("pattern", ["a*", r"\d+", "a(?=b)", "a+?", "[ab]*a[ab]{15}"])
 def test_rules_that_no_small_automaton_can_scan_are_refused(pattern):
     with pytest.raises(ValueError):

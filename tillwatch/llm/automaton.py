@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 from re import _parser as syntax
 from typing import NamedTuple
@@ -33,7 +34,7 @@ class Automaton:
 
         The bytes are cut into lanes that advance together, each from the start state. A lane
         whose predecessor ends elsewhere is corrected until it meets its first run, which mostly
-        takes a few bytes.
+        takes a few bytes. A state that outlasts a whole lane is then followed lane by lane.
         """
         padded = np.pad(data, (0, -len(data) % LANE_BYTES), constant_values=SEPARATOR)
         symbols = np.ascontiguousarray(self.classes.take(padded).reshape(-1, LANE_BYTES).T)
@@ -42,17 +43,26 @@ class Automaton:
         current = entered = np.full(symbols.shape[1], self.start, table.dtype)
         for step in range(LANE_BYTES):
             current = states[step] = table.take(current * width + symbols[step])
-        while len(lanes := np.flatnonzero(entered[1:] != states[-1, :-1]) + 1):
-            current = entered[lanes] = states[-1, lanes - 1]
-            for step in range(LANE_BYTES):
-                current = table.take(current * width + symbols[step, lanes])
-                differs = current != states[step, lanes]
-                lanes, current = lanes[differs], current[differs]
-                if not len(lanes):
-                    break
-                states[step, lanes] = current
+        lanes = np.flatnonzero(entered[1:] != states[-1, :-1]) + 1
+        current = entered[lanes] = states[-1, lanes - 1]
+        for step in range(LANE_BYTES):
+            current = table.take(current * width + symbols[step, lanes])
+            differs = current != states[step, lanes]
+            lanes, current = lanes[differs], current[differs]
+            if not len(lanes):
+                break
+            states[step, lanes] = current
+        for lane in range(lanes.min(initial=len(entered)) + 1, len(entered)):
+            if states[-1, lane - 1] != entered[lane]:
+                states[:, lane] = self._walk(states[-1, lane - 1], symbols[:, lane])
         return states.T.ravel()[: len(data)]
 
+    def _walk(self, state: int, symbols: np.ndarray) -> int | list[int]:
+        """The state after each symbol of one lane, or just one if it never changes."""
+        if (self.transitions[state, symbols] == state).all():
+            return state
+        return list(accumulate(symbols.tolist(), self.transitions.item, initial=state))[1:]
+
 
 class _Fragment(NamedTuple):
     """Part of a pattern: the positions where it can begin and end, as bit sets."""
