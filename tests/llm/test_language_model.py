@@ -1,7 +1,7 @@
 """Sharded counts and scores against dictionaries, and the fitted weights on held-out texts."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
@@ -12,10 +12,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
-from tillwatch.llm import language_model
+from tillwatch.llm import language_model, ngram_counts
 from tillwatch.llm.batches import bounds_of
 from tillwatch.llm.language_model import OCTAVES, fit_mixture, score_documents
 from tillwatch.llm.ngram_counts import pack_numbers, unpack_numbers
+from tillwatch.storage.scratch import materialize
 
 
 def chain_text(seed):
@@ -76,6 +77,49 @@ def test_scores_equal_those_of_counting_in_dictionaries(spark, learned, order):
     assert not learned[0][: 2 * OCTAVES, 2:].any()
 
 
+def test_relays_bound_every_group_and_change_no_score(spark, learned, monkeypatch):
+    received, resolve = [], ngram_counts._resolve
+
+    def measuring(questions, *others):
+        questions = materialize(questions, "questions")
+        received.append([row[2] for row in questions.groupBy("n", "shard").count().collect()])
+        return resolve(questions, *others)
+
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", 4)
+    monkeypatch.setattr(ngram_counts, "_resolve", measuring)
+    rows = [(n, chain_text(n) if n % 3 else prose(n, 50)) for n in range(300)] + [(300, None)]
+    frame = documents(spark, rows).repartition(8)
+    scores = score_documents(frame, F.col("doc_id") % 4 == 0, block_bytes=4_000)
+    actual = in_order(scores.drop("perplexity").collect())
+    expected = in_order(expected_rows(rows, 2, learned[0].tolist()))
+    assert np.allclose(actual, expected, rtol=1e-9)
+    assert len(received) == 3
+    assert len(received[0]) == 2 * 4
+    assert max(received[-1]) <= 3 * 4
+
+
+def test_the_weights_are_those_of_plain_expectation_maximisation(spark, learned):
+    frame = documents(spark, [(n, chain_text(n)) for n in range(400)])
+    score_documents(frame, F.lit(False))
+    split = frame.selectExpr("text", "pmod(xxhash64(text), 10) = 0").collect()
+    kept, deleted = (
+        [grams for text, is_deleted in split if is_deleted == side for grams in ngrams(text, 2)]
+        for side in (False, True)
+    )
+    counts = Counter(gram for grams in kept for gram in grams)
+    contexts, events = Counter(pair[0] for _, pair in kept), defaultdict(list)
+    uniform = 1 / (len({word for word, _ in kept}) + 1)
+    for word, pair in deleted:
+        seen = contexts[pair[0]]
+        events[seen.bit_length()].append([uniform, counts[word] / len(kept), counts[pair] / seen])
+    for octave, estimates in events.items():
+        weights, in_quarter_bits = np.full(3, 1 / 3), 2 ** (np.round(4 * np.log2(estimates)) / 4)
+        for _ in range(200):
+            shares = weights * in_quarter_bits
+            weights = (1 + (shares.T / shares.sum(axis=1)).sum(axis=1)) / (3 + len(estimates))
+        assert learned[0][2 * OCTAVES + octave] == pytest.approx(weights, abs=1e-3)
+
+
 def test_held_out_texts_gain_from_word_order(spark):
     scrambled = " ".join(sorted(chain_text(300).split()))
     rows = [*((n, chain_text(n)) for n in range(320)), (320, scrambled)]

@@ -4,6 +4,10 @@ Documents are gathered in blocks of bounded size. A block sends its distinct n-g
 counts in the block, to the shards that own their hashes. Each shard adds the counts up and answers
 in the order of the question, so answers carry no keys. However frequent an n-gram is, it travels
 once per block. N-grams are identified by 64-bit hashes.
+
+A block addresses a bounded number of shards. Where the corpus needs more, relays add up the
+questions of some blocks, ask finer shards in their turn, and hand the answers down. So every step
+exchanges rows in proportion to the corpus, and no group grows with it, not even a common word's.
 """
 
 from collections import defaultdict
@@ -36,10 +40,12 @@ LAST_COUNTED_PART = {"kept": KEPT, "trained": DELETED}
 END, START = np.uint64(1), np.uint64(2)
 # Rows of some megabytes need row groups that close after a few of them.
 LARGE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+FAN_OUT = 256
 QUESTIONS = "block long, part int, n int, shard long, size long, gaps binary, counts binary"
 ANSWERS = "block long, part int, n int, shard long, " + ", ".join(
     f"{name} binary, {name}_tokens long, {name}_types long" for name in LAST_COUNTED_PART
 )
+TOTALS = [f"{name}_{total}" for name in LAST_COUNTED_PART for total in ("tokens", "types")]
 
 
 def pack_numbers(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -113,37 +119,48 @@ class Block:
             yield (hashes := extend_hashes(self.previous(hashes, START), self.tokens))
 
 
+def _address(
+    keys: np.ndarray, counts: np.ndarray, shards: int, **sender: pa.Scalar
+) -> pa.RecordBatch:
+    """Sorted distinct n-grams and their counts, as one question to each shard that owns any."""
+    owners = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    bounds = np.append(firsts, len(keys))
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[firsts] = keys[firsts]
+    return pa.record_batch(
+        {
+            **{name: pa.repeat(value, len(firsts)) for name, value in sender.items()},
+            "shard": owners[firsts],
+            "size": np.diff(bounds),
+            "gaps": pack_numbers(gaps, bounds),
+            "counts": pack_numbers(counts, bounds),
+        }
+    )
+
+
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, content in enumerate(batch["content"]):
+        for block, part, content in zip(batch["block"], batch["part"], batch["content"]):
             for n, hashes in enumerate(Block(content).ngrams(order), 1):
-                keys, counts = np.unique(hashes, return_counts=True)
-                owners = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-                firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-                bounds = np.append(firsts, len(keys))
-                gaps = np.diff(keys, prepend=np.uint64(0))
-                gaps[firsts] = keys[firsts]
-                yield pa.record_batch(
-                    {
-                        "block": pa.repeat(batch["block"][row], len(firsts)),
-                        "part": pa.repeat(batch["part"][row], len(firsts)),
-                        "n": np.full(len(firsts), n, np.int32),
-                        "shard": owners[firsts],
-                        "size": np.diff(bounds),
-                        "gaps": pack_numbers(gaps, bounds),
-                        "counts": pack_numbers(counts, bounds),
-                    }
-                )
+                sender = {"block": block, "part": part, "n": pa.scalar(n, pa.int32())}
+                yield _address(*np.unique(hashes, return_counts=True), shards, **sender)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """One shard's counts for every question. Its first answer also carries the shard's totals."""
-    sizes, asking_part = questions["size"].to_numpy(), questions["part"].to_numpy()
+def _asked(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of some questions, those as indexes into them, and their bounds."""
+    sizes = questions["size"].to_numpy()
     bounds = bounds_of(sizes)
     running = np.insert(unpack_numbers(questions["gaps"]).cumsum(), 0, 0)
     keys = running[1:] - np.repeat(running[bounds[:-1]], sizes)
-    ngram = np.unique(keys, return_inverse=True)[1]
-    counts, parts = unpack_numbers(questions["counts"]), np.repeat(asking_part, sizes)
+    return *np.unique(keys, return_inverse=True), bounds
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    """One shard's counts for every question. Its first answer also carries the shard's totals."""
+    _, ngram, bounds = _asked(questions)
+    counts = unpack_numbers(questions["counts"])
+    parts = np.repeat(questions["part"].to_numpy(), np.diff(bounds))
     is_first = np.arange(len(questions)) == 0
     answers = {name: questions[name] for name in ("block", "part", "n", "shard")}
     for name, last_part in LAST_COUNTED_PART.items():
@@ -154,6 +171,43 @@ def _answer(questions: pa.Table) -> pa.Table:
     return pa.table(answers)
 
 
+def _forward(questions: pa.Table, shards: int) -> pa.Table:
+    """A relay's questions added up, and asked as those of a single block."""
+    keys, ngram, _ = _asked(questions)
+    counts = np.bincount(ngram, unpack_numbers(questions["counts"]).astype(np.float64))
+    relay, part, n = (questions[name][0] for name in ("relay", "part", "n"))
+    return pa.table(_address(keys, counts, shards, block=relay, part=part, n=n))
+
+
+def _hand_down(questions: pa.Table, received: pa.Table) -> pa.Table:
+    """Answer a relay's questions from the answers that it has received."""
+    _, ngram, bounds = _asked(questions)
+    received, is_first = received.sort_by("finer_shard"), np.arange(len(questions)) == 0
+    answers = {name: questions[name] for name in ("block", "part", "n", "shard")}
+    for name in LAST_COUNTED_PART:
+        answers[name] = pack_numbers(unpack_numbers(received[name])[ngram], bounds)
+    return pa.table(answers | {name: is_first * received[name].to_numpy().sum() for name in TOTALS})
+
+
+def _resolve(questions: DataFrame, shards: int, needed: int, fan_out: int) -> DataFrame:
+    """Answer questions that were put to ``shards`` shards, where the corpus has ``needed``."""
+    if shards >= needed:
+        return questions.groupBy("n", "shard").applyInArrow(_answer, ANSWERS)
+    relays, relay = ceil(needed / shards), ("relay", "part", "n", "shard")
+    split = min(relays, fan_out)
+    dealt = questions.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays)))
+    asked = materialize(dealt, "questions", **LARGE_ROWS)
+    forwarded = asked.groupBy(*relay).applyInArrow(
+        lambda own: _forward(own, shards * split), QUESTIONS
+    )
+    received = (
+        materialize(_resolve(forwarded, shards * split, needed, fan_out), "answers", **LARGE_ROWS)
+        .withColumnsRenamed({"block": "relay", "shard": "finer_shard"})
+        .withColumn("shard", F.expr(f"finer_shard DIV {split}"))
+    )
+    return asked.groupBy(*relay).cogroup(received.groupBy(*relay)).applyInArrow(_hand_down, ANSWERS)
+
+
 @dataclass(frozen=True)
 class CountedCorpus:
     """Blocks of documents, the shards' answers to them, and the corpus totals."""
@@ -199,14 +253,11 @@ def count_ngrams(texts: DataFrame, order: int, block_bytes: int) -> CountedCorpu
     blocks = materialize(blocks, "blocks", compression="none", **LARGE_ROWS)
 
     # A shard gets about half as many n-grams as a full block sends.
-    shards = ceil(2 * (blocks.agg(F.sum("size")).first()[0] or 1) / block_bytes)
-    answers = (
-        blocks.mapInArrow(partial(_ask, order=order, shards=shards), QUESTIONS)
-        .groupBy("n", "shard")
-        .applyInArrow(_answer, ANSWERS)
-        .withColumn("kept", F.when(F.col("part") == DELETED, F.col("kept")))
-    )
+    needed = ceil(2 * (blocks.agg(F.sum("size")).first()[0] or 1) / block_bytes)
+    shards = min(needed, FAN_OUT)
+    questions = blocks.mapInArrow(partial(_ask, order=order, shards=shards), QUESTIONS)
+    answers = _resolve(questions, shards, needed, FAN_OUT)
+    answers = answers.withColumn("kept", F.when(F.col("part") == DELETED, F.col("kept")))
     answers = materialize(answers, "ngram-counts", compression="zstd", **LARGE_ROWS)
-    names = [name for name in answers.columns if name.endswith(("_tokens", "_types"))]
-    totals = answers.where("n = 1").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in names])
+    totals = answers.where("n = 1").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS])
     return CountedCorpus(blocks, answers, totals.first().asDict(), order)
