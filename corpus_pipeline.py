@@ -24,24 +24,36 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id among near duplicates, once. Rows without words or id all stay."""
+    """Keep the smallest id among near duplicates, and a row that repeats id and text once.
+
+    Different texts of one id are judged apart. Null and empty texts and rows without an id stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that repeat ten words of a benchmark item, or all of a shorter one."""
+    """Drop the rows that repeat ten words of a benchmark item, or all of a shorter one.
+
+    Each row is judged by its whole text, also if it repeats or has no id. Null texts stay.
+    """
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets and correct ``n_chars``. Every row stays, and a clean one is unchanged."""
+    """Replace secrets and correct any ``n_chars``. Every row stays; a clean one is unchanged."""
     spans, redacted = find_secrets(F.col("text"))
-    n_chars = F.when(F.size(spans) > 0, F.length(redacted)).otherwise(F.col("n_chars"))
-    return docs.withColumns({"text": redacted, "n_chars": n_chars})
+    changed = {"text": redacted}
+    if length_type := dict(docs.dtypes).get("n_chars"):
+        new_length = F.when(F.size(spans) > 0, F.length(redacted).cast(length_type))
+        changed["n_chars"] = new_length.otherwise(F.col("n_chars"))
+    return docs.withColumns(changed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, with its ``ids``, ``sequence_id`` and ``offset``."""
+    """One row per piece of every row, with its ``ids``, ``sequence_id`` and ``offset``.
+
+    A null or empty text is the end token alone, and repeated rows are each packed.
+    """
     packed = pack_pieces(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
     return packed.select(*packed.drop("ids").columns, "ids")
 
