@@ -59,6 +59,14 @@ def test_the_packed_ids_spell_exactly_the_clean_and_redacted_texts(spark, folder
     assert texts == CLEAN | {320: f"{prose('secret', 200)} [REDACTED]"}
 
 
+def test_the_stages_need_no_column_but_id_and_text(spark, folder):
+    docs = spark.createDataFrame([*SECRETS.items()], "doc_id long, text string").coalesce(1)
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.columns == ["doc_id", "text"]
+        docs = materialize(stage(spark, docs, folder), name)
+    assert docs.count() == 1
+
+
 def test_every_stage_passes_an_empty_table_on(spark, folder):
     empty = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     assert all(stage(spark, empty, folder).isEmpty() for _, stage in corpus_pipeline.STAGES)

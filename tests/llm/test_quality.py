@@ -28,6 +28,26 @@ def test_the_forest_learns_an_interaction_and_matches_a_walk_down_each_tree():
         assert forest.predict(row[None])[0] == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_a_tree_makes_the_splits_of_an_exhaustive_search():
+    random = np.random.default_rng(1)
+    rows = random.integers(12, size=(600, 5)).astype(float)
+    labels = (rows[:, 1] + rows[:, 3] + random.normal(0, 3, 600) > 11).astype(float)
+    settings = Boosting(trees=1, depth=3)
+    forest = fit_forest(rows, labels, settings)
+    mean = 1 / (1 + np.exp(-forest.prior))
+
+    def worth(chosen):
+        return (mean - labels[chosen]).sum() ** 2 / (mean * (1 - mean) * chosen.sum() + settings.l2)
+
+    reached = [np.ones(600, bool)]
+    for here, feature, threshold in zip(reached, forest.features[0], forest.thresholds[0]):
+        sides = [column <= value for column in rows.T for value in range(12)]
+        best = max(worth(here & left) + worth(here & ~left) for left in sides)
+        left = rows[:, feature] <= threshold
+        assert worth(here & left) + worth(here & ~left) == pytest.approx(best)
+        reached += [here & left, here & ~left]
+
+
 def test_statistics_cover_the_whole_text():
     assert not any(text_statistics(b"").values())
     found = text_statistics(b"One two.\n" * 3 + b"spam SPAM")

@@ -1,11 +1,18 @@
 """The corpus queries on the sample tables."""
 
+from hashlib import sha256
+from zlib import crc32
+
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from tests.llm import test_personal_data, test_secret_scan
 from tests.llm.corpus import in_order
 from tillwatch.llm import queries, queries_sql
+from tillwatch.llm.tokenizing import tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -13,6 +20,11 @@ def folder(data_folder):
     return str(data_folder / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def texts(spark, folder):
+    return dict(queries.read_table(spark, folder, "documents").select("doc_id", "text").collect())
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -48,6 +60,45 @@ def test_a_query_reports_every_document_once(spark, folder, query):
     assert all(None not in tuple(row) for row in rows)
 
 
+@pytest.mark.parametrize(
+    ("query", "plain", "kinds"),
+    [
+        (queries.secret_spans, test_secret_scan, ("assign", "access", "hex")),
+        (queries.personal_data_spans, test_personal_data, ("email", "ip", "card", "phone")),
+    ],
+    ids=["secrets", "personal data"],
+)
+def test_span_counts_and_digests_equal_plain_patterns(spark, folder, texts, query, plain, kinds):
+    rows = query(spark, folder).collect()
+    assert any(row.spans for row in rows)
+    for row in rows:
+        base = [span for span in plain.expected_spans(texts[row.doc_id]) if span[0] in kinds]
+        spelled = [":".join(map(str, span)) for span in base]
+        assert row.base_sha256 == sha256(",".join(spelled).encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in base) for kind in kinds)
+        assert set(spelled) <= set(row.spans.split(","))
+
+
+def test_checksums_of_packed_and_stored_ids_equal_the_tokenizer(spark, folder, texts):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_LEVEL_TOKENIZER))
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {doc_id: encoding.ids for doc_id, encoding in zip(texts, encoded, strict=True)}
+    for row in queries.stored_token_ids(spark, folder).collect():
+        assert row.ids_crc32 == crc32(np.array([*ids[row.doc_id], 2], "<u4"))
+    for row in queries.packed_pieces(spark, folder).collect():
+        piece = [*ids[row.doc_id], 0][row.start : row.start + row.length]
+        assert row.ids_crc32 == crc32(np.array(piece, "<u4"))
+
+
+@pytest.mark.parametrize(
+    ("query", "folds", "withheld"),
+    [(queries.quality_scores, 5, 0), (queries.language_model_scores, 7, 2)],
+)
+def test_the_withheld_fold_follows_the_checksum_of_the_id(spark, folder, query, folds, withheld):
+    rows = query(spark, folder).collect()
+    assert all(row.held_out == (crc32(b"%d" % row.doc_id) % folds == withheld) for row in rows)
+
+
 def test_packed_and_stored_tokens_agree_and_hardly_any_room_is_left(spark, folder):
     packed = queries.packed_pieces(spark, folder)
     stored = dict(queries.stored_token_ids(spark, folder).select("doc_id", "n_tokens").collect())
