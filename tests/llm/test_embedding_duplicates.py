@@ -1,6 +1,7 @@
 """Embedding groups against the cosines of all pairs."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_order, smallest_reachable
@@ -54,13 +55,36 @@ def test_a_crowd_of_copies_is_counted_exactly_over_a_grid_of_tiles(spark):
 def test_table_distances_are_within_the_stored_error_of_the_true_ones():
     vectors = units(np.random.default_rng(3).normal(size=(3000, 32)))
     quantiser = Quantiser.fit(vectors, 50, 0.93, 0.99)
-    members = vectors[quantiser.nearest_lists(vectors)[:, 0] == 7]
+    homes, probed = quantiser.route(vectors)
+    members = vectors[homes == 7]
     codes, errors = quantiser.encode(members, np.full(len(members), 7))
     true = np.linalg.norm(members[:, None] - vectors[:100], axis=2)
     estimated = quantiser.distances(vectors[:100], 7, codes)
     assert (abs(estimated - true) <= errors[:, None] + 1e-3).all()
     assert errors.mean() < 0.4
-    assert quantiser.probes < 15
+    assert probed.sum(axis=1).mean() < 15
+
+
+@pytest.mark.parametrize(("dimensions", "lists"), [(768, 1000), (32, 200)])
+def test_probes_reach_their_recall_where_vectors_fill_only_a_subspace(dimensions, lists):
+    random = np.random.default_rng(4)
+    basis = np.linalg.qr(random.normal(size=(dimensions, 32)))[0].T
+    sample, vectors = (units(random.normal(size=(8000, 32))) for _ in range(2))
+    neighbours = turned(vectors, random.uniform(0.931, 0.95, 8000), random)
+    quantiser = Quantiser.fit(sample @ basis, lists, 0.93, recall=0.999)
+    own, probed = quantiser.route(vectors @ basis)
+    other, probed_back = quantiser.route(neighbours @ basis)
+    pairs = np.arange(8000)
+    assert (probed[pairs, other] | probed_back[pairs, own]).mean() >= 0.999
+    assert probed.mean() < 0.15
+
+
+def test_the_exact_mode_equals_all_pairs_right_at_the_threshold(spark):
+    random = np.random.default_rng(5)
+    vectors = units(random.normal(size=(2000, 8)))
+    vectors = np.vstack([vectors, turned(vectors, np.full(2000, 0.930001), random)])
+    actual, expected = compare(spark, vectors, np.zeros(4000, int), recall=1.0, tile_rows=700)
+    assert actual == expected
 
 
 def test_odd_vectors_link_with_nothing(spark):

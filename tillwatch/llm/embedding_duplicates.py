@@ -1,26 +1,40 @@
-"""Group near-duplicate embeddings with a product-quantised index and an exact cosine rerank."""
+"""Group near-duplicate embeddings with a product-quantised index and an exact cosine rerank.
+
+Nearby lists form a region, and a vector travels once to each region in which it probes any list.
+"""
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import binary_rows, flat_bytes
+from tillwatch.llm.batches import binary_rows, bounds_of, flat_bytes
 from tillwatch.llm.linking import with_components
-from tillwatch.llm.quantisation import Quantiser
+from tillwatch.llm.quantisation import ROWS_PER_STEP, Quantiser, exact_margin
 from tillwatch.operators.graph import lowest_reachable
 from tillwatch.storage.scratch import materialize, scratch_scope
 
-CELL = ["label", "dimensions", "list"]
+CELL = ["label", "dimensions", "region"]
 # Per vector and tile: how many vectors it links with there, and one that it reaches through them.
 FINDINGS = "id long, found long, reaches long"
 # Covers the rounding of the single-precision distance tables.
 TABLE_SLACK = 2e-3
+PAIRS_PER_STEP = 1 << 20
+
+
+@dataclass(frozen=True)
+class _Index:
+    """A quantiser, the ``dimensions`` that it was fitted on, and the size of its regions."""
+
+    quantiser: Quantiser
+    dimensions: int
+    lists_per_region: int
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -49,7 +63,9 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _fit(vectors: DataFrame, sample_rows: int, threshold: float, recall: float) -> Quantiser | None:
+def _fit(
+    vectors: DataFrame, sample_rows: int, tile_rows: int, threshold: float, recall: float
+) -> _Index | None:
     """An index sized for the largest set of comparable vectors; none if there are no vectors."""
     groups = vectors.groupBy("label", "dimensions").count()
     largest = groups.orderBy(F.desc("count"), "dimensions").first()
@@ -60,32 +76,46 @@ def _fit(vectors: DataFrame, sample_rows: int, threshold: float, recall: float)
     drawn = alike.where(draw <= sample_rows / alike.count()).orderBy(draw).limit(sample_rows)
     units = _units(drawn.select("embedding").toArrow()["embedding"], largest.dimensions)
     lists = max(min(isqrt(largest["count"]), len(units) // 8), 1)
-    return Quantiser.fit(units, lists, threshold, recall)
-
-
-def _encode(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for dimensions in batch["dimensions"].unique().to_pylist():
-            rows = batch.filter(pc.equal(batch["dimensions"], dimensions))
+    lists_per_region = max(tile_rows * lists // (2 * largest["count"]), 1)
+    quantiser = Quantiser.fit(units, lists, threshold, recall)
+    return _Index(quantiser, largest.dimensions, lists_per_region)
+
+
+def _encode(
+    batches: Iterator[pa.RecordBatch], index: _Index, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    # The margin was not measured for vectors of another length, so they take the one that is safe.
+    cautious = replace(index.quantiser, margin=exact_margin(threshold))
+    steps = (b[at : at + ROWS_PER_STEP] for b in batches for at in range(0, len(b), ROWS_PER_STEP))
+    for step in steps:
+        for dimensions in step["dimensions"].unique().to_pylist():
+            quantiser = index.quantiser if dimensions == index.dimensions else cautious
+            rows = step.filter(pc.equal(step["dimensions"], dimensions))
             units = _units(rows["embedding"], dimensions)
-            probes = quantiser.nearest_lists(units)
-            codes, errors = quantiser.encode(units, probes[:, 0])
-            bounds = np.arange(len(rows) + 1)
-            lists = pa.ListArray.from_arrays(bounds * quantiser.probes, probes.ravel())
+            homes, probed = quantiser.route(units)
+            codes, errors = quantiser.encode(units, homes)
+            code_bounds = np.arange(len(rows) + 1) * codes.shape[1]
+            lists = probed.nonzero()[1].astype(np.int32)
             yield (
-                rows.append_column("probes", lists)
-                .append_column("codes", binary_rows(codes.ravel(), bounds * codes.shape[1]))
+                rows.append_column("home", pa.array(homes, pa.int32()))
+                .append_column("probes", pa.ListArray.from_arrays(bounds_of(probed.sum(1)), lists))
+                .append_column("codes", binary_rows(codes.ravel(), code_bounds))
                 .append_column("error", pa.array(errors))
             )
 
 
-def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
-    """Send each vector to the lists that it probes as a query, and to its own list as a member.
+def _tiles(encoded: DataFrame, lists_per_region: int, tile_rows: int) -> DataFrame:
+    """Send each vector to the regions that it probes as a query, and to its own as a member.
 
-    A crowded list becomes a grid in which each block of queries meets each block of members.
+    A crowded region becomes a grid in which each block of queries meets each block of members.
     """
-    visits = index.select("*", F.posexplode("probes").alias("rank", "list"))
-    is_home = F.col("rank") == 0
+
+    def region_of(in_list: Column) -> Column:
+        return F.floor(in_list / lists_per_region)
+
+    regions = F.array_distinct(F.transform("probes", region_of))
+    visits = encoded.withColumn("region", F.explode(regions))
+    is_home = F.col("region") == region_of(F.col("home"))
     grids = visits.groupBy(*CELL).agg(
         F.ceil(F.count("*") / tile_rows).alias("rows"),
         F.ceil(F.greatest(F.count_if(is_home), F.lit(1)) / tile_rows).alias("columns"),
@@ -100,62 +130,63 @@ def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
         visits.join(materialize(grids.where("rows > 1"), "grids"), CELL, "left")
         .fillna(1, ["rows", "columns"])
         .withColumn("tile", F.explode(tiles))
-        .select(
-            *CELL,
-            "tile",
-            "id",
-            "copies",
-            "embedding",
-            F.col("probes")[0].alias("home"),
-            (F.floor(F.col("tile") / width) == row).alias("is_query"),
-            *[F.when(is_member, F.col(name)).alias(name) for name in ("probes", "codes", "error")],
-        )
+        .withColumns({"is_query": F.floor(F.col("tile") / width) == row, "is_member": is_member})
+        .drop("rows", "columns")
     )
 
 
-def _search_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
-    """A member is reranked unless its code is too far away even allowing for the code's error.
+def _linked_pairs(
+    tile: pa.Table, probed: np.ndarray, quantiser: Quantiser, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Portions of the linked members and queries of each list, as rows of the tile.
 
-    So quantisation loses no link. A pair counts for its query, and also for its member if that
-    does not probe the query's list and so will not find the pair itself.
+    A member is reranked unless its code is too far away even allowing for the code's error, so
+    quantisation loses no link.
     """
-    queries, members = tile.filter(tile["is_query"]), tile.filter(tile["codes"].is_valid())
-    dimensions, in_list = tile["dimensions"][0].as_py(), tile["list"][0].as_py()
-    asked, held = (_units(side["embedding"], dimensions) for side in (queries, members))
-    codes = flat_bytes(members["codes"].combine_chunks())[0].reshape(-1, len(quantiser.codebooks))
-    reach = np.sqrt(2 - 2 * threshold) + members["error"].to_numpy() + TABLE_SLACK
-    linked = quantiser.distances(asked, in_list, codes) <= reach[:, None]
-    near_members, near_queries = linked.any(axis=1), linked.any(axis=0)
-    cosines = held[near_members] @ asked[near_queries].T
-    linked[np.ix_(near_members, near_queries)] &= cosines >= threshold
-
-    probed = np.zeros((len(members), len(quantiser.centroids)), bool)
-    np.put_along_axis(probed, _matrix(members["probes"], quantiser.probes), True, axis=1)
-    member, query = np.nonzero(linked)
-    one_way = ~probed[member, queries["home"].to_numpy()[query]]
-    ids, node = np.unique(np.concatenate([members["id"], queries["id"]]), return_inverse=True)
-    held_node, asked_node = node[member], node[len(members) + query]
-    found = np.bincount(asked_node, members["copies"].to_numpy()[member], len(ids))
-    found += np.bincount(held_node, queries["copies"].to_numpy()[query] * one_way, len(ids))
-    reaches = ids[lowest_reachable(len(ids), held_node, asked_node)]
-    findings = pa.table({"id": ids, "found": found.astype(np.int64), "reaches": reaches})
-    return findings.filter((found > 0) | (reaches != ids))
+    units = _units(tile["embedding"], tile["dimensions"][0].as_py())
+    codes = flat_bytes(tile["codes"].combine_chunks())[0].reshape(len(tile), -1)
+    reach = np.sqrt(2 - 2 * threshold) + tile["error"].to_numpy() + TABLE_SLACK
+    homes, is_member, is_query = (tile[c].to_numpy() for c in ("home", "is_member", "is_query"))
+    for in_list in np.unique(homes[is_member]):
+        members = np.flatnonzero(is_member & (homes == in_list))
+        asking = np.flatnonzero(is_query & probed[:, in_list])
+        for queries in np.array_split(asking, len(members) * len(asking) // PAIRS_PER_STEP + 1):
+            distances = quantiser.distances(units[queries], in_list, codes[members])
+            is_near = distances <= reach[members, None]
+            held, asked = members[is_near.any(axis=1)], queries[is_near.any(axis=0)]
+            member, query = np.nonzero(units[held] @ units[asked].T >= threshold)
+            yield held[member], asked[query]
+
+
+def _search_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
+    """A pair counts for its query, and for its member if that will not find the pair itself."""
+    ids, homes, copies = (tile[name].to_numpy() for name in ("id", "home", "copies"))
+    probes = tile["probes"].combine_chunks()
+    probed = np.zeros((len(tile), len(quantiser.centroids)), bool)
+    probed[probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()] = True
+    found, roots = np.zeros(len(tile)), np.arange(len(tile))
+    for member, query in _linked_pairs(tile, probed, quantiser, threshold):
+        found += np.bincount(query, copies[member], len(tile))
+        found += np.bincount(member, copies[query] * ~probed[member, homes[query]], len(tile))
+        roots = lowest_reachable(len(tile), roots[member], roots[query])[roots]
+    findings = pa.table({"id": ids, "found": found.astype(np.int64), "reaches": ids[roots]})
+    return findings.filter((found > 0) | (ids[roots] != ids))
 
 
 def _search(
-    vectors: DataFrame, quantiser: Quantiser | None, threshold: float, tile_rows: int
+    vectors: DataFrame, index: _Index | None, threshold: float, tile_rows: int
 ) -> DataFrame:
-    if quantiser is None:
+    if index is None:
         return vectors.sparkSession.createDataFrame([], FINDINGS)
     columns = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
-    index = vectors.mapInArrow(
-        partial(_encode, quantiser=quantiser),
-        f"{columns}, probes array<int>, codes binary, error float",
+    encoded = vectors.mapInArrow(
+        partial(_encode, index=index, threshold=threshold),
+        f"{columns}, home int, probes array<int>, codes binary, error float",
     )
     return (
-        _tiles(materialize(index, "index"), tile_rows)
+        _tiles(materialize(encoded, "index"), index.lists_per_region, tile_rows)
         .groupBy(*CELL, "tile")
-        .applyInArrow(lambda tile: _search_tile(tile, quantiser, threshold), FINDINGS)
+        .applyInArrow(lambda tile: _search_tile(tile, index.quantiser, threshold), FINDINGS)
     )
 
 
@@ -164,16 +195,17 @@ def embedding_duplicate_groups(
     threshold: float = 0.93,
     recall: float = 0.999,
     sample_rows: int = 32_768,
-    tile_rows: int = 1024,
+    tile_rows: int = 4096,
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Two ``embedding`` of one ``label`` and length are linked if they are found with a cosine of
     ``threshold`` or more in double precision. A component is named after its smallest id, and that
     vector is kept. The index is fitted on at most ``sample_rows`` vectors, which also bounds its
-    lists to an eighth of that. It holds every vector, and probes enough lists to find the share
-    ``recall`` of neighbours that lie right at the threshold. Equal vectors are searched once, and a
-    task compares about ``tile_rows`` queries with as many members at a time.
+    lists to an eighth of that. It holds every vector. With a ``recall`` of 1 it probes every list
+    that can hold a neighbour, so the result is exact. Otherwise it probes enough to find that share
+    of the neighbours that lie right at the threshold, in a direction in which the vectors vary.
+    Equal vectors are searched once, and a task holds about ``tile_rows`` queries and members.
 
     A row links with nothing if its id, label or vector is null, or its vector is empty, zero or has
     a null or non-finite component; it is kept. Rows that share an id are one vector, their greatest
@@ -188,8 +220,8 @@ def embedding_duplicate_groups(
         )
         originals = materialize(originals, "originals")
         vectors = originals.select("id", "copies", "v.*", F.size("v.embedding").alias("dimensions"))
-        quantiser = _fit(vectors, sample_rows, threshold, recall)
-        findings = materialize(_search(vectors, quantiser, threshold, tile_rows), "findings")
+        index = _fit(vectors, sample_rows, tile_rows, threshold, recall)
+        findings = materialize(_search(vectors, index, threshold, tile_rows), "findings")
 
         members = materialize(
             usable.join(originals, "fingerprint").select("vec_id", "id"), "copies"

@@ -1,4 +1,9 @@
-"""An inverted file with product-quantised residuals (Jégou, Douze and Schmid, TPAMI 2011)."""
+"""An inverted file with product-quantised residuals (Jégou, Douze and Schmid, TPAMI 2011).
+
+A vector probes every list whose border with its own lies within a margin of it. Two neighbours in
+different lists stand on opposite sides of that border, so one of them is at most half their
+distance away from it. With that margin no pair is missed; a smaller one is measured on the data.
+"""
 
 from dataclasses import dataclass, replace
 
@@ -9,6 +14,8 @@ CODES_PER_SUBSPACE = 256
 EXAMPLES_PER_CENTROID = 32
 ITERATIONS = 8
 CALIBRATION_PAIRS = 8192
+# Covers the rounding of single-precision distances to a border.
+BORDER_SLACK = 1e-4
 ROWS_PER_STEP = 1024
 
 
@@ -37,6 +44,29 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def _by_proximity(points: np.ndarray) -> np.ndarray:
+    """The points in an order that keeps near ones together, by halving along the widest axis."""
+    if len(points) <= 2:
+        return points
+    centred = points - points.mean(axis=0)
+    along = centred @ centred[0]
+    for _ in range(ITERATIONS):
+        along = centred @ (centred.T @ (along / (np.abs(along).max() or 1)))
+    return np.vstack([_by_proximity(half) for half in np.array_split(points[along.argsort()], 2)])
+
+
+def _turned(points: np.ndarray, towards: np.ndarray, cosine: float) -> np.ndarray:
+    """Unit vectors, each turned in the direction of another one until it is at ``cosine``."""
+    aside = towards - points * np.einsum("ij,ij->i", towards, points)[:, None]
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return cosine * points + (1 - cosine**2) ** 0.5 * aside
+
+
+def exact_margin(cosine: float) -> float:
+    """The margin with which no pair of unit vectors at ``cosine`` or more can be missed."""
+    return (2 - 2 * cosine) ** 0.5 / 2
+
+
 def _subspaces(points: np.ndarray) -> np.ndarray:
     """Points as subspace by point by coordinate."""
     shape = len(points), points.shape[1] // SUBSPACE_DIMENSIONS, SUBSPACE_DIMENSIONS
@@ -51,38 +81,55 @@ def _resized(units: np.ndarray, dimensions: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Quantiser:
-    """The lists' ``centroids``, a codebook per subspace, and how many lists a search probes."""
+    """The lists' ``centroids``, a codebook per subspace, and the ``margin`` of the probes."""
 
     centroids: np.ndarray
     codebooks: np.ndarray
-    probes: int
+    margin: float
 
     @classmethod
     def fit(cls, units: np.ndarray, lists: int, cosine: float, recall: float) -> "Quantiser":
-        """Fit on unit vectors in random order, with enough probes to reach ``recall``."""
+        """Fit on unit vectors in random order, with a margin that reaches ``recall``."""
         points = _resized(units, units.shape[1] + -units.shape[1] % SUBSPACE_DIMENSIONS)
-        centroids = _k_means(points, lists)
+        centroids = _by_proximity(_k_means(points, lists))
         residuals = _subspaces(points - centroids[_nearest(points, centroids)])
         codebooks = np.array([_k_means(part, CODES_PER_SUBSPACE) for part in residuals])
-        exhaustive = cls(centroids, codebooks, len(centroids))
-        return replace(exhaustive, probes=exhaustive._sufficient_probes(points, cosine, recall))
-
-    def _sufficient_probes(self, points: np.ndarray, cosine: float, recall: float) -> int:
-        """Measure on the hardest neighbours: points turned at random to exactly that cosine."""
-        random, needed = np.random.default_rng(0), []
-        for some in _steps(random.choice(points, CALIBRATION_PAIRS)):
-            aside = random.standard_normal(some.shape)
-            aside -= some * np.einsum("ij,ij->i", aside, some)[:, None]
-            aside /= np.linalg.norm(aside, axis=1, keepdims=True)
-            home = _nearest(cosine * some + np.sqrt(1 - cosine**2) * aside, self.centroids)
-            needed.append((self.nearest_lists(some) == home[:, None]).argmax(axis=1) + 1)
-        return int(np.quantile(np.concatenate(needed), recall, method="higher"))
-
-    def nearest_lists(self, units: np.ndarray) -> np.ndarray:
-        """The lists that each vector probes, beginning with its own."""
-        steps = _steps(_resized(units, self.centroids.shape[1]))
-        ranked = (np.argsort(-_closeness(some, self.centroids), axis=1) for some in steps)
-        return np.concatenate([lists[:, : self.probes].astype(np.int32) for lists in ranked])
+        exact = cls(centroids, codebooks, exact_margin(cosine))
+        if recall >= 1:
+            return exact
+        return replace(exact, margin=exact._sufficient_margin(points, cosine, recall))
+
+    def _sufficient_margin(self, points: np.ndarray, cosine: float, recall: float) -> float:
+        """Measure on neighbours right at ``cosine``, in the directions in which the data vary.
+
+        Each point is turned towards a random other one and towards its nearest real neighbour.
+        The harder kind counts, with half the allowed misses to cover the error of measuring.
+        """
+        random, points = np.random.default_rng(0), points[:CALIBRATION_PAIRS]
+        needed = []
+        for chosen in _steps(np.resize(np.arange(len(points)), CALIBRATION_PAIRS)):
+            some = points[chosen]
+            cosines = some @ points.T
+            cosines[np.arange(len(some)), chosen] = -np.inf
+            targets = random.choice(points, len(some)), points[cosines.argmax(axis=1)]
+            needed.append([self._margin_of(some, _turned(some, to, cosine)) for to in targets])
+        return float(np.quantile(np.hstack(needed), (1 + recall) / 2, axis=1).max())
+
+    def _margin_of(self, points: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        """The smallest margin with which one of each pair probes the other's list."""
+        pairs = np.array([points, neighbours])
+        own, other = (self.centroids[_nearest(side, self.centroids)] for side in pairs)
+        normal = (own - other) / np.maximum(np.linalg.norm(own - other, axis=1), 1e-12)[:, None]
+        return np.abs(np.einsum("sij,ij->si", pairs - (own + other) / 2, normal)).min(axis=0)
+
+    def route(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list, and a row that tells for every list whether it is probed."""
+        closeness = _closeness(_resized(units, self.centroids.shape[1]), self.centroids)
+        homes = closeness.argmax(axis=1)
+        from_home = _closeness(self.centroids[homes], self.centroids)
+        apart = np.sqrt(2 * (from_home.max(axis=1, keepdims=True) - from_home))
+        behind = closeness.max(axis=1, keepdims=True) - closeness
+        return homes, behind <= self.margin * apart + BORDER_SLACK
 
     def _residuals(self, units: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
         return _subspaces(_resized(units, self.centroids.shape[1]) - self.centroids[lists])
