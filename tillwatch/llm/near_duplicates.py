@@ -4,7 +4,9 @@ A signature is cut into chunks. Two signatures that differ in fewer than twice a
 there are chunks must have a chunk with at most one error (Norouzi, Punjani and Fleet, CVPR 2012).
 Each chunk is indexed once for every place that this error can have, so every pair within that
 radius shares a key. Such pairs form neighbourhoods, in which links are confirmed on the full sets.
-The members of crowded buckets are first split by their rare shingles, which loses no duplicate.
+
+Two bounds keep pages of one template apart, and neither loses a duplicate: the members of crowded
+buckets are regrouped by their rare shingles, and a pair must pass the test of its sets' outlines.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,8 +30,9 @@ from tillwatch.llm.batches import (
     word_hashes,
 )
 from tillwatch.llm.columns import ids_and_texts, whole_text
-from tillwatch.llm.linking import link_within_groups, with_components
+from tillwatch.llm.linking import Comparison, link_within_groups, with_components
 from tillwatch.llm.rare_shingles import rare_shingle_groups
+from tillwatch.llm.set_outlines import may_reach, outline
 from tillwatch.llm.sieve import sieve
 from tillwatch.operators.graph import connected_components
 from tillwatch.storage.scratch import materialize, scratch_scope
@@ -86,7 +89,7 @@ def _sketch(
         steps = np.split(odd, range(SHINGLES_PER_STEP, len(odd), SHINGLES_PER_STEP))
         lowest = reduce(np.minimum, (np.outer(some, multipliers).min(axis=0) for some in steps))
         signature = extend_hashes(lowest.astype(np.uint64), places).astype(np.uint8)
-        return len(shingles), xxh3_128_digest(shingles), signature.tobytes()
+        return len(shingles), xxh3_128_digest(shingles), signature.tobytes() + outline(shingles)
 
     for batch in small_batches(batches):
         sketches = pa.array(map(sketch, as_bytes(batch["text"])), pa.struct(SKETCH))
@@ -114,12 +117,19 @@ def _split_by_rare_shingles(
     return rare_shingle_groups(shingles, share)
 
 
-def _within_radius(signatures: tuple[bytes, ...], radius: int) -> Callable:
-    table = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
+def _within_radius(
+    signatures: tuple[bytes, ...], index: HammingIndex, refine: Comparison | None
+) -> Callable:
+    places = b"".join(signature[: index.length] for signature in signatures)
+    table = np.frombuffer(places, np.uint8).reshape(-1, index.length)
+    passes = refine and refine(tuple(signature[index.length :] for signature in signatures))
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
         differs = table.take(others, axis=0) != table[one]
-        return differs.view(np.uint8).sum(axis=1, dtype=np.uint16) <= radius
+        is_near = differs.view(np.uint8).sum(axis=1, dtype=np.uint16) <= index.radius
+        if passes:
+            is_near[is_near] = passes(one, others[is_near])
+        return is_near
 
     return similar
 
@@ -152,11 +162,13 @@ def hamming_join(
     signatures: DataFrame,
     index: HammingIndex,
     split: Callable[[DataFrame], DataFrame] | None = None,
+    refine: Comparison | None = None,
 ) -> DataFrame:
     """Links that connect every two ``id`` whose ``signature`` lie within the index's radius.
 
-    ``split`` gets the ids in crowded buckets, and gives them a finer ``group`` for each membership.
-    It must keep together every pair that the caller needs.
+    A caller that needs only some of those pairs can spare work. ``split`` gets the ids in crowded
+    buckets, and gives them a ``group`` for each set of them that must still be compared.
+    ``refine`` tests pairs on whatever bytes follow the places of their signatures.
     """
     place = F.col("place")
     error = place % index.chunk_length
@@ -165,7 +177,8 @@ def hamming_join(
     # Each signature becomes many keys, so they are spread before that and not by their own size.
     tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = (
-        signatures.repartition(tasks, "id")
+        signatures.select("id", F.substring("signature", 1, index.length).alias("signature"))
+        .repartition(tasks, "id")
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(index.length - 1))))
         .select(key.alias("group"), "id")
     )
@@ -174,11 +187,12 @@ def hamming_join(
     is_crowded = F.col("count") > index.crowded_bucket
     if split and not shared.where(is_crowded).isEmpty():
         crowd = materialize(members.where(is_crowded).select("id").distinct(), "crowd")
-        members = members.where(~is_crowded).drop("count").union(materialize(split(crowd), "split"))
+        with_others = members.join(members.join(crowd, "id", "anti"), "group", "semi")
+        members = materialize(with_others.drop("count").union(split(crowd)), "bucket-members")
     return link_within_groups(
         members.select("group", "id", F.lit(1).alias("weight")),
         signatures.select("id", F.col("signature").alias("payload")),
-        partial(_within_radius, radius=index.radius),
+        partial(_within_radius, index=index, refine=refine),
         index.signatures_per_block,
     )
 
@@ -216,7 +230,7 @@ def near_duplicate_groups(
         def split(crowd: DataFrame) -> DataFrame:
             return _split_by_rare_shingles(crowd, texts.toDF("id", "text"), shingle_words, share)
 
-        close = hamming_join(originals, index, split)
+        close = hamming_join(originals, index, split, partial(may_reach, threshold=share))
         neighbourhoods = connected_components(close).toDF("id", "group")
         neighbours = neighbourhoods.join(originals.selectExpr("id", "n_shingles AS weight"), "id")
         confirmed = link_within_groups(
