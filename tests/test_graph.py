@@ -71,3 +71,19 @@ def test_a_chain_of_thousands_of_links_to_a_hub_takes_few_steps(tight_spark, mon
     expected = [(f"c{n}", n, "c0") for n in range(4001)] + [(end, 4001, "c0") for _, end in spokes]
     assert bag(reached) == Counter(expected)
     assert steps.call_count <= 22
+
+
+def test_a_long_path_with_a_branch_on_every_node_takes_few_steps(spark, monkeypatch):
+    path = [(f"p{n}", f"p{n + 1}") for n in range(1000)]
+    branches = [(f"p{n}", f"b{n}") for n in range(1001)]
+    monkeypatch.setattr(graph, "materialize", steps := Mock(wraps=graph.materialize))
+    reached = nearest_sources(
+        literal_rows(spark, path + branches, "src string, dst string"),
+        literal_rows(spark, [("p0",), ("p1000",)], "node string"),
+    )
+    assert bag(reached) == Counter(
+        (f"{kind}{n}", min(n, 1000 - n) + further, "p0" if n <= 500 else "p1000")
+        for n in range(1001)
+        for further, kind in enumerate("pb")
+    )
+    assert steps.call_count <= 32

@@ -5,8 +5,9 @@ task. Each step's result is written to shared scratch space.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -24,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENDS = ("src", "dst")
 
+# Distances that need more rounds than this are first worked out on a smaller graph.
+PLAIN_ROUNDS = 6
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst"))
@@ -112,17 +116,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _walks_to_junctions(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """From ``src`` along each of its edges to the next source, fork or dead end, with ``length``.
+def _walks_to_junctions(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """From ``src`` along each of its arcs to the next source, fork or dead end, with ``length``.
 
     Unfinished walks are joined end to end, so they double in every step. Those that circle a ring
     without any junction are given up once they are longer than the graph.
     """
-    arcs = materialize(_both_ways(edges).where("src != dst").distinct(), "arcs")
     passages = arcs.groupBy("dst").count().where("count = 2")
     passages = passages.join(sources.toDF("dst"), "dst", "anti")
     walks = arcs.join(materialize(passages, "passages"), "dst", "left").selectExpr(
-        "src", "dst AS second", "src AS before_last", "dst", "1 AS length", "count IS NULL AS ended"
+        "src", "dst AS second", "src AS before_last", "dst", "length", "count IS NULL AS ended"
     )
     walks = materialize(walks, "walks")
     for _ in range(arcs.count().bit_length()):
@@ -139,29 +142,61 @@ def _walks_to_junctions(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return walks.where("ended").select("src", "dst", "length")
 
 
+def _nearest(offers: DataFrame) -> DataFrame:
+    best = F.min(F.struct(*offers.drop("node").columns))
+    return offers.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+
+
+def _spread(known: DataFrame, walks: DataFrame, rounds: Iterable) -> tuple[DataFrame, bool]:
+    """Pass distances along walks, writing only those that improve; also tells if they are final."""
+    layers = [known]
+    for _ in rounds:
+        offers = walks.join(layers[-1], F.col("dst") == F.col("node"))
+        both = union_all(layers).withColumn("fresh", F.lit(False))
+        both = both.union(offers.selectExpr("src", "distance + length", "source", "true"))
+        frontier = materialize(_nearest(both).where("fresh").drop("fresh"), "frontier")
+        if frontier.isEmpty():
+            return _nearest(union_all(layers)), True
+        if len(layers) > PLAIN_ROUNDS:
+            layers = [materialize(_nearest(union_all(layers)), "distances")]
+        layers.append(frontier)
+    return _nearest(union_all(layers)), False
+
+
+def _without_dead_ends(bridges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The shortest bridge between any two junctions, unless one has no other neighbour."""
+    shortest = bridges.where("src != dst").groupBy(*ENDS).agg(F.min("length").alias("length"))
+    shortest = materialize(shortest, "bridges")
+    dead_ends = shortest.groupBy("dst").count().where("count = 1").select("dst")
+    dead_ends = materialize(dead_ends.join(sources.toDF("dst"), "dst", "anti"), "dead-ends")
+    core = shortest.join(dead_ends, "dst", "anti").join(dead_ends.toDF("src"), "src", "anti")
+    return materialize(core, "arcs")
+
+
+def _distances(arcs: DataFrame, start: DataFrame, levels: int) -> DataFrame:
+    sources = start.select("node")
+    walks = _walks_to_junctions(arcs, sources)
+    known, is_final = _spread(start, walks, range(PLAIN_ROUNDS))
+    if is_final:
+        return known
+    bridges = walks.join(walks.selectExpr("dst AS src").distinct(), "src", "semi")
+    if levels and (core := _without_dead_ends(bridges, sources)).count() < bridges.count():
+        known = _nearest(known.union(_distances(core, start, levels - 1)))
+    return _spread(materialize(known, "distances"), walks, count())[0]
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that reaches a source, with the ``distance`` and the smallest such ``source``.
 
-    ``sources`` has one column of distinct nodes. Chains are first bridged, in a number of steps
-    that grows with the logarithm of their length. Distances then spread from junction to junction,
-    one step for each fork on the longest shortest path.
+    ``sources`` has one column of distinct nodes. Chains are bridged in a number of steps that grows
+    with the logarithm of their length, and distances spread from junction to junction. If that
+    takes long, dead ends are peeled off, which turns forks into chains, and the smaller graph is
+    solved first. Only forks that lie on cycles can then still cost a round each.
     """
-    best = sources.toDF("node").selectExpr(
-        "node", "0 AS distance", "node AS source", "true AS fresh"
-    )
-    best = materialize(best, "distances")
-    walks = _walks_to_junctions(edges, best.select("node"))
-    while not (fresh := best.where("fresh")).isEmpty():
-        offers = walks.join(fresh, F.col("dst") == F.col("node"))
-        best = materialize(
-            best.withColumn("fresh", F.lit(False))
-            .union(offers.selectExpr("src", "distance + length", "source", "fresh"))
-            .groupBy("node")
-            .agg(F.min(F.struct("distance", "source", "fresh")).alias("best"))
-            .select("node", "best.*"),
-            "distances",
-        )
-    return best.drop("fresh")
+    start = sources.toDF("node").selectExpr("node", "0 AS distance", "node AS source")
+    arcs = _both_ways(edges).where("src != dst").distinct().withColumn("length", F.lit(1))
+    arcs = materialize(arcs, "arcs")
+    return _distances(arcs, materialize(start, "distances"), arcs.count().bit_length())
 
 
 def propagate_bipartite(
