@@ -6,7 +6,8 @@ it, so each sighting needs only its neighbours and the next list's date and mont
 one sighting per day, so the calendar bounds the window partitions.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from itertools import zip_longest
@@ -206,6 +207,40 @@ def open_rows(intervals: DataFrame) -> DataFrame:
     return intervals.where(F.col("effective_to").isNull())
 
 
+def _lists_reaching(months: Mapping[date, date], days: Sequence[date]) -> dict[date, date]:
+    """The lists that decide who is banned on some days, usually those of one month.
+
+    Bans come from the lists of the days' months. The list after them closes their rows, and earlier
+    lists count only while they close rows within those months.
+    """
+    first, last = (day.replace(day=1) for day in (min(days), max(days)))
+    dates = sorted(months)
+    banning = [at for at, day in enumerate(dates) if first <= months[day] <= last]
+    if not banning:
+        return {}
+    closing = next(at for at, day in enumerate(dates) if day > first or months[day] >= first)
+    return {day: months[day] for day in dates[max(closing - 1, 0) : banning[-1] + 2]}
+
+
+def known_calendars(
+    arrivals: Iterable[tuple[int, date, date | None]], days_by_view: Sequence[Sequence[date]]
+) -> list[tuple]:
+    """For each numbered view, the calendar of the lists that it knows and that reach its days.
+
+    ``arrivals`` name the first view that knows some rows, their list, and their latest entry date.
+    """
+    waiting = defaultdict(list)
+    for view, *arrival in arrivals:
+        waiting[view].append(arrival)
+    calendar, newest, months = [], {}, {}
+    for view, days in enumerate(days_by_view):
+        for day, entered in waiting[view]:
+            newest[day] = max(filter(None, [newest.get(day), entered]), default=None)
+            months[day] = (newest[day] or day).replace(day=1)
+        calendar += [(view, *row) for row in _calendar(_lists_reaching(months, days))]
+    return calendar
+
+
 def listed_as_known(
     entries: DataFrame, passports: DataFrame, cutoffs: Mapping[date, datetime]
 ) -> DataFrame:
@@ -216,24 +251,23 @@ def listed_as_known(
     """
     spark, views = entries.sparkSession, sorted(set(cutoffs.values()))
     times = F.array(*map(moment, views)).cast("array<timestamp_ntz>")
-    entries = entries.withColumn(
-        "unseen", F.size(F.filter(times, lambda at: at < F.col("known_at")))
+    view_of = {at: view for view, at in enumerate(views)}
+    days, days_by_view = [(day, view_of[at]) for day, at in cutoffs.items()], [[] for _ in views]
+    for day, view in days:
+        days_by_view[view].append(day)
+    # One row per list and cutoff before which more of it came.
+    arrivals = (
+        entries.groupBy("known_at", "file_date")
+        .agg(F.max(F.when(_is_usable(), F.col("received_dt"))).alias("entered"))
+        .groupBy(F.size(F.filter(times, lambda at: at < F.col("known_at"))), "file_date")
+        .agg(F.max("entered"))
     )
-    latest = F.max(F.when(_is_usable(), F.col("received_dt")))
-    # Both this and the calendar have at most one row per list and cutoff.
-    arrivals = entries.groupBy("unseen", "file_date").agg(latest).collect()
-    calendar, newest = [], {}
-    for view in range(len(views)):
-        for _, day, entered in (arrival for arrival in arrivals if arrival.unseen == view):
-            newest[day] = max(filter(None, [newest.get(day), entered]), default=None)
-        months = {day: (entered or day).replace(day=1) for day, entered in newest.items()}
-        calendar += [(view, *row) for row in _calendar(months)]
+    calendar = known_calendars(arrivals.collect(), days_by_view)
     lists = literal_rows(spark, calendar, f"view int, file_date date, {_CALENDAR}")
-    days = [(day, views.index(at)) for day, at in cutoffs.items()]
     dated = (
         entries.join(passports, "passport_num", "semi")
-        .join(F.broadcast(lists), "file_date")
-        .where("view >= unseen")
+        .join(lists, "file_date")
+        .where(F.col("known_at").isNull() | (F.col("known_at") <= F.get(times, "view")))
         .withColumn("passport_num", F.struct("view", "passport_num"))
     )
     in_force = in_period(midnight("day"), "effective_from", "effective_to")
@@ -267,16 +301,17 @@ def earliest_effects(events: DataFrame) -> DataFrame:
     return events.where(~is_harmless).groupBy("passport_num").agg(since.alias("since"))
 
 
-def audit_log(events: DataFrame) -> DataFrame:
-    """The events with validity intervals: each lasts until the passport's next one."""
+def with_validity(events: DataFrame) -> DataFrame:
+    """Add ``valid_from`` and ``valid_to``: each event lasts until the passport's next one."""
     in_order = Window.partitionBy("passport_num").orderBy(_event_order())
-    return events.select(
-        "passport_num",
-        "received_dt",
-        "operation_type",
-        "reason",
-        midnight("file_date").alias("valid_from"),
-        midnight(F.lead("file_date").over(in_order)).alias("valid_to"),
+    valid_to = midnight(F.lead("file_date").over(in_order))
+    return events.withColumns({"valid_from": midnight("file_date"), "valid_to": valid_to})
+
+
+def audit_log(events: DataFrame) -> DataFrame:
+    """The events as auditors read them, with their validity intervals."""
+    return with_validity(events).select(
+        "passport_num", "received_dt", "operation_type", "reason", "valid_from", "valid_to"
     )
 
 
