@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
@@ -21,14 +21,18 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     return joined.drop(*other.values())
 
 
+def _as_bytes(name: str) -> Column:
+    return F.col(name).cast("string").cast("binary")
+
+
 def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(lookup, on, how)`` on text columns, in a shape whose hot keys are always split.
+    """``rows.join(lookup, on, how)`` on texts and dates, in a shape whose hot keys are split.
 
     Adaptive execution leaves a skewed join alone if a later step could reuse its partitioning.
     Comparing the keys as bytes hides that partitioning, so no session setting is needed.
     """
     other = {name: f"_other_{name}" for name in on}
-    matches = [F.col(name).cast("binary") == F.col(other[name]).cast("binary") for name in on]
+    matches = [_as_bytes(name) == _as_bytes(other[name]) for name in on]
     return rows.join(lookup.withColumnsRenamed(other), matches, how).drop(*other.values())
 
 
