@@ -9,7 +9,7 @@ import pytest
 from tests.support.frames import write_tables
 from tillwatch.session import ROWS_PER_TASK, build_session
 from tillwatch.sources.landing import Landing
-from tillwatch.storage.warehouse import Warehouse
+from tillwatch.storage.warehouse import State, Warehouse
 
 # Hundreds of different plans generate more code than the default cache holds.
 JAVA_OPTIONS = "-XX:+UseParallelGC -XX:InitialRAMPercentage=12 -XX:ReservedCodeCacheSize=1g"
@@ -62,6 +62,19 @@ def landing(spark, tmp_path):
     return Landing(spark, str(tmp_path / "landing"))
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The table and part of each warehouse folder that is read; clear it to start watching."""
+    parts, load = set(), State._load
+
+    def recording(state, table, folders):
+        parts.update((table.name, folder.rpartition("=")[2]) for folder in folders)
+        return load(state, table, folders)
+
+    monkeypatch.setattr(State, "_load", recording)
+    return parts
+
+
 @pytest.fixture(scope="module")
 def side_by_side(request):
     """Runs ``job(**parameters)`` for all selected cases of a parametrized test at once.

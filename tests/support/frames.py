@@ -72,6 +72,11 @@ def values(frame, column):
     return sorted(found, key=lambda value: (value is None, value))
 
 
+def parts_read(opened, table):
+    """The parts of one table among those that the fixture ``opened`` saw."""
+    return {part for name, part in opened if name == table.name}
+
+
 def run_sql(sql, folder, **replaced):
     """DuckDB's answer over a folder of tables, some of which may be replaced by other rows."""
     with duckdb.connect() as database:

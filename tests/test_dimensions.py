@@ -4,12 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.crowded_bank import crowded_bank
-from tests.support.frames import assert_same, run_sql, write_tables
+from tests.support.frames import assert_same, at, bag, day, parts_read, run_sql, table, write_tables
 from tillwatch.plans import dimensions
+from tillwatch.plans.master_buckets import fitting_buckets, resize_buckets
 from tillwatch.queries import dimensions_sql
 from tillwatch.sources.tables import Tables
 from tillwatch.storage.catalog import DIMENSION_HISTORIES, DIMENSIONS, MASTER_EVENTS
 
+CLIENTS, CLIENT_HISTORY = DIMENSIONS["bank_clients"], DIMENSION_HISTORIES["bank_clients"]
+BUCKETED = [*DIMENSIONS.values(), *DIMENSION_HISTORIES.values(), MASTER_EVENTS]
+
 
 @pytest.fixture
 def tables(spark, tmp_path):
@@ -50,3 +54,75 @@ def test_changes_in_any_order_and_repeated_give_the_same_tables(warehouse, table
         assert_same(actual, run_sql(sql, tables.folder))
     events = dimensions.master_events(sources, changes)
     assert warehouse.read(MASTER_EVENTS).count() == events.count()
+
+
+def folders(warehouse):
+    state = warehouse.state()
+    return {folder for stored in BUCKETED for folder in state.folders(stored)}
+
+
+def table_parts(paths):
+    return sorted({(path.split("/")[-3], int(path.rpartition("=")[2])) for path in paths})
+
+
+def test_one_changed_client_opens_one_bucket_and_equals_a_full_rebuild(
+    spark, warehouse, tables, sources, opened
+):
+    received = crowded_bank(seed=2)["master_changes"]
+
+    def change_phone(change_id, time):
+        change = {"change_id": change_id, "entity": "client", "entity_key": "K01"}
+        change |= {"changed_at": at(time), "is_deleted": False, "phone": f"+0 {change_id}"}
+        received.extend([change] * (change not in received))
+        before = folders(warehouse)
+        opened.clear()
+        dimensions.apply_master_changes(warehouse, table(spark, "master_changes", [change]))
+        return table_parts(before - folders(warehouse)), table_parts(folders(warehouse) - before)
+
+    dimensions.load_dimensions(warehouse, sources, width=None)
+    dimensions.apply_master_changes(warehouse, tables["master_changes"])
+    assert len(warehouse.state().parts(CLIENTS)) > 10
+
+    replaced, added = change_phone(1001, "03-01 10:00")
+    (bucket,) = map(int, parts_read(opened, CLIENTS))
+    still_open, closed = ((CLIENT_HISTORY.name, 2 * bucket + side) for side in (0, 1))
+    assert replaced == [(CLIENTS.name, bucket), still_open]
+    assert added == [*replaced, closed, (MASTER_EVENTS.name, bucket)]
+    assert {(name, int(part)) for name, part in opened} == set(added) - {closed}
+    assert change_phone(1001, "03-01 10:00") == ([], [])
+
+    replaced_by_late_change, _ = change_phone(1002, "01-30 05:00")
+    assert replaced_by_late_change == [*replaced, closed]
+    resize_buckets(warehouse, 3)
+    change_phone(1003, "03-01 10:00")
+    assert sorted(warehouse.state().parts(CLIENTS)) == [0, 1, 2]
+    for stored, sql in (
+        (DIMENSION_HISTORIES, dimensions_sql.DIMENSION_HISTORY),
+        (DIMENSIONS, dimensions_sql.CURRENT_DIMENSIONS),
+    ):
+        actual = dimensions.read_entities(warehouse.state(), stored).toArrow()
+        assert_same(actual, run_sql(sql, tables.folder, master_changes=received))
+    with pytest.raises(ValueError, match="keeps its tables"):
+        dimensions.apply_master_changes(warehouse, tables["master_changes"], history=False)
+
+
+def test_a_full_copy_writes_only_the_buckets_that_differ(spark, warehouse, opened):
+    def merge(on, account):
+        cards = [{"card_num": f"C{n}", "account": "A" if n else account} for n in range(50)]
+        rows = {name: table(spark, name, cards if name == "cards" else []) for name in DIMENSIONS}
+        copies = {name: rows[name].withColumn("copy_date", F.lit(day(on))) for name in rows}
+        before = folders(warehouse)
+        dimensions.merge_master_copies(warehouse, copies, [day(on)])
+        return [name for name, _ in table_parts(before - folders(warehouse))]
+
+    merge("03-01", "A")
+    assert merge("03-02", "B") == ["cards", "cards_history"]
+    assert merge("03-03", "B") == []
+    assert all(int(part) % 2 == 0 for part in parts_read(opened, DIMENSION_HISTORIES["cards"]))
+    moved = warehouse.read(DIMENSIONS["cards"]).where("account = 'B'")
+    assert bag(moved) == {("C0", "B", day("03-01"), day("03-02")): 1}
+
+
+def test_the_buckets_grow_with_the_tables_up_to_a_limit(tight_spark):
+    sizes = [0, 12 * 16, 12 * 16 + 1, 10**6]
+    assert [fitting_buckets([tight_spark.range(n)]) for n in sizes] == [16, 16, 32, 4096]

@@ -17,10 +17,11 @@ from tests.support.files import (
     terminals_file,
     transactions_file,
 )
-from tests.support.frames import RUN, bag, day, operation, table, values
+from tests.support.frames import RUN, bag, day, operation, parts_read, table, values
 from tillwatch.frames import literal_rows
 from tillwatch.operators.registry import registry_rows
 from tillwatch.plans import loading, migration, staging
+from tillwatch.plans.daily import run_daily
 from tillwatch.schemas import TRANSACTION_FEED
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.workbook import sheet_rows
@@ -133,6 +134,42 @@ def test_staging_and_quarantining_again_add_nothing(warehouse, landing):
     assert values(warehouse.read(catalog.REFUSED_ROWS), "branch") == ["north", "south"]
 
 
+def test_files_that_are_not_due_are_not_opened(warehouse, landing):
+    due = "a [b]{c}*?"
+    for branch in (due, "later"):
+        deliver(landing, f"{branch}/{NAME}", CONTENT)
+        deliver(landing, f"{branch}/terminals_01032024.xlsx", terminals_file(T1=branch))
+    registry = warehouse.read(catalog.LOAD_REGISTRY)
+    intake = loading.read_landing(landing, registry, only=F.col("branch") == due)
+    assert bag(intake.files.select("branch", "status")) == {(due, "accepted"): 2}
+    assert len(intake.contents.lines.inputFiles()) == 1
+    assert values(intake.contents.sheets, F.col("fields")[2]) == [due, "terminal_city"]
+
+
+def test_a_backlog_in_several_commits_gives_the_statuses_of_one(warehouse, landing):
+    resends = [b"not;a;header\n", CONTENT, transactions_file(line(4, "03-01 11:00"))]
+    for number, content in enumerate(resends):
+        deliver(landing, f"north/20240302T0{number}0000_{9 - number}@{NAME}", content)
+    summary = loading.load_feeds(warehouse, landing, RUN, files_per_commit=2)
+    assert summary.files == {"bad_header": 1, "accepted": 1, "duplicate": 1}
+    assert values(warehouse.read(catalog.FACTS), "trans_id") == ["1", "2"]
+    assert not names_in(landing, "incoming")
+
+
+def test_a_morning_reads_only_the_records_of_its_own_files(spark, warehouse, landing, opened):
+    misdated = {"load_id": 1, "branch": "south", "file_name": NAME, "file_create_dt": day("01-05")}
+    migration.import_registry(warehouse, table(spark, "load_registry", [misdated]))
+    for name in ("transactions_31012024.txt", NAME):
+        for branch, content in (("north", CONTENT), ("south", CONTENT), ("west", b"")):
+            deliver(landing, f"{branch}/{name}", content)
+        opened.clear()
+        summary, _ = run_daily(spark, landing.path, warehouse.path, RUN)
+    assert summary.files == {"accepted": 1, "duplicate": 1, "unreadable": 1}
+    for records in (catalog.LOAD_REGISTRY, catalog.REFUSED_FILES, catalog.REFUSED_ROWS):
+        assert any("=2024-01" in folder for folder in warehouse.state().folders(records))
+        assert not any(part.startswith("2024-01") for part in parts_read(opened, records))
+
+
 @pytest.fixture
 def staged(spark):
     rows = [

@@ -1,7 +1,7 @@
 """Compaction, taking loads back, blacklist backfills, master copies and the exported set."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from math import ceil
 
 import pyarrow.parquet as pq
@@ -9,8 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.crowded_bank import crowded_bank
-from tests.support.frames import RUN, at, bag, day, operation, run_sql, table, values, write_tables
-from tillwatch.plans import compaction, dimensions, migration, repairs, reporting
+from tests.support.frames import (
+    RUN,
+    at,
+    bag,
+    day,
+    operation,
+    parts_read,
+    run_sql,
+    table,
+    values,
+    write_tables,
+)
+from tillwatch.operators.blacklist import known_calendars, listed_as_known, read_entries
+from tillwatch.plans import compaction, dimensions, ledger, migration, repairs, reporting
 from tillwatch.queries import history, history_sql, maintenance, publishing
 from tillwatch.sources.tables import Tables
 from tillwatch.storage import catalog
@@ -37,7 +49,7 @@ def test_compaction_rewrites_only_crowded_days_and_only_once(warehouse, small_fi
 
 
 def test_a_rewrite_that_fails_its_check_is_not_committed(warehouse, small_files, monkeypatch):
-    monkeypatch.setattr(compaction, "_checksums", lambda rows, _: set(rows.inputFiles()))
+    monkeypatch.setattr(compaction, "checksums", lambda rows, _: set(rows.inputFiles()))
     with pytest.raises(RuntimeError, match="differ"):
         compaction.compact_days(warehouse, DAILY)
     assert warehouse.state().folders(DAILY) == small_files.folders(DAILY)
@@ -99,6 +111,61 @@ def test_a_load_is_taken_back_once_and_other_days_stay(spark, warehouse, archive
     assert warehouse.state().version == 3
 
 
+def test_a_rollback_finds_its_days_in_the_index_also_after_a_reload(
+    spark, warehouse, archive, opened
+):
+    def take_back():
+        opened.clear()
+        days = repairs.take_back_loads(warehouse, load, reporting.LoadedData(), RUN)
+        assert len(parts_read(opened, catalog.FACTS)) == len(days)
+        counted = warehouse.read(catalog.FACTS).groupBy("load_id", "trans_day").count()
+        assert bag(ledger.days_of_loads(warehouse.state())) == bag(counted)
+        return days
+
+    load = archive["load_registry"].where("load_id = 2").withColumn("row_count", F.lit(1))
+    migration.import_registry(warehouse, archive["load_registry"])
+    migration.import_facts(warehouse, archive["card_transactions"])
+    assert take_back() == [day("03-03"), None]
+
+    resent = table(spark, "card_transactions", [operation("resent", "03-01 12:00", load_id=2)])
+    with warehouse.change() as change:
+        ledger.append_facts(change, resent)
+        ledger.register(change, load)
+    assert take_back() == [day("03-01")]
+
+
+def test_a_large_load_date_is_written_by_several_tasks(tight_spark, tmp_path):
+    facts = [operation(f"{n}", "03-01 10:00") for n in range(60)]
+    folder = write_tables(tmp_path, {"card_transactions": facts})
+    (compacted,) = maintenance.fact_compaction(tight_spark, folder).collect()
+    assert (compacted.load_dates, compacted.files_before, compacted.files_after) == (1, 5, 1)
+
+
+def test_the_calendars_of_daily_cutoffs_hold_about_a_month_each():
+    days = [day("01-01") + timedelta(n) for n in range(730)]
+    calendar = known_calendars([(n, on, on) for n, on in enumerate(days)], [[on] for on in days])
+    assert max(Counter(row[0] for row in calendar).values()) == 32
+
+
+def test_each_cutoff_sees_the_blacklist_of_the_rows_known_by_then(spark, empty_folder):
+    lists, expected = crowded_bank(seed=3)["blacklist_snapshots"], Counter()
+    known_loads = {"01-24": 44, "01-31": 20, "02-01": 30, "02-03": 44, "02-09": 38, "03-01": 41}
+    for on, last_load in known_loads.items():
+        banned = f"""
+            SELECT DISTINCT passport_num, DATE '{day(on)}' AS day
+            FROM ({history_sql.BLACKLIST_INTERVALS})
+            WHERE effective_from <= day AND coalesce(day < effective_to, true)
+                AND date_trunc('month', received_dt) = date_trunc('month', day)"""
+        known = [row for row in lists if row["load_id"] <= last_load]
+        expected += bag(run_sql(banned, empty_folder, blacklist_snapshots=known))
+    entries = read_entries(table(spark, "blacklist_snapshots", lists)).withColumn(
+        "known_at", F.expr("make_timestamp_ntz(2024, 4, 1, 0, int(load_id), 0)")
+    )
+    cutoffs = {day(on): at(f"04-01 00:{last_load}") for on, last_load in known_loads.items()}
+    assert bag(listed_as_known(entries, entries.select("passport_num"), cutoffs)) == expected
+    assert len(expected) > 5
+
+
 def test_late_lists_add_and_withdraw_findings_once(warehouse, archive):
     repairs.restore_published_mart(warehouse, archive, RUN)
     untouched = warehouse.state().folders(catalog.FRAUD_MART, [day("03-03")])

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import groupby, pairwise
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -64,6 +65,21 @@ def test_a_terminal_is_added_kept_moved_removed_and_added_again(warehouse):
     }
 
 
+@pytest.mark.parametrize("observed_dates", [merging.MAX_OBSERVED_DATES, 1])
+def test_a_merge_counts_its_changes_while_it_writes(warehouse, monkeypatch, observed_dates):
+    monkeypatch.setattr(merging, "MAX_OBSERVED_DATES", observed_dates)
+    monkeypatch.setattr(merging, "terminal_changes", scan := Mock(wraps=merging.terminal_changes))
+    nothing = {"INS": 0, "UP": 0, "DEL": 0}
+    assert merge_terminals(warehouse, {"02-03": []}).changes == {day("02-03"): nothing}
+    late = {"02-01": [("A", "x"), ("B", "x")], "02-02": [("A", "y"), ("C", None)]}
+    assert merge_terminals(warehouse, late).changes == {
+        day("02-01"): nothing | {"INS": 2},
+        day("02-02"): {"INS": 1, "UP": 1, "DEL": 1},
+        day("02-03"): nothing | {"DEL": 2},
+    }
+    assert scan.call_count == (observed_dates == 1)
+
+
 def test_a_late_snapshot_spares_earlier_versions_and_names_its_days(warehouse):
     cities = {"02-01": "a", "02-02": "b", "02-06": "c"}
     merge_terminals(warehouse, {on: [("T", city)] for on, city in cities.items()})

@@ -34,6 +34,12 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
 
 
+def checksums(rows: DataFrame, day: str) -> set[tuple]:
+    """Per day its rows and the sum of their hashes, which no order of the rows changes."""
+    digest = F.xxhash64("*").cast("decimal(20,0)")
+    return set(rows.groupBy(day).agg(F.count("*"), F.sum(digest)).collect())
+
+
 def with_parsed(rows: DataFrame, **values: Column) -> DataFrame:
     """``withColumns`` for values that are costly to parse, each computed once per row.
 

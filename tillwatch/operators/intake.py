@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from tillwatch.frames import with_parsed
 from tillwatch.functions.identity import empty_as_null
 from tillwatch.functions.parsing import SEPARATOR, parse_file_name, parse_sheet_date, split_fields
+from tillwatch.functions.time import date_literal
 from tillwatch.operators.blacklist import read_entries
 from tillwatch.operators.cleaning import BAD_DATE, typed_operations
+from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.operators.registry import with_load_id
 from tillwatch.schemas import FEEDS, OPERATION_COLUMNS, TERMINAL_FEED, TRANSACTION_FEED, Feed
 from tillwatch.sources.landing import Contents
@@ -20,9 +23,10 @@ IGNORED = "ignored"
 BAD_NAME = "bad_name"
 UNREADABLE = "unreadable"
 BAD_HEADER = "bad_header"
+TOO_OLD = "too_old"
 DUPLICATE = "duplicate"
 ACCEPTED = "accepted"
-REFUSED = (BAD_NAME, UNREADABLE, BAD_HEADER)
+REFUSED = (BAD_NAME, UNREADABLE, BAD_HEADER, TOO_OLD)
 
 HEADER_FAULTS = ("missing_columns", "extra_columns", "repeated_columns")
 _FILE_COLUMNS = ("file_id", "load_id", "branch", "file_name", "category_type", "file_date")
@@ -40,6 +44,19 @@ def of_feeds(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return files.where(category.isNull() | category.isin([feed.category for feed in feeds]))
 
 
+def in_portions(files: DataFrame, count: int, limit: int) -> list[DataFrame]:
+    """A manifest of ``count`` files as portions of at most ``limit``, in the order of arrival."""
+    if count <= limit:
+        return [files]
+    queue = files.withColumn("queue", F.lit(0))
+    order = OrderedGroups.measure(queue, ["queue"], ["arrived_at", "file_id", "path"])
+    numbered = materialize(order.accumulate(queue, sums={"place": F.lit(1)}), "queued-files")
+    return [
+        numbered.where(F.col("place").between(before + 1, before + limit)).select(*files.columns)
+        for before in range(0, count, limit)
+    ]
+
+
 def check_files(files: DataFrame, headers: DataFrame) -> DataFrame:
     """Judge files, as ``with_feed`` gives them, by name, readability and header.
 
@@ -124,6 +141,14 @@ class Intake:
         rows = materialize(self._checked(TRANSACTION_FEED).select(*columns), "parsed-lines")
         return replace(self, parsed={TRANSACTION_FEED: rows})
 
+    def refusing_through(self, last_dates: Mapping[str, date]) -> "Intake":
+        """The same files, but those dated up to their category's last date are too old."""
+        status, dated = F.col("status"), F.col("file_date")
+        for category, last in last_dates.items():
+            is_old = (F.col("category_type") == category) & (dated <= date_literal(last))
+            status = F.when(is_old & (F.col("status") == ACCEPTED), TOO_OLD).otherwise(status)
+        return replace(self, files=self.files.withColumn("status", status))
+
     def with_status(self, *statuses: str) -> DataFrame:
         """The files that have one of the statuses."""
         return self.files.where(F.col("status").isin(*statuses))

@@ -117,6 +117,24 @@ def versions_on(history: DataFrame, day: date) -> DataFrame:
     return history.where(in_force & (F.col("operation_type") != DELETED))
 
 
+def moved_terminals(old: DataFrame, new: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each ``terminal_id`` and ``day`` for which two histories differ in its presence or city."""
+    in_force = F.filter(
+        F.array(*map(date_literal, days)),
+        lambda day: in_period(midnight(day), "valid_from", "valid_to"),
+    )
+    return (
+        old.unionByName(new)
+        .where(F.col("operation_type") != DELETED)
+        .select("terminal_id", "terminal_city", F.explode(in_force).alias("day"))
+        .groupBy("terminal_id", "day", "terminal_city")
+        .count()
+        .where("count = 1")
+        .select("terminal_id", "day")
+        .distinct()
+    )
+
+
 def current_terminals(history: DataFrame) -> DataFrame:
     """The current table that a history ends in, with its audit dates."""
     return versions_on(history, date.max).select(

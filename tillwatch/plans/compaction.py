@@ -3,22 +3,15 @@
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.frames import literal_rows
+from tillwatch.frames import checksums, literal_rows
 from tillwatch.session import in_parallel
 from tillwatch.storage.warehouse import Day, State, Table, Warehouse
 
 TARGET_FILE_BYTES = 128 << 20
 
 
-def _checksums(rows: DataFrame, day: str) -> set[tuple]:
-    """Per day its rows and the sum of their hashes, which no order of the rows changes."""
-    digest = F.xxhash64("*").cast("decimal(20,0)")
-    return set(rows.groupBy(day).agg(F.count("*"), F.sum(digest)).collect())
-
-
 def _writes(state: State, table: Table, days: list[Day] | None = None) -> set[str]:
     """The writes that the current files of all or some days came from."""
     return {folder.split("/")[-2] for folder in state.folders(table, days)}
@@ -55,8 +48,8 @@ def compact_days(
         )
         before, after = in_parallel(
             change.spark,
-            lambda: _checksums(old, table.kept_by),
-            lambda: _checksums(change.read(table, days), table.kept_by),
+            lambda: checksums(old, table.kept_by),
+            lambda: checksums(change.read(table, days), table.kept_by),
         )
         if before != after:
             raise RuntimeError(f"{table.name}: the compacted rows differ from the stored ones")

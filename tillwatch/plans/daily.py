@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 from tillwatch.operators.report import STANDARD_RULES, RuleSettings
 from tillwatch.plans.loading import LoadSummary, load_feeds
 from tillwatch.plans.reporting import LoadedData, catch_up
-from tillwatch.sources.landing import Landing
+from tillwatch.sources.landing import Deliveries, Landing
 from tillwatch.storage.warehouse import Warehouse
 
 
 def run_daily(
     spark: SparkSession,
-    landing_folder: str,
+    landing: str | Deliveries,
     warehouse_folder: str,
     run_time: datetime,
     settings: RuleSettings = STANDARD_RULES,
@@ -21,10 +21,13 @@ def run_daily(
 ) -> tuple[LoadSummary, list[date]]:
     """Load all three feeds, then report each complete day that is new or has changed.
 
+    ``landing`` is a landing folder, or the buckets of an object store.
+
     The report starts from committed tables only, so the run can stop anywhere and be started
     again. Without ``refresh`` only new days are reported, and changed ones are remembered for a
     later run. Returns what was loaded and the days that were reported or corrected.
     """
     warehouse = Warehouse(spark, warehouse_folder)
-    loaded = load_feeds(warehouse, Landing(spark, landing_folder), run_time)
+    deliveries = Landing(spark, landing) if isinstance(landing, str) else landing
+    loaded = load_feeds(warehouse, deliveries, run_time)
     return loaded, catch_up(warehouse, LoadedData(settings), run_time, refresh)

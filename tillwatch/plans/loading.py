@@ -7,7 +7,7 @@ that follows the commit, the next run finds the files registered and just puts t
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.frames import union_all
-from tillwatch.functions.time import day_of, moment
+from tillwatch.functions.time import moment, month_start
 from tillwatch.operators.intake import (
     ACCEPTED,
     BAD_HEADER,
@@ -25,29 +25,33 @@ from tillwatch.operators.intake import (
     IGNORED,
     REFUSED,
     Intake,
+    in_portions,
     of_feeds,
     triage,
     with_feed,
 )
 from tillwatch.operators.registry import registry_rows
-from tillwatch.plans import merging
-from tillwatch.plans.reporting import note_changed_days
+from tillwatch.plans import late_data, ledger, merging
 from tillwatch.schemas import FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
 from tillwatch.session import in_parallel
-from tillwatch.sources.landing import ARCHIVE, DAMAGED, Landing
-from tillwatch.storage import catalog
+from tillwatch.sources.landing import ARCHIVE, DAMAGED, Deliveries, read_contents
+from tillwatch.storage import catalog, cold
 from tillwatch.storage.scratch import materialize, scratch_scope
-from tillwatch.storage.warehouse import Change, Warehouse
+from tillwatch.storage.warehouse import Change, Day, Warehouse
 
 log = logging.getLogger(__name__)
 
+# A longer backlog is loaded in several commits, which bounds the paths that one scan holds.
+FILES_PER_COMMIT = 20_000
+
 
 @dataclass
 class LoadSummary:
-    """What a load found: files by status, the accepted dates by category, and terminal changes."""
+    """What a load found: files by status, accepted and refused dates, and terminal changes."""
 
     files: Counter = field(default_factory=Counter)
     dates: dict[str, list[date]] = field(default_factory=dict)
+    refused_dates: set[Day] = field(default_factory=set)
     terminal_changes: dict[date, dict[str, int]] = field(default_factory=dict)
 
     @classmethod
@@ -59,75 +63,97 @@ class LoadSummary:
             summary.files[status] += count
             if status == ACCEPTED:
                 summary.dates[category] = sorted([*summary.dates.get(category, []), file_date])
+            elif status in REFUSED:
+                summary.refused_dates.add(file_date)
         return summary
 
+    def add(self, later: "LoadSummary") -> None:
+        """Include what a later portion of the same load found."""
+        self.files += later.files
+        self.refused_dates |= later.refused_dates
+        self.terminal_changes |= later.terminal_changes
+        for category, dates in later.dates.items():
+            self.dates[category] = sorted({*self.dates.get(category, []), *dates})
+
     @property
     def feeds(self) -> list[Feed]:
         """The feeds that have an accepted file."""
         return [feed for feed in FEEDS if feed.category in self.dates]
 
 
-def append_facts(change: Change, facts: DataFrame) -> list[date | None]:
-    """Add operations under the days they were made on, and return those days.
+def due_files(
+    deliveries: Deliveries, feeds: Sequence[Feed] = FEEDS, only: Column | None = None
+) -> DataFrame:
+    """The manifest of some feeds' waiting files. A file that arrives after it waits for the next.
 
-    ``branch`` and ``file_date`` stay null for operations that do not name their file.
+    ``only`` narrows the files by the columns of ``Area.files`` or by ``file_date``.
     """
-    added = {name: F.lit(None) for name in ("branch", "file_date") if name not in facts.columns}
-    added["trans_day"] = day_of("trans_date")
-    return change.append(catalog.FACTS, facts.withColumns(added))
+    files = of_feeds(with_feed(deliveries.files()), feeds)
+    return materialize(files if only is None else files.where(only), "landed-files")
+
+
+def read_files(files: DataFrame, registry: DataFrame) -> Intake:
+    """Decode and triage exactly the files of a manifest."""
+    contents = read_contents(files)
+    return Intake(materialize(triage(files, contents.headers, registry), "triage"), contents)
 
 
 def read_landing(
-    landing: Landing, registry: DataFrame, feeds: Sequence[Feed] = FEEDS, only: Column | None = None
+    deliveries: Deliveries,
+    registry: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
+    only: Column | None = None,
 ) -> Intake:
-    """List, decode and triage the waiting files of some feeds.
+    """List, decode and triage the ``due_files``."""
+    return read_files(due_files(deliveries, feeds, only), registry)
 
-    ``only`` narrows the files by the columns of ``Landing.files`` or by ``file_date``.
-    """
-    files = of_feeds(with_feed(landing.files()), feeds)
-    # Listed first, so that a file arriving during the scan simply waits for the next run.
-    files = materialize(files if only is None else files.where(only), "landed-files")
-    waiting = files.agg(F.collect_set("category_type")).first()[0]
-    contents = landing.contents([feed for feed in feeds if feed.category in waiting])
-    return Intake(materialize(triage(files, contents.headers, registry), "triage"), contents)
 
+def quarantine_files(
+    change: Change, intake: Intake, run_time: datetime, dates: Iterable[Day] | None = None
+) -> None:
+    """Record each refused file once, with the reason and the faults of its header.
 
-def quarantine_files(change: Change, intake: Intake, run_time: datetime) -> None:
-    """Record each refused file once, with the reason and the faults of its header."""
+    Given the files' ``dates``, earlier records are sought only there.
+    """
     status = F.col("status")
     faults = {name: F.when(status == BAD_HEADER, F.col(name)) for name in HEADER_FAULTS}
     refused = intake.with_status(*REFUSED).withColumns(
         {"reason": status, "refused_at": moment(run_time), **faults}
     )
-    known = change.read(catalog.REFUSED_FILES)
+    known = change.read(catalog.REFUSED_FILES, dates)
     change.append(catalog.REFUSED_FILES, refused.join(known, "file_id", "anti"))
 
 
 def quarantine_rows(
-    change: Change, intake: Intake, feeds: Sequence[Feed], run_time: datetime
+    change: Change,
+    intake: Intake,
+    feeds: Sequence[Feed],
+    run_time: datetime,
+    dates: Iterable[Day] | None = None,
 ) -> None:
-    """Record the refused records of accepted files, once per file."""
+    """Record the refused records of accepted files, once per file.
+
+    Given the files' ``dates``, earlier records are sought only there.
+    """
     refused = union_all([intake.refused_rows(feed) for feed in feeds])
-    known = change.read(catalog.REFUSED_ROWS).select("file_id").distinct()
+    known = change.read(catalog.REFUSED_ROWS, dates).select("file_id").distinct()
     unknown = refused.join(known, "file_id", "anti")
     change.append(catalog.REFUSED_ROWS, unknown.withColumn("refused_at", moment(run_time)))
 
 
-def _write_feed(
-    change: Change, intake: Intake, summary: LoadSummary, feed: Feed
-) -> list[date | None]:
-    """Write one feed's rows, and return the days whose reports they put out of date as a whole."""
-    stored_days = change.days(catalog.FACTS)
+def _write_feed(change: Change, intake: Intake, summary: LoadSummary, feed: Feed) -> None:
+    """Write one feed's rows, and track what they change in days that were reported already."""
     rows = intake.good_rows(feed)
     if feed == TRANSACTION_FEED:
-        return append_facts(change, rows)
+        late_data.note_new_operations(change, ledger.append_facts(change, rows))
+        return
     rows, dates = rows.withColumnRenamed("sheet_row", "row_id"), summary.dates[feed.category]
     if feed == TERMINAL_FEED:
         merge = merging.merge_terminals(change, rows, dates)
-        summary.terminal_changes = merging.terminal_changes(change, merge.applied)
-        return merge.affected(stored_days)
-    merging.merge_blacklist(change, rows, dates)
-    return []
+        summary.terminal_changes = dict(merge.changes)
+        late_data.note_moved_terminals(change, merge)
+    else:
+        merging.merge_blacklist(change, rows, dates)
 
 
 def write_data(change: Change, intake: Intake, run_time: datetime) -> LoadSummary:
@@ -137,11 +163,11 @@ def write_data(change: Change, intake: Intake, run_time: datetime) -> LoadSummar
         intake = intake.parse_transactions()
     steps = [partial(_write_feed, change, intake, summary, feed) for feed in summary.feeds]
     if summary.feeds:
-        steps.append(partial(quarantine_rows, change, intake, summary.feeds, run_time))
-    if any(summary.files[status] for status in REFUSED):
-        steps.append(partial(quarantine_files, change, intake, run_time))
-    for changed_days in in_parallel(change.spark, *steps):
-        note_changed_days(change, changed_days or [])
+        dates = set().union(*summary.dates.values())
+        steps.append(partial(quarantine_rows, change, intake, summary.feeds, run_time, dates))
+    if summary.refused_dates:
+        steps.append(partial(quarantine_files, change, intake, run_time, summary.refused_dates))
+    in_parallel(change.spark, *steps)
     return summary
 
 
@@ -153,33 +179,56 @@ def register_files(
     The row count is that of the loaded lines of a text file, and of all records of a workbook.
     """
     counted = [
-        change.read_added(catalog.FACTS) if feed == TRANSACTION_FEED else intake.text_rows(feed)
+        change.read_added(catalog.LOAD_DAYS).selectExpr("load_id", "operations AS records")
+        if feed == TRANSACTION_FEED
+        else intake.text_rows(feed).selectExpr("load_id", "1L AS records")
         for feed in feeds
     ]
-    counts = union_all([rows.select("load_id") for rows in counted]).groupBy("load_id").count()
+    counts = union_all(counted).groupBy("load_id").agg(F.sum("records").alias("records"))
     files = intake.with_status(ACCEPTED).join(counts, "load_id", "left")
-    files = files.withColumn("row_count", F.coalesce("count", F.lit(0)))
-    change.append(catalog.LOAD_REGISTRY, registry_rows(files, run_time))
+    files = files.withColumn("row_count", F.zeroifnull("records"))
+    ledger.register(change, registry_rows(files, run_time))
 
 
-def load_feeds(
+def _load_portion(
     warehouse: Warehouse,
-    landing: Landing,
+    deliveries: Deliveries,
+    files: DataFrame,
+    months: Iterable[date],
     run_time: datetime,
-    feeds: Sequence[Feed] = FEEDS,
-    only: Column | None = None,
 ) -> LoadSummary:
-    """Load the waiting files of some feeds, each exactly once, and put them away."""
     with scratch_scope(warehouse.spark):
         with warehouse.change() as change:
-            intake = read_landing(landing, change.read(catalog.LOAD_REGISTRY), feeds, only)
+            intake = read_files(files, ledger.registered(change, months))
+            intake = intake.refusing_through(cold.frozen_snapshots(change))
             summary = write_data(change, intake, run_time)
             if summary.feeds:
                 register_files(change, intake, summary.feeds, run_time)
         if summary.files.keys() - {IGNORED}:
             status = F.col("status")
             area = F.when(status.isin(ACCEPTED, DUPLICATE), ARCHIVE)
-            landing.put_away(intake.files, area.when(status.isin(*REFUSED), DAMAGED))
+            deliveries.put_away(intake.files, area.when(status.isin(*REFUSED), DAMAGED))
+    return summary
+
+
+def load_feeds(
+    warehouse: Warehouse,
+    deliveries: Deliveries,
+    run_time: datetime,
+    feeds: Sequence[Feed] = FEEDS,
+    only: Column | None = None,
+    files_per_commit: int = FILES_PER_COMMIT,
+) -> LoadSummary:
+    """Load the ``due_files``, each exactly once, and put them away.
+
+    Of the registry and the quarantines, only the parts that can hold these files are read.
+    """
+    summary = LoadSummary()
+    with scratch_scope(warehouse.spark):
+        files = due_files(deliveries, feeds, only)
+        count, months = files.agg(F.count("*"), F.collect_set(month_start("file_date"))).first()
+        for portion in in_portions(files, count, files_per_commit) if count else []:
+            summary.add(_load_portion(warehouse, deliveries, portion, months, run_time))
     log.info("files by status: %s", dict(summary.files))
     for day, counts in summary.terminal_changes.items():
         log.info("terminal changes of %s: %s", day, counts)

@@ -7,11 +7,11 @@ just before it. On an ordinary day that is one snapshot. Both merges are steps o
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
-from itertools import dropwhile
+from itertools import dropwhile, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.frames import distinct_days
@@ -19,22 +19,30 @@ from tillwatch.functions.time import DAY, among_days, date_literal, day_of
 from tillwatch.operators import terminals
 from tillwatch.operators.blacklist import BlacklistTrace, earliest_effects, months_of_lists
 from tillwatch.operators.joins import join_nulls_equal
-from tillwatch.schemas import DELETED, INSERTED, UPDATED
+from tillwatch.schemas import BLACKLIST_FEED, DELETED, INSERTED, TERMINAL_FEED, UPDATED, Feed
 from tillwatch.session import in_parallel
-from tillwatch.storage import catalog
+from tillwatch.storage import catalog, cold
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.warehouse import Change, State, Table, Warehouse
 
+# Each observed date adds three counters per row, so a longer replay is counted by a grouping.
+MAX_OBSERVED_DATES = 62
+
+_KINDS = (INSERTED, UPDATED, DELETED)
 _LAST_SYNCED = "terminals_synced_through"
 _LIST_MONTHS = "blacklist_months"
 
 
 @dataclass(frozen=True)
 class Merge:
-    """The snapshot dates that a merge applied, and the periods whose findings it may change."""
+    """The snapshot dates that a merge applied, and the periods whose findings it may change.
+
+    ``changes`` counts the terminals that each of those snapshots inserted, updated and deleted.
+    """
 
     applied: tuple[date, ...] = ()
     periods: tuple[tuple[date, date], ...] = ()
+    changes: Mapping[date, dict[str, int]] = field(default_factory=dict)
 
     def affected(self, days: Iterable[date | None]) -> list[date]:
         """Those of the days whose reports must be rebuilt."""
@@ -51,6 +59,12 @@ def _store(change: Change, table: Table, rows: DataFrame, dates: Sequence[date])
     return {*change.append(table, rows, dates), *(set(dates) - known)}
 
 
+def _require_warm(state: State, feed: Feed, first: date) -> None:
+    frozen = cold.frozen_snapshots(state).get(feed.category)
+    if frozen and first <= frozen:
+        raise ValueError(f"{feed.category} of {first} would change history in cold storage")
+
+
 def _replay_from(change: Change, table: Table, first: date) -> tuple[list[date], DataFrame]:
     dates = [day for day in change.days(table) if day >= first]
     return dates, change.read(table, dates).withColumn("row_id", F.struct("file_id", "row_id"))
@@ -76,25 +90,51 @@ def replay_terminals(
 
     Versions that ended before that date are not read, let alone rewritten.
     """
+    _require_warm(change, TERMINAL_FEED, min(delivered))
     applied = [day for day in dates if day >= min(delivered)]
-    reopened = [*applied, None]
-    stored = change.read(catalog.TERMINAL_HISTORY, reopened)
+    stored = change.read(catalog.TERMINAL_HISTORY, [*applied, None])
     history = terminals.build_history(
         snapshots.where(F.col("file_date") >= date_literal(applied[0])),
         applied,
         carried=stored.where(day_of("valid_from") < date_literal(applied[0])),
     )
-    change.replace(catalog.TERMINAL_HISTORY, history, reopened)
+    changes = _write_versions(change, history, applied)
     still_open = change.read(catalog.TERMINAL_HISTORY, [None])
     change.replace(catalog.TERMINALS, terminals.current_terminals(still_open))
     last_days = [*(day - DAY for day in applied[1:]), date.max]
     periods = [period for period in zip(applied, last_days, strict=True) if period[0] in delivered]
-    return Merge(tuple(applied), tuple(periods))
+    return Merge(tuple(applied), tuple(periods), changes)
+
+
+def _write_versions(
+    change: Change, history: DataFrame, applied: Sequence[date]
+) -> dict[date, dict[str, int]]:
+    """Replace the reopened versions, and count the new ones while they pass into the files."""
+    table, reopened = catalog.TERMINAL_HISTORY, [*applied, None]
+    if len(applied) > MAX_OBSERVED_DATES:
+        change.replace(table, history, reopened)
+        return terminal_changes(change, applied)
+    opened_on, operation = day_of("valid_from"), F.col("operation_type")
+    counters = [
+        F.count_if((opened_on == date_literal(day)) & (operation == kind)).alias(f"{day} {kind}")
+        for day, kind in product(applied, _KINDS)
+    ]
+    # Counted after the last shuffle, where a task that is run again still counts only once.
+    observed = history.hint("rebalance", table.kept_by).observe(written := Observation(), *counters)
+    change.replace(table, observed, reopened, presorted=True)
+    counts = written.get
+    return {day: {kind: counts[f"{day} {kind}"] for kind in _KINDS} for day in applied}
+
+
+def terminal_history_from(state: State, first_day: date) -> DataFrame:
+    """The stored terminal versions that were still open after a day began."""
+    ends = state.days(catalog.TERMINAL_HISTORY)
+    return state.read(catalog.TERMINAL_HISTORY, [end for end in ends if not end or end > first_day])
 
 
 def terminal_changes(state: State, dates: Sequence[date]) -> dict[date, dict[str, int]]:
     """How many terminals each of the latest snapshots inserted, updated and deleted."""
-    counts = {day: dict.fromkeys((INSERTED, UPDATED, DELETED), 0) for day in dates}
+    counts = {day: dict.fromkeys(_KINDS, 0) for day in dates}
     versions = state.read(catalog.TERMINAL_HISTORY, [*dates, None])
     by_day = versions.groupBy(day_of("valid_from").alias("day"), "operation_type").count()
     for day, kind, count in by_day.where(among_days("day", dates)).collect():
@@ -140,6 +180,7 @@ def merge_blacklist(change: Change, entries: DataFrame, dates: Sequence[date] =
     delivered = _store(change, catalog.BLACKLIST_SNAPSHOTS, entries, dates)
     if not delivered:
         return
+    _require_warm(change, BLACKLIST_FEED, min(delivered))
     applied, lists = _replay_from(change, catalog.BLACKLIST_SNAPSHOTS, min(delivered))
     months = months_of_lists(lists, applied)
     recorded = change.marks.setdefault(_LIST_MONTHS, {})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.blacklist import read_entries
 from tillwatch.operators.quality import control_totals
 from tillwatch.plans.dimensions import load_dimensions
-from tillwatch.plans.loading import append_facts
+from tillwatch.plans.ledger import append_facts, register
 from tillwatch.plans.merging import merge_blacklist, merge_terminals
 from tillwatch.session import in_parallel
 from tillwatch.sources.tables import Tables
@@ -51,6 +51,6 @@ def import_warehouse(warehouse: Warehouse, tables: Tables) -> None:
             lambda: append_facts(change, facts),
             lambda: merge_terminals(change, terminals),
             lambda: merge_blacklist(change, read_entries(lists)),
-            lambda: change.append(catalog.LOAD_REGISTRY, registry.join(counts, "load_id")),
+            lambda: register(change, registry.join(counts, "load_id")),
             lambda: change.append(catalog.REPORT_RUNS, tables["report_runs"]),
         )

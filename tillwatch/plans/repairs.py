@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.frames import distinct_days
 from tillwatch.functions.identity import passport_key
-from tillwatch.functions.time import among_days, days_around, moment
+from tillwatch.functions.time import days_around, moment
 from tillwatch.operators.blacklist import as_daily_intervals, listed_as_known, read_entries
 from tillwatch.operators.registry import reported_days
-from tillwatch.operators.report import STANDARD_RULES, FraudRules, RuleSettings, mart_rows
+from tillwatch.operators.report import STANDARD_RULES, FraudRules, RuleSettings
 from tillwatch.operators.terminals import TerminalLookup
-from tillwatch.plans import reporting
+from tillwatch.plans import ledger, reporting
 from tillwatch.schemas import TRANSACTION_FEED
 from tillwatch.session import in_parallel
 from tillwatch.sources.tables import Tables
-from tillwatch.storage import catalog
+from tillwatch.storage import catalog, cold
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.warehouse import Day, Warehouse
 
@@ -29,7 +29,8 @@ def take_back_loads(
 
     Only registered transaction loads are taken back. Their registry rows move to
     ``taken_back_loads``, so a file that has no other load may be delivered again. The reported days
-    among those days are rebuilt in the same commit, and no other day is written.
+    among those days are rebuilt in the same commit. The days come from the index of loads, so no
+    other day's facts are opened. A load that reaches into cold storage is refused.
     """
     with warehouse.change() as change:
         registry = change.read(catalog.LOAD_REGISTRY)
@@ -37,23 +38,28 @@ def take_back_loads(
         taken = materialize(of_transactions.join(loads, "load_id", "semi"), "taken-back")
         if taken.isEmpty():
             return []
-        days = _days_of(change.read(catalog.FACTS).join(taken, "load_id", "semi"))
+        entries = materialize(ledger.days_of_loads(change, taken), "load-days")
+        days = _days_of(entries)
+        if any(day < cold.cutoff(change) for day in days if day):
+            raise ValueError(f"the operations of {days[0]} are in cold storage")
         remaining = change.read(catalog.FACTS, days).join(taken, "load_id", "anti")
         record = taken.withColumn("taken_back_at", moment(run_time))
         reported, *_ = in_parallel(
             change.spark,
             lambda: distinct_days(source.runs(change), "report_period"),
             lambda: change.replace(catalog.FACTS, remaining, days),
-            lambda: change.replace(catalog.LOAD_REGISTRY, registry.join(taken, "load_id", "anti")),
+            lambda: ledger.cancel_entries(change, entries),
+            lambda: ledger.unregister(change, taken),
             lambda: change.append(catalog.TAKEN_BACK_LOADS, record),
         )
-        reached = days_around(filter(None, days), after=source.settings.reach_across_midnight)
-        reporting.rebuild_days(change, source, sorted({*reached} & {*reported}), run_time)
+        reach = source.settings.reach_across_midnight
+        stale = set(days_around(filter(None, days), after=reach)).intersection(reported)
+        reporting.rebuild_days(change, source, cold.rebuildable(change, stale, reach), run_time)
     return days
 
 
-def _days_of(facts: DataFrame) -> list[Day]:
-    days = facts.select("trans_day").distinct().collect()
+def _days_of(entries: DataFrame) -> list[Day]:
+    days = entries.select("trans_day").distinct().collect()
     return sorted((day for (day,) in days), key=lambda day: day or date.max)
 
 
@@ -88,8 +94,8 @@ def restore_published_mart(
     )
     needed = days_around(cutoffs, before=settings.reach_across_midnight)
     findings = rules.findings(reporting.on_days(tables["card_transactions"], needed))
-    published = findings.where(among_days("report_period", cutoffs))
-    warehouse.store(catalog.FRAUD_MART, mart_rows(published, run_time.date()))
+    with warehouse.change() as change:
+        reporting.restore_findings(change, findings, cutoffs, run_time.date())
 
 
 def backfill_blacklist(

@@ -2,8 +2,8 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
-from dataclasses import replace
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from tillwatch.functions.identity import passport_key
 from tillwatch.functions.time import among_days, date_literal, day_of, days_around, interval
 from tillwatch.operators import registry
 from tillwatch.operators.blacklist import build_intervals
+from tillwatch.operators.joins import join_nulls_equal, look_up
 from tillwatch.operators.owners import card_owners
 from tillwatch.operators.report import (
     FINDING_KEY,
@@ -26,16 +27,18 @@ from tillwatch.operators.report import (
 )
 from tillwatch.operators.sequence_rules import CardSequences
 from tillwatch.operators.terminals import TerminalLookup
-from tillwatch.plans.merging import blacklist_from
+from tillwatch.plans import late_data, ledger
+from tillwatch.plans.late_data import changed_days, days_within, set_changed_days
+from tillwatch.plans.merging import blacklist_from, terminal_history_from
 from tillwatch.session import in_parallel
 from tillwatch.sources.tables import MasterData, Tables
-from tillwatch.storage import catalog
+from tillwatch.storage import catalog, cold
 from tillwatch.storage.scratch import materialize
-from tillwatch.storage.warehouse import Change, State, Table, Warehouse
+from tillwatch.storage.warehouse import Change, State, Warehouse
 
 log = logging.getLogger(__name__)
 
-_CHANGED_DAYS = "days_changed_since_report"
+_PASSPORT_DAY = ("passport", "report_period")
 
 
 class ReportSource(ABC):
@@ -56,6 +59,15 @@ class ReportSource(ABC):
     def loads(self, state: State) -> DataFrame:
         """The registry of the loads whose rows this source holds."""
 
+    def take_new_loads(self, change: Change) -> DataFrame:
+        """At least the loads of every day that may have become complete since the last call."""
+        return self.loads(change)
+
+    def load_days(self, state: State) -> DataFrame:
+        """Each ``load_id`` with each ``trans_day`` on which it has operations."""
+        day = day_of("trans_date").alias("trans_day")
+        return self.operations(state).select("load_id", day).distinct()
+
     def runs(self, state: State) -> DataFrame:
         """The finished reports."""
         return state.read(catalog.REPORT_RUNS)
@@ -68,10 +80,10 @@ class LoadedData(ReportSource):
         return state.read(catalog.FACTS, days)
 
     def rules(self, state: State, first_day: date, last_day: date) -> FraudRules:
-        if not all(state.has(table) for table in catalog.DIMENSIONS.values()):
+        if not all(map(state.knows, catalog.DIMENSIONS.values())):
             # Without owners every day would be recorded as reported, with no findings.
             raise ValueError("load cards, accounts and clients before the first report")
-        history = not_closed_by(state, catalog.TERMINAL_HISTORY, first_day)
+        history = terminal_history_from(state, first_day)
         return FraudRules.prepare(
             stored_master_data(state),
             lambda: blacklist_from(state, first_day),
@@ -81,8 +93,18 @@ class LoadedData(ReportSource):
         )
 
     def loads(self, state: State) -> DataFrame:
-        # Imported registry rows have no row count: their files were loaded somewhere else.
-        return state.read(catalog.LOAD_REGISTRY).where(F.col("row_count").isNotNull())
+        return _loaded_here(state.read(catalog.LOAD_REGISTRY))
+
+    def take_new_loads(self, change: Change) -> DataFrame:
+        return _loaded_here(ledger.take_new_loads(change))
+
+    def load_days(self, state: State) -> DataFrame:
+        return ledger.days_of_loads(state).drop("operations")
+
+
+def _loaded_here(loads: DataFrame) -> DataFrame:
+    """Imported registry rows have no row count: their files were loaded somewhere else."""
+    return loads.where(F.col("row_count").isNotNull())
 
 
 class ArchivedData(ReportSource):
@@ -115,11 +137,6 @@ def stored_master_data(state: State) -> MasterData:
     return MasterData(*[state.read(table) for table in catalog.DIMENSIONS.values()])
 
 
-def not_closed_by(state: State, table: Table, day: date) -> DataFrame:
-    """The intervals of a table kept by ``closed_on`` that were still open after that day."""
-    return state.read(table, [end for end in state.days(table) if end is None or end > day])
-
-
 def archive_rules(
     tables: Tables,
     settings: RuleSettings = STANDARD_RULES,
@@ -146,37 +163,103 @@ def on_days(operations: DataFrame, days: Sequence[date]) -> DataFrame:
     return operations.where(in_range & among_days(day, days))
 
 
-def changed_days(state: State) -> set[date]:
-    """The days whose operations or terminals have changed since they were last reported."""
-    return set(map(date.fromisoformat, state.marks.get(_CHANGED_DAYS, [])))
-
-
-def _set_changed_days(change: Change, days: set[date]) -> None:
-    if days != changed_days(change):
-        change.marks[_CHANGED_DAYS] = sorted(day.isoformat() for day in days)
-
+@dataclass(frozen=True)
+class LateCards:
+    """The ``cards``, each with a ``trans_day``, whose findings on some held ``days`` are stale."""
 
-def note_changed_days(change: Change, days: Iterable[date | None]) -> None:
-    """Remember that these days' data changed, until they are next reported."""
-    _set_changed_days(change, changed_days(change) | set(filter(None, days)))
+    cards: DataFrame
+    days: Sequence[date]
 
 
 def rebuild_days(
-    change: Change, source: ReportSource, days: Sequence[date], run_time: datetime
+    change: Change,
+    source: ReportSource,
+    days: Sequence[date],
+    run_time: datetime,
+    late: LateCards | None = None,
 ) -> None:
-    """Replace some days of the mart in one plan, and record them, also those without findings."""
-    if not days:
+    """Replace some days of the mart in one plan, and record them, also those without findings.
+
+    On the days of ``late``, the same plan redoes only the findings of those cards' owners.
+    """
+    if not days and not late:
         return
     reach = source.settings.reach_across_midnight
-    note_changed_days(change, days_around(changed_days(change) & set(days), after=reach))
-    needed = days_around(days, before=reach)
-    operations = source.operations(change, needed)
-    rules, sequences = in_parallel(
-        change.spark,
-        lambda: source.rules(change, needed[0], needed[-1]),
-        lambda: CardSequences(operations, source.settings.cross_midnight),
+    if gone := set(days) - set(cold.rebuildable(change, days, reach)):
+        raise ValueError(f"the report of {min(gone)} needs operations that are in cold storage")
+    late_data.note_changed_days(change, days_around(changed_days(change) & set(days), after=reach))
+    if late:
+        findings = _findings_with_corrections(change, source, days, late)
+    else:
+        needed = days_around(days, before=reach)
+        operations = source.operations(change, needed)
+        rules, sequences = in_parallel(
+            change.spark,
+            lambda: source.rules(change, needed[0], needed[-1]),
+            lambda: CardSequences(operations, source.settings.cross_midnight),
+        )
+        findings = rules.findings(operations, sequences)
+    store_findings(change, findings, sorted([*days, *late.days]) if late else days, run_time)
+    late_data.hold_days(change, days)
+
+
+def _concerned_passports(
+    change: Change, source: ReportSource, owners: DataFrame, late: LateCards
+) -> DataFrame:
+    """Each ``passport``, null included, and ``report_period`` that a late card may concern.
+
+    The mart does not name cards. Where they may have changed hands since the report, a finding at
+    the very time of one of their operations is taken for theirs too.
+    """
+    cards = late.cards.where(among_days("trans_day", late.days))
+    concerned = cards.join(owners, "card_num").select("passport", "trans_day").toDF(*_PASSPORT_DAY)
+    if doubtful := late_data.with_former_owners(change, late.days):
+        times = _operations_of(source.operations(change, doubtful), cards).select("trans_date")
+        mart = change.read(catalog.FRAUD_MART, doubtful)
+        coinciding = mart.join(times.toDF("event_dt").distinct(), "event_dt", "semi")
+        concerned = concerned.union(coinciding.select(*_PASSPORT_DAY))
+    return materialize(concerned.distinct(), "concerned-passports")
+
+
+def _operations_of(operations: DataFrame, cards: DataFrame) -> DataFrame:
+    """The operations of some pairs of ``card_num`` and ``trans_day``."""
+    dated = operations.withColumn("trans_day", day_of("trans_date"))
+    return look_up(dated, cards, ["card_num", "trans_day"], "semi").select(*operations.columns)
+
+
+def _findings_with_corrections(
+    change: Change, source: ReportSource, whole_days: Sequence[date], late: LateCards
+) -> DataFrame:
+    """All findings of the whole days and of the late cards' days, most of the latter as stored.
+
+    A finding merges the hits of all cards of a passport, so all of those cards are judged again.
+    """
+    reach = source.settings.reach_across_midnight
+    in_full = days_around(whole_days, before=reach)
+    needed = days_around([*whole_days, *late.days], before=reach)
+    rules = source.rules(change, needed[0], needed[-1])
+    passports = _concerned_passports(change, source, rules.owners, late)
+    cards = join_nulls_equal(rules.owners, passports, ["passport"], "inner").select(
+        "card_num", days_within("report_period", before=reach).alias("trans_day")
+    )
+    others = source.operations(change, sorted(set(needed) - set(in_full)))
+    narrowed = materialize(_operations_of(others, materialize(cards, "cards")), "late-operations")
+    found = rules.findings(source.operations(change, in_full).union(narrowed))
+    marked = passports.withColumn("is_concerned", F.lit(True))
+    renewed = join_nulls_equal(found, marked, _PASSPORT_DAY, "left").where(
+        F.col("is_concerned") | among_days("report_period", whole_days)
     )
-    store_findings(change, rules.findings(operations, sequences), days, run_time)
+    stored = change.read(catalog.FRAUD_MART, late.days)
+    return union_all([renewed, join_nulls_equal(stored, passports, _PASSPORT_DAY, "anti")])
+
+
+def restore_findings(
+    change: Change, findings: DataFrame, days: Collection[date], run_date: date
+) -> None:
+    """Put the findings of days that were reported elsewhere into the mart, recording no run."""
+    rows = mart_rows(findings.where(among_days("report_period", days)), run_date)
+    change.replace(catalog.FRAUD_MART, rows, days)
+    late_data.hold_days(change, days)
 
 
 def store_findings(
@@ -192,7 +275,7 @@ def store_findings(
     change.replace(catalog.FRAUD_MART, rows, days)
     runs = literal_rows(change.spark, [(day, run_time) for day in days], catalog.REPORT_RUNS.schema)
     change.append(catalog.REPORT_RUNS, runs.coalesce(1))
-    _set_changed_days(change, changed_days(change) - set(days))
+    set_changed_days(change, changed_days(change) - set(days))
     log.info("reported days: %s", ", ".join(map(str, days)))
 
 
@@ -207,8 +290,9 @@ def correct_passport_findings(
     """Redo only the passport findings of some owners on reported days, and return what differed.
 
     ``owners`` must hold every owner of each of its passports. Other findings are carried over, and
-    a day without a difference is not touched.
+    a day without a difference is not touched, nor is one in cold storage.
     """
+    days = cold.rebuildable(change, days)
     passports, mart = owners.select("passport"), change.read(catalog.FRAUD_MART, days)
     is_about_passport = F.col("event_type").isin(*source.settings.passport_labels)
     old = mart.where(is_about_passport).join(passports, "passport", "semi")
@@ -248,38 +332,61 @@ def _follow_blacklist_changes(
     return distinct_days(differences, "report_period")
 
 
+def _split_stale_days(
+    change: Change, cards: DataFrame, stale: set[date]
+) -> tuple[set[date], LateCards | None]:
+    """The stale days that must be rebuilt as a whole, and those where some cards are enough."""
+    held = sorted(stale & late_data.held_days(change))
+    return stale.difference(held), LateCards(cards, held) if held else None
+
+
 def catch_up(
     warehouse: Warehouse, source: ReportSource, run_time: datetime, refresh: bool = False
 ) -> list[date]:
     """Report every complete day that has no report yet, and return the days written.
 
-    With ``refresh``, reported days are rebuilt if their operations or terminals have changed. A
-    change of the blacklist only corrects the passport findings of the clients it concerns.
+    With ``refresh``, reported days are corrected too: for the cards that got late operations or
+    were used at a terminal that a late snapshot moved, and for the clients whose blacklist entries
+    changed. Days in cold storage are left as they are.
     """
+    reach = source.settings.reach_across_midnight
     with warehouse.change() as change:
         runs = source.runs(change)
-        due = set(distinct_days(registry.pending_days(source.loads(change), runs), "file_date"))
-        corrected = []
+        pending = registry.pending_days(source.take_new_loads(change), runs)
+        due = set(cold.rebuildable(change, distinct_days(pending, "file_date"), reach))
+        stale, corrected, late = set(), [], None
         if refresh:
-            reported = set(distinct_days(runs, "report_period"))
-            reach = source.settings.reach_across_midnight
+            reported = set(cold.rebuildable(change, distinct_days(runs, "report_period"), reach))
             due |= reported.intersection(days_around(changed_days(change), after=reach))
-            _set_changed_days(change, set())
+            set_changed_days(change, set())
+            if (cards := late_data.take_changed_cards(change, reach)) is not None:
+                stale = reported.intersection(distinct_days(cards, "trans_day")) - due
+                whole, late = _split_stale_days(change, cards, stale)
+                due |= whole
             corrected = _follow_blacklist_changes(change, source, reported - due, run_time)
-        rebuild_days(change, source, sorted(due), run_time)
-    return sorted([*due, *corrected])
+        rebuild_days(change, source, sorted(due), run_time, late)
+    return sorted({*due, *stale, *corrected})
 
 
 def backfill(warehouse: Warehouse, source: ReportSource, run_time: datetime) -> list[date]:
-    """Rebuild the reported days that later operations can change, and return those days."""
-    day, reach = day_of("trans_date"), source.settings.reach_across_midnight
-    reached = F.sequence(day, day_of(F.col("trans_date") + interval(reach)))
+    """Correct the reported days for the operations loaded after their report; return those days."""
+    reach = source.settings.reach_across_midnight
     with warehouse.change() as change:
-        deliveries = source.operations(change).select(
-            "load_id", (F.explode(reached) if reach else day).alias("trans_date")
+        reached_day = days_within("trans_day", after=reach).alias("trans_date")
+        deliveries = source.load_days(change).select("load_id", reached_day)
+        marked = registry.mark_late(deliveries, source.loads(change), source.runs(change))
+        late_loads = marked.where("is_late").selectExpr("load_id", "trans_date AS trans_day")
+        late_loads = materialize(late_loads, "late-loads")
+        candidates = days_around(distinct_days(late_loads, "trans_day"), before=reach)
+        reached = F.sequence(day_of("trans_date"), day_of(F.col("trans_date") + interval(reach)))
+        cards = (
+            source.operations(change, candidates)
+            .select("load_id", "card_num", F.explode(reached).alias("trans_day"))
+            .join(late_loads, late_loads.columns, "semi")
+            .select("card_num", "trans_day")
         )
-        loads, runs = source.loads(change), source.runs(change)
-        marked = registry.mark_late(deliveries.distinct(), loads, runs)
-        days = distinct_days(marked.where("is_late"), "trans_date")
-        rebuild_days(change, source, days, run_time)
-    return days
+        cards = materialize(cards.distinct(), "changed-cards")
+        stale = cold.rebuildable(change, distinct_days(cards, "trans_day"), reach)
+        whole, late = _split_stale_days(change, cards, set(stale))
+        rebuild_days(change, source, sorted(whole), run_time, late)
+    return stale

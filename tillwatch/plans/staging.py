@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.time import moment
+from tillwatch.frames import distinct_days
+from tillwatch.functions.time import moment, month_start
 from tillwatch.operators.cleaning import typed_operations
 from tillwatch.operators.intake import ACCEPTED, Intake, as_delivered
 from tillwatch.operators.quality import find_violations
 from tillwatch.operators.registry import registry_rows, with_load_id
-from tillwatch.plans.loading import LoadSummary, append_facts
-from tillwatch.plans.reporting import note_changed_days
+from tillwatch.plans import ledger
+from tillwatch.plans.late_data import note_new_operations
+from tillwatch.plans.loading import LoadSummary
 from tillwatch.schemas import TRANSACTION_FEED, Feed
 from tillwatch.session import in_parallel
 from tillwatch.storage import catalog
@@ -61,7 +63,7 @@ def append_staged(
     described = as_delivered(staged, feed, feed.columns).withColumn("refused_at", moment(run_time))
     with warehouse.change() as change:
         loaded = (
-            change.read(catalog.LOAD_REGISTRY)
+            ledger.registered(change, distinct_days(staged, month_start("file_date")))
             .where(F.col("category_type") == feed.category)
             .select("branch", F.col("file_create_dt").alias("file_date"))
         )
@@ -70,11 +72,11 @@ def append_staged(
         refused = rows.where(is_refused).withColumnRenamed("status", "reason")
         days, _ = in_parallel(
             warehouse.spark,
-            lambda: append_facts(change, rows.where(~is_refused)),
+            lambda: ledger.append_facts(change, rows.where(~is_refused)),
             lambda: change.append(catalog.REFUSED_ROWS, refused),
         )
-        note_changed_days(change, days)
+        note_new_operations(change, days)
         files = rows.groupBy("load_id", "branch", "file_name", "category_type", "file_date").agg(
             F.count_if(~is_refused).alias("row_count")
         )
-        change.append(catalog.LOAD_REGISTRY, registry_rows(files, run_time))
+        ledger.register(change, registry_rows(files, run_time))

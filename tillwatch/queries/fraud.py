@@ -74,9 +74,10 @@ def report_catch_up(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_T
 
 
 def late_day_backfill(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Rebuild the days that got operations after their report, and show how the findings changed.
+    """Correct the days that got operations after their report, and show how the findings changed.
 
     The mart is first restored to what was published: the reported days without their late rows.
+    Only the cards of the late rows' owners are then judged again.
     """
     tables, warehouse = Tables(spark, sf_dir), Warehouse.temporary(spark)
     source, runs = reporting.ArchivedData(tables), tables["report_runs"]
@@ -85,7 +86,7 @@ def late_day_backfill(spark: SparkSession, sf_dir: str, run_time: datetime = RUN
             facts = source.operations(published, reported)
             on_time = registry.mark_late(facts, tables["load_registry"], runs).where("NOT is_late")
             findings = source.rules(published, reported[0], reported[-1]).findings(on_time)
-            published.replace(FRAUD_MART, report.mart_rows(findings, run_time.date()))
+            reporting.restore_findings(published, findings, reported, run_time.date())
     stale = reporting.backfill(warehouse, source, run_time)
     old, new = published.read(FRAUD_MART, stale), warehouse.read(FRAUD_MART, stale)
     return report.compare_reports(old, new).replace("changed", "kept", "status")

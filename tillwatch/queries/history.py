@@ -10,7 +10,7 @@ from tillwatch.operators import blacklist, terminals
 from tillwatch.operators.blacklist import INTERVAL_COLUMNS, BlacklistTrace
 from tillwatch.operators.registry import late_snapshot_dates
 from tillwatch.operators.terminals import HISTORY_COLUMNS
-from tillwatch.plans import exports, merging, reporting
+from tillwatch.plans import exports, late_data, merging
 from tillwatch.queries.defaults import RUN_TIME
 from tillwatch.sources.tables import Tables
 from tillwatch.storage import catalog
@@ -69,7 +69,7 @@ def late_snapshot_replay(
         calendar = [dates[0] + DAY * step for step in range((dates[-1] - dates[0]).days + 1)]
         with warehouse.change() as change:
             merge = merging.replay_terminals(change, snapshots, dates, late)
-            reporting.note_changed_days(change, merge.affected(calendar))
+            late_data.note_changed_days(change, merge.affected(calendar))
     return terminals.history_corrections(old, warehouse.read(catalog.TERMINAL_HISTORY))
 
 

@@ -12,7 +12,8 @@ from tillwatch.operators.cleaning import with_fact_names
 from tillwatch.plans import exports, loading, merging, migration
 from tillwatch.queries.defaults import RUN_TIME
 from tillwatch.queries.loads import start_warehouse, take_in, unpack_files
-from tillwatch.schemas import BLACKLIST_FEED, FEEDS, TERMINAL_FEED, TRANSACTION_FEED
+from tillwatch.schemas import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED
+from tillwatch.sources.landing import read_contents
 from tillwatch.sources.tables import Tables
 from tillwatch.storage import catalog
 from tillwatch.storage.warehouse import Warehouse
@@ -30,8 +31,8 @@ def parse_file_name(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def schema_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The header of each readable feed file, and whether it has exactly the feed's columns."""
-    landing = unpack_files(Tables(spark, sf_dir))
-    checked = intake.check_files(intake.with_feed(landing.files()), landing.contents(FEEDS).headers)
+    files = loading.due_files(unpack_files(Tables(spark, sf_dir)))
+    checked = intake.check_files(files, read_contents(files).headers)
     passes = F.col("status").isNull()
     return checked.where(passes | (F.col("status") == intake.BAD_HEADER)).select(
         "file_id", "category_type", "header", passes.alias("passes")

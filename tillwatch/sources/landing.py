@@ -12,9 +12,9 @@ Handled files move on to ``<landing>/archive`` or ``<landing>/damaged``; none is
 """
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tillwatch.frames import literal_rows, union_all
 from tillwatch.functions.parsing import split_fields
 from tillwatch.functions.time import moment
-from tillwatch.schemas import Feed
 from tillwatch.sources import transfer
+from tillwatch.sources.connection import mount
 from tillwatch.sources.workbook import SHEET_ROWS, sheet_rows
 from tillwatch.storage.folder import Folder
 from tillwatch.storage.scratch import materialize, scratch_path
@@ -37,7 +37,7 @@ DEFAULT_BRANCH = "main"
 
 _HEADERS = "location string, header array<string>, header_line string, damaged boolean"
 _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", r"\A_": "%5F", r"\A\.": "%2E", r"\A\z": "%00"}
-_SCHEME = r"\A\w+:/+"
+_GLOB_CHARACTER = re.compile(r"[{}\[\]*?\\]")
 _STAMP = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)_(-?\d+)\z"
 
 
@@ -55,15 +55,46 @@ class Contents:
     sheets: DataFrame
 
 
+class Deliveries(Protocol):
+    """Where the loaders find their files: a landing folder, or the buckets of an object store."""
+
+    def files(self) -> DataFrame:
+        """The waiting files, as ``Area.files`` lists them."""
+
+    def put_away(self, files: DataFrame, area: Column) -> None:
+        """Move files to the ``ARCHIVE`` or ``DAMAGED`` area; where ``area`` is null they stay."""
+
+
+class Area:
+    """One folder or bucket of delivered files, reached through the session's own settings."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = Folder(spark, folder)
+        self._folder.make()
+        self.path = self._folder.path
+        self.mount = mount(spark, self.path)
+
+    def files(self) -> DataFrame:
+        """The files with their full ``path``, empty ones included. Executors list the branches."""
+        entries = literal_rows(self._spark, zip(self._folder.names()), "name string")
+        listing = transfer.list_files(entries, self.mount)
+        return _describe(listing.where(~F.col("path").rlike(r"(\A|/)[._]")), self.path)
+
+    def write(self, files: DataFrame) -> None:
+        """Store each row's ``file_bytes`` at its relative ``path``, unless that is taken."""
+        transfer.write_files(files.selectExpr("path", "file_bytes AS content"), self.mount)
+
+
 class Landing:
     """A landing folder on any file system that all executors share."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._root = Folder(spark, folder)
-        self._root.make(INCOMING)
-        self.path = self._root.path
-        self.incoming = f"{self.path}/{INCOMING}"
+        self.path = Folder(spark, folder).path
+        names = (INCOMING, ARCHIVE, DAMAGED)
+        self._areas = {name: Area(spark, f"{self.path}/{name}") for name in names}
+        self.incoming = self._areas[INCOMING].path
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Landing":
@@ -72,83 +103,76 @@ class Landing:
 
     def receive(self, files: DataFrame) -> "Landing":
         """Unpack a table of delivered files, such as a gateway's log, under stamped names."""
-        path = F.format_string("%s/%s@%s", _escape("branch"), _stamp(), _escape("file_name"))
-        transfer.write_files(
-            files.select(path.alias("path"), F.col("file_bytes").alias("content")),
-            self.incoming,
-            f"{self.path}/drafts",
-        )
+        path = F.format_string("%s/%s@%s", escaped("branch"), _stamp(), escaped("file_name"))
+        self._areas[INCOMING].write(files.withColumn("path", path))
         return self
 
     def files(self, area: str = INCOMING) -> DataFrame:
-        """The files of an area, empty ones included. Executors list the branches in parallel."""
-        names = [(name,) for name in self._root.names(area)]
-        entries = literal_rows(self.spark, names, "name string")
-        listing = transfer.list_files(entries, f"{self.path}/{area}")
-        return _describe(listing.where(~F.col("path").rlike(r"(\A|/)[._]")))
+        """The files of an area, as ``Area.files`` lists them."""
+        return self._areas[area].files()
 
     def inventory(self) -> DataFrame:
         """Every file that was ever delivered, with the ``area`` it lies in now."""
-        areas = (INCOMING, ARCHIVE, DAMAGED)
-        return union_all([self.files(area).withColumn("area", F.lit(area)) for area in areas])
+        return union_all([self.files(area).withColumn("area", F.lit(area)) for area in self._areas])
 
     def arrivals(self) -> DataFrame:
         """A stream with one row, as in ``files``, for each non-empty file at a new path."""
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         appeared = self.spark.readStream.format("binaryFile").schema(schema)
-        return _describe(
-            appeared.load(self.incoming, recursiveFileLookup=True, maxFileAge="36500d").select(
-                self._relative(F.col("path")).alias("path"),
-                F.col("length").alias("size"),
-                F.unix_micros("modificationTime").alias("modified_micros"),
-            )
+        relative = F.substr(_as_listed(F.col("path")), F.lit(len(self.incoming) + 2))
+        stream = appeared.load(self.incoming, recursiveFileLookup=True, maxFileAge="36500d")
+        listing = stream.select(
+            relative.alias("path"),
+            F.col("length").alias("size"),
+            F.unix_micros("modificationTime").alias("modified_micros"),
         )
-
-    def contents(self, feeds: Sequence[Feed]) -> Contents:
-        """What the waiting files of some feeds hold.
-
-        Text is scanned where it lies, in splits, so a large file is shared among tasks. Workbooks
-        cost more to decode, so they are decoded once, into scratch space.
-        """
-        text = self._scan("text", _name_pattern(feeds, "txt"), lineSep="\n")
-        books = self._scan("binaryFile", _name_pattern(feeds, "xlsx"))
-        headers = [literal_rows(self.spark, [], _HEADERS)]
-        lines = literal_rows(self.spark, [], "location string, line string")
-        sheets = literal_rows(self.spark, [], SHEET_ROWS)
-        if text is not None:
-            lines = text.select(_location(), _line(F.col("value")).alias("line"))
-            headers.append(_text_headers(text))
-        if books is not None:
-            sheets = materialize(sheet_rows(books.select(_location(), "content")), "sheet-rows")
-            headers.append(_sheet_headers(sheets))
-        path = self._relative(_unescape(F.col("location")))
-        return Contents(union_all(headers).withColumn("path", path), lines, sheets)
+        return _describe(listing, self.incoming)
 
     def put_away(self, files: DataFrame, area: Column) -> None:
         """Move files, as ``files`` lists them, to their ``area``; where it is null they stay."""
-        name = F.substring_index(_stamp_as_folder(), "/", -1)
-        moves = files.where(area.isNotNull()).select(
-            F.concat_ws("/", F.lit(INCOMING), "path").alias("source"),
-            F.concat_ws("/", area, _escape("branch"), _stamp(), name).alias("target"),
-        )
-        transfer.move_files(moves, self.path)
+        target = F.concat_ws("/", F.lit(self.path), area, filed_as())
+        moves = files.where(area.isNotNull()).select("path", target).toDF("source", "target")
+        transfer.move_files(moves, [folder.mount for folder in self._areas.values()])
+
+
+def read_contents(files: DataFrame) -> Contents:
+    """What the well-named files of a manifest hold. No other file is listed or opened.
+
+    Text is scanned where it lies, in splits, so a large file is shared among tasks. Workbooks
+    cost more to decode, so they are decoded once, into scratch space. Like any scan, this keeps
+    the paths of its files in memory, so the loaders hand over a long manifest in portions.
+    """
+    spark = files.sparkSession
+    wanted = files.where("category_type IS NOT NULL AND size > 0").select("path").collect()
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for (path,) in wanted]
+    headers = [literal_rows(spark, [], _HEADERS)]
+    lines = literal_rows(spark, [], "location string, line string")
+    sheets = literal_rows(spark, [], SHEET_ROWS)
+    if text_paths := [path for path in paths if path.endswith(".txt")]:
+        text = spark.read.text(text_paths, lineSep="\n")
+        lines = text.select(_location(), _line(F.col("value")).alias("line"))
+        headers.append(_text_headers(text))
+    if book_paths := [path for path in paths if path.endswith(".xlsx")]:
+        books = spark.read.load(book_paths, "binaryFile").select(_location(), "content")
+        sheets = materialize(sheet_rows(books), "sheet-rows")
+        headers.append(_sheet_headers(sheets))
+    path = _as_listed(_unescape(F.col("location")))
+    return Contents(union_all(headers).withColumn("path", path), lines, sheets)
+
+
+def filed_under(name: Column) -> Column:
+    """The relative path that gives a file's name a folder for its branch and one for its stamp."""
+    return F.concat_ws("/", escaped("branch"), _stamp(), name)
 
-    def _scan(self, file_format: str, names: str | None, **options: str) -> DataFrame | None:
-        if names is None:
-            return None
-        reader = self.spark.read.format(file_format).options(**options)
-        return reader.load(self.incoming, recursiveFileLookup=True, pathGlobFilter=names)
 
-    def _relative(self, location: Column) -> Column:
-        """A file's path below the incoming folder."""
-        folder = re.sub(_SCHEME, "", f"{self.incoming}/")
-        return F.substr(F.regexp_replace(location, _SCHEME, ""), F.lit(len(folder) + 1))
+def filed_as() -> Column:
+    """Where a listed file goes within the archive or the damaged area."""
+    return filed_under(F.substring_index(_stamp_as_folder(), "/", -1))
 
 
-def _name_pattern(feeds: Sequence[Feed], extension: str) -> str | None:
-    names = [feed.category for feed in feeds if feed.extension == extension]
-    prefixes = ",".join(f"{name},{name}_,*@{name},*@{name}_" for name in names)
-    return f"{{{prefixes}}}{'[0-9]' * 8}.{extension}" if prefixes else None
+def _as_listed(location: Column) -> Column:
+    """Scans may spell ``file:/`` with three slashes."""
+    return F.regexp_replace(location, r"\A(\w+):///", "$1:/")
 
 
 def _location() -> Column:
@@ -183,12 +207,12 @@ def _sheet_headers(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _escape(name: str) -> Column:
+def escaped(name: str) -> Column:
     """A value as one path segment that Hadoop can open and Spark does not take for hidden."""
-    escaped = F.col(name)
+    segment = F.col(name)
     for pattern, code in _ESCAPES.items():
-        escaped = F.regexp_replace(escaped, pattern, code)
-    return escaped
+        segment = F.regexp_replace(segment, pattern, code)
+    return segment
 
 
 def _unescape(text: Column) -> Column:
@@ -205,8 +229,9 @@ def _stamp_as_folder() -> Column:
     return F.regexp_replace("path", r"(/\d{8}T[\d.]+_-?\d+)@(?=[^/]+\z)", "$1/")
 
 
-def _describe(listing: DataFrame) -> DataFrame:
-    """Sender, name, arrival and id of each file, from its path and modification time."""
+def _describe(listing: DataFrame, root: str) -> DataFrame:
+    """Sender, name, arrival and id of each file, from its path below ``root`` and its time."""
+    full_path = F.concat(F.lit(f"{root}/"), "path")
     parts = F.split(_stamp_as_folder(), "/")
     folder = F.when(F.size(parts) > 2, F.try_element_at(parts, F.lit(-2)))
     stamp = F.when(folder.rlike(_STAMP), folder)
@@ -214,7 +239,7 @@ def _describe(listing: DataFrame) -> DataFrame:
     seconds = F.expr("modified_micros div 1000000")
     modified_at = moment(datetime(1970, 1, 1)) + seconds * F.expr("INTERVAL 1 SECOND")
     # Ordered by arrival, and told apart within a second by the path.
-    unstamped_id = F.shiftleft(seconds, 31) + F.pmod(F.xxhash64("path"), F.lit(2**31))
+    unstamped_id = F.shiftleft(seconds, 31) + F.pmod(F.xxhash64(full_path), F.lit(2**31))
     branch = F.when(F.size(parts) > 1, _unescape(parts[0])).otherwise(DEFAULT_BRANCH)
     stamped_id = F.regexp_extract(stamp, _STAMP, 7).try_cast("bigint")
     return listing.select(
@@ -223,6 +248,6 @@ def _describe(listing: DataFrame) -> DataFrame:
         _unescape(F.element_at(parts, -1)).alias("file_name"),
         F.coalesce(stamped_at, modified_at).alias("arrived_at"),
         "size",
-        "path",
+        full_path.alias("path"),
         stamped_at.isNotNull().alias("is_stamped"),
     )

@@ -1,11 +1,13 @@
-"""Listing, writing and moving whole files as Spark jobs. Each step can be retried safely."""
+"""Listing, writing, checking and moving whole files as Spark jobs. Each can be retried safely."""
 
+import hashlib
 import posixpath
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import chain, count
-from urllib.parse import urlsplit
+from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,9 +20,31 @@ from pyspark.sql.pandas.types import from_arrow_schema
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_micros": pa.int64()})
+_BYTES_PER_READ = 4 << 20
 
 
-def list_files(entries: DataFrame, root: str) -> DataFrame:
+@dataclass(frozen=True)
+class Mount:
+    """A ``folder`` as Spark names it, and the ``base`` that it has on a PyArrow file system."""
+
+    folder: str
+    kind: str
+    base: str
+    options: Mapping[str, Any] = field(default_factory=dict, repr=False)
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """Connect from this process; gives the file system and the folder's path on it."""
+        match self.kind:
+            case "local":
+                return fs.LocalFileSystem(), self.base
+            case "s3":
+                return fs.S3FileSystem(**self.options), self.base
+            case "hdfs":
+                return fs.HadoopFileSystem(**self.options), self.base
+        return fs.FileSystem.from_uri(self.base)
+
+
+def list_files(entries: DataFrame, root: Mount) -> DataFrame:
     """Every file at or below the ``name`` entries of ``root``, with its path relative to it.
 
     Unlike Spark's file sources this also shows empty files.
@@ -28,26 +52,30 @@ def list_files(entries: DataFrame, root: str) -> DataFrame:
     return entries.select("name").mapInArrow(partial(_list, root), from_arrow_schema(_LISTING))
 
 
-def write_files(files: DataFrame, root: str, drafts: str) -> None:
-    """Write each ``content`` below ``drafts``, then rename it to its ``path`` below ``root``."""
-    files.select("path", "content").mapInArrow(partial(_write, root, drafts), "path string").count()
+def write_files(files: DataFrame, root: Mount) -> None:
+    """Make each ``content`` appear whole at its ``path`` below ``root``, unless that is taken."""
+    files.select("path", "content").mapInArrow(partial(_write, root), "path string").count()
 
 
-def move_files(moves: DataFrame, root: str) -> None:
-    """Move each ``source`` to its ``target``, both below ``root``; a taken name gets a number."""
-    moves.select("source", "target").foreachPartition(partial(_move, root))
+def digest_files(files: DataFrame, root: Mount) -> DataFrame:
+    """Add the hexadecimal ``sha256`` of the bytes stored at each full ``path`` below ``root``."""
+    return files.mapInArrow(partial(_digest, root), f"{files.schema.toDDL()}, sha256 string")
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    # Hadoop's name for the S3 scheme differs from Arrow's.
-    return fs.FileSystem.from_uri(f"s3:{rest}" if urlsplit(location).scheme == "s3a" else location)
+def move_files(moves: DataFrame, roots: Sequence[Mount]) -> None:
+    """Move each ``source`` to its ``target``, both full paths below ``roots`` of one store.
+
+    A name that holds other bytes is never replaced; the file gets a number instead. An object
+    store moves by copying and then removing, so a target with the very same bytes is a move that
+    was stopped in between, and it is made again.
+    """
+    if any((root.kind, root.options) != (roots[0].kind, roots[0].options) for root in roots):
+        raise ValueError(f"these folders do not share one connection: {roots}")
+    moves.select("source", "target").foreachPartition(partial(_move, roots))
 
 
-def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = _open(root)
+def _list(root: Mount, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, base = root.open()
     for batch in batches:
         for entry in files.get_file_info([f"{base}/{name}" for name in batch["name"].to_pylist()]):
             found = [entry]
@@ -66,28 +94,56 @@ def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _rename(files: fs.FileSystem, source: str, target: str) -> None:
-    """Rename, unless an earlier attempt already did or the new name is taken."""
-    old, new = files.get_file_info([source, target])
-    if old.is_file and new.type == fs.FileType.NotFound:
+    if files.type_name != "s3":
         files.create_dir(posixpath.dirname(target))
-        files.move(source, target)
+    files.move(source, target)
 
 
-def _write(root: str, drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    (files, base), (_, draft_base) = _open(root), _open(drafts)
-    files.create_dir(draft_base)
+def _write(root: Mount, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, base = root.open()
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            draft = f"{draft_base}/{uuid4().hex}"
-            with files.open_output_stream(draft) as stream:
-                stream.write(content.as_buffer())
-            _rename(files, draft, f"{base}/{path}")
+            if not files.get_file_info(f"{base}/{path}").is_file:
+                draft = f"{base}/_draft-{uuid4().hex}"
+                with files.open_output_stream(draft) as stream:
+                    stream.write(content.as_buffer())
+                _rename(files, draft, f"{base}/{path}")
         yield batch.select(["path"])
 
 
-def _move(root: str, rows: Iterator) -> None:
-    files, base = _open(root)
-    for source, target in rows:
-        names = chain([f"{base}/{target}"], (f"{base}/{target}.{number}" for number in count(1)))
-        free = next(name for name in names if not files.get_file_info(name).is_file)
-        _rename(files, f"{base}/{source}", free)
+def _sha256(files: fs.FileSystem, path: str) -> str:
+    digest = hashlib.sha256()
+    with files.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(_BYTES_PER_READ):
+            digest.update(block)
+    return digest.hexdigest()
+
+
+def _digest(root: Mount, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, base = root.open()
+    for batch in batches:
+        paths = (base + path.removeprefix(root.folder) for path in batch["path"].to_pylist())
+        digests = pa.array([_sha256(files, path) for path in paths], pa.string())
+        yield batch.append_column("sha256", digests)
+
+
+def _can_take(files: fs.FileSystem, target: str, source: fs.FileInfo) -> bool:
+    held = files.get_file_info(target)
+    if not held.is_file:
+        return held.type == fs.FileType.NotFound
+    return held.size == source.size and _sha256(files, target) == _sha256(files, source.path)
+
+
+def _move(roots: Sequence[Mount], rows: Iterator) -> None:
+    opened = {f"{root.folder}/": root.open() for root in roots}
+
+    def locate(path: str) -> tuple[fs.FileSystem, str]:
+        files, base = opened[folder := next(filter(path.startswith, opened))]
+        return files, f"{base}/{path.removeprefix(folder)}"
+
+    for row in rows:
+        (files, source), (_, target) = map(locate, row)
+        # An earlier attempt may have moved it already.
+        if (found := files.get_file_info(source)).is_file:
+            names = chain([target], (f"{target}.{number}" for number in count(1)))
+            _rename(files, source, next(name for name in names if _can_take(files, name, found)))

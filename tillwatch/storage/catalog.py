@@ -1,7 +1,11 @@
 """The tables of the warehouse."""
 
+from dataclasses import replace
+from functools import partial
+
 from tillwatch.functions.parsing import SEPARATOR
 from tillwatch.schemas import AUDIT_DATES, FEEDS, INPUT_TABLES, OPERATION, TERMINAL
+from tillwatch.storage import layout
 from tillwatch.storage.warehouse import Table
 
 # Loads
@@ -11,18 +15,29 @@ FACTS = Table(
     f"{OPERATION}, branch string, file_date date, load_id bigint, trans_day date",
     kept_by="trans_day",
 )
-LOAD_REGISTRY = Table("load_registry", f"{INPUT_TABLES['load_registry']}, row_count bigint")
+# How many operations each load put on each day. Taking a load back adds negative entries.
+LOAD_DAYS = Table("load_days", "load_id bigint, trans_day date, operations bigint")
+LOAD_REGISTRY = Table(
+    "load_registry",
+    f"{INPUT_TABLES['load_registry']}, row_count bigint",
+    kept_by="delivery_month",
+    derive=layout.delivery_month,
+)
 TAKEN_BACK_LOADS = Table("taken_back_loads", f"{LOAD_REGISTRY.schema}, taken_back_at timestamp_ntz")
 REFUSED_FILES = Table(
     "refused_files",
     "file_id bigint, branch string, file_name string, reason string, "
     "missing_columns array<string>, extra_columns array<string>, repeated_columns array<string>, "
     "refused_at timestamp_ntz",
+    kept_by="named_day",
+    derive=layout.named_day,
 )
 REFUSED_ROWS = Table(
     "refused_rows",
     "file_id bigint, branch string, file_name string, category_type string, reason string, "
     "raw_row string, refused_at timestamp_ntz",
+    kept_by="named_day",
+    derive=layout.named_day,
 )
 VIOLATIONS = Table(
     "constraint_violations",
@@ -39,20 +54,34 @@ STAGING = {
     for feed in FEEDS
 }
 
-# Cards, accounts and clients
+# Cards, accounts and clients. All of their tables are kept in the same buckets of their keys.
+
+_MASTER_KEYS = {"cards": "card_num", "accounts": "account", "bank_clients": "client_id"}
 
 DIMENSIONS = {
-    name: Table(name, INPUT_TABLES[name]) for name in ("cards", "accounts", "bank_clients")
+    name: Table(name, INPUT_TABLES[name], kept_by="bucket", derive=partial(layout.key_bucket, key))
+    for name, key in _MASTER_KEYS.items()
 }
 DIMENSION_HISTORIES = {
     name: Table(
         f"{name}_history",
-        table.schema.removesuffix(AUDIT_DATES)
+        INPUT_TABLES[name].removesuffix(AUDIT_DATES)
         + "effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg boolean",
+        kept_by="part",
+        derive=partial(layout.history_part, key),
     )
-    for name, table in DIMENSIONS.items()
+    for name, key in _MASTER_KEYS.items()
 }
-MASTER_EVENTS = Table("master_events", f"{INPUT_TABLES['master_changes']}, {AUDIT_DATES}")
+MASTER_EVENTS = Table(
+    "master_events",
+    f"{INPUT_TABLES['master_changes']}, {AUDIT_DATES}",
+    kept_by="bucket",
+    derive=partial(layout.key_bucket, "entity_key"),
+)
+BLOCKED_CARDS = Table(
+    "blocked_cards",
+    "card_num string, blocked_from timestamp_ntz, blocked_to timestamp_ntz, reasons array<string>",
+)
 REFUSED_MASTER_ROWS = Table(
     "refused_master_rows", "table_name string, reason string, raw_row string"
 )
@@ -89,8 +118,14 @@ BLACKLIST_EVENTS = Table(
     "listed_on date, starts_on date, ends_on date, file_date date",
     kept_by="file_date",
 )
-# The passports whose entries changed after a report, until their findings have been corrected.
+
+# What changed after a report, until the findings have been corrected.
+
 CHANGED_PASSPORTS = Table("changed_passports", "passport_num string, since date")
+CHANGED_CARDS = Table("changed_cards", "card_num string, trans_day date", kept_by="trans_day")
+CHANGED_TERMINALS = Table(
+    "changed_terminals", "terminal string, trans_day date", kept_by="trans_day"
+)
 
 # The report
 
@@ -117,8 +152,48 @@ ENRICHED_OPERATIONS = Table(
     kept_by="trans_day",
 )
 
-# The tables besides the facts that gain a folder with every load or report.
-APPENDED = (LOAD_REGISTRY, REFUSED_FILES, REFUSED_ROWS, MASTER_EVENTS, REPORT_RUNS)
+# Copies of the facts and of their owners that lie in the same buckets.
+
+COLOCATED_OPERATIONS = Table(
+    "colocated_operations", f"{OPERATION}, salt int, trans_day date", kept_by="trans_day"
+)
+COLOCATED_OWNERS = Table(
+    "colocated_owners",
+    "card_num string, salt int, account string, client_id string, passport string, fio string, "
+    "phone string",
+)
+HOT_CARDS = Table("hot_cards", "card_num string")
+
+# Where the old rows of each table go. A cold event keeps the end that its successor gave it.
+
+COLD = {
+    table: replace(table, name=f"cold_{table.name}")
+    for table in (FACTS, FRAUD_MART, TERMINAL_HISTORY, BLACKLIST)
+}
+COLD[BLACKLIST_EVENTS] = Table(
+    "cold_blacklist_events",
+    f"{BLACKLIST_EVENTS.schema}, valid_from timestamp_ntz, valid_to timestamp_ntz",
+    kept_by="file_date",
+)
+
+# The tables of a masked copy, which is a warehouse of its own.
+
+MASKED = {
+    name: Table(name, INPUT_TABLES[name])
+    for name in ("card_transactions", *DIMENSIONS, "terminal_snapshots", "blacklist_snapshots")
+}
+
+# The tables besides the facts that gain a folder with every load, refresh or report.
+APPENDED = (
+    LOAD_REGISTRY,
+    LOAD_DAYS,
+    REFUSED_FILES,
+    REFUSED_ROWS,
+    MASTER_EVENTS,
+    *DIMENSION_HISTORIES.values(),
+    HOT_CARDS,
+    REPORT_RUNS,
+)
 
 # Text exports. Null is an empty field and empty text is "", so both survive a bulk load.
 

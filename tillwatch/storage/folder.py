@@ -6,18 +6,27 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration that the session's scans use: the context's, then its own."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class Folder:
     """A folder on any Hadoop file system. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._new_path(str(path))
-        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._files.makeQualified(location).toString()
+        self._files = location.getFileSystem(hadoop_settings(spark))
+        self.path: str = self._files.makeQualified(location).toString().removesuffix("/")
 
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def resolved(self) -> str:
+        """Where the folder, which must exist, really lies if its path is a mount or a link."""
+        return self._files.resolvePath(self._at("")).toString().removesuffix("/")
+
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder of that name is there."""
         return self._files.exists(self._at(name))

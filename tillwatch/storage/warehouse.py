@@ -1,27 +1,30 @@
 """Plain Parquet tables whose changes become visible together or not at all.
 
-Every write goes to a new folder, ``<table>/write=<id>/<day column>=<day>``. A job finishes by
+Every write goes to a new folder, ``<table>/write=<id>/<column>=<day or bucket>``. A job finishes by
 adding one small file to ``_commits`` that lists the current folders of each table, and readers
 open only those. So a job that stops half-way leaves no trace in the tables, a job may replace a
 table that it reads, and nothing is ever overwritten or deleted. Only the latest commit is read.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import date
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from tillwatch.frames import literal_rows, struct_of
 from tillwatch.storage.folder import Folder
 from tillwatch.storage.scratch import scratch_path
 
 Day = date | None
+Part = Day | int
+Save = Callable[[DataFrameWriter, str], None]
 
 _WRITE = "write=w"
 _WHOLE_TABLE = ""
@@ -30,13 +33,19 @@ _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table: its columns, and the date column it is kept by, if any."""
+    """A warehouse table: its columns, and the column that cuts it into parts, if any.
+
+    That is one of its date columns, or else a day or bucket number that ``derive`` computes for
+    each write and readers do not see. A ``location`` keeps its files outside the warehouse folder.
+    """
 
     name: str
     schema: str
     kept_by: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str | None] = field(default_factory=dict, hash=False)
+    derive: Callable[["State"], Column] | None = None
+    location: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -52,12 +61,14 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _day_key(day: Day) -> str:
-    return _NULL_DAY if day is None else day.isoformat()
+def _key_of(part: Part) -> str:
+    return _NULL_DAY if part is None else str(part)
 
 
-def _key_day(key: str) -> Day:
-    return None if key == _NULL_DAY else date.fromisoformat(key)
+def _part_of(key: str) -> Part:
+    if key == _NULL_DAY:
+        return None
+    return int(key) if key.isdigit() else date.fromisoformat(key)
 
 
 class State:
@@ -71,31 +82,48 @@ class State:
         self._writes: dict[str, dict[str, list[str]]] = content.get("tables", {})
 
     def has(self, table: Table) -> bool:
-        """Whether anything was written to the table."""
+        """Whether the table has any files."""
         return any(self._writes.get(table.name, {}).values())
 
+    def knows(self, table: Table) -> bool:
+        """Whether the table was written, even if without rows."""
+        return table.name in self._writes
+
+    def parts(self, table: Table) -> list[Part]:
+        """The days or buckets that a table holds."""
+        return [_part_of(key) for key in self._writes.get(table.name, {})]
+
     def days(self, table: Table) -> list[Day]:
         """The days that a table kept by day holds, in order, with the null day last."""
-        return [_key_day(key) for key in sorted(self._writes.get(table.name, {}))]
+        return sorted(self.parts(table), key=_key_of)
+
+    def folder_of(self, table: Table) -> str:
+        """The folder with all writes of a table, replaced ones included."""
+        return f"{table.location or self._root.path}/{table.name}"
 
-    def folders(self, table: Table, days: Iterable[Day] | None = None) -> list[str]:
-        """The folders with the table's current files, for all or some days."""
+    def folders(self, table: Table, parts: Iterable[Part] | None = None) -> list[str]:
+        """The folders with the table's current files, for all or some parts."""
         writes = self._writes.get(table.name, {})
-        keys = writes.keys() if days is None else {_day_key(day) for day in days}
-        return [
-            f"{self._root.path}/{table.name}/{folder}"
-            for key in sorted(keys)
-            for folder in writes.get(key, [])
-        ]
+        if parts is not None and _WHOLE_TABLE in writes:
+            raise ValueError(f"{table.name} is not stored in parts")
+        keys = writes.keys() if parts is None else set(map(_key_of, parts))
+        base = self.folder_of(table)
+        return [f"{base}/{folder}" for key in sorted(keys) for folder in writes.get(key, [])]
 
-    def read(self, table: Table, days: Iterable[Day] | None = None) -> DataFrame:
-        """A table's rows. With ``days``, other days' folders are not even listed."""
-        return self._load(table, self.folders(table, days))
+    def fingerprint(self, tables: Iterable[Table], parts: list[Part] | None = None) -> str:
+        """A short value that changes whenever all or some parts of the tables are written."""
+        folders = [folder for table in tables for folder in self.folders(table, parts)]
+        return sha256("\n".join(folders).encode()).hexdigest()[:12]
+
+    def read(self, table: Table, parts: Iterable[Part] | None = None) -> DataFrame:
+        """A table's rows. With ``parts``, the other parts' folders are not even listed."""
+        return self._load(table, self.folders(table, parts))
 
     def file_sizes(self, table: Table, day: Day) -> list[int]:
         """The bytes of each data file of one day."""
-        folders = self._writes.get(table.name, {}).get(_day_key(day), [])
-        return [size for name in folders for size in self._root.data_sizes(f"{table.name}/{name}")]
+        stored = Folder(self.spark, self.folder_of(table))
+        folders = self._writes.get(table.name, {}).get(_key_of(day), [])
+        return [size for name in folders for size in stored.data_sizes(name)]
 
     def to_json(self) -> str:
         """The content of the commit file."""
@@ -105,7 +133,7 @@ class State:
         if not folders:
             return literal_rows(self.spark, [], table.schema)
         reader = self.spark.read.format(table.file_format).schema(table.schema)
-        base = f"{self._root.path}/{table.name}"
+        base = self.folder_of(table)
         return reader.load(folders, basePath=base, **table.options).selectExpr(*table.columns)
 
 
@@ -121,61 +149,72 @@ class Change(State):
         committed = set(self.before.folders(table))
         return self._load(table, [name for name in self.folders(table) if name not in committed])
 
-    def append(self, table: Table, rows: DataFrame, days: Iterable[Day] = ()) -> list[Day]:
-        """Add rows and return the days they fell on. ``days`` are recorded even without rows."""
-        written = self._write(table, rows)
+    def read_last_write(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        """Only the rows that were written last to each of some parts."""
+        return self._load(table, [self.folders(table, [part])[-1] for part in parts])
+
+    def append(
+        self, table: Table, rows: DataFrame, parts: Iterable[Part] = (), presorted: bool = False
+    ) -> list[Part]:
+        """Add rows and return the parts they fell in. ``parts`` are recorded even without rows."""
+        written = self._write(table, rows, presorted, DataFrameWriter.save)
         current = self._writes.setdefault(table.name, {})
-        for day in days:
-            current.setdefault(_day_key(day), [])
+        for part in parts:
+            current.setdefault(_key_of(part), [])
         for key, folder in written.items():
             current.setdefault(key, []).append(folder)
-        return [_key_day(key) for key in written] if table.kept_by else []
+        return list(map(_part_of, written)) if table.kept_by else []
 
     def replace(
         self,
         table: Table,
         rows: DataFrame,
-        days: Iterable[Day] | None = None,
+        parts: Iterable[Part] | None = None,
         presorted: bool = False,
+        save: Save = DataFrameWriter.save,
     ) -> None:
-        """Replace the whole table, or just ``days``, including those that now have no rows.
+        """Replace the whole table, or just ``parts``, including those that now have no rows.
 
         With ``presorted`` the rows are written in the partitions and the order they come in.
         """
-        written = self._write(table, rows, presorted)
+        written = self._write(table, rows, presorted, save)
         kept = {}
-        if days is not None:
-            replaced = {_day_key(day) for day in days}
+        if parts is not None:
+            replaced = set(map(_key_of, parts))
             if stray := written.keys() - replaced:
-                raise ValueError(f"{table.name}: rows outside the replaced days: {sorted(stray)}")
+                raise ValueError(f"{table.name}: rows outside the replaced parts: {sorted(stray)}")
             current = self._writes.get(table.name, {})
             kept = {key: folders for key, folders in current.items() if key not in replaced}
         self._writes[table.name] = kept | {key: [folder] for key, folder in written.items()}
 
-    def clear(self, table: Table) -> None:
-        """Make a table empty."""
-        self._writes.pop(table.name, None)
+    def clear(self, table: Table, parts: Iterable[Part] | None = None) -> None:
+        """Make a table, or some of its parts, empty. The files stay for the retention policy."""
+        if parts is None:
+            self._writes.pop(table.name, None)
+            return
+        for part in parts:
+            self._writes.get(table.name, {}).pop(_key_of(part), None)
 
-    def _write(self, table: Table, rows: DataFrame, presorted: bool = False) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, presorted: bool, save: Save) -> dict[str, str]:
         write = f"{_WRITE}{uuid4().hex[:16]}"
         rows = rows.selectExpr(
             *[f"CAST({c.name} AS {c.dataType.simpleString()})" for c in struct_of(table.schema)]
         )
+        if table.derive:
+            rows = rows.withColumn(table.kept_by, table.derive(self))
         if table.kept_by and not presorted:
-            # Gives a small day one file and spreads a large day over many tasks.
+            # Gives a small part one file and spreads a large part over many tasks.
             rows = rows.hint("rebalance", table.kept_by)
-        rows.write.save(
-            f"{self._root.path}/{table.name}/{write}",
-            format=table.file_format,
-            partitionBy=table.kept_by,
-            **table.options,
-        )
+        writer = rows.write.format(table.file_format).options(**table.options)
+        path = f"{self.folder_of(table)}/{write}"
         if not table.kept_by:
+            save(writer, path)
             return {_WHOLE_TABLE: write}
+        save(writer.partitionBy(table.kept_by), path)
         prefix = f"{table.kept_by}="
         return {
             name.removeprefix(prefix): f"{write}/{name}"
-            for name in self._root.names(f"{table.name}/{write}")
+            for name in Folder(self.spark, path).names()
             if name.startswith(prefix)
         }
 
@@ -202,9 +241,9 @@ class Warehouse:
         """The tables as last committed."""
         return State(self.spark, self._root, *self._last_commit())
 
-    def read(self, table: Table, days: Iterable[Day] | None = None) -> DataFrame:
+    def read(self, table: Table, parts: Iterable[Part] | None = None) -> DataFrame:
         """A table as last committed."""
-        return self.state().read(table, days)
+        return self.state().read(table, parts)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one whole table in a commit of its own, and return it as written."""
@@ -228,28 +267,29 @@ class Warehouse:
             raise overtaken from taken
 
     def compact(self, table: Table, min_folders: int = 8) -> None:
-        """Rewrite a table, or each day of it, that appends have spread over many folders."""
+        """Rewrite a table, or each part of it, that appends have spread over many folders."""
         with self.change() as change:
             if table.kept_by:
-                spread = {day: len(change.folders(table, [day])) for day in change.days(table)}
-                days = [day for day, folders in spread.items() if folders >= min_folders]
-                change.replace(table, change.read(table, days), days)
+                spread = {part: len(change.folders(table, [part])) for part in change.parts(table)}
+                if parts := [part for part, folders in spread.items() if folders >= min_folders]:
+                    change.replace(table, change.read(table, parts), parts)
             elif len(change.folders(table)) >= min_folders:
                 change.replace(table, change.read(table).hint("rebalance"))
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, location: str | None = None) -> list[str]:
         """Folders of replaced or abandoned writes, to hand to the storage's retention policy.
 
-        Ask while no job is writing: the folders of a running job are not in use yet either.
+        They are sought in the warehouse folder, or in the ``location`` of some of its tables. Ask
+        while no job is writing: the folders of a running job are not in use yet either.
         """
         tables = self._last_commit()[1].get("tables", {})
-        unused = []
-        for table in (name for name in self._root.names() if not name.startswith("_")):
+        root, unused = Folder(self.spark, location or self.path), []
+        for table in (name for name in root.names() if not name.startswith("_")):
             current = {folder for folders in tables.get(table, {}).values() for folder in folders}
-            for write in (name for name in self._root.names(table) if name.startswith(_WRITE)):
-                parts = [f"{write}/{n}" for n in self._root.names(f"{table}/{write}") if "=" in n]
+            for write in (name for name in root.names(table) if name.startswith(_WRITE)):
+                parts = [f"{write}/{n}" for n in root.names(f"{table}/{write}") if "=" in n]
                 unused += [f"{table}/{part}" for part in parts or [write] if part not in current]
-        return [f"{self.path}/{folder}" for folder in unused]
+        return [f"{root.path}/{folder}" for folder in unused]
 
     def _last_version(self) -> int:
         names = [name for name in self._commits.names() if name.endswith(".json")]

@@ -19,9 +19,9 @@ from tillwatch.operators.sequence_rules import (
     CardSequences,
 )
 from tillwatch.operators.terminals import TerminalLookup
-from tillwatch.plans.loading import append_facts
+from tillwatch.plans.ledger import append_facts
 from tillwatch.plans.reporting import store_findings
-from tillwatch.storage import catalog
+from tillwatch.storage import catalog, cold
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.warehouse import Change, Table
 from tillwatch.streaming.runner import StreamJob
@@ -152,8 +152,8 @@ def live_mart(
 
     def step(change: Change, operations: DataFrame) -> None:
         touched = [day for day in append_facts(change, operations) if day]
-        days = [day for day in days_around(touched, after=reach) if day in complete_days]
-        if days:
+        reached = [day for day in days_around(touched, after=reach) if day in complete_days]
+        if days := cold.rebuildable(change, reached, reach):
             facts = change.read(catalog.FACTS, days_around(days, before=reach))
             store_findings(change, rules.findings(facts), days, run_time or datetime.now())
 

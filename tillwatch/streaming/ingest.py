@@ -12,9 +12,9 @@ from tillwatch.functions.time import day_of, moment
 from tillwatch.operators.blacklist import read_entries
 from tillwatch.operators.intake import as_delivered
 from tillwatch.operators.joins import join_nulls_equal
+from tillwatch.plans.late_data import note_moved_terminals
 from tillwatch.plans.loading import load_feeds
 from tillwatch.plans.merging import merge_blacklist, merge_terminals
-from tillwatch.plans.reporting import note_changed_days
 from tillwatch.schemas import BLACKLIST_FEED, FEEDS, OPERATION, OPERATION_COLUMNS, Feed
 from tillwatch.session import in_parallel
 from tillwatch.sources.landing import Landing
@@ -58,8 +58,7 @@ def terminal_merge() -> StreamJob:
     """Fold rows of terminal snapshots, in any order and in pieces, into both terminal tables."""
 
     def step(change: Change, rows: DataFrame) -> None:
-        merge = merge_terminals(change, rows)
-        note_changed_days(change, merge.affected(change.days(catalog.FACTS)))
+        note_moved_terminals(change, merge_terminals(change, rows))
 
     return StreamJob("terminal_merge", step)
 
