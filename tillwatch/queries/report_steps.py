@@ -20,11 +20,16 @@ from tillwatch.operators.document_rules import (
 from tillwatch.operators.owners import card_owners
 from tillwatch.operators.sequence_rules import GUESSING_LIMIT, CardSequences
 from tillwatch.operators.terminals import TerminalLookup
+from tillwatch.plans.colocation import colocate, operations_with_owners
+from tillwatch.plans.dimensions import load_dimensions
+from tillwatch.plans.migration import import_facts
 from tillwatch.plans.reporting import on_days
 from tillwatch.queries.defaults import LAST_STORED_DAY, RUN_TIME
 from tillwatch.queries.fraud import all_findings, rules_for_stored_days, sequences_and_terminals
 from tillwatch.sources.tables import Tables
+from tillwatch.storage.catalog import DIMENSIONS
 from tillwatch.storage.scratch import materialize
+from tillwatch.storage.warehouse import Warehouse
 
 _OPERATION = ("trans_id", "trans_date", "card_num")
 
@@ -74,12 +79,17 @@ def full_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Tables(spark, sf_dir)["bank_clients"].select("client_id", spelled_name().alias("fio"))
 
 
-def owner_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each operation with each account and client that its card leads to."""
-    tables = Tables(spark, sf_dir)
-    owners = card_owners(tables.master).select("card_num", "account", "client_id").distinct()
-    joined = tables["card_transactions"].join(materialize(owners, "owners"), "card_num")
-    return joined.select(*_OPERATION, "account", "client_id")
+def owner_join(spark: SparkSession, sf_dir: str, buckets: int | None = None) -> DataFrame:
+    """Each operation with each account and client that its card leads to.
+
+    Facts and owners are first stored in the same ``buckets``, by default one per core.
+    """
+    tables, warehouse = Tables(spark, sf_dir), Warehouse.temporary(spark)
+    load_dimensions(warehouse, {name: tables[name] for name in DIMENSIONS}, width=None)
+    import_facts(warehouse, tables["card_transactions"])
+    colocate(warehouse, buckets or spark.sparkContext.defaultParallelism)
+    owner = ("account", "client_id")
+    return operations_with_owners(warehouse.state(), owner).select(*_OPERATION, *owner)
 
 
 def expiry_predicate(spark: SparkSession, sf_dir: str) -> DataFrame:
