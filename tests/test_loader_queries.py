@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from hashlib import sha256
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -256,6 +257,32 @@ def test_registry_keeps_earlier_loads_and_adds_one_row_per_file(spark, folders):
     assert len({row[0] for row in rows}) == len(added) + 1
 
 
+def object_after_intake(file, content):
+    bucket, extension, name = "terminals", ".xlsx", file.file_name
+    if name.startswith("transactions"):
+        bucket, extension = "transaction", ".txt"
+    elif name.startswith("passport_blacklist"):
+        bucket = "passport-blacklist"
+    if name.endswith(extension) and file.status in REFUSED:
+        bucket = "damaged"
+    elif name.endswith(extension):
+        bucket, name = f"{bucket}-archive", f"{name}.archive"
+    rows = registry_row(file)[4] if file.status == "accepted" else None
+    return file.file_id, bucket, name, sha256(content).hexdigest(), rows
+
+
+@pytest.mark.parametrize("files", ["sample", "awkward", "no"])
+def test_every_object_ends_unchanged_in_its_bucket(
+    side_by_side, request, spark, folders, empty_folder, files
+):
+    folders, query = folders | {"no": empty_folder}, available_queries()["bucket_intake"]
+    actual = side_by_side(request.node, lambda files: bag(query(spark, folders[files])))
+    delivered = pq.read_table(f"{folders[files]}/landing_files.parquet").to_pylist()
+    contents = {file["file_id"]: file["file_bytes"] for file in delivered}
+    decoded = plain_loader.read_files(folders[files])
+    assert actual == Counter(object_after_intake(file, contents[file.file_id]) for file in decoded)
+
+
 def test_morning_after_morning_equals_a_full_run_on_each_morning(spark, data_folder, tmp_path):
     folder = data_folder / "sf0.001"
     delivered = pq.read_table(folder / "landing_files.parquet")

@@ -30,9 +30,12 @@ from tillwatch.schemas import (
     Feed,
 )
 from tillwatch.session import in_parallel
+from tillwatch.sources.buckets import Buckets
+from tillwatch.sources.connection import ObjectStore
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.tables import Tables
 from tillwatch.storage import catalog
+from tillwatch.storage.scratch import materialize, scratch_path
 from tillwatch.storage.warehouse import Warehouse
 
 LOADED_FACT_COLUMNS = (*OPERATION_COLUMNS, "branch", "file_date")
@@ -128,6 +131,33 @@ def incremental_daily_run(
     return union_all([final, *withdrawn]).drop("id")
 
 
+def bucket_intake(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """What an object store's buckets hold after the three loaders have worked through them.
+
+    Folders stand in for the buckets. Each object comes with the digest of its stored bytes and,
+    if it is the delivery that was loaded, with its rows in the registry.
+    """
+    tables = Tables(spark, sf_dir)
+    buckets = Buckets(spark, ObjectStore(scratch_path(spark, "object-store")))
+    steps = (lambda: start_warehouse(tables), lambda: buckets.receive(tables["landing_files"]))
+    warehouse, _ = in_parallel(spark, *steps)
+    loading.load_feeds(warehouse, buckets, run_time)
+
+    objects, names = materialize(buckets.inventory(), "objects"), buckets.names
+    loads = warehouse.read(catalog.LOAD_REGISTRY).where(F.col("row_count").isNotNull())
+    archived_as = F.concat("file_name", F.lit(names.archived_object_suffix))
+    row_counts = (
+        objects.where(F.col("bucket").endswith(names.archive_bucket_suffix))
+        .groupBy("branch", "file_name")
+        .agg(F.min_by("file_id", F.struct("arrived_at", "file_id")).alias("file_id"))
+        .join(loads.withColumn("file_name", archived_as), ["branch", "file_name"])
+        .select("file_id", "row_count")
+    )
+    return objects.join(row_counts, "file_id", "left").selectExpr(
+        "file_id", "bucket", "file_name AS object_name", "sha256", "row_count"
+    )
+
+
 def resume_loads(
     spark: SparkSession, sf_dir: str, stop_on: date = DRILL_STOPS_ON, run_time: datetime = RUN_TIME
 ) -> DataFrame:
