@@ -7,3 +7,5 @@ LAST_STORED_DAY = date(2024, 2, 25)
 TRAINING_ENDS = date(2024, 2, 12)
 FORECAST_STARTS = date(2024, 2, 19)
 DRILL_STOPS_ON = date(2024, 3, 1)
+BLOCKING_TIME = datetime(2024, 2, 26, 7)
+RETENTION_CUTOFF = date(2024, 2, 1)

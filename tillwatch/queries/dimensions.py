@@ -1,12 +1,19 @@
-"""Cards, accounts and clients: loading them, their history, and who held which card."""
+"""Cards, accounts and clients: loading them, their history, who held which card, and blocks."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.time import date_literal, day_of
 from tillwatch.operators import master_data
+from tillwatch.operators.blacklist import build_intervals
+from tillwatch.operators.blocking import block_periods
 from tillwatch.operators.master_data import ACCOUNT, CARD
 from tillwatch.plans import dimensions
+from tillwatch.queries.defaults import BLOCKING_TIME
 from tillwatch.sources.tables import Tables
-from tillwatch.storage.catalog import DIMENSION_HISTORIES, DIMENSIONS
+from tillwatch.storage.catalog import BLOCKED_CARDS, DIMENSION_HISTORIES, DIMENSIONS
 from tillwatch.storage.scratch import materialize
 from tillwatch.storage.warehouse import State, Warehouse
 
@@ -30,9 +37,14 @@ def dimension_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _after_changes(tables: Tables, history: bool, current: bool) -> State:
+    """The tables after the backlog of changes, and then the latest day's, were applied."""
     warehouse = Warehouse.temporary(tables.spark)
     dimensions.load_dimensions(warehouse, {name: tables[name] for name in DIMENSIONS}, width=None)
-    dimensions.apply_master_changes(warehouse, tables["master_changes"], history, current)
+    changes = tables["master_changes"]
+    last_day = date_literal(changes.agg(day_of(F.max("changed_at"))).first()[0])
+    is_latest = day_of("changed_at").eqNullSafe(last_day)
+    for delivery in (~is_latest, is_latest):
+        dimensions.apply_master_changes(warehouse, changes.where(delivery), history, current)
     return warehouse.state()
 
 
@@ -51,3 +63,16 @@ def dimension_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def card_owner_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which client held each card during which unbroken period."""
     return master_data.owner_timeline(*card_and_account_versions(Tables(spark, sf_dir)))
+
+
+def card_block_periods(
+    spark: SparkSession, sf_dir: str, run_time: datetime = BLOCKING_TIME
+) -> DataFrame:
+    """When each card had to be refused for its contract or passport, and which still must be."""
+    tables = Tables(spark, sf_dir)
+    stored = {name: tables[name] for name in DIMENSIONS}
+    events = dimensions.master_events(stored, tables["master_changes"])
+    versions = master_data.build_versions(events)
+    blacklist = build_intervals(tables["blacklist_snapshots"])
+    periods = block_periods(materialize(versions, "master-versions"), blacklist, run_time)
+    return Warehouse.temporary(spark).store(BLOCKED_CARDS, periods)

@@ -1,5 +1,7 @@
 """The queries on cards, accounts and clients stated in DuckDB SQL, as an independent check."""
 
+from tillwatch.queries.history_sql import BLACKLIST
+
 _ATTRIBUTES = """account, valid_to, client, last_name, first_name, patronymic, date_of_birth,
     passport_num, passport_valid_to, phone"""
 
@@ -71,6 +73,40 @@ SELECT card_num, client_id, min(since) AS held_from,
     nullif(max(until), TIMESTAMP 'infinity') AS held_to
 FROM periods GROUP BY card_num, client_id, period"""
 
+CARD_BLOCK_PERIODS = f"""
+WITH RECURSIVE {BLACKLIST}, {MASTER_VERSIONS},
+live AS MATERIALIZED (FROM versions WHERE NOT deleted_flg),
+contracts AS (
+    SELECT c.entity_key AS card_num, a.valid_to, a.client,
+        greatest(c.effective_from, a.effective_from) AS since,
+        least(c.effective_to, a.effective_to, TIMESTAMP 'infinity') AS until
+    FROM live c JOIN live a ON a.entity_key = c.account
+    WHERE c.entity = 'card' AND a.entity = 'account'),
+holders AS (
+    SELECT card_num, k.passport_valid_to, replace(k.passport_num, ' ', '') AS passport_num,
+        greatest(since, k.effective_from) AS since, least(until, k.effective_to) AS until
+    FROM contracts c JOIN live k ON k.entity_key = c.client AND k.entity = 'client'),
+causes(card_num, reason, since, until) AS (
+    SELECT card_num, 'contract', greatest(since, valid_to::TIMESTAMP), until
+    FROM contracts WHERE valid_to IS NOT NULL
+    UNION
+    SELECT card_num, 'expired_passport', greatest(since, passport_valid_to::TIMESTAMP), until
+    FROM holders WHERE passport_valid_to IS NOT NULL
+    UNION
+    SELECT card_num, 'blacklist', greatest(since, effective_from), least(until, effective_to)
+    FROM holders JOIN blacklist USING (passport_num)),
+begun AS MATERIALIZED (
+    FROM causes WHERE since < until AND since <= TIMESTAMP '2024-02-26 07:00:00'),
+openings AS (
+    SELECT DISTINCT card_num, since AS blocked_from FROM begun b
+    WHERE NOT EXISTS (
+        FROM begun e WHERE e.card_num = b.card_num AND e.since < b.since AND e.until >= b.since))
+SELECT b.card_num, blocked_from,
+    if(max(until) <= TIMESTAMP '2024-02-26 07:00:00', max(until), NULL) AS blocked_to,
+    list_sort(list(DISTINCT reason)) AS reasons
+FROM begun b ASOF JOIN openings o ON b.card_num = o.card_num AND since >= blocked_from
+GROUP BY ALL"""
+
 DIMENSION_PROFILE = """
 WITH source_rows AS (
     SELECT 'cards' AS table_name, card_num AS key, 'accounts' AS parent_table, account AS parent,
