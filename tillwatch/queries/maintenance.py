@@ -2,20 +2,27 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.frames import distinct_days, literal_rows, union_all
 from tillwatch.functions.operations import TOTAL_TYPE, total_amount
 from tillwatch.functions.time import date_literal, day_of
+from tillwatch.operators.blacklist import read_entries
 from tillwatch.operators.joins import join_nulls_equal
 from tillwatch.operators.report import compare_reports
-from tillwatch.plans import migration, repairs, reporting
+from tillwatch.plans import ledger, merging, migration, repairs, reporting, retention
 from tillwatch.plans.compaction import TARGET_FILE_BYTES, compact_days
-from tillwatch.queries.defaults import RUN_TIME
+from tillwatch.queries.defaults import RETENTION_CUTOFF, RUN_TIME
+from tillwatch.queries.fraud import build_mart
+from tillwatch.session import in_parallel, rows_per_task
 from tillwatch.sources.tables import Tables
+from tillwatch.storage import catalog
 from tillwatch.storage.catalog import FACTS, FRAUD_MART
+from tillwatch.storage.scratch import scratch_path
 from tillwatch.storage.warehouse import State, Warehouse
 
 
@@ -65,6 +72,15 @@ def load_rollback(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIM
     )
 
 
+def _apart_by(rows: DataFrame, number: Column, numbers: int) -> DataFrame:
+    """Partitions that each hold rows of one ``number`` only, as many for it as its size needs."""
+    sizes, limit = dict(rows.groupBy(number).count().collect()), rows_per_task(rows.sparkSession)
+    tasks = [ceil(sizes.get(value, 1) / limit) for value in range(numbers)]
+    firsts = list(accumulate(tasks, initial=0))
+    task = F.get(F.lit(firsts), number) + F.pmod(F.hash(*rows.columns), F.get(F.lit(tasks), number))
+    return rows.repartitionById(firsts[-1], task)
+
+
 def fact_compaction(
     spark: SparkSession, sf_dir: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
@@ -75,14 +91,9 @@ def fact_compaction(
     # Load dates are numbered from 1; unregistered loads share the number 0.
     number = F.zeroifnull(F.array_position(calendar, day_of("process_dt"))).cast("int")
     loaded_at = tables["load_registry"].select("load_id", "process_dt")
-    as_loaded = (
-        tables["card_transactions"]
-        .join(loaded_at, "load_id", "left")
-        .withColumns({"trans_day": day_of("trans_date"), "branch": F.lit(None)})
-        .withColumn("file_date", date_literal(None))
-    )
+    facts = tables["card_transactions"].join(loaded_at, "load_id", "left")
     with warehouse.change() as before:
-        before.replace(FACTS, as_loaded.repartitionById(len(dates) + 1, number), presorted=True)
+        ledger.append_facts(before, _apart_by(facts, number, len(dates) + 1), presorted=True)
 
     compact_days(warehouse, FACTS, target_bytes)
 
@@ -103,3 +114,49 @@ def fact_compaction(
         )
     )
     return join_nulls_equal(totals, literal_rows(spark, files, columns), ["trans_day"], "inner")
+
+
+def warehouse_retention(
+    spark: SparkSession, sf_dir: str, cutoff: date = RETENTION_CUTOFF
+) -> DataFrame:
+    """Each table's kept and cold rows and money per day, after old rows went to cold storage."""
+    tables = Tables(spark, sf_dir)
+    warehouse = build_mart(tables)
+    with warehouse.change() as change:
+        in_parallel(
+            spark,
+            lambda: ledger.append_facts(change, tables["card_transactions"]),
+            lambda: merging.merge_terminals(change, tables["terminal_snapshots"]),
+            lambda: merging.merge_blacklist(change, read_entries(tables["blacklist_snapshots"])),
+        )
+
+    retention.move_to_cold_storage(warehouse, scratch_path(spark, "cold-storage"), cutoff)
+
+    state, is_cold = warehouse.state(), F.col("is_cold")
+    measured = {
+        "card_transactions": (FACTS, "trans_date"),
+        "fraud_report": (FRAUD_MART, "event_dt"),
+        "terminal_history": (catalog.TERMINAL_HISTORY, "valid_from"),
+        "blacklist_intervals": (catalog.BLACKLIST, "effective_from"),
+        "blacklist_audit_log": (catalog.BLACKLIST_EVENTS, "file_date"),
+    }
+    parts = [
+        rows.select(
+            F.lit(name).alias("table_name"),
+            day_of(time).alias("day"),
+            F.lit(moved).alias("is_cold"),
+            *{"amt"}.intersection(rows.columns),
+        )
+        for name, (table, time) in measured.items()
+        for moved, rows in ((False, state.read(table)), (True, retention.read_cold(state, table)))
+    ]
+    return (
+        union_all(parts)
+        .groupBy("table_name", "day")
+        .agg(
+            F.count_if(~is_cold).alias("kept_rows"),
+            F.count_if(is_cold).alias("cold_rows"),
+            total_amount(F.when(~is_cold, F.col("amt"))).alias("kept_amt"),
+            total_amount(F.when(is_cold, F.col("amt"))).alias("cold_amt"),
+        )
+    )

@@ -1,6 +1,7 @@
-"""The outcome of taking back repeated loads, stated in DuckDB SQL as an independent check."""
+"""The outcomes of the maintenance jobs, stated in DuckDB SQL as an independent check."""
 
-from tillwatch.queries.fraud_sql import LOOKUPS, report_over
+from tillwatch.queries.fraud_sql import LOOKUPS, REPORT, report_over
+from tillwatch.queries.history_sql import BLACKLIST_AUDIT_LOG, TERMINAL_HISTORY
 
 _FINDINGS = "SELECT report_period, passport, event_dt, event_type FROM findings"
 
@@ -26,3 +27,25 @@ SELECT *, (SELECT count(*) FROM later WHERE report_period = trans_day) AS findin
     (SELECT count(*) FROM (FROM earlier EXCEPT FROM later) WHERE report_period = trans_day)
         AS findings_withdrawn
 FROM totals"""
+
+KEPT_AND_COLD_ROWS = f"""
+WITH {REPORT},
+placed(table_name, day, is_cold, amt) AS (
+    SELECT 'card_transactions', trans_date::DATE, trans_date < DATE '2024-02-01', amt
+    FROM card_transactions
+    UNION ALL
+    SELECT 'fraud_report', event_dt::DATE, event_dt < DATE '2024-02-01', NULL FROM findings
+    UNION ALL
+    SELECT 'terminal_history', valid_from::DATE, valid_to <= DATE '2024-02-01', NULL
+    FROM ({TERMINAL_HISTORY})
+    UNION ALL
+    SELECT 'blacklist_intervals', effective_from::DATE, effective_to <= DATE '2024-02-01', NULL
+    FROM blacklist
+    UNION ALL
+    SELECT 'blacklist_audit_log', valid_from::DATE, valid_to <= DATE '2024-02-01', NULL
+    FROM ({BLACKLIST_AUDIT_LOG}))
+SELECT table_name, day, count(*) FILTER (is_cold IS NOT TRUE) AS kept_rows,
+    count(*) FILTER (is_cold) AS cold_rows,
+    coalesce(sum(amt) FILTER (is_cold IS NOT TRUE), 0)::DECIMAL(28,2) AS kept_amt,
+    coalesce(sum(amt) FILTER (is_cold), 0)::DECIMAL(28,2) AS cold_amt
+FROM placed GROUP BY ALL"""
