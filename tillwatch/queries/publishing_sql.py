@@ -16,3 +16,39 @@ SELECT report_period,
         AS line_no,
     event_dt, passport, fio, phone, event_type
 FROM findings"""
+
+
+def _token(text: str) -> str:
+    """HMAC-SHA-256 by its definition, under the demonstration secret."""
+    key = b"demo-secret".ljust(64, b"\0")
+    inner, outer = (bytes(byte ^ padding for byte in key).hex() for padding in (0x36, 0x5C))
+    digest = f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || encode({text}))))"
+    return f"if({text} = '', '', {digest})"
+
+
+_DATES = "create_dt::VARCHAR, update_dt::VARCHAR"
+_SHEET_ROW = "row_id::VARCHAR, load_id::VARCHAR, file_date::VARCHAR"
+
+MASKED_ROWS = f"""
+SELECT 'card_transactions' AS table_name,
+    [trans_id, strftime(trans_date, '%Y-%m-%d %H:%M:%S'), {_token("card_num")}, oper_type,
+     amt::VARCHAR, oper_result, terminal, load_id::VARCHAR] AS cells
+FROM card_transactions
+UNION ALL
+SELECT 'cards', [{_token("card_num")}, {_token("account")}, {_DATES}] FROM cards
+UNION ALL
+SELECT 'accounts', [{_token("account")}, valid_to::VARCHAR, {_token("client")}, {_DATES}]
+FROM accounts
+UNION ALL
+SELECT 'bank_clients',
+    [{_token("client_id")}, {_token("last_name")}, {_token("first_name")}, {_token("patronymic")},
+     NULL, {_token("replace(passport_num, ' ', '')")}, passport_valid_to::VARCHAR,
+     {_token("phone")}, {_DATES}]
+FROM bank_clients
+UNION ALL
+SELECT 'terminal_snapshots',
+    [{_SHEET_ROW}, terminal_id, terminal_type, terminal_city, terminal_address]
+FROM terminal_snapshots
+UNION ALL
+SELECT 'blacklist_snapshots', [{_SHEET_ROW}, entry_date, {_token("replace(passport, ' ', '')")}]
+FROM blacklist_snapshots"""
