@@ -12,7 +12,13 @@ from tests.support.files import (
 )
 from tests.support.frames import at, day, values, write_tables
 from tillwatch.cli import main
-from tillwatch.storage.catalog import DIMENSION_HISTORIES, DIMENSIONS, FACTS, FRAUD_MART
+from tillwatch.storage.catalog import (
+    BLOCKED_CARDS,
+    DIMENSION_HISTORIES,
+    DIMENSIONS,
+    FACTS,
+    FRAUD_MART,
+)
 
 
 @pytest.fixture
@@ -52,10 +58,12 @@ def test_a_day_from_files_to_export(tables, warehouse, landing, capsys):
 def test_taking_over_and_maintaining_a_warehouse(tables, warehouse, capsys):
     for command in ("take-over", "sync-master", "append-staged --strict"):
         main([*command.split(), "--tables", tables, "--warehouse", warehouse.path])
-    for command in ("compact", "unused"):
-        main([command, "--warehouse", warehouse.path])
+    retain = f"retain --cold {warehouse.path}-cold --cutoff 2024-03-01"
+    for command in ("block-cards", "colocate --buckets 2", retain, "compact", "unused"):
+        main([*command.split(), "--warehouse", warehouse.path])
     assert values(warehouse.read(DIMENSIONS["accounts"]), "valid_to") == [day("12-31")]
     assert warehouse.read(DIMENSION_HISTORIES["accounts"]).count() == 2
+    assert values(warehouse.read(BLOCKED_CARDS), "blocked_to") == [at("03-02")]
     assert warehouse.state().days(FACTS) == [day("03-02")]
     assert f"{warehouse.path}/accounts/" in capsys.readouterr().out
 

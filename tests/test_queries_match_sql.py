@@ -44,6 +44,9 @@ SQL = {
     "dimension_history": dimensions_sql.DIMENSION_HISTORY,
     "dimension_refresh": dimensions_sql.CURRENT_DIMENSIONS,
     "card_owner_timeline": dimensions_sql.CARD_OWNER_TIMELINE,
+    "card_block_periods": dimensions_sql.CARD_BLOCK_PERIODS,
+    "warehouse_retention": maintenance_sql.KEPT_AND_COLD_ROWS,
+    "masked_warehouse_copy": publishing_sql.MASKED_ROWS,
     "fraud_report": fraud_sql.FRAUD_REPORT,
     "report_catch_up": fraud_sql.PENDING_FINDINGS,
     "late_day_backfill": fraud_sql.BACKFILLED_FINDINGS,

@@ -11,18 +11,27 @@ from pyspark.sql import functions as F
 from tillwatch.frames import literal_rows
 from tillwatch.operators.report import STANDARD_RULES, RuleSettings
 from tillwatch.plans import dimensions, exports, loading, migration, repairs, reporting, staging
+from tillwatch.plans.colocation import colocate as colocate_facts
 from tillwatch.plans.compaction import compact_days
 from tillwatch.plans.daily import run_daily
+from tillwatch.plans.masked_copy import publish_masked_copy
+from tillwatch.plans.master_buckets import resize_buckets
+from tillwatch.plans.retention import move_to_cold_storage
 from tillwatch.queries.index import available_queries
 from tillwatch.schemas import CATEGORIES, FEEDS, Feed
 from tillwatch.session import build_session
+from tillwatch.sources.buckets import BucketNames, Buckets
+from tillwatch.sources.connection import ObjectStore
 from tillwatch.sources.database import Database
 from tillwatch.sources.landing import Landing
 from tillwatch.sources.tables import Tables
-from tillwatch.storage import catalog
+from tillwatch.storage import catalog, cold
 from tillwatch.storage.warehouse import Warehouse
 from tillwatch.streaming.ingest import watch_landing
 
+# A setting and not an option, so that it can come from a properties file and Spark redacts it.
+MASKING_SECRET = "spark.tillwatch.maskingSecret"
+
 
 def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
@@ -33,6 +42,16 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "the landing folder"},
     "--warehouse": {"required": True, "help": "the warehouse folder"},
     "--tables": {"required": True, "help": "a folder of <table>.parquet"},
+    "--store": {"required": True, "help": "an S3 endpoint, or a folder that holds the buckets"},
+    "--bucket-names": {
+        "nargs": 4,
+        "default": (),
+        "metavar": ("TRANSACTIONS", "TERMINALS", "BLACKLIST", "DAMAGED"),
+    },
+    "--buckets": {"required": True, "type": int, "help": "how many tasks share each join"},
+    "--cold": {"required": True, "help": "the cold storage folder"},
+    "--cutoff": {"required": True, "type": date.fromisoformat, "help": "the first day to keep"},
+    "--target": {"required": True, "help": "the folder of the copy"},
     "--output": {"help": "a new folder for the result; by default its first rows are shown"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time to record; by default now"},
     "--feeds": {"nargs": "+", "choices": CATEGORIES, "default": CATEGORIES},
@@ -80,6 +99,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
     loading.load_feeds(warehouse, landing, _run_time(args), _feeds(args))
 
 
+def load_buckets(spark: SparkSession, args: Namespace) -> None:
+    """Load the files of some or all feeds from the buckets of an object store."""
+    buckets = Buckets(spark, ObjectStore(args.store), BucketNames(*args.bucket_names))
+    loading.load_feeds(Warehouse(spark, args.warehouse), buckets, _run_time(args), _feeds(args))
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load files as they land, as a stream."""
     warehouse, landing = Warehouse(spark, args.warehouse), Landing(spark, args.landing)
@@ -132,6 +157,26 @@ def copy_master(spark: SparkSession, args: Namespace) -> None:
     dimensions.merge_master_copies(Warehouse(spark, args.warehouse), copies, [day])
 
 
+def block_cards(spark: SparkSession, args: Namespace) -> None:
+    """Replace the list of the periods in which each card had to be refused."""
+    dimensions.refresh_block_list(Warehouse(spark, args.warehouse), _run_time(args))
+
+
+def colocate(spark: SparkSession, args: Namespace) -> None:
+    """Bring the copies of facts and owners up to date that join without a shuffle."""
+    colocate_facts(Warehouse(spark, args.warehouse), args.buckets)
+
+
+def retain(spark: SparkSession, args: Namespace) -> None:
+    """Move the rows that no day from the cutoff on needs to cold storage."""
+    move_to_cold_storage(Warehouse(spark, args.warehouse), args.cold, args.cutoff)
+
+
+def mask(spark: SparkSession, args: Namespace) -> None:
+    """Publish a copy of a folder of tables in which tokens replace all identities."""
+    publish_masked_copy(Tables(spark, args.tables), spark.conf.get(MASKING_SECRET), args.target)
+
+
 def take_back(spark: SparkSession, args: Namespace) -> None:
     """Remove the operations of some transaction loads, and repair the report."""
     loads = literal_rows(spark, zip(args.loads), "load_id bigint")
@@ -160,16 +205,20 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the parts of the appended tables that many loads have left in small files."""
+    """Merge the small files that many loads have left, and resize the master tables' buckets."""
     warehouse = Warehouse(spark, args.warehouse)
     compact_days(warehouse, catalog.FACTS)
+    resize_buckets(warehouse)
     for table in catalog.APPENDED:
         warehouse.compact(table)
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """Print the warehouse folders that no table uses any more."""
-    print(*Warehouse(spark, args.warehouse).unused_folders(), sep="\n")
+    """Print the folders of the warehouse and its cold storage that no table uses any more."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for location in filter(None, [warehouse.path, cold.cold_folder(warehouse.state())]):
+        for folder in warehouse.unused_folders(location):
+            print(folder)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -184,6 +233,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     daily: f"--landing --warehouse --run-time --new-days-only {_RULES}",
     load: "--landing --warehouse --run-time --feeds",
+    load_buckets: "--store --bucket-names --warehouse --run-time --feeds",
     watch: "--landing --warehouse --run-time --feeds --every",
     report: f"--warehouse --run-time --days --new-days-only {_RULES}",
     take_over: "--tables --warehouse",
@@ -192,6 +242,10 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     pull_master: "--warehouse",
     sync_master: "--tables --warehouse",
     copy_master: "--tables --warehouse --run-time",
+    block_cards: "--warehouse --run-time",
+    colocate: "--warehouse --buckets",
+    retain: "--warehouse --cold --cutoff",
+    mask: "--tables --target",
     take_back: f"--warehouse --loads --run-time {_RULES}",
     export: "--warehouse --run-time --days",
     export_tables: "--warehouse --run-time",
