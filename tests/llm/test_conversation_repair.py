@@ -28,7 +28,8 @@ def random_turns(conv_id, length):
     draw = random.Random(f"{conv_id}")
     for _ in range(length):
         said = f"é{draw.randrange(2 * length)}"
-        text = draw.choice([f"{said}.", f"{said}? \n", f"{said}!", said, ".\xa0", " \x0b", "", None])
+        sentences = [f"{said}.", f"{said}? \n", f"{said}!"]
+        text = draw.choice([*sentences, said, ".\xa0", " \x0b", "", None])
         row = conv_id, draw.choice([None, *range(2 * length)]), draw.choice(ROLES), text
         yield from [row] * draw.choice([1] * 8 + [2, 3])
 

@@ -16,6 +16,7 @@ from tillwatch.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from tillwatch.llm.rare_shingles import rare_shingle_groups
+from tillwatch.llm.set_outlines import may_reach, outline
 
 
 def expected_rows(rows, width):
@@ -91,6 +92,18 @@ def test_rare_shingles_keep_every_pair_at_the_threshold_together(spark):
     assert all(set(groups[a]) & set(groups[b]) for a, b in similar)
 
 
+def test_outlines_pass_every_pair_at_the_threshold_and_none_far_below():
+    hashes = np.random.default_rng(0).integers(2**64, size=3000, dtype=np.uint64)
+
+    def passes(first, second):
+        return may_reach((outline(first), outline(second)), Fraction(4, 5))(0, np.array([1]))[0]
+
+    for n in range(1, 300):
+        assert passes(hashes[: 4 * n], hashes[: 5 * n])
+        assert passes(hashes[n : 10 * n], hashes[: 9 * n])
+        assert n < 10 or not passes(hashes[2 * n : 10 * n], hashes[: 8 * n])
+
+
 def test_pages_of_one_template_are_hardly_compared_and_their_copies_are_found(spark, monkeypatch):
     compared, link_tiles = [], linking._link_tiles
 
@@ -105,7 +118,8 @@ def test_pages_of_one_template_are_hardly_compared_and_their_copies_are_found(sp
     groups = near_duplicate_groups(documents(spark, rows), shingle_words=2)
     dropped = groups.where("NOT kept").select("doc_id", "component_id").collect()
     assert sorted(dropped) == [(2000 + n, n) for n in range(20)]
-    assert sum(compared) < len(rows) ** 2 / 2 / 4
+    assert sum(compared) < len(rows)
+    assert compared[-1] == 20
 
 
 def test_no_documents_give_no_rows(spark):
