@@ -59,7 +59,8 @@ def test_taking_over_and_maintaining_a_warehouse(tables, warehouse, capsys):
     for command in ("take-over", "sync-master", "append-staged --strict"):
         main([*command.split(), "--tables", tables, "--warehouse", warehouse.path])
     retain = f"retain --cold {warehouse.path}-cold --cutoff 2024-03-01"
-    for command in ("block-cards", "colocate --buckets 2", retain, "compact", "unused"):
+    block_cards = "block-cards --run-time 2024-03-06"
+    for command in (block_cards, "colocate --buckets 2", retain, "compact", "unused"):
         main([*command.split(), "--warehouse", warehouse.path])
     assert values(warehouse.read(DIMENSIONS["accounts"]), "valid_to") == [day("12-31")]
     assert warehouse.read(DIMENSION_HISTORIES["accounts"]).count() == 2

@@ -20,7 +20,7 @@ from tillwatch.plans.retention import move_to_cold_storage
 from tillwatch.queries.index import available_queries
 from tillwatch.schemas import CATEGORIES, FEEDS, Feed
 from tillwatch.session import build_session
-from tillwatch.sources.buckets import BucketNames, Buckets
+from tillwatch.sources.buckets import BucketNames
 from tillwatch.sources.connection import ObjectStore
 from tillwatch.sources.database import Database
 from tillwatch.sources.landing import Landing
@@ -101,8 +101,9 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def load_buckets(spark: SparkSession, args: Namespace) -> None:
     """Load the files of some or all feeds from the buckets of an object store."""
-    buckets = Buckets(spark, ObjectStore(args.store), BucketNames(*args.bucket_names))
-    loading.load_feeds(Warehouse(spark, args.warehouse), buckets, _run_time(args), _feeds(args))
+    warehouse, store = Warehouse(spark, args.warehouse), ObjectStore(args.store)
+    names = BucketNames(*args.bucket_names)
+    loading.load_from_store(warehouse, store, _run_time(args), names, _feeds(args))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:

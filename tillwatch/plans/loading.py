@@ -34,6 +34,8 @@ from tillwatch.operators.registry import registry_rows
 from tillwatch.plans import late_data, ledger, merging
 from tillwatch.schemas import FEEDS, TERMINAL_FEED, TRANSACTION_FEED, Feed
 from tillwatch.session import in_parallel
+from tillwatch.sources.buckets import BucketNames, Buckets
+from tillwatch.sources.connection import ObjectStore
 from tillwatch.sources.landing import ARCHIVE, DAMAGED, Deliveries, read_contents
 from tillwatch.storage import catalog, cold
 from tillwatch.storage.scratch import materialize, scratch_scope
@@ -233,3 +235,14 @@ def load_feeds(
     for day, counts in summary.terminal_changes.items():
         log.info("terminal changes of %s: %s", day, counts)
     return summary
+
+
+def load_from_store(
+    warehouse: Warehouse,
+    store: ObjectStore,
+    run_time: datetime,
+    names: BucketNames = BucketNames(),
+    feeds: Sequence[Feed] = FEEDS,
+) -> LoadSummary:
+    """Run the loaders over the buckets of an object store, all through its one connection."""
+    return load_feeds(warehouse, Buckets(warehouse.spark, store, names), run_time, feeds)

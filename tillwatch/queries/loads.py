@@ -137,11 +137,11 @@ def bucket_intake(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIM
     Folders stand in for the buckets. Each object comes with the digest of its stored bytes and,
     if it is the delivery that was loaded, with its rows in the registry.
     """
-    tables = Tables(spark, sf_dir)
-    buckets = Buckets(spark, ObjectStore(scratch_path(spark, "object-store")))
+    tables, store = Tables(spark, sf_dir), ObjectStore(scratch_path(spark, "object-store"))
+    buckets = Buckets(spark, store)
     steps = (lambda: start_warehouse(tables), lambda: buckets.receive(tables["landing_files"]))
     warehouse, _ = in_parallel(spark, *steps)
-    loading.load_feeds(warehouse, buckets, run_time)
+    loading.load_from_store(warehouse, store, run_time)
 
     objects, names = materialize(buckets.inventory(), "objects"), buckets.names
     loads = warehouse.read(catalog.LOAD_REGISTRY).where(F.col("row_count").isNotNull())
