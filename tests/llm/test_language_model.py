@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from math import log10
+from math import log2, log10
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +113,8 @@ def test_the_weights_are_those_of_plain_expectation_maximisation(spark, learned)
         seen = contexts[pair[0]]
         events[seen.bit_length()].append([uniform, counts[word] / len(kept), counts[pair] / seen])
     for octave, estimates in events.items():
-        weights, in_quarter_bits = np.full(3, 1 / 3), 2 ** (np.round(4 * np.log2(estimates)) / 4)
+        in_quarter_bits = [[p and 2 ** (round(4 * log2(p)) / 4) for p in row] for row in estimates]
+        weights = np.full(3, 1 / 3)
         for _ in range(200):
             shares = weights * in_quarter_bits
             weights = (1 + (shares.T / shares.sum(axis=1)).sum(axis=1)) / (3 + len(estimates))

@@ -44,6 +44,20 @@ def test_a_query_equals_its_sql(spark, folder, query, sql):
     assert in_order(actual.collect()) == in_order(expected.fetchall())
 
 
+def test_planted_vectors_are_linked_as_in_sql(spark, folder, tmp_path):
+    database = duckdb.connect()
+    database.execute(f"""
+        CREATE TABLE embeddings AS
+        SELECT vec_id * 3 + step AS vec_id, label,
+            list_transform(embedding, lambda x, i: x * (1 + step * (i % 2)))::FLOAT[] AS embedding
+        FROM '{folder}/embeddings.parquet', range(3) AS steps(step);
+        COPY embeddings TO '{tmp_path}/embeddings.parquet'""")
+    expected = database.sql(queries_sql.EMBEDDING_DUPLICATES).fetchall()
+    actual = queries.embedding_duplicates(spark, str(tmp_path)).collect()
+    assert in_order(actual) == in_order(expected)
+    assert {row.n_links for row in actual} >= {1, 2}
+
+
 @pytest.mark.parametrize(
     "query",
     [
