@@ -5,10 +5,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose, smallest_reachable
-from tillwatch.llm import linking
+from tillwatch.llm import linking, rare_shingles
 from tillwatch.llm.near_duplicates import (
     HammingIndex,
     drop_near_duplicates,
@@ -79,11 +80,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.where("doc_id = 5").first().text == rows[-1][1]
 
 
-def test_rare_shingles_keep_every_pair_at_the_threshold_together(spark):
+@pytest.mark.parametrize("limit", [rare_shingles.MAX_BROADCAST_COUNTS, 0], ids=["lookup", "join"])
+def test_rare_shingles_keep_every_pair_at_the_threshold_together(spark, monkeypatch, limit):
+    monkeypatch.setattr(rare_shingles, "MAX_BROADCAST_COUNTS", limit)
     draw = random.Random(1)
     sets = [set(draw.sample(range(14), draw.randrange(1, 13))) for _ in range(400)]
-    rows = [(n, 0, len(own), shingle) for n, own in enumerate(sets) for shingle in own]
-    shingles = spark.createDataFrame(rows, "id long, variant long, size long, shingle long")
+    rows = [(n, 0, list(own)) for n, own in enumerate(sets)]
+    shingles = spark.createDataFrame(rows, "id long, bucket long, shingles array<long>")
     members = rare_shingle_groups(shingles.coalesce(1), Fraction(4, 5))
     groups = dict(members.groupBy("id").agg(F.collect_set("group")).collect())
     pairs = combinations(enumerate(sets), 2)

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from tillwatch.llm.batches import (
     as_bytes,
@@ -99,22 +99,19 @@ def _sketch(
 def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         sets = [shingle_set(text, width) for text in as_bytes(batch["text"])]
-        variants = np.array(list(map(xxh3_64_intdigest, sets)), np.uint64).view(np.int64)
         shingles = np.concatenate(sets).view(np.int64)
         lists = pa.ListArray.from_arrays(bounds_of(list(map(len, sets))), shingles)
-        yield pa.record_batch({"id": batch["id"], "variant": variants, "shingles": lists})
+        yield pa.record_batch({"id": batch["id"], "bucket": batch["bucket"], "shingles": lists})
 
 
 def _split_by_rare_shingles(
     crowd: DataFrame, texts: DataFrame, shingle_words: int, share: Fraction
 ) -> DataFrame:
-    crowded = sieve(texts, crowd, "id").join(crowd, "id", "semi").distinct()
+    crowded = sieve(texts, crowd, "id").join(crowd, "id")
     sets = crowded.mapInArrow(
-        partial(_list_shingles, width=shingle_words), "id long, variant long, shingles array<long>"
+        partial(_list_shingles, width=shingle_words), "id long, bucket long, shingles array<long>"
     )
-    sized = materialize(sets, "crowd-shingles").withColumn("size", F.size("shingles").cast("long"))
-    shingles = sized.select("id", "variant", "size", F.explode("shingles").alias("shingle"))
-    return rare_shingle_groups(shingles, share)
+    return rare_shingle_groups(materialize(sets.distinct(), "crowd-shingles"), share)
 
 
 def _within_radius(
@@ -167,8 +164,8 @@ def hamming_join(
     """Links that connect every two ``id`` whose ``signature`` lie within the index's radius.
 
     A caller that needs only some of those pairs can spare work. ``split`` gets the ids in crowded
-    buckets, and gives them a ``group`` for each set of them that must still be compared.
-    ``refine`` tests pairs on whatever bytes follow the places of their signatures.
+    buckets, each with its largest ``bucket``, and gives a ``group`` to each set of them that must
+    still be compared. ``refine`` tests pairs on whatever bytes follow their signatures.
     """
     place = F.col("place")
     error = place % index.chunk_length
@@ -186,7 +183,8 @@ def hamming_join(
     members = materialize(sieve(keys, shared, "group").join(shared, "group"), "bucket-members")
     is_crowded = F.col("count") > index.crowded_bucket
     if split and not shared.where(is_crowded).isEmpty():
-        crowd = materialize(members.where(is_crowded).select("id").distinct(), "crowd")
+        largest = F.max(F.struct("count", "group")).group.alias("bucket")
+        crowd = materialize(members.where(is_crowded).groupBy("id").agg(largest), "crowd")
         with_others = members.join(members.join(crowd, "id", "anti"), "group", "semi")
         members = materialize(with_others.drop("count").union(split(crowd)), "bucket-members")
     return link_within_groups(

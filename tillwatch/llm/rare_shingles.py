@@ -6,37 +6,96 @@ prefix of the smaller set and in a longer prefix of the other (Xiao et al., WWW
 prefixes hold its own words, not the template's, so such groups are small.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.storage.scratch import materialize
 
 MIN_BLOCK = 16
+SHINGLES_PER_TASK = 2_000_000
+# At most this many counts are broadcast, which is 16 MB. More are joined, with the same result.
+MAX_BROADCAST_COUNTS = 1_000_000
 
+Numbers = Column | np.ndarray
 
-def _in_prefix(overlap: Fraction) -> Column:
-    """Whether a shingle can be the first of an overlap that covers this share of its set."""
-    from_here_on = F.col("size") - F.col("place") + 1
-    return from_here_on * overlap.denominator >= F.col("size") * overlap.numerator
 
+def _in_prefixes(remaining: Numbers, size: Numbers, threshold: Fraction) -> list[Numbers]:
+    """Whether a shingle with so many ``remaining`` from it on is in the long and short prefix."""
+    overlaps = (threshold, 2 * threshold / (1 + threshold))
+    return [remaining * share.denominator >= size * share.numerator for share in overlaps]
 
-def rare_shingle_groups(shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    """A ``group`` and ``id`` per membership, such that all pairs at the threshold share a group.
 
-    ``shingles`` has each ``shingle`` of each set, with its ``id`` and ``size``, and is read twice.
-    Sets that share an id are told apart by ``variant``.
+def _count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shingles, counts = np.unique_counts(batch["shingles"].flatten().to_numpy())
+        yield pa.record_batch({"shingle": shingles, "holders": counts}).filter(counts > 1)
+
+
+def _common_shingles(sets: DataFrame) -> DataFrame:
+    """How many ``holders`` the shingles have that repeat among the sets of one batch.
+
+    Any order of the shingles keeps all pairs, as long as every set uses the same. Sets of one
+    bucket are counted together, so their template is seen and their own words are never shuffled.
     """
-    holders = shingles.groupBy("shingle").count().where("count > 1")
-    by_rarity = Window.partitionBy("id", "variant").orderBy(F.asc_nulls_first("count"), "shingle")
-    prefixes = materialize(
-        shingles.join(materialize(holders, "shingle-counts"), "shingle", "left")
-        .withColumn("place", F.row_number().over(by_rarity))
-        .where(F.col("count").isNotNull() & _in_prefix(threshold))
-        .select("shingle", "id", _in_prefix(2 * threshold / (1 + threshold)).alias("is_anchor")),
-        "prefixes",
+    tasks = ceil((sets.agg(F.sum(F.size("shingles"))).first()[0] or 1) / SHINGLES_PER_TASK)
+    together = sets.repartitionByRange(tasks, "bucket", "id").sortWithinPartitions("bucket", "id")
+    counts = together.select("shingles").mapInArrow(_count_repeats, "shingle long, holders long")
+    return materialize(counts.groupBy("shingle").agg(F.sum("holders").alias("holders")), "common")
+
+
+def _cut_prefixes(
+    batches: Iterator[pa.RecordBatch], common: Broadcast, threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    known, holders = common.value
+    for batch in batches:
+        shingles = batch["shingles"].flatten().to_numpy()
+        sizes = batch["shingles"].value_lengths().to_numpy().astype(np.int64)
+        owner, at = np.repeat(np.arange(len(batch)), sizes), known.searchsorted(shingles)
+        ordered = shingles[np.lexsort((shingles, holders[at] * (known[at] == shingles), owner))]
+        remaining = sizes.cumsum()[owner] - np.arange(len(owner))
+        in_prefix, is_anchor = _in_prefixes(remaining, sizes[owner], threshold)
+        rows = {"shingle": ordered, "id": batch["id"].take(owner), "is_anchor": is_anchor}
+        yield pa.record_batch(rows).filter(in_prefix)
+
+
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``shingle`` of each ``id``'s long prefix; it ``is_anchor`` if also in the short one."""
+    common = _common_shingles(sets)
+    if common.count() <= MAX_BROADCAST_COUNTS:
+        counted = common.toArrow().sort_by("shingle")
+        known, holders = (column.to_numpy() for column in counted.columns)
+        table = np.append(known, np.iinfo(np.int64).max), np.append(holders, 0)
+        shared = sets.sparkSession.sparkContext.broadcast(table)
+        cut = partial(_cut_prefixes, common=shared, threshold=threshold)
+        return sets.mapInArrow(cut, "shingle long, id long, is_anchor boolean")
+    commonest_first = (F.desc_nulls_last("holders"), F.desc("shingle"))
+    remaining = F.row_number().over(Window.partitionBy("id", "variant").orderBy(*commonest_first))
+    in_prefix, is_anchor = _in_prefixes(F.col("remaining"), F.col("size"), threshold)
+    return (
+        sets.selectExpr("*", "xxhash64(shingles) AS variant", "bigint(size(shingles)) AS size")
+        .select("id", "variant", "size", F.explode("shingles").alias("shingle"))
+        .join(common, "shingle", "left")
+        .withColumn("remaining", remaining.cast("long"))
+        .where(in_prefix)
+        .select("shingle", "id", is_anchor.alias("is_anchor"))
     )
+
+
+def rare_shingle_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A ``group`` and ``id`` per membership, such that all pairs at the threshold share a group.
+
+    ``sets`` has distinct rows of an ``id``, its distinct ``shingles``, and a ``bucket`` that it
+    shares with similar sets. It is read more than once.
+    """
+    prefixes = materialize(_prefixes(sets, threshold), "prefixes")
     # Only pairs with an anchor matter, so the others are dealt into blocks that all anchors join.
     anchors = F.count_if("is_anchor")
     blocks = F.ceil(F.count("*") / F.greatest(2 * anchors, F.lit(MIN_BLOCK)))
