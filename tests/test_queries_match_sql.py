@@ -46,6 +46,7 @@ SQL = {
     "card_owner_timeline": dimensions_sql.CARD_OWNER_TIMELINE,
     "card_block_periods": dimensions_sql.CARD_BLOCK_PERIODS,
     "warehouse_retention": maintenance_sql.KEPT_AND_COLD_ROWS,
+    "cold_day_restore": maintenance_sql.ROWS_AFTER_RESTORE,
     "masked_warehouse_copy": publishing_sql.MASKED_ROWS,
     "fraud_report": fraud_sql.FRAUD_REPORT,
     "report_catch_up": fraud_sql.PENDING_FINDINGS,

@@ -1,4 +1,4 @@
-"""Moving old facts, findings and closed history to cold storage.
+"""Moving old facts, findings and closed history to cold storage, and back.
 
 The cold files lie in a folder of their own, but the warehouse's commits list them like any other.
 So one commit takes a row out of its table and puts it into the cold one, and a stop at any point
@@ -45,6 +45,13 @@ def _move(change: Change, table: Table, rows: DataFrame, is_old: Column) -> Sequ
     return days
 
 
+def _freeze_feeds(change: Change, cutoff: date) -> None:
+    """Refuse the snapshots whose merge would have to reopen a cold row."""
+    closings = change.days(catalog.COLD[catalog.BLACKLIST])
+    cold.freeze_snapshots(change, TERMINAL_FEED, cutoff)
+    cold.freeze_snapshots(change, BLACKLIST_FEED, max([cutoff, *closings]))
+
+
 def move_to_cold_storage(
     warehouse: Warehouse, cold_folder: str, cutoff: date
 ) -> dict[str, Sequence[date]]:
@@ -75,6 +82,47 @@ def move_to_cold_storage(
         }
         steps = [partial(_move, change, table, *move) for table, move in moves.items()]
         moved = dict(zip(moves, in_parallel(change.spark, *steps), strict=True))
-        cold.freeze_snapshots(change, TERMINAL_FEED, cutoff)
-        cold.freeze_snapshots(change, BLACKLIST_FEED, max([cutoff, *moved[catalog.BLACKLIST]]))
+        _freeze_feeds(change, cutoff)
+    return {table.name: days for table, days in moved.items() if days}
+
+
+def _bring_back(change: Change, table: Table, first: date, is_needed: Column) -> Sequence[date]:
+    """Move back the needed cold rows that are filed from a day on; return the days that had any."""
+    source = cold.in_cold_storage(change, catalog.COLD[table])
+    filed = change.read(source, [day for day in change.days(source) if day >= first])
+    if filed.where(is_needed).isEmpty():
+        return []
+    days = change.append(table, filed.where(is_needed))
+    change.replace(source, change.read(source, days).where(~is_needed), days)
+    before, after = (
+        state.read(table, days).union(state.read(source, days).select(*table.columns))
+        for state in (change.before, change)
+    )
+    if checksums(after, table.kept_by) != checksums(before, table.kept_by):
+        raise RuntimeError(f"{table.name}: the restored and the cold rows differ from before")
+    return days
+
+
+def restore_from_cold_storage(warehouse: Warehouse, cutoff: date) -> dict[str, Sequence[date]]:
+    """Bring back what the days from an earlier ``cutoff`` on need; return each table's days.
+
+    The warehouse is then as if rows had been moved at that cutoff: those days can be reported
+    again, and their loads taken back or their snapshots corrected. Findings return as they were
+    stored, so rebuild the days that got late rows meanwhile. A later cutoff does nothing.
+    """
+    start, every_row = midnight(date_literal(cutoff)), F.lit(True)
+    with warehouse.change() as change:
+        if cutoff >= cold.cutoff(change):
+            return {}
+        moves = {
+            catalog.FACTS: (cutoff, every_row),
+            catalog.FRAUD_MART: (cutoff, every_row),
+            catalog.TERMINAL_HISTORY: (cutoff + DAY, every_row),
+            catalog.BLACKLIST: (date.min, F.col("effective_to") > start),
+            catalog.BLACKLIST_EVENTS: (date.min, F.col("valid_to") > start),
+        }
+        steps = [partial(_bring_back, change, table, *move) for table, move in moves.items()]
+        moved = dict(zip(moves, in_parallel(change.spark, *steps), strict=True))
+        cold.reopen(change, cutoff)
+        _freeze_feeds(change, cutoff)
     return {table.name: days for table, days in moved.items() if days}

@@ -9,3 +9,5 @@ FORECAST_STARTS = date(2024, 2, 19)
 DRILL_STOPS_ON = date(2024, 3, 1)
 BLOCKING_TIME = datetime(2024, 2, 26, 7)
 RETENTION_CUTOFF = date(2024, 2, 1)
+# The first day that is brought back from cold storage.
+RESTORED_CUTOFF = date(2024, 1, 30)

@@ -16,7 +16,7 @@ from tillwatch.operators.joins import join_nulls_equal
 from tillwatch.operators.report import compare_reports
 from tillwatch.plans import ledger, merging, migration, repairs, reporting, retention
 from tillwatch.plans.compaction import TARGET_FILE_BYTES, compact_days
-from tillwatch.queries.defaults import RETENTION_CUTOFF, RUN_TIME
+from tillwatch.queries.defaults import RESTORED_CUTOFF, RETENTION_CUTOFF, RUN_TIME
 from tillwatch.queries.fraud import build_mart
 from tillwatch.session import in_parallel, rows_per_task
 from tillwatch.sources.tables import Tables
@@ -120,6 +120,17 @@ def warehouse_retention(
     spark: SparkSession, sf_dir: str, cutoff: date = RETENTION_CUTOFF
 ) -> DataFrame:
     """Each table's kept and cold rows and money per day, after old rows went to cold storage."""
+    return _kept_and_cold(_retained_warehouse(spark, sf_dir, cutoff).state())
+
+
+def cold_day_restore(spark: SparkSession, sf_dir: str, cutoff: date = RESTORED_CUTOFF) -> DataFrame:
+    """Each table's kept and cold rows and money per day, after the last cold days came back."""
+    warehouse = _retained_warehouse(spark, sf_dir, RETENTION_CUTOFF)
+    retention.restore_from_cold_storage(warehouse, cutoff)
+    return _kept_and_cold(warehouse.state())
+
+
+def _retained_warehouse(spark: SparkSession, sf_dir: str, cutoff: date) -> Warehouse:
     tables = Tables(spark, sf_dir)
     warehouse = build_mart(tables)
     with warehouse.change() as change:
@@ -129,10 +140,12 @@ def warehouse_retention(
             lambda: merging.merge_terminals(change, tables["terminal_snapshots"]),
             lambda: merging.merge_blacklist(change, read_entries(tables["blacklist_snapshots"])),
         )
-
     retention.move_to_cold_storage(warehouse, scratch_path(spark, "cold-storage"), cutoff)
+    return warehouse
+
 
-    state, is_cold = warehouse.state(), F.col("is_cold")
+def _kept_and_cold(state: State) -> DataFrame:
+    is_cold = F.col("is_cold")
     measured = {
         "card_transactions": (FACTS, "trans_date"),
         "fraud_report": (FRAUD_MART, "event_dt"),

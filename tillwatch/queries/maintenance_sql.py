@@ -28,24 +28,30 @@ SELECT *, (SELECT count(*) FROM later WHERE report_period = trans_day) AS findin
         AS findings_withdrawn
 FROM totals"""
 
-KEPT_AND_COLD_ROWS = f"""
+
+def _kept_and_cold_at(cutoff: str) -> str:
+    return f"""
 WITH {REPORT},
 placed(table_name, day, is_cold, amt) AS (
-    SELECT 'card_transactions', trans_date::DATE, trans_date < DATE '2024-02-01', amt
+    SELECT 'card_transactions', trans_date::DATE, trans_date < DATE '{cutoff}', amt
     FROM card_transactions
     UNION ALL
-    SELECT 'fraud_report', event_dt::DATE, event_dt < DATE '2024-02-01', NULL FROM findings
+    SELECT 'fraud_report', event_dt::DATE, event_dt < DATE '{cutoff}', NULL FROM findings
     UNION ALL
-    SELECT 'terminal_history', valid_from::DATE, valid_to <= DATE '2024-02-01', NULL
+    SELECT 'terminal_history', valid_from::DATE, valid_to <= DATE '{cutoff}', NULL
     FROM ({TERMINAL_HISTORY})
     UNION ALL
-    SELECT 'blacklist_intervals', effective_from::DATE, effective_to <= DATE '2024-02-01', NULL
+    SELECT 'blacklist_intervals', effective_from::DATE, effective_to <= DATE '{cutoff}', NULL
     FROM blacklist
     UNION ALL
-    SELECT 'blacklist_audit_log', valid_from::DATE, valid_to <= DATE '2024-02-01', NULL
+    SELECT 'blacklist_audit_log', valid_from::DATE, valid_to <= DATE '{cutoff}', NULL
     FROM ({BLACKLIST_AUDIT_LOG}))
 SELECT table_name, day, count(*) FILTER (is_cold IS NOT TRUE) AS kept_rows,
     count(*) FILTER (is_cold) AS cold_rows,
     coalesce(sum(amt) FILTER (is_cold IS NOT TRUE), 0)::DECIMAL(28,2) AS kept_amt,
     coalesce(sum(amt) FILTER (is_cold), 0)::DECIMAL(28,2) AS cold_amt
 FROM placed GROUP BY ALL"""
+
+
+KEPT_AND_COLD_ROWS = _kept_and_cold_at("2024-02-01")
+ROWS_AFTER_RESTORE = _kept_and_cold_at("2024-01-30")

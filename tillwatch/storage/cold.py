@@ -40,7 +40,7 @@ def frozen_snapshots(state: State) -> dict[str, date]:
 
 
 def record_cutoff(change: Change, folder: str, day: date) -> None:
-    """Remember where cold rows lie and up to which day. The cutoff never moves back."""
+    """Remember where cold rows lie and up to which day. Only ``reopen`` moves that day back."""
     if change.marks.setdefault(_FOLDER, folder) != folder:
         raise ValueError(f"the cold storage of this warehouse is {cold_folder(change)}")
     change.marks[_CUTOFF] = max(cutoff(change), day).isoformat()
@@ -50,3 +50,9 @@ def freeze_snapshots(change: Change, feed: Feed, through: date) -> None:
     """Close a feed to snapshots dated up to a day."""
     frozen = change.marks.setdefault(_FROZEN, {})
     frozen[feed.category] = max(frozen.get(feed.category, ""), through.isoformat())
+
+
+def reopen(change: Change, day: date) -> None:
+    """Move the cutoff back to a day whose rows have returned, and open all feeds again."""
+    change.marks[_CUTOFF] = day.isoformat()
+    change.marks.pop(_FROZEN, None)
