@@ -24,12 +24,16 @@ def append_facts(change: Change, facts: DataFrame, presorted: bool = False) -> l
     added = {name: F.lit(None) for name in ("branch", "file_date") if name not in facts.columns}
     added["trans_day"] = day_of("trans_date")
     if days := change.append(catalog.FACTS, facts.withColumns(added), presorted=presorted):
-        written = change.read_last_write(catalog.FACTS, days)
-        entries = written.groupBy("load_id", "trans_day").agg(F.count("*").alias("operations"))
-        change.append(catalog.LOAD_DAYS, entries)
+        index_loads(change, change.read_last_write(catalog.FACTS, days))
     return days
 
 
+def index_loads(change: Change, facts: DataFrame) -> None:
+    """Enter stored operations that the index does not count yet."""
+    entries = facts.groupBy("load_id", "trans_day").agg(F.count("*").alias("operations"))
+    change.append(catalog.LOAD_DAYS, entries)
+
+
 def days_of_loads(state: State, loads: DataFrame | None = None) -> DataFrame:
     """How many ``operations`` each ``load_id``, or each of some, has on each ``trans_day``."""
     entries = state.read(catalog.LOAD_DAYS)

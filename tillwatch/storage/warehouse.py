@@ -89,6 +89,10 @@ class State:
         """Whether the table was written, even if without rows."""
         return table.name in self._writes
 
+    def is_in_one_piece(self, table: Table) -> bool:
+        """Whether the table was written without being cut into days or buckets."""
+        return _WHOLE_TABLE in self._writes.get(table.name, {})
+
     def parts(self, table: Table) -> list[Part]:
         """The days or buckets that a table holds."""
         return [_part_of(key) for key in self._writes.get(table.name, {})]
