@@ -16,7 +16,8 @@ from tillwatch.plans.compaction import compact_days
 from tillwatch.plans.daily import run_daily
 from tillwatch.plans.masked_copy import publish_masked_copy
 from tillwatch.plans.master_buckets import resize_buckets
-from tillwatch.plans.retention import move_to_cold_storage
+from tillwatch.plans.retention import move_to_cold_storage, restore_from_cold_storage
+from tillwatch.plans.upgrade import upgrade_layout
 from tillwatch.queries.index import available_queries
 from tillwatch.schemas import CATEGORIES, FEEDS, Feed
 from tillwatch.session import build_session
@@ -173,6 +174,16 @@ def retain(spark: SparkSession, args: Namespace) -> None:
     move_to_cold_storage(Warehouse(spark, args.warehouse), args.cold, args.cutoff)
 
 
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Bring back from cold storage what the days from an earlier cutoff on need."""
+    restore_from_cold_storage(Warehouse(spark, args.warehouse), args.cutoff)
+
+
+def upgrade(spark: SparkSession, args: Namespace) -> None:
+    """Cut the tables that lie in one piece into parts, and index the loads of the facts."""
+    upgrade_layout(Warehouse(spark, args.warehouse))
+
+
 def mask(spark: SparkSession, args: Namespace) -> None:
     """Publish a copy of a folder of tables in which tokens replace all identities."""
     publish_masked_copy(Tables(spark, args.tables), spark.conf.get(MASKING_SECRET), args.target)
@@ -246,6 +257,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     block_cards: "--warehouse --run-time",
     colocate: "--warehouse --buckets",
     retain: "--warehouse --cold --cutoff",
+    restore: "--warehouse --cutoff",
+    upgrade: "--warehouse",
     mask: "--tables --target",
     take_back: f"--warehouse --loads --run-time {_RULES}",
     export: "--warehouse --run-time --days",
