@@ -9,6 +9,7 @@ from tests.support.crowded_bank import crowded_bank
 from tests.support.frames import RUN, assert_same, bag, run_sql, write_tables
 from tillwatch.cli import main
 from tillwatch.plans import dimensions, ledger, migration, reporting, upgrade
+from tillwatch.plans.master_log import LATEST_CHANGE
 from tillwatch.queries import dimensions_sql, fraud_sql
 from tillwatch.sources.tables import Tables
 from tillwatch.storage import catalog
@@ -34,6 +35,7 @@ def flatten(warehouse, stored_tables):
         for stored in stored_tables:
             change.replace(replace(stored, kept_by=None, derive=None), change.read(stored))
         change.clear(catalog.LOAD_DAYS)
+        change.marks.pop(LATEST_CHANGE, None)
         for mark in ("master_buckets", "master_tables_kept", "months_with_new_loads"):
             change.marks.pop(mark, None)
 

@@ -74,6 +74,16 @@ class ChangedKeys:
             if e.name in buckets
         ]
 
+    def current_rows(self, state: State) -> DataFrame:
+        """The keys' rows in the current table."""
+        rows = state.read(catalog.DIMENSIONS[self.entity.table], self.buckets)
+        return rows.join(self.keys, self.entity.key, "semi")
+
+    def open_versions(self, state: State) -> DataFrame:
+        """The keys' latest versions in the history, deletions included."""
+        rows = state.read(catalog.DIMENSION_HISTORIES[self.entity.table], open_parts(self.buckets))
+        return rows.join(self.keys, self.entity.key, "semi")
+
     def write_current(self, change: Change, rows: DataFrame) -> None:
         """Give the keys their ``rows`` in the current table. A key without one is deleted."""
         table, key = catalog.DIMENSIONS[self.entity.table], self.entity.key
