@@ -1,7 +1,9 @@
 """Repairs against a search over whole audits. All chat turns are made up for the test."""
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import pairwise, product
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_order, plan_of
 from tests.llm.plain_repair import expected_report
-from tillwatch.llm.conversation_repair import repair_conversations, repair_report
+from tillwatch.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from tillwatch.llm.grammar import re_pair
 from tillwatch.llm.turn_edits import EditCosts
 
@@ -86,5 +88,23 @@ def test_the_messages_are_returned_and_follow_the_costs(spark):
     assert padded.messages[2] == (None, "assistant", "")
 
 
+def test_repaired_turns_are_numbered_through_all_parts_and_alternate(tight_spark):
+    lengths = {None: 20, -1: 150, **{n: 1 + n % 6 for n in range(20)}}
+    rows = [row for conversation in lengths.items() for row in random_turns(*conversation)]
+    repaired = repair_conversations(turns_of(tight_spark, rows), part_rows=7)
+    found = defaultdict(list)
+    for row in sorted(repaired_turns(repaired, first_turn=1).collect(), key=lambda row: row.turn):
+        found[row.conv_id].append(row)
+    for conv_id, *_, audit, digest in expected_report(rows):
+        turns, edits = found.pop(conv_id, []), audit.replace("D", "")
+        assert [row.turn for row in turns] == list(range(1, len(edits) + 1))
+        assert re.fullmatch("(s?(ua)+)?", "".join(row.role[0] for row in turns))
+        assert all(row.source_turn is None for row, edit in zip(turns, edits) if edit == "I")
+        lines = "\n".join(f"{row.role}:{row.text}" for row in turns)
+        assert sha256(lines.encode()).hexdigest() == digest
+    assert not found
+
+
 def test_no_turns_give_no_rows(spark):
-    assert repair_report(repair_conversations(turns_of(spark, []))).collect() == []
+    repaired = repair_conversations(turns_of(spark, []))
+    assert repair_report(repaired).collect() == repaired_turns(repaired).collect() == []

@@ -199,6 +199,30 @@ def repair_conversations(
     )
 
 
+def repaired_turns(repaired: DataFrame, first_turn: int = 0) -> DataFrame:
+    """The result of ``repair_conversations`` as rows of ``conv_id``, ``turn``, ``role``, ``text``.
+
+    Turns are numbered without gaps from ``first_turn``. ``source_turn`` is the number that a row
+    had before, and null for an inserted one. A conversation of which nothing is left has no rows.
+    The parts of a long conversation exchange only their sizes, so no task holds all of it.
+    """
+    parts = materialize(repaired.select(*_PART, "is_whole", "messages"), "repaired-parts")
+    cut = parts.where("NOT is_whole")
+    sizes = materialize(cut.select(*_PART, F.size("messages").alias("size")), "part-sizes")
+    groups = OrderedGroups.measure(sizes, ["conv_id"], ["part"])
+    ends = groups.accumulate(sizes, sums={"through": F.col("size")})
+    starts = ends.selectExpr(*_PART, "through - size AS start")
+    whole = parts.where("is_whole").withColumn("start", F.lit(0))
+    placed = whole.unionByName(join_nulls_equal(cut, starts, _PART, "inner"))
+    return placed.select("conv_id", "start", F.posexplode("messages")).select(
+        "conv_id",
+        (F.col("start") + F.col("pos") + first_turn).cast("long").alias("turn"),
+        "col.role",
+        "col.text",
+        F.col("col.turn").alias("source_turn"),
+    )
+
+
 def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per conversation from its sorted parts, holding one part's text at a time."""
     parts = ((batch.schema, row) for batch in batches for row in batch.to_pylist())
