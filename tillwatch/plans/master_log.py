@@ -2,8 +2,9 @@
 
 A day's changes touch nearly every key bucket, so buckets alone would not spare the log. But the
 time of its latest change is committed with it. Anything later is certainly new and can alter no
-earlier version, so its key goes on from its stored row. Only late and repeated changes open the
-log, and only in their own buckets.
+earlier version, so its key goes on from its stored row. A late or repeated change is compared with
+the recent end of its bucket. A key is rebuilt from all its events only if one of them has overtaken
+the new one.
 """
 
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ LATEST_CHANGE = "latest_master_change"
 
 @dataclass(frozen=True)
 class NewEvents:
-    """The events just ``added``, and all ``replayed`` ones of the keys that got a late one."""
+    """The events just ``added``, and all ``replayed`` ones of the keys that must be rebuilt."""
 
     added: DataFrame
     replayed: DataFrame | None = None
@@ -32,8 +33,8 @@ class NewEvents:
         """The events that decide the changed keys, given some that stand for their stored rows."""
         events = union_all([self.added, stored])
         if self.replayed is not None:
-            late_keys = self.replayed.select(*KEY).distinct()
-            events = union_all([self.replayed, events.join(late_keys, [*KEY], "anti")])
+            rebuilt = self.replayed.select(*KEY).distinct()
+            events = union_all([self.replayed, events.join(rebuilt, [*KEY], "anti")])
         return materialize(events, "master-events")
 
 
@@ -58,21 +59,30 @@ def extend_log(change: Change, events: DataFrame) -> NewEvents | None:
     if LATEST_CHANGE not in change.marks:
         _find_latest_change(change)
     time, latest = F.col("changed_at"), _time(change.marks[LATEST_CHANGE])
-    late_buckets = F.collect_set(F.when(time <= latest, key_bucket("entity_key", change)))
-    unseen = materialize(events, "received-changes")
-    buckets, earliest, newest = unseen.agg(
-        late_buckets, F.min(time).cast("string"), F.greatest(F.max(time), latest).cast("string")
+    received = materialize(events, "received-changes")
+    late_buckets, earliest, newest = received.agg(
+        F.collect_set(F.when(time <= latest, key_bucket("entity_key", change))),
+        F.min(time).cast("string"),
+        F.greatest(F.max(time), latest).cast("string"),
     ).first()
-    if buckets:
-        # The bound reaches the scan, which skips the files of earlier deliveries by their footers.
-        logged = change.read(MASTER_EVENTS, buckets).where(time >= _time(earliest))
-        unseen = unseen.join(logged, [*KEY, "changed_at", "change_id"], "anti")
+    # The bound reaches the scan, which skips the files of older deliveries by their footers.
+    recent = change.read(MASTER_EVENTS, late_buckets).where(time >= _time(earliest))
+    unseen = received.join(recent, [*KEY, "changed_at", "change_id"], "anti")
     if not change.append(MASTER_EVENTS, unseen):
         return None
     change.marks[LATEST_CHANGE] = newest
     added = change.read_added(MASTER_EVENTS)
-    if not buckets or not (buckets := added.agg(late_buckets).first()[0]):
-        return NewEvents(added)
-    late_keys = added.where(time <= latest).select(*KEY).distinct()
-    replayed = change.read(MASTER_EVENTS, buckets).join(late_keys, [*KEY], "semi")
-    return NewEvents(added, materialize(replayed, "replayed-events"))
+    return NewEvents(added, _replay_overtaken(change, added, recent) if late_buckets else None)
+
+
+def _replay_overtaken(change: Change, added: DataFrame, recent: DataFrame) -> DataFrame | None:
+    """All events of the keys whose ``added`` ones do not come after their ``recent`` ones."""
+    firsts = added.groupBy(*KEY).agg(F.min("changed_at").alias("first_added"))
+    lasts = recent.groupBy(*KEY).agg(F.max("changed_at").alias("last_logged"))
+    overtaken = firsts.join(lasts, [*KEY]).where("first_added <= last_logged").select(*KEY)
+    overtaken = materialize(overtaken, "overtaken-keys")
+    buckets = overtaken.agg(F.collect_set(key_bucket("entity_key", change))).first()[0]
+    if not buckets:
+        return None
+    events = change.read(MASTER_EVENTS, buckets).join(overtaken, [*KEY], "semi")
+    return materialize(events, "replayed-events")
