@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillwatch.functions.time import day_of, micros
 from tillwatch.operators import document_rules, sequence_rules
 from tillwatch.operators.joins import join_nulls_equal
 from tillwatch.operators.owners import CONTACT_COLUMNS, card_owners, with_contacts
+from tillwatch.operators.screening import Screen
 from tillwatch.operators.sequence_rules import CardSequences
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.session import in_parallel
@@ -159,11 +161,21 @@ class FraudRules:
         return union_all([part.select(*FINDING_KEY, *operations.columns) for part in parts])
 
     def _hits_by_kind(self, operations: DataFrame, sequences: CardSequences) -> list[DataFrame]:
+        may_be_banned, in_sequences = in_parallel(
+            self.bans.sparkSession,
+            lambda: self._may_be_banned,
+            lambda: sequence_hits(sequences, self.terminals, self.settings),
+        )
         return [
-            document_rules.banned_operations(operations, self.bans),
-            with_contacts(sequence_hits(sequences, self.terminals, self.settings), self.owners),
+            document_rules.banned_operations(operations.where(may_be_banned), self.bans),
+            with_contacts(in_sequences, self.owners),
         ]
 
+    @cached_property
+    def _may_be_banned(self) -> Column:
+        card = F.xxhash64("card_num")
+        return Screen.of(self.bans, card).passes(card)
+
 
 def passport_findings(
     operations: DataFrame, owners: DataFrame, blacklist: DataFrame, settings: RuleSettings
@@ -178,12 +190,14 @@ def sequence_hits(
     sequences: CardSequences, terminals: TerminalLookup, settings: RuleSettings = STANDARD_RULES
 ) -> DataFrame:
     """The hits of both sequence rules, with ``first_dt``, the time their pattern began."""
-    hops = sequences.city_hops(terminals, settings.city_limit)
+    hops, guesses = in_parallel(
+        terminals.versions.sparkSession,
+        lambda: sequences.city_hops(terminals, settings.city_limit),
+        lambda: sequences.guessed_amounts(settings.guessing_limit, settings.min_rejects),
+    )
     by_rule = {
         sequence_rules.DIFFERENT_CITIES: hops.withColumnRenamed("prev_dt", "first_dt"),
-        sequence_rules.AMOUNT_GUESSING: sequences.guessed_amounts(
-            settings.guessing_limit, settings.min_rejects
-        ),
+        sequence_rules.AMOUNT_GUESSING: guesses,
     }
     columns = ("trans_id", "event_dt", "card_num", "first_dt")
     return union_all(

@@ -1,6 +1,7 @@
 """Fraud rules about the order of a card's operations: city hopping and amount guessing."""
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from datetime import timedelta
 from functools import reduce
 from operator import and_
@@ -9,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.frames import literal_rows, union_all
-from tillwatch.functions.operations import decided, succeeded
+from tillwatch.functions.operations import decided, rejected, succeeded
 from tillwatch.functions.time import day_of, within
 from tillwatch.operators.ordered import OrderedGroups
+from tillwatch.operators.screening import Screen
 from tillwatch.operators.terminals import TerminalLookup
 from tillwatch.schemas import REJECT
 from tillwatch.storage.scratch import materialize
@@ -46,8 +48,10 @@ class CardSequences:
 
     def city_hops(self, terminals: TerminalLookup, limit: timedelta = CITY_LIMIT) -> DataFrame:
         """Operations at most ``limit`` after the card's previous one, in another city."""
+        in_two_cities = F.min("terminal_city") != F.max("terminal_city")
         return (
-            self._previous_city(terminals, OrderedGroups.shift_folding_copies)
+            self._having(terminals.attach(self._hashed(), "inner"), in_two_cities)
+            ._previous_city(terminals, OrderedGroups.shift_folding_copies)
             .where((F.col("city") != F.col("prev_city")) & within("prev_dt", "trans_date", limit))
             .select(*_hit_columns(), "city", "prev_city", "prev_dt")
         )
@@ -65,7 +69,8 @@ class CardSequences:
         """Successes right after ``min_rejects`` rejections at falling amounts, within ``limit``."""
         first = F.col(f"back_{min_rejects}")
         return (
-            self._counted_attempts(min_rejects)
+            self._having(self._hashed().where(rejected()), F.count("*") >= min_rejects)
+            ._counted_attempts(min_rejects)
             .where(_ends_chain(min_rejects) & within(first.trans_date, "trans_date", limit))
             .select(
                 *_hit_columns(),
@@ -145,6 +150,21 @@ class CardSequences:
         )
         return settings.join(counts, settings.columns, "left").fillna(0)
 
+    def _hashed(self) -> DataFrame:
+        """The operations with a hash of their ``_sequence``, which is cheaper to shuffle."""
+        return self._operations.withColumn("_sequence", F.xxhash64(*self._groups.keys))
+
+    def _having(self, hashed: DataFrame, condition: Column) -> "CardSequences":
+        """The whole sequences whose ``hashed`` rows meet an aggregate condition, and a few more.
+
+        Sequences can share a hash, so further rows must never make the condition false.
+        """
+        wanted = hashed.groupBy("_sequence").agg(condition.alias("is_wanted")).where("is_wanted")
+        sequence, narrowed = F.col("_sequence"), copy(self)
+        passes = Screen.of(wanted, sequence).passes(sequence)
+        narrowed._operations = self._hashed().where(passes).drop("_sequence")
+        return narrowed
+
     def _steps_down(self, limit: timedelta) -> DataFrame:
         """Attempts at a lower amount right after a rejection, and whether each ``starts_run``."""
 

@@ -1,11 +1,13 @@
 """A copy of the bank's tables for analysts and testers, in which nobody can be identified."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.time import day_of
 from tillwatch.operators.masking import Masker
 from tillwatch.plans.reporting import archive_rules
 from tillwatch.session import in_parallel
@@ -38,7 +40,10 @@ class MaskedTables(Tables):
 
 
 def _flagged_operations(tables: Tables) -> DataFrame:
-    hits = archive_rules(tables).hits(tables["card_transactions"])
+    operations = tables["card_transactions"]
+    # Nearly every card is banned some day, but only bans begun by the last operation can flag one.
+    last_day = operations.agg(day_of(F.max("trans_date"))).first()[0] or date.min
+    hits = archive_rules(tables, last_day=last_day).hits(operations)
     flagged = hits.select("rule_name", "trans_id", "event_dt", "card_num").distinct()
     return materialize(flagged, "flagged")
 

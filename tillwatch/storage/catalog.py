@@ -176,10 +176,11 @@ COLD[BLACKLIST_EVENTS] = Table(
     kept_by="file_date",
 )
 
-# The tables of a masked copy, which is a warehouse of its own.
+# The tables of a masked copy, which is a warehouse of its own. Unlike the default codec, Zstandard
+# stores hexadecimal tokens in about half their length.
 
 MASKED = {
-    name: Table(name, INPUT_TABLES[name])
+    name: Table(name, INPUT_TABLES[name], options={"compression": "zstd"})
     for name in ("card_transactions", *DIMENSIONS, "terminal_snapshots", "blacklist_snapshots")
 }
 
