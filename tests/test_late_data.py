@@ -91,3 +91,22 @@ def test_corrections_equal_a_full_report_where_owners_and_rows_collide(warehouse
     everything = {name: content[name] for name in on_time}
     expected = bag(run_sql(fraud_sql.FRAUD_REPORT, folder, **everything).select(FINDING_COLUMNS))
     assert bank.findings() == expected != published
+
+
+def test_owners_are_joined_again_only_after_the_master_data_changed(spark, warehouse, tmp_path):
+    content = {
+        "cards": cards_of(C1="A1"),
+        "accounts": [{"account": "A1", "client": "K1", "valid_to": day("01-01")}],
+        "bank_clients": [{"client_id": "K1", "passport_num": "P1"}],
+        "card_transactions": [operation("1", "03-01 10:00")],
+    }
+    bank = ReportedWarehouse(warehouse, write_tables(tmp_path, content))
+    joined = warehouse.state().folders(catalog.CARD_OWNERS)
+    bank.rebuild([day("03-01")])
+    assert warehouse.state().folders(catalog.CARD_OWNERS) == joined != []
+    assert bank.findings("passport") == {("P1",): 1}
+
+    renewed = table(spark, "bank_clients", [{"client_id": "K1", "passport_num": "P2"}])
+    warehouse.store(catalog.DIMENSIONS["bank_clients"], renewed)
+    bank.rebuild([day("03-01")])
+    assert bank.findings("passport") == {("P2",): 1}

@@ -106,14 +106,17 @@ class FraudRules:
         terminals: Callable[[], TerminalLookup],
         settings: RuleSettings = STANDARD_RULES,
         last_day: date = date.max,
+        stored_owners: Callable[[], DataFrame] | None = None,
     ) -> "FraudRules":
-        """Build the lookups side by side. Bans that start after ``last_day`` are left out."""
+        """Build the lookups side by side. Bans that start after ``last_day`` are left out.
+
+        ``stored_owners`` may bring the ``card_owners`` of ``master`` from a table that keeps them.
+        """
         spark = master.cards.sparkSession
+        stored_owners = stored_owners or (lambda: materialize(card_owners(master), "owners"))
 
         def owners_and_bans() -> tuple[DataFrame, DataFrame]:
-            owners, listed = in_parallel(
-                spark, lambda: materialize(card_owners(master), "owners"), blacklist
-            )
+            owners, listed = in_parallel(spark, stored_owners, blacklist)
             bans = document_bans(owners, listed, settings)
             return owners, document_rules.begun_by(bans, last_day)
 

@@ -39,6 +39,7 @@ from tillwatch.storage.warehouse import Change, State, Warehouse
 log = logging.getLogger(__name__)
 
 _PASSPORT_DAY = ("passport", "report_period")
+_OWNERS_OF = "master_version_of_card_owners"
 
 
 class ReportSource(ABC):
@@ -90,6 +91,7 @@ class LoadedData(ReportSource):
             lambda: TerminalLookup.from_history(history, last_day, first_day),
             self.settings,
             last_day,
+            lambda: _stored_owners(state),
         )
 
     def loads(self, state: State) -> DataFrame:
@@ -102,6 +104,18 @@ class LoadedData(ReportSource):
         return ledger.days_of_loads(state).drop("operations")
 
 
+def _stored_owners(state: State) -> DataFrame:
+    """The owners of all cards. A change keeps them, so they are joined once per master version."""
+    version = state.fingerprint(catalog.DIMENSIONS.values())
+    if state.marks.get(_OWNERS_OF) != version:
+        owners = card_owners(stored_master_data(state))
+        if not isinstance(state, Change):
+            return materialize(owners, "owners")
+        state.replace(catalog.CARD_OWNERS, owners)
+        state.marks[_OWNERS_OF] = version
+    return state.read(catalog.CARD_OWNERS)
+
+
 def _loaded_here(loads: DataFrame) -> DataFrame:
     """Imported registry rows have no row count: their files were loaded somewhere else."""
     return loads.where(F.col("row_count").isNotNull())

@@ -77,7 +77,7 @@ class Area:
 
     def files(self) -> DataFrame:
         """The files with their full ``path``, empty ones included. Executors list the branches."""
-        entries = literal_rows(self._spark, zip(self._folder.names()), "name string")
+        entries = literal_rows(self._spark, zip(self.mount.names()), "name string")
         listing = transfer.list_files(entries, self.mount)
         return _describe(listing.where(~F.col("path").rlike(r"(\A|/)[._]")), self.path)
 

@@ -43,6 +43,12 @@ class Mount:
                 return fs.HadoopFileSystem(**self.options), self.base
         return fs.FileSystem.from_uri(self.base)
 
+    def names(self) -> list[str]:
+        """The folder's sorted entries, from one listing and without a further call for each."""
+        files, base = self.open()
+        entries = files.get_file_info(fs.FileSelector(base, allow_not_found=True))
+        return sorted(entry.base_name for entry in entries)
+
 
 def list_files(entries: DataFrame, root: Mount) -> DataFrame:
     """Every file at or below the ``name`` entries of ``root``, with its path relative to it.

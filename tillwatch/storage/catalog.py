@@ -136,6 +136,12 @@ FRAUD_MART = Table(
     f"id string, {_FINDING}, report_dt date, report_period date",
     kept_by="report_period",
 )
+# Derived from the master tables, and written again by the first report after they change.
+CARD_OWNERS = Table(
+    "card_owners",
+    "account string, client_id string, valid_to date, passport string, fio string, phone string, "
+    "passport_valid_to date, card_num string",
+)
 REPORT_RUNS = Table("report_runs", "report_period date, process_dt timestamp_ntz")
 FINDING_EVIDENCE = Table(
     "finding_evidence",
