@@ -41,6 +41,19 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def small_file_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, whose scans share many small files among few tasks.
+
+    By default Spark starts a task for each path just to list it.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    return session
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at once, so that small jobs share the cluster; return their results."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillwatch.frames import literal_rows, union_all
 from tillwatch.functions.parsing import split_fields
 from tillwatch.functions.time import moment
+from tillwatch.session import small_file_session
 from tillwatch.sources import transfer
 from tillwatch.sources.connection import mount
 from tillwatch.sources.workbook import SHEET_ROWS, sheet_rows
@@ -118,7 +119,7 @@ class Landing:
     def arrivals(self) -> DataFrame:
         """A stream with one row, as in ``files``, for each non-empty file at a new path."""
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        appeared = self.spark.readStream.format("binaryFile").schema(schema)
+        appeared = small_file_session(self.spark).readStream.format("binaryFile").schema(schema)
         relative = F.substr(_as_listed(F.col("path")), F.lit(len(self.incoming) + 2))
         stream = appeared.load(self.incoming, recursiveFileLookup=True, maxFileAge="36500d")
         listing = stream.select(
@@ -148,12 +149,15 @@ def read_contents(files: DataFrame) -> Contents:
     headers = [literal_rows(spark, [], _HEADERS)]
     lines = literal_rows(spark, [], "location string, line string")
     sheets = literal_rows(spark, [], SHEET_ROWS)
+    # Each scan is added to an empty table, so that its jobs still run in the caller's session.
+    scanning = small_file_session(spark)
     if text_paths := [path for path in paths if path.endswith(".txt")]:
-        text = spark.read.text(text_paths, lineSep="\n")
-        lines = text.select(_location(), _line(F.col("value")).alias("line"))
+        text = scanning.read.text(text_paths, lineSep="\n")
+        lines = lines.union(text.select(_location(), _line(F.col("value"))))
         headers.append(_text_headers(text))
     if book_paths := [path for path in paths if path.endswith(".xlsx")]:
-        books = spark.read.load(book_paths, "binaryFile").select(_location(), "content")
+        scan = scanning.read.load(book_paths, "binaryFile").select(_location(), "content")
+        books = literal_rows(spark, [], "location string, content binary").union(scan)
         sheets = materialize(sheet_rows(books), "sheet-rows")
         headers.append(_sheet_headers(sheets))
     path = _as_listed(_unescape(F.col("location")))

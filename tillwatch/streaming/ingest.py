@@ -51,7 +51,7 @@ def watch_landing(
 
     heartbeat = landing.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
     name = "_".join(["landing", *[feed.category for feed in feeds]])
-    return start_stream(union_all([landing.arrivals(), heartbeat]), warehouse, name, handle, every)
+    return start_stream(union_all([heartbeat, landing.arrivals()]), warehouse, name, handle, every)
 
 
 def terminal_merge() -> StreamJob:
