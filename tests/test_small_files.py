@@ -4,7 +4,9 @@ import pytest
 
 from tests.support.files import deliver, line, transactions_file
 from tests.support.frames import RUN
+from tillwatch.plans import loading
 from tillwatch.schemas import TRANSACTION_FEED
+from tillwatch.sources.landing import Landing, read_contents
 from tillwatch.storage import catalog
 from tillwatch.streaming import ingest
 
@@ -26,3 +28,14 @@ def test_the_watcher_starts_no_task_per_file(spark, warehouse, landing, files):
     stages = [progress.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) < files / 2
     assert warehouse.read(catalog.FACTS).count() == files
+
+
+def test_a_scan_fills_its_tasks_by_size_and_leaves_the_session_alone(spark, landing, files):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    settings = session.conf.getAll
+    lines = read_contents(loading.due_files(Landing(session, landing.path))).lines
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert lines.count() == 2 * files
+    assert lines.sparkSession is session
+    assert session.conf.getAll == settings

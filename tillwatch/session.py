@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.tillwatch.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
+# Opening a delivered file takes about as long as parsing this much of it.
+FILE_OPEN_COST = "64k"
+
 # Results do not depend on any of these; they only make the jobs faster.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -44,13 +47,14 @@ def rows_per_task(spark: SparkSession) -> int:
 def small_file_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, whose scans share many small files among few tasks.
 
-    By default Spark starts a task for each path just to list it.
+    By default Spark starts a task for each path just to list it, and counts a file as 4 MiB.
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(name, value)
     cores = spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    session.conf.set("spark.sql.files.openCostInBytes", FILE_OPEN_COST)
     return session
 
 
