@@ -42,12 +42,13 @@ def take_back_loads(
         days = _days_of(entries)
         if any(day < cold.cutoff(change) for day in days if day):
             raise ValueError(f"the operations of {days[0]} are in cold storage")
+        # These rows are read day by day, so they need no shuffle to be written that way again.
         remaining = change.read(catalog.FACTS, days).join(taken, "load_id", "anti")
         record = taken.withColumn("taken_back_at", moment(run_time))
         reported, *_ = in_parallel(
             change.spark,
             lambda: distinct_days(source.runs(change), "report_period"),
-            lambda: change.replace(catalog.FACTS, remaining, days),
+            lambda: change.replace(catalog.FACTS, remaining, days, presorted=True),
             lambda: ledger.cancel_entries(change, entries),
             lambda: ledger.unregister(change, taken),
             lambda: change.append(catalog.TAKEN_BACK_LOADS, record),
