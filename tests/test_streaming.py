@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.files import deliver, line, names_in, transactions_file
 from tests.support.frames import RUN, at, bag, day, operation, table, values, write_tables
+from tests.support.shuffles import watch_writes
 from tillwatch.plans.loading import load_feeds
 from tillwatch.plans.reporting import archive_rules
 from tillwatch.schemas import INPUT_TABLES, TRANSACTION_FEED
@@ -117,6 +118,14 @@ def test_the_live_mart_rebuilds_only_the_complete_days_of_a_batch(spark, warehou
     assert reported == [day("03-01"), day("03-02")]
 
 
+def test_the_live_mart_stores_a_batch_without_a_shuffle(spark, warehouse, tmp_path, monkeypatch):
+    job = alerts.live_mart(archive_rules(Tables(spark, write_tables(tmp_path, {}))), set(), RUN)
+    shuffled = watch_writes(monkeypatch)
+    feed(job, warehouse, 0, operation("1", "03-02 10:00"), operation("2", None))
+    assert shuffled.get(catalog.FACTS.name) == 0
+    assert values(warehouse.read(catalog.FACTS), "trans_day") == [day("03-02"), None]
+
+
 def test_bad_blacklist_entries_are_quarantined_once(spark, warehouse):
     entries = [("1.3.2024", "01"), ("1.3.2024", " "), ("never", "02")]
     rows = [

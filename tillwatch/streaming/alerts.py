@@ -151,7 +151,7 @@ def live_mart(
     reach = rules.settings.reach_across_midnight
 
     def step(change: Change, operations: DataFrame) -> None:
-        touched = [day for day in append_facts(change, operations) if day]
+        touched = [day for day in append_facts(change, operations, presorted=True) if day]
         reached = [day for day in days_around(touched, after=reach) if day in complete_days]
         if days := cold.rebuildable(change, reached, reach):
             facts = change.read(catalog.FACTS, days_around(days, before=reach))

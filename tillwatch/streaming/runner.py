@@ -68,12 +68,14 @@ def batch_number(rows: DataFrame, arrival: Column, batches: int) -> Column:
 
 
 def _release(rows: DataFrame, number: Column, area: Folder) -> Iterator[None]:
-    """Write rows as batches of files, and move one more batch into the inbox on each step."""
-    numbered = rows.withColumn("batch", number)
-    numbered.write.partitionBy("batch").parquet(f"{area.path}/waiting")
-    names = [name for name in area.names("waiting") if name.startswith("batch=")]
-    for batch in sorted(int(name.removeprefix("batch=")) for name in names):
-        area.rename(f"waiting/batch={batch}", f"inbox/{batch}")
+    """On each step, write one more batch of rows as files and move it into the inbox.
+
+    Writing all batches at once would make every task sort its rows, and spill them if many.
+    """
+    for (batch,) in sorted(rows.select(number).distinct().collect()):
+        due = rows.where(number.eqNullSafe(batch))
+        due.write.parquet(f"{area.path}/waiting/{batch}", compression="zstd")
+        area.rename(f"waiting/{batch}", f"inbox/{batch}")
         yield
 
 
