@@ -59,3 +59,11 @@ def test_the_rules_sort_and_join_few_operations_of_quiet_cards(quiet_bank):
         ("amount_guessing", "guess"): 1,
         ("invalid_contract", "ended"): 1,
     }
+
+
+def test_evidence_is_sought_only_in_the_flagged_hours_of_a_card(quiet_bank):
+    rules, operations = quiet_bank
+    evidence = rules.evidence(operations).select("trans_id")
+    assert shuffled_rows(evidence) < QUIET_CARDS / 4
+    behind = ("hop", "elsewhere", "guess", "high", "lower", "ended")
+    assert bag(evidence) == {(trans_id,): 1 for trans_id in behind}

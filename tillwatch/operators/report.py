@@ -153,6 +153,10 @@ class FraudRules:
         first, last, own = (
             F.floor(micros(time) / 60_000_000) for time in ("first_dt", "event_dt", "trans_date")
         )
+        first_hour, last_hour, own_hour = (F.floor(minute / 60) for minute in (first, last, own))
+        hours = periods.withColumn("hour", F.explode(F.sequence(first_hour, last_hour)))
+        flagged_hours = Screen.of(hours, F.xxhash64("card_num", "hour"))
+        operations = operations.where(flagged_hours.passes(F.xxhash64("card_num", own_hour)))
         moments = periods.where("first_dt = event_dt").withColumnRenamed("first_dt", "trans_date")
         spans = (
             periods.where("first_dt < event_dt")
