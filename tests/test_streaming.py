@@ -88,6 +88,15 @@ def test_late_operations_raise_and_withdraw_an_alert_of_the_next_day(warehouse):
     assert after(3, operation("c", "03-01 23:59", amt=5)) == []
 
 
+def test_a_batch_is_deduplicated_in_one_shuffle(warehouse, monkeypatch):
+    job = ingest.fact_deduplication()
+    feed(job, warehouse, 0, operation("0", "03-01 10:00"))
+    shuffled = watch_writes(monkeypatch)
+    feed(job, warehouse, 1, *[operation(str(number), "03-01 10:00") for number in range(50)])
+    assert shuffled[ingest.UNIQUE_FACTS.name] == 51
+    assert values(warehouse.read(ingest.UNIQUE_FACTS), "trans_id") == sorted(map(str, range(50)))
+
+
 def test_an_earlier_load_that_comes_late_lowers_the_first_load_id(warehouse):
     job = ingest.fact_deduplication()
     for number, load_id in enumerate([5, 7, 3]):

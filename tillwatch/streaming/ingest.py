@@ -11,7 +11,6 @@ from tillwatch.frames import union_all
 from tillwatch.functions.time import day_of, moment
 from tillwatch.operators.blacklist import read_entries
 from tillwatch.operators.intake import as_delivered
-from tillwatch.operators.joins import join_nulls_equal
 from tillwatch.plans.late_data import note_moved_terminals
 from tillwatch.plans.loading import load_feeds
 from tillwatch.plans.merging import merge_blacklist, merge_terminals
@@ -23,7 +22,10 @@ from tillwatch.storage.warehouse import Change, Table, Warehouse
 from tillwatch.streaming.runner import StreamJob, start_stream
 
 UNIQUE_FACTS = Table(
-    "unique_transactions", f"{OPERATION}, first_load_id bigint, trans_day date", kept_by="trans_day"
+    "unique_transactions",
+    f"{OPERATION}, first_load_id bigint, trans_day date",
+    kept_by="trans_day",
+    options={"compression": "zstd"},
 )
 
 _HIGHEST_LOAD = "highest_deduplicated_load"
@@ -84,6 +86,7 @@ def fact_deduplication() -> StreamJob:
     """Store each distinct operation once, with the smallest ``load_id`` that brought it.
 
     Copies share their day, so a batch is compared with its own days only, however old they are.
+    One grouping finds both its own repeats and the stored ones, and its tasks write the result.
     """
 
     def step(change: Change, rows: DataFrame) -> None:
@@ -96,17 +99,24 @@ def fact_deduplication() -> StreamJob:
         stored = change.read(UNIQUE_FACTS, days)
         arrived = rows.withColumnRenamed("load_id", "first_load_id").select(*stored.columns)
         seen_through = change.marks.get(_HIGHEST_LOAD, min(lowest))
+        firsts = _first_copies(stored, arrived)
         if min(lowest) >= seen_through:
-            unseen = join_nulls_equal(_first_copies(arrived), stored, OPERATION_COLUMNS, "anti")
-            change.append(UNIQUE_FACTS, unseen)
+            change.append(UNIQUE_FACTS, firsts.where("NOT is_stored"), presorted=True)
         else:
             # An earlier load came late, so rows that are stored already may have to change.
-            change.replace(UNIQUE_FACTS, _first_copies(stored.union(arrived)), days)
+            change.replace(UNIQUE_FACTS, firsts, days, presorted=True)
         change.marks[_HIGHEST_LOAD] = max(seen_through, *highest)
 
     return StreamJob("fact_deduplication", step)
 
 
-def _first_copies(rows: DataFrame) -> DataFrame:
-    first = F.min("first_load_id").alias("first_load_id")
-    return rows.groupBy(*OPERATION_COLUMNS, "trans_day").agg(first)
+def _first_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return (
+        stored.withColumn("is_stored", F.lit(True))
+        .union(arrived.withColumn("is_stored", F.lit(False)))
+        .groupBy(*OPERATION_COLUMNS, "trans_day")
+        .agg(
+            F.min("first_load_id").alias("first_load_id"),
+            F.bool_or("is_stored").alias("is_stored"),
+        )
+    )
