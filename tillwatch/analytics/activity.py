@@ -37,21 +37,39 @@ def card_velocity(operations: DataFrame) -> DataFrame:
 def turnover_rollup(operations: DataFrame, terminals: TerminalLookup) -> DataFrame:
     """Operations, rejections, cards and turnover by day, city and terminal type, with subtotals.
 
-    ``depth`` is the number of columns that a row is grouped by.
+    ``depth`` is the number of columns that a row is grouped by. A card counts at its first row in
+    each group, so no task has to hold the cards of all groups at all depths.
     """
     levels = ("trans_day", "terminal_city", "terminal_type")
+    by_card = (
+        terminals.attach(operations.where(F.col("trans_date").isNotNull()))
+        .withColumn("trans_day", day_of("trans_date"))
+        .groupBy("card_num", *levels)
+        .agg(
+            F.count("*").alias("operations"),
+            F.count_if(rejected()).alias("rejects"),
+            F.sum(F.when(succeeded(), F.col("amt"))).alias("turnover"),
+        )
+    )
+    # Even the busiest card has only one row per day, city and type here.
+    in_order = Window.partitionBy("card_num").orderBy(*levels)
+    new_from = F.when(F.lag("trans_day").over(in_order).isNull(), 0)
+    for number, level in enumerate(levels, 1):
+        new_from = new_from.when(~F.lag(level).over(in_order).eqNullSafe(F.col(level)), number)
+    marked = by_card.withColumn("new_from", F.when(F.col("card_num").isNotNull(), new_from))
+    cards = F.array(*[F.count_if(F.col("new_from") <= n) for n in range(len(levels) + 1)])
+    depth = len(levels) - F.bit_count(F.grouping_id())
     # A blank row that counts as nothing makes the total appear even without operations.
-    blank = literal_rows(operations.sparkSession, [(None,)], "trans_date timestamp_ntz")
+    blank = literal_rows(operations.sparkSession, [(0, 0)], "operations bigint, rejects bigint")
     return (
-        union_all([terminals.attach(operations.where(F.col("trans_date").isNotNull())), blank])
-        .withColumn("trans_day", day_of("trans_date"))
+        union_all([marked, blank])
         .rollup(*levels)
         .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("trans_date").alias("operations"),
-            F.count_if(rejected()).alias("rejects"),
-            F.count_distinct("card_num").alias("cards"),
-            total_amount(F.when(succeeded(), F.col("amt"))).alias("turnover"),
+            depth.alias("depth"),
+            F.sum("operations").alias("operations"),
+            F.sum("rejects").alias("rejects"),
+            F.get(cards, depth).alias("cards"),
+            total_amount("turnover").alias("turnover"),
         )
         .where("operations > 0 OR depth = 0")
         .select("depth", *levels, "operations", "rejects", "cards", "turnover")
